@@ -1,0 +1,17 @@
+-- uses: boards
+WITH filled AS (
+  SELECT *, date_trunc('minute', appended_at) AS minute FROM boards
+  WHERE len(elements) > 0 AND timestamp IS NOT NULL
+),
+progress AS (
+  SELECT m.minute, f.direction, max(f.timestamp) AS reached
+  FROM (SELECT DISTINCT minute FROM filled) m JOIN filled f ON f.minute < m.minute
+  GROUP BY ALL
+),
+watermarks AS (
+  SELECT minute, min(reached) - INTERVAL 60 SECOND AS watermark_at FROM progress
+  GROUP BY minute HAVING count(*) = 2
+)
+SELECT msg_partition, msg_offset, direction, id, timestamp, watermark_at,
+       date_diff('second', timestamp, watermark_at) AS behind_s, len(elements) AS entries
+FROM filled JOIN watermarks USING (minute) WHERE timestamp < watermark_at
