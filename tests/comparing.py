@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import nan
 from pathlib import Path
 
 import duckdb
@@ -54,7 +55,7 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation | Data
     def doubles(rows: list[tuple]) -> list:
         places = [place for place, kind in enumerate(types) if kind == "double"]
         ordered = sorted(rows, key=lambda row: repr(exact(row))) if places else []
-        return [row[place] for row in ordered for place in places]
+        return [nan if row[place] is None else row[place] for row in ordered for place in places]
 
     got_exact, wanted_exact = Counter(map(exact, got_rows)), Counter(map(exact, wanted_rows))
     surplus, lacking = list(got_exact - wanted_exact), list(wanted_exact - got_exact)
@@ -62,4 +63,5 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation | Data
         f"{len(surplus)} unexpected rows such as {surplus[:3]}; "
         f"{len(lacking)} missing rows such as {lacking[:3]}"
     )
-    assert doubles(got_rows) == pytest.approx(doubles(wanted_rows), rel=1e-9, abs=1e-9)
+    close_enough = pytest.approx(doubles(wanted_rows), rel=1e-9, abs=1e-9, nan_ok=True)
+    assert doubles(got_rows) == close_enough

@@ -1,4 +1,7 @@
-"""Conversions between payload text and typed values. Bad text gives null, never an error."""
+"""Conversions between payload text and typed values. Bad text gives null, never an error.
+
+Each function takes the name of a column, which may be a dotted path into a struct.
+"""
 
 from __future__ import annotations
 
@@ -13,48 +16,54 @@ _DATE_AND_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 LAST_EPOCH_S = 253_402_300_799
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> Column:
     """Whether the text is a plain decimal number."""
-    return text.rlike(_NUMBER)
+    return F.col(text).rlike(_NUMBER)
 
 
-def _whole_part(text: Column) -> Column:
-    return F.when(is_number(text), F.substring_index(text, ".", 1))
+def _number_or_null(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {text} END"
 
 
-def to_coordinate(text: Column) -> Column:
+def to_coordinate(text: str) -> Column:
     """The nearest 32-bit float."""
-    return F.when(is_number(text), text.try_cast("float"))
+    return F.expr(f"try_cast({_number_or_null(text)} AS FLOAT)")
 
 
-def to_delay(text: Column) -> Column:
+def to_delay(text: str) -> Column:
     """The number without its fraction, or null beyond 32 bits."""
-    return _whole_part(text).try_cast("int")
+    return F.expr(f"try_cast(substring_index({_number_or_null(text)}, '.', 1) AS INT)")
 
 
-def epoch_to_instant(text: Column) -> Column:
-    """Epoch seconds as a timestamp, or null outside the years 1970 to 9999."""
-    seconds = _whole_part(text).try_cast("long")
-    return F.timestamp_seconds(F.when(seconds.between(0, LAST_EPOCH_S), seconds))
+def epoch_to_instant(text: str) -> Column:
+    """Epoch seconds, without their fraction, as a timestamp; null outside 1970 to 9999."""
+    seconds = f"try_cast(substring_index({_number_or_null(text)}, '.', 1) AS BIGINT)"
+    return F.expr(
+        f"CASE WHEN {seconds} >= 0 AND {seconds} <= {LAST_EPOCH_S}"
+        f" THEN timestamp_seconds({seconds}) END"
+    )
 
 
-def utc_text_to_instant(text: Column) -> Column:
+def utc_text_to_instant(text: str) -> Column:
     """Text of exactly the form ``yyyy-MM-dd HH:mm:ss``, read as UTC."""
-    return F.when(text.rlike(_DATE_AND_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.expr(
+        f"CASE WHEN {text} RLIKE r'{_DATE_AND_TIME}' THEN try_cast({text} || 'Z' AS TIMESTAMP) END"
+    )
 
 
-def to_flag(text: Column) -> Column:
+def to_flag(text: str) -> Column:
     """True for ``1``, false for ``0`` and null for anything else."""
-    return F.when(text.isin("0", "1"), text == "1")
+    return F.expr(f"CASE {text} WHEN '1' THEN true WHEN '0' THEN false END")
 
 
-def coordinate_text(value: Column) -> Column:
+def coordinate_text(coordinate: str) -> Column:
     """A float as text that ``to_coordinate`` reads back exactly, so without an exponent."""
-    shortest = value.cast("string")
-    spelled_out = F.regexp_replace(F.format_string("%.60f", value.cast("double")), r"\.?0+$", "")
+    shortest = F.col(coordinate).cast("string")
+    all_digits = F.format_string("%.60f", F.col(coordinate).cast("double"))
+    spelled_out = F.regexp_replace(all_digits, r"\.?0+$", "")
     return F.when(shortest.contains("E"), spelled_out).otherwise(shortest)
 
 
-def epoch_text(instant: Column) -> Column:
+def epoch_text(instant: str) -> Column:
     """A timestamp as whole epoch seconds in text."""
     return F.unix_seconds(instant).cast("string")

@@ -3,6 +3,8 @@
 ``from_json`` alone is the opposite: it ignores whatever follows the first value, and it loses a
 whole array over one element of the wrong type. It also respells unquoted numbers, turning
 ``1729986604.5`` into ``1.7299866045E9``.
+
+The public functions take the name of a text or binary column.
 """
 
 from __future__ import annotations
@@ -15,107 +17,117 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from trackside.schemas import TEXT, extended, record
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_flaw",
-}
-_STRICT_WITHOUT_NUMBERS = {**_STRICT, "maxNumLen": "0"}
+_STRICT = (
+    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', '_flaw'"
+)
+_STRICT_WITHOUT_NUMBERS = f"{_STRICT}, 'maxNumLen', '0'"
 
 # Everything up to the next number that is not inside a string, and that number.
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _ddl(kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return f"array<{_ddl(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'`{field.name}`: {_ddl(field.dataType)}' for field in kind)}>"
+    return kind.simpleString()
+
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _parse_flawless(text: Column, schema: StructType, options: dict[str, str]) -> Column:
-    """The object in ``text``, or null at the first flaw of any kind.
+
+def _parse_flawless(text: str, schema: StructType, options: str) -> str:
+    """SQL for the object in ``text``, or null at the first flaw of any kind.
 
     The text is parsed as the first element of an array. It is exactly one value if the parser
     finds the closing element right behind it.
     """
-    wrapped = F.concat(F.lit('{"_values":['), text, F.lit(',{"_closing":""}]}'))
+    wrapped = f"""concat('{{"_values":[', {text}, ',{{"_closing":""}}]}}')"""
     envelope = record(_values=ArrayType(extended(schema, _closing=TEXT)), _flaw=TEXT)
+    return _let(
+        "parsed",
+        f"from_json({wrapped}, '{_ddl(envelope)}', map({options}))",
+        "CASE WHEN parsed._flaw IS NULL AND get(parsed._values, 1)._closing IS NOT NULL"
+        " THEN parsed._values[0] END",
+    )
 
-    def unwrap(parsed: Column) -> Column:
-        values = parsed["_values"]
-        whole = parsed["_flaw"].isNull() & F.get(values, 1)["_closing"].isNotNull()
-        return F.when(whole, values[0].dropFields("_closing"))
 
-    return let(F.from_json(wrapped, envelope, options), unwrap)
+def _is_object(text: str) -> str:
+    return f"{_parse_flawless(text, record(), _STRICT)} IS NOT NULL"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is valid UTF-8 and one whole JSON object; never null."""
-    parsed = _parse_flawless(text, record(_any=TEXT), _STRICT)
-    return parsed.isNotNull() & F.is_valid_utf8(text)
+def is_json_object(column: str) -> Column:
+    """Whether the column holds valid UTF-8 and one whole JSON object; never null."""
+    text = f"string({column})"
+    return F.expr(f"{_is_object(text)} AND is_valid_utf8({text})")
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
+def parse_object(column: str, schema: StructType) -> Column:
     """Parse a whole JSON object whose leaves are all declared as text; otherwise give null.
 
     Unquoted values count as their text, and a part of the wrong shape is null on its own.
     A document that fits the schema is read once. Only the others take the slower way.
+    The struct has one more field than ``schema``, which is of no use to the caller.
     """
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    text = f"string({column})"
+    result = _ddl(extended(schema, _closing=TEXT))
+    quoted = f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
     # A variant cast confines each mismatch to its place, but refuses names that occur twice.
-    piecewise = F.coalesce(
-        F.try_parse_json(quoted).try_cast(schema), F.from_json(quoted, schema, _STRICT)
+    piecewise = _let(
+        "quoted",
+        quoted,
+        f"coalesce(try_cast(try_parse_json(quoted) AS {result}), from_json(quoted, '{result}'))",
     )
-    parsed = F.coalesce(
-        _parse_flawless(text, schema, _STRICT_WITHOUT_NUMBERS),
-        F.when(is_json_object(text), piecewise),
+    return F.expr(
+        f"CASE WHEN is_valid_utf8({text}) THEN coalesce("
+        f"  {_parse_flawless(text, schema, _STRICT_WITHOUT_NUMBERS)},"
+        f"  CASE WHEN {_is_object(text)} THEN {piecewise} END) END"
     )
-    return F.when(F.is_valid_utf8(text), parsed)
 
 
-def may_have_field(text: Column, name: str) -> Column:
+def may_have_field(column: str, name: str) -> Column:
     """A cheap test that is false only if no field has this name of lower-case letters."""
-    return text.contains(f'"{name}"') | text.contains("\\u006") | text.contains("\\u007")
+    spellings = (f'"{name}"', r"\u006", r"\u007")
+    return F.expr(" OR ".join(f"contains(string({column}), r'{part}')" for part in spellings))
 
 
-def undeclared_fields(text: Column, schema: StructType) -> Column:
+def undeclared_fields(column: str, schema: StructType) -> Column:
     """The distinct dotted paths of the fields in a JSON object that ``schema`` doesn't declare.
 
     Only objects that stand where the schema declares one are looked into.
     """
-    from_variant = let(
-        F.try_parse_json(text),
-        lambda root: F.when(root.isNotNull(), _undeclared(root, schema, "", _open_variant)),
-    )
+    text = f"string({column})"
+    in_variant = _undeclared("root", schema, "", _open_variant)
+    in_text = _undeclared(text, schema, "", _open_text)
     # A variant is the faster way, but there is none for a document that repeats a name.
-    paths = F.coalesce(from_variant, _undeclared(text, schema, "", _open_text))
-    return F.when(is_json_object(text), F.array_distinct(paths))
-
+    paths = _let("root", f"try_parse_json({text})", f"if(root IS NULL, {in_text}, {in_variant})")
+    return F.when(is_json_object(column), F.array_distinct(F.expr(paths)))
 
-def _open_variant(value: Column, container: str) -> Column:
-    return value.try_cast(container.format("variant"))
 
+def _open_variant(value: str, container: str) -> str:
+    return f"try_cast({value} AS {container.format('variant')})"
 
-def _open_text(value: Column, container: str) -> Column:
-    return F.from_json(value, container.format("string"))
 
+def _open_text(value: str, container: str) -> str:
+    return f"from_json({value}, '{container.format('string')}')"
 
-def _undeclared(
-    value: Column, kind: DataType, prefix: str, open_as: Callable[[Column, str], Column]
-) -> Column:
-    def in_object(fields: Column) -> Column:
-        unknown = F.filter(F.map_keys(fields), lambda name: ~name.isin(kind.names))
-        nested = [
-            _undeclared(fields[field.name], field.dataType, f"{prefix}{field.name}.", open_as)
-            for field in kind
-            if field.dataType != TEXT
-        ]
-        return F.concat(F.transform(unknown, lambda name: F.concat(F.lit(prefix), name)), *nested)
-
-    def in_element(element: Column) -> Column:
-        return _undeclared(element, kind.elementType, prefix, open_as)
 
+def _undeclared(value: str, kind: DataType, prefix: str, open_as: Callable[[str, str], str]) -> str:
+    """SQL for the undeclared paths at and below a place that is declared as ``kind``."""
     if isinstance(kind, ArrayType):
-        paths = F.flatten(F.transform(open_as(value, "array<{}>"), in_element))
+        in_item = _undeclared("item", kind.elementType, prefix, open_as)
+        paths = f"flatten(transform({open_as(value, 'array<{}>')}, item -> {in_item}))"
     else:
-        paths = let(open_as(value, "map<string, {}>"), in_object)
-    return F.coalesce(paths, F.array().cast("array<string>"))
+        declared = ", ".join(f"'{name}'" for name in kind.names)
+        unknown = f"filter(map_keys(members), name -> name NOT IN ({declared}))"
+        found = [f"transform({unknown}, name -> '{prefix}' || name)"] + [
+            _undeclared(f"members['{f.name}']", f.dataType, f"{prefix}{f.name}.", open_as)
+            for f in kind
+            if f.dataType != TEXT
+        ]
+        paths = _let("members", open_as(value, "map<string, {}>"), f"concat({', '.join(found)})")
+    return f"coalesce({paths}, array())"

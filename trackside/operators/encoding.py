@@ -40,12 +40,12 @@ def keyed_by_station(messages: DataFrame) -> DataFrame:
     )
 
 
-def _place(station_id: Column, name: Column, longitude: Column, latitude: Column) -> Column:
+def _place(station_id: str, name: str, longitude: str, latitude: str) -> Column:
     fields = {
         "locationX": coordinate_text(longitude),
         "locationY": coordinate_text(latitude),
-        "id": station_id,
-        "name": name,
+        "id": F.col(station_id),
+        "name": F.col(name),
     }
     known = F.coalesce(station_id, name).isNotNull() | F.coalesce(longitude, latitude).isNotNull()
     return F.when(known, F.struct(*[value.alias(field) for field, value in fields.items()]))
@@ -59,8 +59,8 @@ def history_to_messages(history: DataFrame) -> DataFrame:
     """
     entry = F.struct(
         F.col("delay_s").cast("string").alias("delay"),
-        _place(*map(F.col, ["other_id", "other_name", "other_x", "other_y"])).alias("stationinfo"),
-        epoch_text(F.col("listed_at")).alias("time"),
+        _place("other_id", "other_name", "other_x", "other_y").alias("stationinfo"),
+        epoch_text("listed_at").alias("time"),
         "vehicle",
         "platform",
     )
@@ -70,16 +70,16 @@ def history_to_messages(history: DataFrame) -> DataFrame:
         .where(F.greatest(*[F.col(field).isNotNull() for field in SIDE_FIELDS]))
         .groupBy("timestamp", "id", "direction")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .withColumn("first", F.col("lines")[0])
     )
-    first = F.col("lines")[0]
     arrays = [
         F.when(F.col("direction") == d, F.struct(F.col("lines.entry").alias(d))).alias(f"{d}s")
         for d in DIRECTIONS
     ]
-    station = _place(F.col("id"), first["name"], first["locationx"], first["locationy"])
+    station = _place("id", "first.name", "first.locationx", "first.locationy")
     document = F.struct(
-        epoch_text(F.col("timestamp")).alias("timestamp"),
-        first["name"].alias("station"),
+        epoch_text("timestamp").alias("timestamp"),
+        F.col("first.name").alias("station"),
         station.alias("stationinfo"),
         *arrays,
     )

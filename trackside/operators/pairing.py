@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackside.functions.times import MINUTE_S, period_no, seconds_between
 from trackside.operators import skew
 from trackside.operators.parsing import ENTRY_ID
-from trackside.operators.upserts import row_preference
+from trackside.operators.upserts import ROW_PREFERENCE
 from trackside.schemas import (
     ARRIVAL,
     BOARD_KEY,
@@ -25,7 +25,6 @@ from trackside.schemas import (
     DIRECTIONS,
     SHARED_COLUMNS,
     SIDE_FIELDS,
-    STATION_DESCRIPTION,
     side_names,
 )
 from trackside.scratch import materialize
@@ -44,10 +43,6 @@ def with_minute(entries: DataFrame) -> DataFrame:
     return entries.withColumn("minute", period_no("timestamp", MINUTE_S))
 
 
-def _side(parent: Column, direction: str) -> dict[str, Column]:
-    return {name: parent[field] for field, name in side_names(direction).items()}
-
-
 def join_sides(
     arrivals: DataFrame,
     departures: DataFrame,
@@ -67,15 +62,17 @@ def join_sides(
     right = departures.withColumn("own_key", own_key).alias(DEPARTURE)
     equal = [F.col(f"arrival.{key}") == F.col(f"departure.{key}") for key in (*keys, "own_key")]
     joined = left.join(right, equal if also is None else [*equal, also], "full_outer")
-    shared = [F.coalesce(f"arrival.{c}", f"departure.{c}").alias(c) for c in SHARED_COLUMNS]
-    own = [
-        F.col(f"{direction}.{field}").alias(name)
-        for direction in DIRECTIONS
-        for field, name in side_names(direction).items()
-    ]
-    paired = F.col("arrival.direction").isNotNull() & F.col("departure.direction").isNotNull()
-    sides = F.when(paired, "both").otherwise(F.coalesce("arrival.direction", "departure.direction"))
-    return joined.select(*shared, *own, sides.alias("sides"))
+    return joined.selectExpr(
+        *[f"coalesce(arrival.{name}, departure.{name}) AS {name}" for name in SHARED_COLUMNS],
+        *_side_columns(),
+        "CASE WHEN arrival.direction IS NULL THEN 'departure'"
+        " WHEN departure.direction IS NULL THEN 'arrival' ELSE 'both' END AS sides",
+    )
+
+
+def _side_columns() -> list[str]:
+    """SQL for the table's twelve side columns, from ``arrival.*`` and ``departure.*``."""
+    return [f"{d}.{field} AS {name}" for d in DIRECTIONS for field, name in side_names(d).items()]
 
 
 def pair_entries(entries: DataFrame, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
@@ -135,43 +132,58 @@ def best_entries(entries: DataFrame, *also_by: Column, clock: Column | None = No
     )
 
 
+_PAIR_BEST_ENTRIES = f"""
+WITH described AS (
+  SELECT *, struct(name IS NULL AS name, locationx IS NULL AS x, locationy IS NULL AS y) AS gaps
+  FROM {{entries}}
+),
+asked AS (
+  SELECT *, collect_set(CASE WHEN direction = 'arrival' AND platform IS NOT NULL THEN gaps END)
+              OVER (PARTITION BY id, vehicle, minute, platform) AS gaps_of_arrivals
+  FROM described
+),
+contests AS (
+  SELECT *, explode_outer(if(direction = 'arrival', array(gaps), gaps_of_arrivals)) AS to_fill
+  FROM asked
+),
+partnered AS (
+  SELECT *, max(CASE WHEN direction = 'departure' AND to_fill IS NOT NULL THEN struct(
+                  side.is_listed,
+                  if(to_fill.name, name, NULL) AS name,
+                  if(to_fill.x, locationx, NULL) AS locationx,
+                  if(to_fill.y, locationy, NULL) AS locationy,
+                  side) END)
+              OVER (PARTITION BY id, vehicle, minute, platform, to_fill) AS partner
+  FROM contests
+),
+candidates AS (
+  SELECT loaded_at, loaded_at_df, timestamp, minute, id, vehicle, platform,
+         coalesce(name, partner.name) AS name,
+         coalesce(locationx, partner.locationx) AS locationx,
+         coalesce(locationy, partner.locationy) AS locationy,
+         if(direction = 'arrival', side, NULL) AS arrival,
+         if(direction = 'arrival', partner.side, side) AS departure
+  FROM partnered
+  WHERE direction = 'arrival' OR to_fill IS NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, vehicle, minute, timestamp
+                               ORDER BY {" DESC, ".join(ROW_PREFERENCE)} DESC) AS choice
+  FROM (SELECT *, {", ".join(_side_columns())} FROM candidates)
+)
+SELECT {", ".join(BOARD_ROW.names)} FROM ranked WHERE choice = 1
+"""
+
+
 def pair_best_entries(best: DataFrame) -> DataFrame:
     """Turn whole minutes of ``best_entries`` into table rows, one per key, in one shuffle.
 
-    The result is what pairing everything and then choosing by ``row_preference`` would give, but
-    no pairs are formed. Which departure suits an arrival best depends only on which parts of the
-    station's description the arrival lacks, so departures compete once for each such pattern.
+    The result is what pairing everything and then choosing by ``ROW_PREFERENCE`` would give, but
+    no pairs are formed. Which departure suits an arrival best depends only on the gaps in the
+    arrival's description of the station, so departures compete once for each pattern of gaps.
     """
-    train_minute = ("id", "vehicle", "minute")
-    lacks = F.struct(*[F.col(name).isNull().alias(name) for name in STATION_DESCRIPTION])
-    patterns = F.collect_set(F.when(_is_arrival() & F.col("platform").isNotNull(), lacks))
-    competes_in = F.when(_is_arrival(), F.array(lacks)).otherwise(F.col("patterns"))
-    is_partner = ~_is_arrival() & F.col("lacks").isNotNull()
-    offer = F.struct(
-        "side.is_listed",
-        *[F.when(F.col(f"lacks.{name}"), F.col(name)).alias(name) for name in STATION_DESCRIPTION],
-        "side",
-    )
-    partner = F.max(F.when(is_partner, offer)).over(Window.partitionBy(*MATCH_KEY, "lacks"))
-    arrival_side = F.when(_is_arrival(), F.col("side"))
-    departure_side = F.when(_is_arrival(), F.col("partner.side")).otherwise(F.col("side"))
-    candidates = (
-        with_minute(best)
-        .repartition(*train_minute)
-        .withColumn("patterns", patterns.over(Window.partitionBy(*MATCH_KEY)))
-        .withColumn("lacks", F.explode_outer(competes_in))
-        .withColumn("partner", partner)
-        .where(~is_partner)
-        .withColumns(
-            {name: F.coalesce(name, f"partner.{name}") for name in STATION_DESCRIPTION}
-            | _side(arrival_side, ARRIVAL)
-            | _side(departure_side, DEPARTURE)
-        )
-    )
-    preferred_first = [column.desc_nulls_last() for column in row_preference()]
-    choice = Window.partitionBy(*train_minute, "timestamp").orderBy(*preferred_first)
-    chosen = candidates.withColumn("choice", F.row_number().over(choice)).where("choice = 1")
-    return chosen.select(*BOARD_ROW.names)
+    entries = with_minute(best).repartition("id", "vehicle", "minute")
+    return best.sparkSession.sql(_PAIR_BEST_ENTRIES, entries=entries)
 
 
 def board_rows(entries: DataFrame, clock: Column | None = None) -> DataFrame:

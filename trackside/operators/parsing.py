@@ -33,12 +33,11 @@ class Field(NamedTuple):
     """Where a column is found in the payload, and how its text is converted."""
 
     path: str
-    convert: Callable[[Column], Column] | None = None
+    convert: Callable[[str], Column] = F.col
 
     def read(self, parent: str) -> Column:
         """The column's value, given the name of the struct that holds the field."""
-        value = F.col(f"{parent}.{self.path}")
-        return self.convert(value) if self.convert else value
+        return self.convert(f"{parent}.{self.path}")
 
 
 BOARD_FIELDS = {
@@ -85,10 +84,6 @@ def _array_path(direction: str) -> str:
     return f"{direction}s.{direction}"
 
 
-def _text() -> Column:
-    return F.col("value").cast("string")
-
-
 def _decode(messages: DataFrame, columns: Sequence[str], directions: Sequence[str]) -> DataFrame:
     """Add ``_board``: the fields behind ``columns``, or null unless the value is a JSON object.
 
@@ -100,7 +95,7 @@ def _decode(messages: DataFrame, columns: Sequence[str], directions: Sequence[st
     paths = [BOARD_FIELDS[name].path for name in columns if name in BOARD_FIELDS]
     in_entry = [ENTRY_FIELDS[name].path for name in columns if name not in BOARD_FIELDS]
     paths += [f"{_array_path(d)}.{path}" for d in directions for path in in_entry or ["id"]]
-    board = parse_object(_text(), pruned(BOARD_DOCUMENT_WITH_ALERTS, paths))
+    board = parse_object("value", pruned(BOARD_DOCUMENT_WITH_ALERTS, paths))
     return messages.withColumn("_board", F.explode(F.array(board)))
 
 
@@ -129,18 +124,12 @@ def _board_lengths(directions: Iterable[str]) -> list[Column]:
 
 def each_board() -> Column:
     """Turn ``arrivals`` and ``departures`` into two rows of ``(direction, entries)``."""
-    sides = [
-        F.struct(F.lit(d).alias("direction"), F.col(f"{d}s").alias("entries")) for d in DIRECTIONS
-    ]
-    return F.inline(F.array(*sides))
+    return F.expr("stack(2, 'arrival', arrivals, 'departure', departures) AS (direction, entries)")
 
 
 def _each_array(directions: Iterable[str]) -> Column:
-    sides = [
-        F.struct(F.lit(d).alias("direction"), F.col(f"_board.{_array_path(d)}").alias("_entries"))
-        for d in directions
-    ]
-    return F.inline(F.array(*sides))
+    sides = [f"struct('{d}' AS direction, _board.{_array_path(d)} AS _entries)" for d in directions]
+    return F.expr(f"inline(array({', '.join(sides)}))")
 
 
 def board_entries(
@@ -158,7 +147,7 @@ def board_entries(
     of_board = [name for name in columns if name in BOARD_FIELDS]
     of_entry = [name for name in columns if name not in BOARD_FIELDS]
     if len(directions) == 1 and "_board" not in messages.columns:
-        messages = messages.where(may_have_field(_text(), directions[0]))
+        messages = messages.where(may_have_field("value", directions[0]))
     return (
         _decode(messages, columns, directions)
         .select(*MESSAGE_ID, "_board", *_read(BOARD_FIELDS, "_board", of_board))

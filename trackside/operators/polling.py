@@ -46,7 +46,7 @@ def outcome(body_is_object: Column | None = None) -> Column:
     A caller that parses the body anyway can pass its verdict and save a second parse.
     """
     if body_is_object is None:
-        body_is_object = is_json_object(F.col("body"))
+        body_is_object = is_json_object("body")
     return (
         F.when((F.col("error") == "timeout") | (F.col("elapsed_ms") > DEADLINE_MS), "timeout")
         .when(F.col("error").isNotNull(), "transport")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.casts import to_coordinate, utc_text_to_instant
@@ -15,22 +15,15 @@ from trackside.schemas import (
     STAMPS,
 )
 
-_VALUE_COLUMNS = [name for name in BOARD_ROW.names if name not in BOARD_KEY + STAMPS]
-
-
-def row_preference() -> list[Column]:
-    """What decides between rows with one key; the greatest wins, and null is lowest.
-
-    A row with an arrival comes first, then one with a departure. The other columns follow only
-    so that the choice never depends on the order of rows.
-    """
-    sides = [F.col(name).isNotNull().alias(f"has_{name}") for name in LISTED_TIME_COLUMNS]
-    return sides + [F.col(name) for name in _VALUE_COLUMNS]
-
-
-def write_preference() -> list[Column]:
-    """Like ``row_preference``, for numbered writes: the later batch wins before all else."""
-    return [F.col("batch_id"), *row_preference(), *[F.col(name) for name in STAMPS]]
+# What decides between rows with one key, as SQL expressions: the greatest wins, and null is lowest.
+# A row with an arrival comes first, then one with a departure. The other columns follow only so
+# that the choice never depends on the order of rows.
+ROW_PREFERENCE = (
+    *[f"{name} IS NOT NULL" for name in LISTED_TIME_COLUMNS],
+    *[name for name in BOARD_ROW.names if name not in BOARD_KEY + STAMPS],
+)
+# The same for numbered writes, where the later batch wins before all else.
+WRITE_PREFERENCE = ("batch_id", *ROW_PREFERENCE, *STAMPS)
 
 
 def conform(writes: DataFrame) -> DataFrame:
@@ -39,8 +32,8 @@ def conform(writes: DataFrame) -> DataFrame:
     The reason is null unless a part of the key is missing. Bad text becomes null.
     """
     return writes.withColumns(
-        {name: to_coordinate(F.col(name)) for name in COORDINATE_COLUMNS}
-        | {name: utc_text_to_instant(F.col(name)) for name in LISTED_TIME_COLUMNS}
+        {name: to_coordinate(name) for name in COORDINATE_COLUMNS}
+        | {name: utc_text_to_instant(name) for name in LISTED_TIME_COLUMNS}
         | {"reject_reason": missing_key_reason()}
     )
 
@@ -61,7 +54,7 @@ def winning_writes(writes: DataFrame) -> DataFrame:
         conform(writes.dropna(subset=BOARD_KEY))
         .groupBy(*BOARD_KEY)
         .agg(
-            F.max(F.struct(*write_preference())).alias("winner"),
+            F.expr(f"max(struct({', '.join(WRITE_PREFERENCE)}))").alias("winner"),
             F.count("*").alias("writes"),
             *[(F.count(name) > 0).alias(f"any_{name}") for name in LISTED_TIME_COLUMNS],
         )

@@ -13,10 +13,9 @@ from trackside.jobs.backfill import backfill
 from trackside.jobs.poller import poll_and_publish
 from trackside.operators import upserts
 from trackside.operators.parsing import rejects, with_header
-from trackside.plans.polling import recorded_runs
 from trackside.schemas import MESSAGE
 from trackside.scratch import scratch_folder
-from trackside.sources.datasets import HISTORY, MESSAGES, WRITES
+from trackside.sources.datasets import HISTORY, MESSAGES, WRITES, recorded_runs
 from trackside.sources.tables import board_table, numbered_board_table
 from trackside.sources.topics import MessageFolder
 from trackside.streaming.board_job import start_board_job, start_table_sink
@@ -70,7 +69,7 @@ def stream_boards_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFr
         judging = gate.start(messages, f"{target.folder}/gate-checkpoint")
         return [judging, *target.start_job(gate.passed())]
 
-    Replay(MESSAGES.read(spark, data_dir), in_arrival_order).run(start)
+    Replay(MESSAGES.read(spark, data_dir), in_arrival_order, slices=3).run(start)
     if late := gate.late_entry_count():
         _log.warning("%d entries were left out as late; see %s/gate", late, target.folder)
     return target.table.read()
@@ -86,7 +85,7 @@ def _departures_lagging(messages: DataFrame) -> DataFrame:
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the main job while arrivals wait for their departures, then resume it."""
     target = _Destination(spark)
-    replay = Replay(MESSAGES.read(spark, data_dir), _departures_lagging)
+    replay = Replay(MESSAGES.read(spark, data_dir), _departures_lagging, slices=3)
     replay.run(target.start_job, slices=1)
     replay.deliver()
     replay.run(target.start_job)

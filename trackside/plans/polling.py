@@ -9,18 +9,10 @@ from trackside.jobs import poller
 from trackside.operators import polling
 from trackside.reports import polling as reports
 from trackside.scratch import scratch_folder
-from trackside.sources.api import RecordedApi
-from trackside.sources.datasets import RESPONSES, STATION_LIST
+from trackside.sources.datasets import RESPONSES, STATION_LIST, recorded_runs
 from trackside.sources.topics import MessageFolder
 
 
-def recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedApi]:
-    """The requests of every logged run, and the log as their source of answers."""
-    stations = STATION_LIST.read(spark, data_dir)
-    requests = polling.requests_of_runs(stations, RESPONSES.scan(spark, data_dir))
-    return requests, RecordedApi(RESPONSES.read(spark, data_dir))
-
-
 def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One API request per poller, listed station and direction."""
     return polling.poll_requests(STATION_LIST.read(spark, data_dir))

@@ -30,7 +30,7 @@ def cast_audit(messages: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("converts"), F.when(text.contains("."), "cut").otherwise("ok"))
         .when(text.isNull(), "missing")
-        .when(is_number(text), "out_of_range")
+        .when(is_number("text"), "out_of_range")
         .otherwise("not_a_number")
     )
     # Counting distinct texts first is a hash aggregation; the minimum of a text needs a sort.
@@ -56,7 +56,7 @@ def local_board_times(messages: DataFrame, zone: str) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The fields that the declared schema drops: in how many messages, and from when to when."""
-    paths = undeclared_fields(F.col("value").cast("string"), BOARD_DOCUMENT)
+    paths = undeclared_fields("value", BOARD_DOCUMENT)
     return (
         messages.select("appended_at", F.explode(paths).alias("field_path"))
         .groupBy("field_path")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackside import schemas
+from trackside.operators.polling import requests_of_runs
+from trackside.sources.api import RecordedApi
 from trackside.sources.files import Folder
 
 # By default, Spark gives no task less of a file than this.
@@ -66,3 +68,9 @@ RESPONSES = Dataset("poll_responses", schemas.POLL_RESPONSE, spread_by=("respons
 MESSAGES = Dataset("board_messages", schemas.MESSAGE, spread_by=schemas.MESSAGE_ID)
 HISTORY = Dataset("board_history", schemas.BOARD_ROW)
 WRITES = Dataset("board_writes", schemas.BOARD_WRITE)
+
+
+def recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedApi]:
+    """The requests of every logged run, and the log as their source of answers."""
+    requests = requests_of_runs(STATION_LIST.read(spark, data_dir), RESPONSES.scan(spark, data_dir))
+    return requests, RecordedApi(RESPONSES.read(spark, data_dir))

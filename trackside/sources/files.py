@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def is_posix(self) -> bool:
+        """Whether this is a mounted file system, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes in all files at or below this path."""
         return self._files.getContentSummary(self._to_path(self.path)).getLength()

@@ -6,13 +6,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackside.functions.times import utc_date
-from trackside.operators.upserts import write_preference
+from trackside.operators.upserts import WRITE_PREFERENCE
 from trackside.schemas import BOARD_KEY, BOARD_ROW, LONG, extended
 from trackside.sources.batch_log import BatchLog, batch_number
 
@@ -37,8 +38,9 @@ class KeyedTable:
     rows on the dates that several batches wrote to; all other dates are a plain scan. Run
     ``compact`` on a date once it has stopped changing.
 
-    ``date`` must follow from the key. The row with the greatest ``preference`` wins, and among
-    equals the one written last. Dates are passed around as ISO text.
+    ``date`` must follow from the key. The row that is greatest in the SQL expressions
+    ``preference`` wins, and among equals the one written last.
+    Dates are passed around as ISO text.
     """
 
     def __init__(
@@ -49,7 +51,7 @@ class KeyedTable:
         key: Sequence[str],
         date_name: str,
         date: Column,
-        preference: Sequence[Column] = (),
+        preference: Sequence[str] = (),
     ) -> None:
         self._log = BatchLog(spark, path, extended(schema, batch=LONG))
         self._columns = schema.names
@@ -125,7 +127,7 @@ class KeyedTable:
         plain = self._log.read_folders(single).withColumn("first_batch", F.col("batch"))
         if not layered:
             return plain
-        best_first = [column.desc_nulls_last() for column in (*self._preference, F.col("batch"))]
+        best_first = [F.expr(term).desc_nulls_last() for term in (*self._preference, "batch")]
         same_key = Window.partitionBy(*self._key).orderBy(*best_first)
         whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         chosen = (
@@ -147,7 +149,7 @@ def numbered_board_table(spark: SparkSession, path: str) -> KeyedTable:
     """A board table whose rows carry a ``batch_id``. The highest wins, whenever it is written."""
     schema = extended(BOARD_ROW, batch_id=LONG)
     date = utc_date("timestamp")
-    return KeyedTable(spark, path, schema, BOARD_KEY, "snapshot_date", date, write_preference())
+    return KeyedTable(spark, path, schema, BOARD_KEY, "snapshot_date", date, WRITE_PREFERENCE)
 
 
 @dataclass(frozen=True)
@@ -186,3 +188,11 @@ class CassandraTable:
 
     def _options(self) -> dict[str, str]:
         return {"keyspace": self.keyspace, "table": self.name, **self.options}
+
+
+def open_board_table(spark: SparkSession, address: str) -> Table:
+    """``cassandra://<keyspace>/<table>``, or else the path of a Parquet board table."""
+    parts = urlsplit(address)
+    if parts.scheme == "cassandra":
+        return CassandraTable(spark, parts.netloc, parts.path.strip("/"))
+    return board_table(spark, address)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,3 +139,11 @@ def _from_kafka(records: DataFrame) -> DataFrame:
         "key",
         "value",
     )
+
+
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """``kafka://<servers>/<topic>?<option>=<value>&...``, or else the path of a message folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+    return MessageFolder(spark, address)

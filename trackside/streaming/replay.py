@@ -10,18 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.operators.parsing import with_header
 from trackside.schemas import MESSAGE
 from trackside.scratch import scratch_folder
-from trackside.session import ROCKSDB_STATE, temporary_settings
+from trackside.session import shuffle_partitions, temporary_settings
 from trackside.sources.batch_log import batch_number
 from trackside.sources.files import Folder
 from trackside.sources.topics import MessageFolder, end_record
-from trackside.streaming.runtime import running
+from trackside.streaming.runtime import running, stream_settings
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 """Starts one or more queries on a stream of messages."""
@@ -29,13 +29,9 @@ Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 Schedule = Callable[[DataFrame], DataFrame]
 """Adds ``due_at`` to messages: the time by which they are ordered for delivery."""
 
-_FEWEST_SLICES = 3
+_FEWEST_SLICES = 2
 _MOST_SLICES = 1200
-# Messages per state partition and slice: below the first number a partition isn't worth its fixed
-# cost, above the second state leaves the heap, and above the third there are more slices.
-_WORTH_A_PARTITION = 2_000
-_FIT_ON_HEAP = 50_000
-_FIT_IN_A_SLICE = 500_000
+_SLICE_MESSAGES_PER_PARTITION = 500_000
 
 
 def in_snapshot_order(messages: DataFrame) -> DataFrame:
@@ -49,17 +45,6 @@ def in_arrival_order(messages: DataFrame) -> DataFrame:
     return messages.withColumn("due_at", F.col("appended_at"))
 
 
-def stream_settings(spark: SparkSession, messages_per_batch: float) -> dict[str, str]:
-    """Settings that size a new stream's state for micro-batches of this many messages."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    to_use_cores = min(
-        spark.sparkContext.defaultParallelism, ceil(messages_per_batch / _WORTH_A_PARTITION)
-    )
-    partitions = min(configured, max(1, to_use_cores, ceil(messages_per_batch / _FIT_ON_HEAP)))
-    store = ROCKSDB_STATE if messages_per_batch / partitions > _FIT_ON_HEAP else {}
-    return {"spark.sql.shuffle.partitions": str(partitions), **store}
-
-
 class Replay:
     """A backlog of messages, cut into slices of about equal size and followed by an end record."""
 
@@ -74,7 +59,7 @@ class Replay:
         self._topic = MessageFolder(spark, self._folder / "topic")
 
         count, quantiles = _count_and_quantiles(messages)
-        capacity = int(spark.conf.get("spark.sql.shuffle.partitions")) * _FIT_IN_A_SLICE
+        capacity = shuffle_partitions(spark) * _SLICE_MESSAGES_PER_PARTITION
         slices = min(max(slices, ceil(count / capacity)), _MOST_SLICES)
         cuts = [quantiles[n * _MOST_SLICES // slices] for n in range(1, slices)] if count else []
         self._write_slices(schedule(messages), cuts)
@@ -82,9 +67,10 @@ class Replay:
             (name.removeprefix("backlog/") for name in self._folder.glob("backlog/batch=*")),
             key=batch_number,
         )
-        self._settings = stream_settings(spark, count / slices) | {
+        self._settings = {
+            **stream_settings(spark, self._folder.path, count / slices),
             # The next slice follows at once and applies the new watermark anyway.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false"
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
 
     def _write_slices(self, scheduled: DataFrame, cuts: list[int]) -> None:

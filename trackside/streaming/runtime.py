@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trackside.session import POSIX_CHECKPOINTS, ROCKSDB_STATE, shuffle_partitions
+from trackside.sources.files import Folder
 from trackside.sources.topics import end_of_time, is_end_record
 
 Trigger = Mapping[str, Any]
@@ -21,6 +24,27 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 LATENESS_S = 60
 EVENT_TIME = "event_time"
 
+# Messages per state partition and micro-batch: below the first number a partition isn't worth its
+# fixed cost, and above the second its state should leave the heap.
+_WORTH_A_PARTITION = 2_000
+_FIT_ON_HEAP = 20_000
+
+
+def stream_settings(spark: SparkSession, checkpoint: str, batch_messages: float) -> dict[str, str]:
+    """Settings for a new stream with micro-batches of about ``batch_messages`` messages.
+
+    A stream keeps its first number of partitions for good, and never merges small ones.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    to_use_cores = min(cores, ceil(batch_messages / _WORTH_A_PARTITION))
+    to_fit = ceil(batch_messages / _FIT_ON_HEAP)
+    partitions = min(shuffle_partitions(spark), max(1, to_use_cores, to_fit))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        **(ROCKSDB_STATE if to_fit > min(cores, partitions) else {}),
+        **(POSIX_CHECKPOINTS if Folder(spark, checkpoint).is_posix() else {}),
+    }
+
 
 def watermarked(rows: DataFrame, required: Sequence[str], lateness_s: int) -> DataFrame:
     """Keep the rows that have a ``timestamp`` and all ``required`` columns, and add ``EVENT_TIME``.
