@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import arrival, departure, messages, values
 from tests.comparing import assert_same_rows, connect
 from trackside.operators import pairing, parsing, percentiles, skew
+from trackside.operators.ordering import Ordered
 from trackside.plans import catalog
 from trackside.plans.sql import statement
 from trackside.session import temporary_settings
@@ -22,9 +23,9 @@ NO_BROADCAST_OR_MERGE = {
 
 @pytest.fixture
 def rows(spark) -> DataFrame:
-    """Two thirds of these rows have the key 0."""
+    """Two thirds of these rows have the key 0, and a few have none."""
     return spark.range(3000).selectExpr(
-        "id AS n", "if(id % 3 > 0, 0, id % 100) AS key", "pmod(hash(id), 500) AS value"
+        "id AS n", "if(id % 3 > 0, 0, nullif(id % 100, 7)) AS key", "pmod(hash(id), 500) AS value"
     )
 
 
@@ -41,19 +42,28 @@ def largest_task_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("width", [1, 37, 1000])
-def test_sliced_windows_equal_whole_ones(rows, width):
-    slice_no, by_key = F.floor(F.col("value") / width), Window.partitionBy("key")
+@pytest.mark.parametrize("keys", [["key"], []], ids=["by_key", "overall"])
+@pytest.mark.parametrize("slice_rows", [1, 1000, 10_000])
+def test_sliced_windows_equal_whole_ones(rows, as_if_large, monkeypatch, keys, slice_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", slice_rows)
+    ordered = Ordered(rows, keys, ["value", -F.col("n")])
+    whole = Window.partitionBy(*keys).orderBy("value", F.desc("n"))
     assert_same_rows(
-        skew.with_previous(rows, ["key"], ["value", "n"], slice_no, ["n"]).select("n", "previous.n"),
-        rows.select("n", F.lag("n").over(by_key.orderBy("value", "n")).alias("n")),
+        ordered.with_previous(["n"]).select("n", "previous.n"),
+        rows.select("n", F.lag("n").over(whole).alias("n")),
     )
     assert_same_rows(
-        skew.with_rank(rows, "rank", ["key"], ["value"], slice_no),
-        rows.withColumn("rank", F.rank().over(by_key.orderBy("value")).cast("long")),
+        ordered.with_number("number"),
+        rows.withColumn("number", F.row_number().over(whole).cast("long")),
     )
 
 
+def test_rows_that_share_key_and_time_are_still_spread(rows, as_if_large):
+    crowd = Ordered(rows.withColumn("time", F.lit(0)), ["key"], ["time", "n"])
+    assert largest_task_share(crowd.with_number("number").where("number > 0")) < 0.2
+    assert largest_task_share(crowd.with_previous(["n"]).where("previous.n < n")) < 0.2
+
+
 def test_percentiles_from_counts_equal_those_from_sorted_rows(rows):
     counted = percentiles.histogram(rows, ["key"], "value").groupBy("key")
     by_position = "element_at(sort_array(collect_list(value)), int(ceil(95 * count(*) / 100))) AS p"

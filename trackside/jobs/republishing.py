@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.encoding import keyed_by_station, with_station
+from trackside.operators.encoding import keyed_by_station
 from trackside.operators.parsing import ROUTES_WITH_ENTRIES, route_messages
-from trackside.scratch import cached, store
+from trackside.scratch import store
 from trackside.sources.topics import Topic
 
 
@@ -26,6 +26,6 @@ def route_and_quarantine(messages: DataFrame, path: str) -> DataFrame:
 
 def rekey_by_station(messages: DataFrame, topic: Topic, stationless_path: str) -> None:
     """Publish the messages keyed by station, and store those that name none, with a reason."""
-    with cached(with_station(messages)) as located:
-        store(located.where(F.col("id").isNull()).drop("id"), stationless_path)
-        topic.publish(keyed_by_station(located))
+    rekeyed, stationless = keyed_by_station(messages)
+    store(stationless, stationless_path)
+    topic.publish(rekeyed)

@@ -41,7 +41,7 @@ def expire_observations(table: KeyedTable, keep_s: int = 72 * HOUR_S) -> None:
     Per-train statistics are built from last observations, so they survive. Dates after the cutoff
     are not rewritten. ``table.vacuum()`` frees the space afterwards.
     """
-    history = table.read()
+    version, history = table.version(), table.read()
     cutoff = plus_seconds(F.max("timestamp"), -keep_s)
     cutoff_us, cutoff_date = history.agg(F.unix_micros(cutoff), utc_date(cutoff)).first()
     if cutoff_us is None:
@@ -53,4 +53,4 @@ def expire_observations(table: KeyedTable, keep_s: int = 72 * HOUR_S) -> None:
     )
     rows = table.read(old_dates)
     spared = rows.where(is_old).join(last_observations, list(BOARD_KEY), "left_semi")
-    table.replace_dates(old_dates, rows.where(~is_old).unionByName(spared))
+    table.replace_dates(old_dates, rows.where(~is_old).unionByName(spared), version)

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackside.functions.times import DAY_S, MICROS_PER_S, utc_date
 from trackside.schemas import BOARD_ROW
+from trackside.session import PARQUET_TIMESTAMPS, temporary_settings
 
-_NEWEST_SNAPSHOT = "SELECT unix_micros(max(timestamp)) FROM IDENTIFIER(:table)"
-
-_ROWS_SINCE = f"""
+# What a dashboard asks for. The condition on the date is what keeps other dates from being read.
+ROWS_SINCE = f"""
 SELECT {", ".join(BOARD_ROW.names)}
 FROM IDENTIFIER(:table)
 WHERE snapshot_date >= date_from_unix_date(:since_day) AND timestamp > timestamp_micros(:since_us)
 """
 
+_NEWEST_SNAPSHOT = """
+SELECT unix_micros(max(timestamp)) FROM IDENTIFIER(:table) WHERE snapshot_date = :date
+"""
+
 
 def publish_table(rows: DataFrame, name: str, path: str) -> None:
     """Store board rows at ``path`` as a new catalog table, for every client of that catalog.
@@ -22,15 +26,25 @@ def publish_table(rows: DataFrame, name: str, path: str) -> None:
     The 21 columns are followed by the partition column ``snapshot_date``.
     """
     dated = rows.select(*BOARD_ROW.names, utc_date("timestamp").alias("snapshot_date"))
-    dated.write.format("parquet").partitionBy("snapshot_date").option("path", path).saveAsTable(name)
+    with temporary_settings(rows.sparkSession, PARQUET_TIMESTAMPS):
+        dated.write.saveAsTable(name, "parquet", partitionBy="snapshot_date", path=path)
 
 
-def recent_rows(spark: SparkSession, name: str, span_s: int = DAY_S) -> DataFrame:
-    """A dashboard's read of a published table: the last ``span_s`` before its newest snapshot.
+def query_recent(
+    spark: SparkSession, name: str, statement: str = ROWS_SINCE, span_s: int = DAY_S
+) -> DataFrame:
+    """Run a client's SQL ``statement`` about the last ``span_s`` before a table's newest snapshot.
 
-    The bounds go into the statement as constants, so only their own dates are opened.
+    The statement can use the parameters ``:table``, ``:since_day`` (days since 1970) and
+    ``:since_us`` (microseconds since 1970). They are constants, so Spark prunes by them.
     """
-    newest_us = spark.sql(_NEWEST_SNAPSHOT, {"table": name}).first()[0] or 0
-    since_us = newest_us - span_s * MICROS_PER_S
+    since_us = _newest_snapshot_us(spark, name) - span_s * MICROS_PER_S
     since_day = since_us // (DAY_S * MICROS_PER_S)
-    return spark.sql(_ROWS_SINCE, {"table": name, "since_day": since_day, "since_us": since_us})
+    return spark.sql(statement, {"table": name, "since_day": since_day, "since_us": since_us})
+
+
+def _newest_snapshot_us(spark: SparkSession, name: str) -> int:
+    """The catalog knows the last date, so only that one is read. An empty table gives 0."""
+    partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": name})
+    (date,) = partitions.selectExpr("max(date(substring_index(partition, '=', -1)))").first()
+    return spark.sql(_NEWEST_SNAPSHOT, {"table": name, "date": date}).first()[0] or 0

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.functions.times import utc_date
-from trackside.operators.upserts import winning_writes
+from trackside.functions.times import midnight, utc_date
+from trackside.operators.upserts import winning_writes, with_time_span
 from trackside.reports.punctuality import daily_punctuality
 from trackside.schemas import BOARD_KEY, DATE, LONG, TEXT, record
-from trackside.scratch import cached
 from trackside.sources.tables import KeyedTable
 
 _SUMMARY = record(service_date=DATE, id=TEXT, arrivals=LONG, late=LONG, delay_sum_s=LONG)
@@ -18,7 +17,8 @@ _NEEDED = (*BOARD_KEY, "timearr", "delayarr")
 
 def daily_punctuality_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table for rows of ``daily_punctuality``, divided by service date."""
-    return KeyedTable(spark, path, _SUMMARY, ["service_date", "id"], "day", F.col("service_date"))
+    key = ["service_date", "id"]
+    return KeyedTable(spark, path, _SUMMARY, key, "day", midnight("service_date"))
 
 
 def refresh_daily_punctuality(summary: KeyedTable, stored: DataFrame, writes: DataFrame) -> None:
@@ -30,11 +30,12 @@ def refresh_daily_punctuality(summary: KeyedTable, stored: DataFrame, writes: Da
     """
     key = list(BOARD_KEY)
     stored = stored.where(F.col("timearr").isNotNull()).select(*_NEEDED)
-    with cached(winning_writes(writes).select(*_NEEDED)) as winners:
-        touched = winners.unionByName(stored.join(winners, key, "left_semi"))
-        dates = summary.dates_of(touched.select(utc_date("timearr").alias("service_date")).dropna())
-        if not dates:
-            return
-        on_those_dates = utc_date("timearr").isin([F.lit(date).cast("date") for date in dates])
-        merged = stored.join(winners, key, "left_anti").unionByName(winners)
-        summary.replace_dates(dates, daily_punctuality(merged.where(on_those_dates)))
+    winners, in_span = with_time_span(winning_writes(writes).select(*_NEEDED))
+    at_risk = stored.where(in_span)
+    touched = winners.unionByName(at_risk.join(winners, key, "left_semi"))
+    dates = summary.dates_of(touched.select(utc_date("timearr").alias("service_date")).dropna())
+    if not dates:
+        return
+    kept = stored.where(~in_span).unionByName(at_risk.join(winners, key, "left_anti"))
+    on_those_dates = utc_date("timearr").isin([F.lit(date).cast("date") for date in dates])
+    summary.replace_dates(dates, daily_punctuality(kept.unionByName(winners).where(on_those_dates)))

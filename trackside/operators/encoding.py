@@ -6,38 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.casts import coordinate_text, epoch_text
+from trackside.operators.ordering import Ordered
 from trackside.operators.parsing import with_header
-from trackside.operators.skew import with_rank
 from trackside.operators.stops import sides
 from trackside.schemas import DIRECTIONS, MESSAGE_ID, SIDE_FIELDS
 
 
-def with_station(messages: DataFrame) -> DataFrame:
-    """Add ``id``, the polled station, and for a message without one the ``reason``."""
-    reason = F.when(~F.col("is_object"), "bad_json").when(F.col("id").isNull(), "no_station")
-    return with_header(messages, "id").withColumn("reason", reason).drop("is_object")
+def keyed_by_station(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages re-keyed by their station, and those that name none, with a ``reason``.
 
-
-def keyed_by_station(messages: DataFrame) -> DataFrame:
-    """Re-key the output of ``with_station``, and number each station's messages as they arrived.
-
-    A busy station's messages are written by many tasks, so consumers restore its order from
-    ``sequence_no``.
+    ``sequence_no`` numbers each station's messages as they arrived, and they are written in that
+    order. A busy station is written by many tasks, so its consumers go by the number.
     """
-    numbered = with_rank(
-        messages.where(F.col("id").isNotNull()),
-        "sequence_no",
-        keys=["id"],
-        order=["appended_at", *MESSAGE_ID],
-        slice_no=F.unix_seconds("appended_at"),
-    )
-    return numbered.select(
-        F.col("id").cast("binary").alias("key"),
-        "value",
-        "sequence_no",
-        F.col("msg_partition").alias("source_partition"),
-        F.col("msg_offset").alias("source_offset"),
+    located = with_header(messages, "id")
+    by_station = Ordered(located, ["id"], ["appended_at", *MESSAGE_ID])
+    has_station = F.col("id").isNotNull()
+    rekeyed = (
+        by_station.with_number("sequence_no")
+        .where(has_station)
+        .select(
+            F.col("id").cast("binary").alias("key"),
+            "value",
+            "sequence_no",
+            F.col("msg_partition").alias("source_partition"),
+            F.col("msg_offset").alias("source_offset"),
+        )
     )
+    reason = F.when(F.col("is_object"), "no_station").otherwise("bad_json").alias("reason")
+    return rekeyed, by_station.rows.where(~has_station).select(*messages.columns, reason)
 
 
 def _place(station_id: str, name: str, longitude: str, latitude: str) -> Column:

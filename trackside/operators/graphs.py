@@ -7,7 +7,7 @@ short and lets the job resume from there when an executor is lost.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil, log
+from math import inf, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +87,9 @@ def least_labels(
     Columns named in ``per`` separate independent searches, which all advance together.
     """
     place = [*per, "node"]
-    outgoing = FanOut(links, place)
-    offer = F.when(F.col("improved") & F.col("target").isNotNull(), extend)
+    # With this in the join key, only the nodes that have just improved meet their links.
+    outgoing = FanOut(links.withColumn("improved", F.lit(True)), [*place, "improved"])
+    offer = F.when(F.col("target").isNotNull(), extend)
     stay_or_go = F.stack(F.lit(2), "node", "label", F.lit(None), "target", F.lit(None), offer)
     best = F.least(F.min("known"), F.min("offered"))
     labels = sources.withColumn("improved", F.lit(True))
@@ -114,28 +115,35 @@ def page_rank(
     ``links`` are ``(node, target, share)``, and the shares of a node's links add up to 1.
 
     The scores are the solution of ``x = 1 + damping * inflow(x)``, scaled to a sum of 1. The
-    scaling accounts for nodes without links, so no step needs a global sum. If a step changes no
-    ``x`` by more than ``e``, every ``x`` is within the relative error ``e`` of the solution.
+    scaling accounts for nodes without links, so no step needs a global sum. If the two sides
+    differ nowhere by more than ``e``, every ``x`` is within the relative error ``e``.
+
+    Where traffic is about the same in both directions, momentum saves over half of the steps.
+    It is given up as soon as a pass gains less than plain steps are sure to.
     """
     # A link to itself that carries nothing keeps a node without inflow in the result.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
     outgoing = FanOut(links.unionByName(loops), ["node"])
-    small_enough = tolerance / (2 + tolerance)
-    updated = (1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    before = F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("before")
-    change = F.max(F.abs(F.col("score") - F.col("before")))
+    score = 1 + damping * F.sum(F.col("guess") * F.col("share"))
+    guess, last_guess = (
+        F.max(F.when(F.col("node") == F.col("target"), F.col(name)))
+        for name in ("guess", "last_guess")
+    )
+    residual = F.abs(F.col("score") - F.col("last_guess"))
 
-    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
-    steps = 0
+    start = F.lit(1 / (1 - damping))
+    state = nodes.select("node", start.alias("guess"), start.alias("last_guess"))
+    momentum, overall_before = 2 / (1 + sqrt(1 - damping**2)) - 1, inf
     while True:
+        next_guess = score + momentum * (score - last_guess)
+        step = score.alias("score"), next_guess.alias("guess"), guess.alias("last_guess")
         for _ in range(_STEPS_PER_PASS):
-            inflows = outgoing.join_to(scores).groupBy(F.col("target").alias("node"))
-            scores = inflows.agg(updated, before)
-        steps += _STEPS_PER_PASS
-        scores, measured = materialize_and_measure(
-            scores, count=F.count("*"), total=F.sum("score"), change=change
+            state = outgoing.join_to(state).groupBy(F.col("target").alias("node")).agg(*step)
+        state, measured = materialize_and_measure(
+            state, total=F.sum("score"), worst=F.max(residual), overall=F.sum(residual)
         )
-        # Changes shrink by the damping in each step. Past this many, the rest is float noise.
-        enough_steps = ceil(log(small_enough / (2 * max(measured["count"], 1)), damping)) + 1
-        if (measured["change"] or 0) <= small_enough or steps >= enough_steps:
-            return scores.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
+        if (measured["worst"] or 0) <= tolerance / (2 + tolerance):
+            return state.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
+        if measured["overall"] > overall_before * damping**_STEPS_PER_PASS:
+            momentum = 0
+        overall_before = measured["overall"]

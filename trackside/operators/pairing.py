@@ -6,10 +6,11 @@ snapshot. Null never matches, so an unknown platform leaves two half-rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from trackside.schemas import (
     BOARD_ROW,
     DEPARTURE,
     DIRECTIONS,
+    LONG,
     SHARED_COLUMNS,
     SIDE_FIELDS,
+    record,
     side_names,
 )
 from trackside.scratch import materialize
@@ -48,11 +51,13 @@ def join_sides(
     departures: DataFrame,
     keys: Sequence[str] = MATCH_KEY,
     also: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The full outer join of both sides, merged into one row with ``sides`` saying who took part.
 
     Each shared column is the arrival's value, or if that is null the departure's. ``also`` is a
-    further condition, in which the sides are called ``arrival`` and ``departure``.
+    further condition and ``keep`` is SQL for further columns. In both, the sides are called
+    ``arrival`` and ``departure``.
     """
     # An entry with a null key gets a key of its own. That spreads such entries over all tasks,
     # and keeps a streaming outer join, which compares keys as bytes, from matching two nulls.
@@ -67,6 +72,7 @@ def join_sides(
         *_side_columns(),
         "CASE WHEN arrival.direction IS NULL THEN 'departure'"
         " WHEN departure.direction IS NULL THEN 'arrival' ELSE 'both' END AS sides",
+        *keep,
     )
 
 
@@ -115,6 +121,25 @@ def _placed_in_grid(entries: DataFrame, own: str, other: str) -> DataFrame:
     )
 
 
+def count_nearby_copies(entries: DataFrame) -> DataFrame:
+    """Merge the entries of each Arrow batch that differ only in their origin, adding ``copies``.
+
+    This is the map side of an aggregation on its own. A stream can have that in no other way,
+    because ``groupBy`` would hold every entry back until the watermark has passed it.
+    """
+    origin = [name for name in ENTRY_ID if name != "direction"]
+    content = [name for name in entries.columns if name not in origin]
+    columns = {name: entries.schema[name].dataType for name in content + origin} | {"copies": LONG}
+    aggregates = [*[(name, "first") for name in origin], ([], "count_all")]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(content, use_threads=False).aggregate(aggregates)
+            yield from merged.rename_columns(list(columns)).to_batches()
+
+    return entries.mapInArrow(merge, record(**columns))
+
+
 def best_entries(entries: DataFrame, *also_by: Column, clock: Column | None = None) -> DataFrame:
     """Of the entries that differ only in their own side's fields, the one the table would prefer.
 

@@ -60,6 +60,7 @@ def answers(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row per request: its first successful attempt, or else its last, or ``missing``.
 
     Only a successful attempt's body is kept. An attempt that is logged twice counts once.
+    Bodies are shuffled once and by poll, which is also what ``complete_polls`` needs.
     """
     succeeded = F.col("outcome") == OK
     best_first = F.struct(
@@ -69,22 +70,32 @@ def answers(requests: DataFrame, attempts: DataFrame) -> DataFrame:
         "response_id",
         F.when(succeeded, F.col("body")).alias("body"),
     )
-    chosen = (
+    asks_for = {direction: F.col("direction") == direction for direction in DIRECTIONS}
+    best = (
         attempts.withColumn("outcome", outcome())
-        .groupBy(*REQUEST_KEY)
-        .agg(F.min(best_first).alias("chosen"))
+        .groupBy(*POLL_KEY)
+        .agg(*[F.min(F.when(asks, best_first)).alias(f"best_{d}") for d, asks in asks_for.items()])
     )
-    # Counted apart, so that the distinct count doesn't shuffle the bodies a second time.
-    counts = attempts.groupBy(*REQUEST_KEY).agg(F.count_distinct("response_id").alias("attempts"))
+    tries = (
+        attempts.select(*REQUEST_KEY, "response_id")
+        .distinct()
+        .groupBy(*POLL_KEY)
+        .agg(*[F.count_if(asks).alias(f"tries_{d}") for d, asks in asks_for.items()])
+    )
+
+    def own(name: str) -> Column:
+        return F.coalesce(*[F.when(asks, F.col(f"{name}_{d}")) for d, asks in asks_for.items()])
+
+    # Bodies compress so well that Spark would take them for small enough to broadcast.
     return (
-        requests.join(chosen, list(REQUEST_KEY), "left")
-        .join(counts, list(REQUEST_KEY), "left")
+        requests.join(best.hint("merge"), list(POLL_KEY), "left")
+        .join(tries.hint("merge"), list(POLL_KEY), "left")
         .select(
             *REQUEST_KEY,
-            F.coalesce("chosen.outcome", F.lit("missing")).alias("outcome"),
-            F.coalesce("attempts", F.lit(0)).alias("attempts"),
-            "chosen.response_id",
-            "chosen.body",
+            F.coalesce(own("best")["outcome"], F.lit("missing")).alias("outcome"),
+            F.coalesce(own("tries"), F.lit(0)).alias("attempts"),
+            own("best")["response_id"].alias("response_id"),
+            own("best")["body"].alias("body"),
         )
     )
 

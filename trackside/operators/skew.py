@@ -1,26 +1,32 @@
-"""Joins and windows that hold up when one key has a third of all rows.
+"""Joins that hold up when one key has a third of all rows.
 
-A window over such a key would run in one task. The functions here cut each key's rows into
-slices of its sort order, work within the slices, and pass only a row or two per slice through a
-window over the whole key. Results are exact whatever the slices are.
+A table is measured before it is broadcast. If it is too large, the join is shuffled, and the rows
+of each hot key are split into shards. The other side's rows are copied for those keys only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.scratch import materialize, materialize_and_measure
+from trackside.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_TASK = 1_000_000
-LOOKUP_SALTS = 64
+# So many rows of one key may always meet in one task.
+ROWS_PER_TASK = 100_000
+# A key beyond these holds less than a ten-thousandth of the rows, and is joined without shards.
 MOST_HOT_KEYS = 10_000
 
 
-def salt(columns: Sequence[str], salts: Column | int) -> Column:
+def most_pieces(spark: SparkSession) -> int:
+    """Into how many pieces it is worth cutting rows: enough to fill all partitions evenly."""
+    return 8 * shuffle_partitions(spark)
+
+
+def salt(columns: Sequence[Column | str], salts: Column | int) -> Column:
     """A number below ``salts`` that depends on the row alone, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
@@ -37,101 +43,62 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, int, bool]:
     return rows, measured["count"], (measured["size"] or 0) <= BROADCAST_BYTES
 
 
-class Lookup:
-    """A table with few rows per key, to be joined to rows whose keys may be hot.
+class _Shards:
+    """The hot keys of some rows, each with the number of shards that it needs."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        # As part of a struct, null is a key like any other, and can be hot.
+        self._key = F.struct(*keys).alias("_key")
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
+        hottest = sizes.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MOST_HOT_KEYS)
+        shards = F.least("_tasks", F.lit(most_pieces(rows.sparkSession))).alias("_shards")
+        self._hot_keys = F.broadcast(materialize(hottest.select(self._key, shards)))
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Add ``_shard``: one of the key's shards."""
+        return self._with_shard(rows, salt(rows.columns, F.col("_shards")))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Add ``_shard``, with one copy of the row for each of the key's shards."""
+        return self._with_shard(rows, every_salt(F.col("_shards")))
+
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        sized = rows.select("*", self._key).join(self._hot_keys, "_key", "left")
+        return sized.fillna({"_shards": 1}).withColumn("_shard", shard).drop("_key", "_shards")
 
-    It is measured once, and broadcast if it is small. Otherwise it is copied for a number of
-    salts, over which the other side's rows are spread.
-    """
+
+class Lookup:
+    """A table with few rows per key, to be joined to rows whose keys may be hot."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         self._table, self.count, self._small = _measure(table)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table)``, as an inner join or any kind of left join."""
+        """``rows.join(table)``, as an inner join or any kind of left join.
+
+        If the table is too large to broadcast, the keys of ``rows`` are counted at once.
+        """
         if self._small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        salted = rows.withColumn("_salt", salt(rows.columns, LOOKUP_SALTS))
-        copies = self._table.withColumn("_salt", every_salt(LOOKUP_SALTS))
-        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        shards = _Shards(rows, self._keys)
+        joined = shards.split(rows).join(shards.copy(self._table), [*self._keys, "_shard"], how)
+        return joined.drop("_shard")
 
 
 class FanOut:
-    """A table whose own keys may be hot, to be joined many times to rows with few per key.
-
-    It is measured once, and broadcast if it is small. Otherwise each hot key is split into
-    shards, and only the other side's rows for those keys are copied.
-    """
+    """A table whose own keys may be hot, to be joined many times to rows with few per key."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table, count, self._small = _measure(table)
-        if self._small:
-            return
-        # Fewer than MOST_HOT_KEYS keys can exceed this size, which bounds the broadcast below.
-        shard_rows = max(ROWS_PER_TASK, count // MOST_HOT_KEYS)
-        sizes = self._table.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-        self._hot_keys = F.broadcast(materialize(sizes.where(F.col("_shards") > 1)))
-        self._table = materialize(self._sharded(self._table, salt(table.columns, F.col("_shards"))))
-
-    def _sharded(self, rows: DataFrame, shard: Column) -> DataFrame:
-        sized = rows.join(self._hot_keys, self._keys, "left").fillna({"_shards": 1})
-        return sized.withColumn("_shard", shard).drop("_shards")
+        self._table, _, small = _measure(table)
+        self._shards = None if small else _Shards(self._table, keys)
+        if self._shards:
+            self._table = materialize(self._shards.split(self._table))
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table)``, as an inner or left outer join."""
-        if self._small:
+        if not self._shards:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        copies = self._sharded(rows, every_salt(F.col("_shards")))
-        return copies.join(self._table, [*self._keys, "_shard"], how).drop("_shard")
-
-
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    slice_no: Column,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the row before, or null for a key's first.
-
-    ``slice_no`` must not decrease along ``order``, and ``order`` must have no ties. Only the
-    first and the last row of each slice take part in the second, key-wide window.
-    """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    before = F.lag(F.struct(*columns))
-    marked = rows.withColumn("_slice", slice_no).withColumns(
-        {"previous": before.over(in_slice), "_is_last": F.lead(F.lit(1)).over(in_slice).isNull()}
-    )
-    at_edge = F.col("previous").isNull() | F.col("_is_last")
-    edges = marked.where(at_edge).withColumn(
-        "previous", F.coalesce("previous", before.over(in_key))
-    )
-    return marked.where(~at_edge).unionByName(edges).drop("_slice", "_is_last")
-
-
-def with_rank(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    slice_no: Column,
-) -> DataFrame:
-    """Add the column ``name``: 1 plus the number of the key's rows that come earlier in ``order``.
-
-    ``slice_no`` must not decrease along ``order``. Neither it nor the keys may be null. ``rows``
-    is read twice, so materialize it if it is costly.
-    """
-    sliced = rows.withColumn("_slice", slice_no)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ahead = F.coalesce(F.sum("count").over(earlier_slices), F.lit(0))
-    offsets = sliced.groupBy(*keys, "_slice").count().select(*keys, "_slice", ahead.alias("_ahead"))
-    return (
-        sliced.withColumn(name, F.rank().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
-        .join(offsets, [*keys, "_slice"])
-        .select(*rows.columns, (F.col(name) + F.col("_ahead")).alias(name))
-    )
+        joined = self._shards.copy(rows).join(self._table, [*self._keys, "_shard"], how)
+        return joined.drop("_shard")

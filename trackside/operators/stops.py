@@ -6,13 +6,11 @@ starts by reducing it to one row per arrival or departure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.times import HOUR_S, period_no, plus_seconds, utc_date, within
-from trackside.operators.skew import with_previous
+from trackside.functions.times import HOUR_S, plus_seconds, utc_date, within
+from trackside.operators.ordering import Ordered
 from trackside.schemas import ARRIVAL, DEPARTURE, DIRECTIONS, LATE_S, SHARED_COLUMNS, side_names
 
 EVENT_KEY = ("id", "vehicle", "direction", "listed_at")
@@ -96,11 +94,9 @@ def complete_calls(history: DataFrame, *columns: str) -> DataFrame:
     return final_arrivals(complete, "timedep", "delaydep", *columns)
 
 
-def with_previous_event(events: DataFrame, slice_s: int = HOUR_S) -> DataFrame:
+def with_previous_event(events: DataFrame) -> DataFrame:
     """Add ``previous``: the same train's preceding event on this journey, or null."""
-    columns = ["id", "direction", "listed_at", "delay_s"]
-    slice_no = period_no("listed_at", slice_s)
-    linked = with_previous(events, ["vehicle"], EVENT_ORDER, slice_no, columns)
+    linked = Ordered(events, ["vehicle"], EVENT_ORDER).with_previous([*EVENT_ORDER, "delay_s"])
     same_journey = within("previous.listed_at", "listed_at", JOURNEY_GAP_S)
     return linked.withColumn("previous", F.when(same_journey, F.col("previous")))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.casts import to_coordinate, utc_text_to_instant
@@ -14,6 +14,7 @@ from trackside.schemas import (
     LISTED_TIME_COLUMNS,
     STAMPS,
 )
+from trackside.scratch import materialize_and_measure
 
 # What decides between rows with one key, as SQL expressions: the greatest wins, and null is lowest.
 # A row with an arrival comes first, then one with a departure. The other columns follow only so
@@ -65,3 +66,16 @@ def winning_writes(writes: DataFrame) -> DataFrame:
     )
     side_lost = (arrival_lost | departure_lost).alias("side_lost")
     return collapsed.select(*BOARD_ROW.names, "batch_id", "writes", side_lost)
+
+
+def with_time_span(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Materialize ``rows``, and give a test for whether a ``timestamp`` lies in their span.
+
+    Its bounds are constants, so a scan of the stored table skips what lies outside them.
+    """
+    snapshot_us = F.unix_micros("timestamp")
+    rows, span = materialize_and_measure(rows, first=F.min(snapshot_us), last=F.max(snapshot_us))
+    if span["first"] is None:
+        return rows, F.lit(False)
+    first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
+    return rows, F.col("timestamp").between(first, last)

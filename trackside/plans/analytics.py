@@ -11,6 +11,7 @@ from trackside.reports import (
     estimates,
     journeys,
     network,
+    platforms,
     punctuality,
     stations,
     traffic,
@@ -131,7 +132,12 @@ def headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains that the boards place at the same platform at the same time."""
-    return traffic.platform_conflicts(HISTORY.read(spark, data_dir))
+    return platforms.platform_conflicts(HISTORY.read(spark, data_dir))
+
+
+def platform_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hour a platform was occupied, to show where late trains find no room."""
+    return platforms.platform_occupancy(HISTORY.read(spark, data_dir))
 
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:

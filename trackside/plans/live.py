@@ -12,7 +12,7 @@ from trackside.sources.datasets import RESPONSES, STATION_LIST, recorded_runs
 from trackside.sources.tables import Table, board_table, open_board_table
 from trackside.sources.topics import MessageFolder, open_topic
 from trackside.streaming.board_job import start_board_job
-from trackside.streaming.runtime import running, stream_settings
+from trackside.streaming.runtime import finish, running, stream_settings
 
 API_SETTING = "spark.trackside.api"
 TOPIC_SETTING = "spark.trackside.topic"
@@ -21,7 +21,7 @@ SECONDS_SETTING = "spark.trackside.seconds"
 
 
 def live_api_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the main job, poll the listed stations while it runs, and return the table.
+    """Run the poller and the main job from the API to the database, and return the table.
 
     If the session names an API's URL in ``spark.trackside.api``, this is a live trial of
     ``spark.trackside.seconds`` (300 by default) through the topic and the table whose addresses
@@ -55,11 +55,10 @@ def _live_trial(spark: SparkSession, data_dir: str, folder: str) -> Table:
 def _rehearsal(spark: SparkSession, data_dir: str, folder: str) -> Table:
     topic = MessageFolder(spark, f"{folder}/topic")
     table = board_table(spark, f"{folder}/table")
+    poll_and_publish(*recorded_runs(spark, data_dir), topic)
+    topic.close()
     settings = stream_settings(spark, folder, RESPONSES.scan(spark, data_dir).count())
     with temporary_settings(spark, settings):
         consumer = start_board_job(topic.stream(), table, f"{folder}/rejects", f"{folder}/consumer")
-    with running(consumer) as catch_up:
-        poll_and_publish(*recorded_runs(spark, data_dir), topic)
-        topic.close()
-        catch_up()
+    finish(consumer)
     return table

@@ -48,9 +48,10 @@ def backfill_board_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the history from the retained messages, and say what became of each row."""
     target = _Destination(spark)
-    copied = target.table.upsert(HISTORY.read(spark, data_dir))
+    target.table.upsert(HISTORY.read(spark, data_dir))
+    copied = target.table.version()
     backfill(MESSAGES.read(spark, data_dir), target.table, target.rejects_path)
-    return target.table.read_with_actions(batch=copied + 1)
+    return target.table.read_changes(since_version=copied)
 
 
 def stream_boards_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,10 @@ def stream_boards_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFr
     """Run the main job over the messages as they arrived, with the late boards set aside."""
     target = _Destination(spark)
     gate = LatenessGate(spark, f"{target.folder}/gate")
-
-    def start(messages: DataFrame) -> list[StreamingQuery]:
-        judging = gate.start(messages, f"{target.folder}/gate-checkpoint")
-        return [judging, *target.start_job(gate.passed())]
-
-    Replay(MESSAGES.read(spark, data_dir), in_arrival_order, slices=3).run(start)
+    Replay(MESSAGES.read(spark, data_dir), in_arrival_order, slices=3).run(
+        lambda messages: gate.start(messages, f"{target.folder}/gate-checkpoint"),
+        lambda _: target.start_job(gate.passed()),
+    )
     if late := gate.late_entry_count():
         _log.warning("%d entries were left out as late; see %s/gate", late, target.folder)
     return target.table.read()
@@ -85,7 +84,7 @@ def _departures_lagging(messages: DataFrame) -> DataFrame:
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the main job while arrivals wait for their departures, then resume it."""
     target = _Destination(spark)
-    replay = Replay(MESSAGES.read(spark, data_dir), _departures_lagging, slices=3)
+    replay = Replay(MESSAGES.read(spark, data_dir), _departures_lagging)
     replay.run(target.start_job, slices=1)
     replay.deliver()
     replay.run(target.start_job)

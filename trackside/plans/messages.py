@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackside.jobs import republishing
 from trackside.operators import encoding, pairing, parsing
-from trackside.reports import payloads
+from trackside.reports import payloads, topic_health
 from trackside.schemas import ARRIVAL, BOARD_KEY, DEPARTURE, MESSAGE_ID
 from trackside.scratch import scratch_folder
 from trackside.sources.datasets import HISTORY, MESSAGES
@@ -91,7 +91,17 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the topic's partitions are loaded, minute by minute."""
-    return payloads.partition_load(MESSAGES.scan(spark, data_dir))
+    return topic_health.partition_load(MESSAGES.scan(spark, data_dir))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that are missing from the stored messages, to tell whether any were lost."""
+    return topic_health.offset_gaps(MESSAGES.scan(spark, data_dir))
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each choice of allowed lateness would have cost in boards, to help make that choice."""
+    return topic_health.lateness_tradeoff(MESSAGES.read(spark, data_dir))
 
 
 def half_row_causes(spark: SparkSession, data_dir: str) -> DataFrame:

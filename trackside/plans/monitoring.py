@@ -26,7 +26,10 @@ def _output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def _all_emitted(
-    spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    transform: Callable[[DataFrame], DataFrame],
+    then_end: bool = True,
 ) -> DataFrame:
     """Replay the messages through ``transform`` into Parquet, and read that back."""
     output, checkpoint = _output_and_checkpoint(spark, transform.__name__)
@@ -37,7 +40,7 @@ def _all_emitted(
         reader.schema(rows.schema.toDDL())
         return append_to_parquet(rows, output, checkpoint)
 
-    Replay(MESSAGES.read(spark, data_dir)).run(start)
+    Replay(MESSAGES.read(spark, data_dir), then_end=then_end).run(start)
     return reader.parquet(output)
 
 
@@ -58,7 +61,7 @@ def stream_closed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each distinct message value once, and describe what was written."""
-    unique = _all_emitted(spark, data_dir, topic_jobs.distinct_messages)
+    unique = _all_emitted(spark, data_dir, topic_jobs.distinct_messages, then_end=False)
     return unique.select("digest", F.octet_length("value").alias("value_bytes"), "timestamp", "id")
 
 
@@ -74,7 +77,7 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boards that came more than a minute late."""
     output, checkpoint = _output_and_checkpoint(spark, "lateness")
     gate = LatenessGate(spark, output)
-    replay = Replay(MESSAGES.read(spark, data_dir), in_arrival_order)
+    replay = Replay(MESSAGES.read(spark, data_dir), in_arrival_order, then_end=False)
     replay.run(lambda messages: gate.start(messages, checkpoint))
     return gate.late_boards()
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from trackside.jobs import poller
 from trackside.operators import polling
 from trackside.reports import polling as reports
+from trackside.reports import stations
 from trackside.scratch import scratch_folder
-from trackside.sources.datasets import RESPONSES, STATION_LIST, recorded_runs
+from trackside.sources.datasets import HISTORY, RESPONSES, STATION_LIST, recorded_runs
 from trackside.sources.topics import MessageFolder
 
 
@@ -33,12 +34,14 @@ def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scheduled minutes gave each listed station a complete pair of boards."""
-    return reports.poll_coverage(STATION_LIST.read(spark, data_dir), RESPONSES.read(spark, data_dir))
+    station_list = STATION_LIST.read(spark, data_dir)
+    return reports.poll_coverage(station_list, RESPONSES.read(spark, data_dir))
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of minutes in which a listed station was not published."""
-    return reports.poll_outages(STATION_LIST.read(spark, data_dir), RESPONSES.read(spark, data_dir))
+    station_list = STATION_LIST.read(spark, data_dir)
+    return reports.poll_outages(station_list, RESPONSES.read(spark, data_dir))
 
 
 def api_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,19 @@ def api_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boards that the API kept serving with the same snapshot time."""
     return reports.frozen_boards(RESPONSES.read(spark, data_dir))
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a retry helped after each kind of failure, to decide which ones to retry."""
+    return reports.retry_outcomes(RESPONSES.read(spark, data_dir))
+
+
+def split_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose two boards are often fetched in different minutes, and so cannot pair."""
+    return reports.split_polls(RESPONSES.read(spark, data_dir))
+
+
+def station_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistakes in the hand-edited station lists, which cost requests and leave gaps."""
+    station_list = STATION_LIST.read(spark, data_dir)
+    return stations.station_list_audit(station_list, HISTORY.read(spark, data_dir))

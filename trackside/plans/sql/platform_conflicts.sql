@@ -1,12 +1,6 @@
--- uses: complete_calls
-WITH occupied AS (
-  SELECT id, vehicle, timearr, platform, timearr + to_seconds(delayarr) AS occupied_from,
-         timedep + to_seconds(delaydep) AS occupied_to
-  FROM complete_calls
-  WHERE platform NOT IN ('', '?') AND epoch(occupied_to) - epoch(occupied_from) BETWEEN 1 AND 3600
-)
+-- uses: stays
 SELECT a.*, count(*) - 1 AS conflicts
-FROM occupied a JOIN occupied b
+FROM stays a JOIN stays b
   ON a.id = b.id AND a.platform = b.platform
  AND a.occupied_from < b.occupied_to AND b.occupied_from < a.occupied_to
 GROUP BY ALL HAVING conflicts > 0

@@ -31,6 +31,11 @@ def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_health.suspect_values(HISTORY.read(spark, data_dir))
 
 
+def train_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of train ids, which split one train into several in every report."""
+    return table_health.train_id_variants(HISTORY.read(spark, data_dir))
+
+
 def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long paired rows and half-rows took to reach the table, per hour."""
     return table_health.load_lag(HISTORY.read(spark, data_dir))
@@ -42,11 +47,13 @@ def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_health.reconcile(expected, HISTORY.read(spark, data_dir))
 
 
-def board_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_sql_access(
+    spark: SparkSession, data_dir: str, statement: str = serving.ROWS_SINCE
+) -> DataFrame:
     """Publish the history as a catalog table, and ask it in SQL for the last 24 hours."""
     name = f"board_history_{uuid.uuid4().hex}"
     serving.publish_table(HISTORY.read(spark, data_dir), name, scratch_folder(spark, "published"))
-    return serving.recent_rows(spark, name)
+    return serving.query_recent(spark, name, statement)
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:

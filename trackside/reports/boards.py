@@ -21,11 +21,9 @@ from trackside.functions.times import (
     utc_date,
     within,
 )
-from trackside.operators.skew import Lookup, with_rank
+from trackside.operators.ordering import Ordered
+from trackside.operators.skew import Lookup
 from trackside.operators.stops import EVENT_KEY, final_departures, last_seen, sightings
-from trackside.scratch import materialize
-
-_LAST_SLICE = 2**63 - 1
 
 
 def _expected(time: str, delay: str) -> Column:
@@ -56,13 +54,8 @@ def current_board(history: DataFrame) -> DataFrame:
         .select("id", "vehicle", "seen_at", "platform", "arrival.*", "departure.*")
         .withColumn("expected_at", expected_at)
     )
-    numbered = with_rank(
-        materialize(lines),
-        "line_no",
-        keys=["id"],
-        order=["expected_at", "vehicle"],
-        slice_no=F.coalesce(F.unix_seconds("expected_at"), F.lit(_LAST_SLICE)),
-    )
+    order = [F.col("expected_at").isNull(), "expected_at", "vehicle"]
+    numbered = Ordered(lines, ["id"], order).with_number("line_no")
     line_no = F.col("line_no").cast("int")
     return numbered.select("id", "vehicle", line_no, "seen_at", *shown, "expected_at")
 

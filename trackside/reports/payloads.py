@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackside.functions.casts import is_number
 from trackside.functions.documents import undeclared_fields
-from trackside.functions.times import MINUTE_S, local_text, period_start, utc_offset_s
+from trackside.functions.times import MINUTE_S, local_text, utc_offset_s
 from trackside.operators.pairing import MATCH_KEY, with_minute
 from trackside.operators.parsing import board_entries
 from trackside.operators.stops import EVENT_KEY
@@ -68,32 +68,6 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def partition_load(messages: DataFrame) -> DataFrame:
-    """Each partition's share of every minute's messages, idle partitions included."""
-    cell = ["msg_partition", "minute_start"]
-    loads = (
-        messages.withColumn("minute_start", period_start("appended_at", MINUTE_S))
-        .groupBy(*cell)
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum(F.octet_length("value")).alias("value_bytes"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-    )
-    # How many partitions a topic has is a setting, and doesn't grow with its messages.
-    partitions = messages.select("msg_partition").distinct().agg(F.collect_list("msg_partition"))
-    load = F.struct("msg_partition", F.struct("messages", "value_bytes", "last_offset"))
-    return (
-        loads.groupBy("minute_start")
-        .agg(F.sum("messages").alias("total"), F.map_from_entries(F.collect_list(load)).alias("of"))
-        .withColumn("partitions", partitions.scalar())
-        .withColumn("msg_partition", F.explode("partitions"))
-        .withColumn("load", F.try_element_at("of", "msg_partition"))
-        .select(*cell, "load.*", (F.col("load.messages") / F.col("total")).alias("message_share"))
-        .fillna(0, ["messages", "value_bytes", "message_share"])
-    )
-
-
 def half_row_causes(messages: DataFrame) -> DataFrame:
     """Per station and direction, how many entries are paired, and why the others are not.
 
@@ -101,7 +75,7 @@ def half_row_causes(messages: DataFrame) -> DataFrame:
     """
     is_arrival = F.col("direction") == ARRIVAL
 
-    def counterpart_in(window: Window, condition: Column = F.lit(True)) -> Column:
+    def counterpart_in(window: WindowSpec, condition: Column | bool = True) -> Column:
         return F.when(is_arrival, F.max(~is_arrival & condition).over(window)).otherwise(
             F.max(is_arrival & condition).over(window)
         )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.times import MINUTE_S
+from trackside.functions.times import MINUTE_S, period_no, seconds_between
 from trackside.operators import percentiles
 from trackside.operators.parsing import with_header
-from trackside.operators.polling import OK, POLL_KEY, listed_stations, outcome
+from trackside.operators.polling import OK, POLL_KEY, REQUEST_KEY, listed_stations, outcome
 from trackside.operators.skew import Lookup
-from trackside.schemas import DIRECTIONS
+from trackside.schemas import ARRIVAL, DEPARTURE, DIRECTIONS
 
 _STATION = ["poller_id", "station_id"]
 
@@ -127,3 +127,60 @@ def frozen_boards(responses: DataFrame) -> DataFrame:
         .where(F.col("cycles") > 1)
         .withColumn("age_s", F.col("last_cycle") * MINUTE_S - F.unix_seconds("snapshot_at"))
     )
+
+
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """For each way in which a first attempt failed, how often a later attempt brought the board.
+
+    ``rescue_rate`` is the share of the retried requests that were rescued, and ``mean_rescue_s``
+    the time from their first attempt to their first successful one.
+    """
+    success_id = F.when(F.col("outcome") == OK, F.col("response_id"))
+    sent_ms = F.unix_millis("requested_at")
+    waited_ms = F.min_by(sent_ms, success_id) - F.min_by(sent_ms, "response_id")
+    return (
+        responses.select(*REQUEST_KEY, "response_id", "requested_at", outcome().alias("outcome"))
+        .groupBy(*REQUEST_KEY)
+        .agg(
+            F.min_by("outcome", "response_id").alias("first_outcome"),
+            (F.max("response_id") > F.min("response_id")).alias("was_retried"),
+            waited_ms.alias("waited_ms"),
+        )
+        .where(F.col("first_outcome") != OK)
+        .groupBy("first_outcome")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("was_retried").alias("retried"),
+            F.count("waited_ms").alias("rescued"),
+            F.try_divide(F.count("waited_ms"), F.count_if("was_retried")).alias("rescue_rate"),
+            (F.avg("waited_ms") / 1000).alias("mean_rescue_s"),
+        )
+    )
+
+
+def split_polls(responses: DataFrame) -> DataFrame:
+    """Per poller and station, how often a complete poll's two snapshots fell in different minutes.
+
+    The boards of such a poll cannot pair with each other. A station where this is common is
+    polled too close to the end of the minute, or its two requests are too far apart.
+    """
+    bodies = with_header(responses.withColumnRenamed("body", "value"), "timestamp")
+    snapshots = [
+        F.min_by("timestamp", F.when(F.col("direction") == d, F.col("response_id"))).alias(d)
+        for d in DIRECTIONS
+    ]
+    is_split = period_no(ARRIVAL, MINUTE_S) != period_no(DEPARTURE, MINUTE_S)
+    apart_s = F.abs(seconds_between(ARRIVAL, DEPARTURE))
+    return (
+        bodies.where(outcome(F.col("is_object")) == OK)
+        .groupBy(*POLL_KEY)
+        .agg(*snapshots)
+        .dropna(subset=DIRECTIONS)
+        .groupBy(*_STATION)
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(is_split).alias("split"),
+            F.avg(apart_s).alias("mean_apart_s"),
+            F.max(apart_s).alias("max_apart_s"),
+        )
+    )

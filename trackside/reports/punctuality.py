@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from trackside.functions.labels import is_position, train_type
 from trackside.functions.times import HOUR_S, period_no, period_start, seconds_between, within
 from trackside.operators import percentiles
-from trackside.operators.skew import with_rank
+from trackside.operators.ordering import Ordered
+from trackside.operators.skew import Lookup
 from trackside.operators.stops import complete_calls, final_arrivals, is_late, stop_events
 from trackside.scratch import materialize
 
@@ -101,7 +102,7 @@ def most_delayed_trains(history: DataFrame, top: int = 10) -> DataFrame:
 def route_delays(history: DataFrame) -> DataFrame:
     """All routes from origin to destination, ranked by the time lost at arrivals on the way."""
     routed = history.dropna(subset=["idarr", "iddep", "delayarr"])
-    routes = (
+    routes = materialize(
         final_arrivals(routed, "idarr", "iddep")
         .groupBy("idarr", "iddep")
         .agg(
@@ -113,9 +114,10 @@ def route_delays(history: DataFrame) -> DataFrame:
             F.sum(F.greatest("delayarr", F.lit(0))).alias("lost_s"),
         )
     )
-    # Totals span many orders of magnitude, so a slice is a thousandth of its values wide.
-    slice_no = F.floor(F.log1p("lost_s") * -1000)
-    return with_rank(materialize(routes), "rank_no", [], [F.desc("lost_s")], slice_no)
+    # Many routes can tie, so what is put in order are the distinct totals.
+    totals = Ordered(routes.groupBy("lost_s").count(), [], [-F.col("lost_s")])
+    ranks = totals.with_number("rank_no", weight=F.col("count")).drop("count")
+    return Lookup(ranks, ["lost_s"]).join_to(routes).select(*routes.columns, "rank_no")
 
 
 def dwell_and_delay_gain(history: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Which stations there are, and how they have changed."""
+"""Which stations there are, how they have changed, and whether the lists name them rightly."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.labels import is_position
 from trackside.functions.times import utc_date
+from trackside.operators.skew import Lookup
 from trackside.schemas import STATION_DESCRIPTION
+from trackside.scratch import materialize
 
 
 def station_directory(history: DataFrame) -> DataFrame:
@@ -64,3 +66,41 @@ def station_versions(history: DataFrame) -> DataFrame:
             F.lead("valid_from").over(by_date).alias("valid_to"),
         )
     )
+
+
+def station_list_audit(station_list: DataFrame, history: DataFrame) -> DataFrame:
+    """The entries of the hand-edited lists that need fixing, with the id that was probably meant.
+
+    A ``finding`` is ``blank``, ``misspelled_id`` (case or spaces), ``name_for_id`` or ``unknown``,
+    or ``repeated`` for a good id that is on one list several times. ``suggested_id`` is null
+    unless exactly one station fits.
+    """
+
+    def folded(column: str) -> Column:
+        return F.lower(F.trim(column))
+
+    directory = materialize(station_directory(history).select("id", "name"))
+    known = directory.select(F.col("id").alias("station_id"), F.lit(True).alias("is_known"))
+    ways = F.lit("misspelled_id"), folded("id"), F.lit("name_for_id"), folded("name")
+    the_only_id = F.when(F.min("id") == F.max("id"), F.min("id"))
+    spellings = (
+        directory.select("id", F.stack(F.lit(2), *ways).alias("mistake", "spelling"))
+        .where(F.col("spelling") != "")
+        .groupBy("spelling")
+        .agg(F.min("mistake").alias("mistake"), the_only_id.alias("meant_id"))
+    )
+    listed = station_list.groupBy("poller_id", "station_id").agg(F.count("*").alias("entries"))
+    listed = Lookup(known, ["station_id"]).join_to(listed, "left")
+    listed = listed.withColumn("spelling", F.coalesce(folded("station_id"), F.lit("")))
+    finding = (
+        F.when(F.col("spelling") == "", "blank")
+        .when(F.col("is_known").isNull(), F.coalesce("mistake", F.lit("unknown")))
+        .when(F.col("entries") > 1, "repeated")
+    )
+    suggested_id = F.when(F.col("is_known").isNull(), F.col("meant_id")).alias("suggested_id")
+    return (
+        Lookup(spellings, ["spelling"])
+        .join_to(listed, "left")
+        .select("poller_id", "station_id", "entries", finding.alias("finding"), suggested_id)
+        .where(F.col("finding").isNotNull())
+    )

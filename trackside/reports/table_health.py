@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.labels import names_a_platform
 from trackside.functions.times import DAY_S, HOUR_S, period_start, utc_date, within
 from trackside.operators import percentiles
+from trackside.operators.skew import Lookup
+from trackside.operators.upserts import with_time_span
 from trackside.schemas import BOARD_KEY, STAMPS
-from trackside.scratch import materialize_and_measure
+from trackside.scratch import materialize
 
 PLAUSIBLE_DELAYS_S = (-600, 6 * HOUR_S)
 _RECONCILED = ("platform", "idarr", "delayarr", "timearr", "iddep", "delaydep", "timedep")
@@ -31,7 +35,7 @@ def suspect_values(history: DataFrame) -> DataFrame:
     def missing(name: str) -> Column:
         return F.col(name).isNull()
 
-    def on_either_side(test) -> Column:
+    def on_either_side(test: Callable[[str, str], Column]) -> Column:
         return test("timearr", "delayarr") | test("timedep", "delaydep")
 
     defects = {
@@ -90,19 +94,10 @@ def load_lag(history: DataFrame) -> DataFrame:
 
 
 def reconcile(expected: DataFrame, history: DataFrame) -> DataFrame:
-    """The keys that are ``missing``, ``unexplained`` or ``differ`` in the span of ``expected``.
-
-    That span goes into the scan of ``history`` as constants, so the rest of it is skipped.
-    """
+    """The keys that are missing, unexplained or different in the time span of ``expected``."""
     values = F.struct(*_RECONCILED)
-    snapshot_us = F.unix_micros("timestamp")
-    expected, span = materialize_and_measure(
-        expected.select(*BOARD_KEY, values.alias("expected")),
-        first=F.min(snapshot_us),
-        last=F.max(snapshot_us),
-    )
-    first, last = (F.timestamp_micros(F.lit(span[end]).cast("long")) for end in ("first", "last"))
-    stored = history.where(F.col("timestamp").between(first, last))
+    expected, in_span = with_time_span(expected.select(*BOARD_KEY, values.alias("expected")))
+    stored = history.where(in_span)
     differing = [
         F.when(~F.col(f"expected.{name}").eqNullSafe(F.col(f"stored.{name}")), name)
         for name in _RECONCILED
@@ -118,3 +113,31 @@ def reconcile(expected: DataFrame, history: DataFrame) -> DataFrame:
         .select(*BOARD_KEY, finding.alias("finding"), names.alias("differing"))
         .where(F.col("finding").isNotNull())
     )
+
+
+def train_id_variants(history: DataFrame) -> DataFrame:
+    """The spellings of a train id that differ from its most frequent one only in case or spaces.
+
+    Keys compare exactly, so each such spelling counts as another train in every report.
+    """
+    spellings = materialize(
+        history.groupBy("vehicle")
+        .agg(
+            F.count("*").alias("observations"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .withColumn("folded", F.lower(F.trim("vehicle")))
+    )
+    most_frequent = F.min(F.struct(-F.col("observations"), "vehicle"))["vehicle"]
+    usual = (
+        spellings.groupBy("folded")
+        .agg(most_frequent.alias("usual_vehicle"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        Lookup(usual, ["folded"])
+        .join_to(spellings)
+        .where(F.col("vehicle") != F.col("usual_vehicle"))
+        .select("vehicle", "usual_vehicle", "observations", "first_seen", "last_seen")
+    )

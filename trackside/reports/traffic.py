@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.labels import names_a_platform
 from trackside.functions.times import (
     HOUR_S,
     MICROS_PER_S,
@@ -19,13 +18,11 @@ from trackside.functions.times import (
     utc_date,
     within,
 )
-from trackside.operators.skew import with_previous
-from trackside.operators.stops import EVENT_KEY, complete_calls, final_departures, stop_events
+from trackside.operators.ordering import Ordered
+from trackside.operators.stops import EVENT_KEY, final_departures, stop_events
 from trackside.schemas import ARRIVAL
 from trackside.scratch import materialize
 
-_SLICE_S = 600
-
 
 def headways(history: DataFrame, longest_s: int = HOUR_S) -> DataFrame:
     """The gap to the previous departure for the same destination, planned and actual."""
@@ -39,7 +36,8 @@ def headways(history: DataFrame, longest_s: int = HOUR_S) -> DataFrame:
     actual_gap = seconds_between("previous.left_at", "left_at")
     planned_gap = seconds_between("previous.timedep", "timedep")
     return (
-        with_previous(departures, ["id", "iddep"], order, period_no("left_at", _SLICE_S), order)
+        Ordered(departures, ["id", "iddep"], order)
+        .with_previous(order)
         .where(within("previous.left_at", "left_at", longest_s))
         .select(
             "id",
@@ -55,41 +53,6 @@ def headways(history: DataFrame, longest_s: int = HOUR_S) -> DataFrame:
     )
 
 
-def platform_conflicts(history: DataFrame) -> DataFrame:
-    """The calls that share their platform with others for some time, and with how many.
-
-    A call overlaps those that begin before it ends, except those that end before it begins. This
-    is counted in each slice of time that the call touches. Calls that both reach in from an
-    earlier slice have met there already.
-    """
-    call = ["id", "vehicle", "timearr", "platform", "occupied_from", "occupied_to"]
-    last_instant = F.timestamp_micros(F.unix_micros("occupied_to") - 1)
-    slices = F.sequence(period_no("occupied_from", _SLICE_S), period_no(last_instant, _SLICE_S))
-    begins = F.col("begins")
-    reaches_in = begins & (period_no("occupied_from", _SLICE_S) < F.col("slice"))
-    # At the same instant an end sorts before a beginning, so touching calls don't overlap.
-    in_slice = Window.partitionBy("id", "platform", "slice").orderBy("at", "begins")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    met_before = F.when(reaches_in, F.count_if(reaches_in).over(whole_slice) - 1).otherwise(0)
-    tally = F.when(begins, -F.count_if(~begins).over(in_slice) - met_before).otherwise(
-        F.count_if(begins).over(in_slice) - 1
-    )
-    return (
-        complete_calls(history, "platform")
-        .withColumn("occupied_from", plus_seconds("timearr", F.col("delayarr")))
-        .withColumn("occupied_to", plus_seconds("timedep", F.col("delaydep")))
-        .where(seconds_between("occupied_from", "occupied_to").between(1, HOUR_S))
-        .where(names_a_platform(F.col("platform")))
-        .select(*call, F.explode(slices).alias("slice"))
-        .withColumn("begins", F.explode(F.lit([True, False])))
-        .withColumn("at", F.when(begins, F.col("occupied_from")).otherwise(F.col("occupied_to")))
-        .withColumn("tally", tally)
-        .groupBy(*call)
-        .agg(F.sum("tally").alias("conflicts"))
-        .where(F.col("conflicts") > 0)
-    )
-
-
 def missed_connections(history: DataFrame, change_s: int = 180, wait_s: int = 900) -> DataFrame:
     """Per station and day, the planned changes of train and how many of them delays broke.
 

@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trackside.session import PARQUET_TIMESTAMPS, temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,9 +47,15 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as a new Parquet table. An existing path is an error."""
+    with temporary_settings(rows.sparkSession, PARQUET_TIMESTAMPS):
+        rows.write.partitionBy(*partition_by).parquet(path)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and read it back. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Like ``write_parquet``, and return the table as read back."""
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,17 +25,19 @@ POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# Unlike the default INT96, this type has Parquet statistics, so time ranges skip row groups.
+PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 DEFAULTS = {
+    **PARQUET_TIMESTAMPS,
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has Parquet statistics, so time ranges skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Board data compresses about twentyfold, so a small piece of a file is already worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
-
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Results are the same in any other session."""
@@ -52,15 +53,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block. A stream started there keeps them for its lifetime."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    current = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: value for name, value in current.items() if value != settings[name]}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

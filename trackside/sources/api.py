@@ -99,7 +99,7 @@ class HttpApi:
             .mapInArrow(self._fetch_batches, POLL_RESPONSE)
             .withColumn("response_id", F.monotonically_increasing_id() + (number << _RUN_ID_SHIFT))
         )
-        return log.read(f"batch={log.write(fetched, number)}")
+        return log.read(log.write(fetched, number))
 
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(POLL_RESPONSE)

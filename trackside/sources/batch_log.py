@@ -1,16 +1,22 @@
-"""A Parquet folder that grows by numbered batches, each of which appears whole or not at all."""
+"""A Parquet folder that grows by numbered batches, each of which counts whole or not at all."""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackside.scratch import write_parquet
 from trackside.sources.files import Folder
 
+_COMMITS = "_commits"
+_ANY_BATCH = "batch=*/attempt=*"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -18,55 +24,98 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def batch_number(name: str) -> int:
-    """The number in a name such as ``batch=7`` or ``batch=7/day=2024-10-26``."""
-    return int(name.split("/")[0].removeprefix("batch="))
+class Batch(NamedTuple):
+    """Where a batch's files lie, the parts they are divided into, and the writer's own notes."""
+
+    number: int
+    folder: str
+    parts: list[str]
+    notes: Any = None
 
 
 class BatchLog:
     """Batches in ``<path>/batch=<number>``, written by one writer at a time.
 
-    A batch is written under a hidden name and then renamed, and is never changed afterwards.
-    Like Spark's own streaming checkpoints, this needs a file system that renames atomically.
+    Every attempt at a batch writes a folder of its own. The batch exists once a small file in
+    ``_commits`` names that folder, so a crash leaves nothing half done, also on an object store.
+    If ``divided_by`` names a column, each of its values is a *part* with its own subfolder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, divided_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
-        self._written: set[int] = set()
+        self._divided_by = divided_by
+        self._latest: int | None = None
+        self._own_folders: set[str] = set()
 
     def latest(self) -> int:
         """The highest batch number, or -1 if there is no batch."""
-        return max(map(batch_number, self.folder.glob("batch=*")), default=-1)
+        if self._latest is None or self.folder.has(f"{_COMMITS}/{self._latest + 1}"):
+            self._latest = max(self._numbers(), default=-1)
+        return self._latest
 
-    def write(
-        self,
-        rows: DataFrame,
-        number: int | None = None,
-        partition_by: Sequence[str] = (),
-        markers: Iterable[str] = (),
-    ) -> int:
-        """Add a batch, together with empty ``markers`` files, and return its number.
+    def batch(self, number: int) -> Batch | None:
+        """The batch with this number, if it has been committed."""
+        name = f"{_COMMITS}/{number}"
+        return Batch(**json.loads(self.folder.read_text(name))) if self.folder.has(name) else None
+
+    def write(self, rows: DataFrame, number: int | None = None) -> int:
+        """Add a batch, by default under the next free number, and return its number.
 
         Writing a number that exists changes nothing, which makes a retried micro-batch harmless.
         """
         number = self.latest() + 1 if number is None else number
-        if self.folder.has(f"batch={number}"):
+        if self.batch(number):
             # A stateful stream saves its state only when its micro-batch is consumed.
             rows.write.format("noop").mode("append").save()
-            return number
-        pending = f"_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self.folder / pending)
-        for marker in markers:
-            self.folder.touch(f"{pending}/{marker}")
-        self.folder.rename(pending, f"batch={number}")
-        self._written.add(number)
+        else:
+            self.commit(self.stage(rows, number))
         return number
 
-    def read(self, pattern: str = "batch=*") -> DataFrame:
-        """The rows in the subfolders that match ``pattern``."""
-        return self.read_folders(self.folder.glob(pattern))
+    def stage(self, rows: DataFrame, number: int) -> Batch:
+        """Write a batch's files. They count for nothing until the result is given to ``commit``."""
+        # The letter keeps Spark from reading the folder's name as a number.
+        attempt = f"x{uuid.uuid4().hex}"
+        name = f"batch={number}/attempt={attempt}"
+        columns = [self._divided_by] if self._divided_by else []
+        if self.folder.renames_atomically():
+            write_parquet(rows, self.folder / f"_{attempt}", columns)
+            self.folder.rename(f"_{attempt}", name)
+        else:
+            write_parquet(rows, self.folder / name, columns)
+        self._own_folders.add(name)
+        parts = [found.rpartition("=")[2] for found in self.folder.glob(f"{name}/*=*")]
+        return Batch(number, name, parts)
+
+    def commit(self, batch: Batch) -> None:
+        """Make a staged batch count. Fails if another writer has taken its number."""
+        self.folder.write_text(f"{_COMMITS}/{batch.number}", json.dumps(batch._asdict()))
+        if self._latest is not None:
+            self._latest = max(self._latest, batch.number)
+
+    def folder_of(self, batch: Batch, part: str | None = None) -> str:
+        """The name of the subfolder that holds a batch, or one part of it."""
+        return batch.folder if part is None else f"{batch.folder}/{self._divided_by}={part}"
+
+    def folders(self, number: int | None = None, part: str | None = None) -> list[str]:
+        """The subfolders of all committed batches or of one, whole or only for one part."""
+        batches = map(self.batch, self._numbers() if number is None else [number])
+        return [
+            self.folder_of(batch, part)
+            for batch in batches
+            if batch and (part is None or part in batch.parts)
+        ]
+
+    def stored_parts(self) -> list[str]:
+        """The subfolders of all parts on storage, including those of failed attempts."""
+        return self.folder.glob(f"{_ANY_BATCH}/{self._divided_by}=*")
+
+    def read(self, number: int | None = None, part: str | None = None) -> DataFrame:
+        """The rows of all committed batches or of one, whole or only for one part."""
+        return self.read_folders(self.folders(number, part))
 
     def read_folders(self, names: Sequence[str]) -> DataFrame:
         """The rows in the named subfolders."""
@@ -75,9 +124,23 @@ class BatchLog:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*[self.folder / name for name in names]).select(*self.schema.names)
 
+    def stream(self, part: str | None = None) -> DataFrame:
+        """The rows as a stream, from the first batch on, and at least once.
+
+        A file stream goes by the files it sees. It gets whole batches where folders are renamed
+        atomically. On an object store it may get a batch in pieces while that is being written.
+        """
+        self.folder.create()
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        in_part = f"{_ANY_BATCH}/{self._divided_by}={part}"
+        return reader.parquet(self.folder.path if part is None else self.folder / in_part)
+
     def discard(self, name: str) -> bool:
         """Remove a subfolder if this very object wrote it. Anything else is left alone."""
-        if batch_number(name) not in self._written:
+        if "/".join(name.split("/")[:2]) not in self._own_folders:
             return False
         self.folder.remove(name)
         return True
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.split("/")[1]) for name in self.folder.glob(f"{_COMMITS}/[0-9]*"))

@@ -35,10 +35,6 @@ class Dataset:
         """Where the dataset lies."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def size(self, spark: SparkSession, data_dir: str) -> int:
-        """Its bytes on storage."""
-        return Folder(spark, self.path(data_dir)).size()
-
     def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows, partitioned as they are stored."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
@@ -57,9 +53,9 @@ class Dataset:
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         if not self.spread_by:
             return rows
-        size = self.size(rows.sparkSession, data_dir)
+        files, size = Folder(rows.sparkSession, self.path(data_dir)).usage()
         wanted = min(size // _JSON_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        splits = max(files, size // _SMALLEST_SPLIT_BYTES + 1)
         return rows.repartition(wanted, *self.spread_by) if wanted >= 2 * splits else rows
 
 

@@ -2,8 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+# File systems that rename a folder in one step. Object stores copy it file by file instead.
+_ATOMIC_RENAME_SCHEMES = ("file", "hdfs", "viewfs")
+
+
+class Usage(NamedTuple):
+    """What lies at and below a path."""
+
+    files: int
+    bytes: int
+
 
 class Folder:
     """A folder on a Hadoop file system. Names passed to its methods are relative to it."""
@@ -22,9 +36,14 @@ class Folder:
         """Whether this is a mounted file system, as opposed to HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The bytes in all files at or below this path."""
-        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+    def renames_atomically(self) -> bool:
+        """Whether a renamed subfolder appears all at once, and without being copied."""
+        return self._files.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
+
+    def usage(self) -> Usage:
+        """The number and total size of the files at or below this path."""
+        summary = self._files.getContentSummary(self._to_path(self.path))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -40,13 +59,22 @@ class Folder:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._to_path(self.path))
 
-    def touch(self, name: str) -> None:
-        """Make an empty file, and the folders that lead to it."""
-        self._files.create(self._to_path(self / name), False).close()
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._to_path(self / name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small file that appears whole or not at all. A name that is taken is an error."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._to_path(self / draft), False)) as stream:
+            stream.write(text.encode())
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename in one step. A name that is taken is an error."""
+        """Rename a file or subfolder. A name that is taken is an error."""
         source, target = self._to_path(self / name), self._to_path(self / new_name)
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"Could not rename {self / name} to {new_name}")
 

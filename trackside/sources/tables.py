@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackside.functions.times import utc_date
 from trackside.operators.upserts import WRITE_PREFERENCE
 from trackside.schemas import BOARD_KEY, BOARD_ROW, LONG, extended
-from trackside.sources.batch_log import BatchLog, batch_number
-
-# Marks a folder that holds the whole of its date, so that earlier folders no longer count.
-_WHOLE_DATE = "_WHOLE_DATE"
+from trackside.sources.batch_log import BatchLog
 
 
 class Table(Protocol):
@@ -31,16 +28,36 @@ class Table(Protocol):
         """The current rows."""
 
 
+class _Layer(NamedTuple):
+    """What one upsert wrote to one date, and the span of time that the upsert's keys lie in."""
+
+    date: str
+    first_us: int
+    last_us: int
+    folder: str
+
+
+def _overlapping(layers: Iterable[_Layer]) -> set[_Layer]:
+    """The layers that may have a key in common with another."""
+    found, furthest = set(), None
+    for layer in sorted(layers):
+        same_date = furthest is not None and furthest.date == layer.date
+        if same_date and layer.first_us <= furthest.last_us:
+            found |= {furthest, layer}
+        if not same_date or layer.last_us > furthest.last_us:
+            furthest = layer
+    return found
+
+
 class KeyedTable:
-    """Upserts on Parquet, in ``<path>/batch=<number>/<date column>=<date>``.
+    """Upserts on Parquet, in folders named ``date_name`` by the UTC date of ``instant``.
 
-    An upsert only adds files, so it costs what the new rows cost. Reading chooses among a key's
-    rows on the dates that several batches wrote to; all other dates are a plain scan. Run
-    ``compact`` on a date once it has stopped changing.
+    An upsert only adds files, so it costs what the new rows cost. Reading has to choose among a
+    key's rows only where upserts overlap in time. All else is a plain scan, such as the minutes
+    that a stream writes one after another. Run ``compact`` on a date once it has stopped changing.
 
-    ``date`` must follow from the key. The row that is greatest in the SQL expressions
-    ``preference`` wins, and among equals the one written last.
-    Dates are passed around as ISO text.
+    ``instant`` must follow from the key. The row that is greatest in the SQL expressions
+    ``preference`` wins, and among equals the one written last. Dates are passed as ISO text.
     """
 
     def __init__(
@@ -50,31 +67,49 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         date_name: str,
-        date: Column,
+        instant: Column | str,
         preference: Sequence[str] = (),
     ) -> None:
-        self._log = BatchLog(spark, path, extended(schema, batch=LONG))
+        self._log = BatchLog(spark, path, extended(schema, batch=LONG), divided_by=date_name)
         self._columns = schema.names
         self._key = key
-        self._date_name = date_name
-        self._date = date
+        self._date = utc_date(instant).alias(date_name)
+        self._instant_us = F.unix_micros(instant)
         self._preference = preference
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace ``rows``, which hold each key at most once. Returns the batch number."""
-        return self.replace_dates([], rows)
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, which hold each key at most once."""
+        self.replace_dates([], rows)
 
-    def replace_dates(self, dates: Iterable[str], rows: DataFrame) -> int:
-        """Empty the given dates and upsert ``rows``, in one step. Returns the batch number."""
-        return self._log.write(
-            rows.select(*self._columns).withColumn(self._date_name, self._date),
-            partition_by=[self._date_name],
-            markers=[f"{self._date_name}={date}/{_WHOLE_DATE}" for date in dates],
-        )
+    def replace_dates(
+        self, dates: Iterable[str], rows: DataFrame, based_on: int | None = None
+    ) -> None:
+        """Empty the given dates and upsert ``rows``, in one step.
+
+        If ``rows`` were read from this table, pass that ``version`` as ``based_on``. The step then
+        fails instead of wiping out what another writer has added since.
+        """
+        version, emptied = self.version() if based_on is None else based_on, set(dates)
+        span = Observation()
+        ends = F.min(self._instant_us).alias("first_us"), F.max(self._instant_us).alias("last_us")
+        dated = rows.select(*self._columns, self._date).observe(span, *ends)
+        batch = self._log.stage(dated, version + 1)
+        if not batch.parts and not emptied:
+            self._log.discard(batch.folder)
+            return
+        # Each commit lists all current layers, so that a reader needs only the last one.
+        layers = [layer for layer in self._layers(version=version) if layer.date not in emptied]
+        for date in batch.parts:
+            layers.append(_Layer(date, **span.get, folder=self._log.folder_of(batch, date)))
+        self._log.commit(batch._replace(notes=layers))
+
+    def version(self) -> int:
+        """The number of the last change, or -1 for a new table."""
+        return self._log.latest()
 
     def dates(self) -> list[str]:
-        """The dates that have been written to."""
-        return sorted(self._current_folders())
+        """The dates that have rows."""
+        return sorted({layer.date for layer in self._layers()})
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The dates that ``rows`` belong to."""
@@ -82,56 +117,53 @@ class KeyedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all dates or only some. Later writes don't change the result."""
-        return self._read_with_batches(dates).select(*self._columns)
+        return self._read_with_batches(self._layers(dates)).select(*self._columns)
 
-    def read_with_actions(self, batch: int) -> DataFrame:
-        """The current rows, with whether that batch ``inserted``, ``replaced`` or ``kept`` them."""
+    def read_changes(self, since_version: int) -> DataFrame:
+        """The current rows, with the ``action`` since then: inserted, replaced or kept."""
         action = (
-            F.when(F.col("batch") != batch, "kept")
-            .when(F.col("first_batch") < batch, "replaced")
+            F.when(F.col("batch") <= since_version, "kept")
+            .when(F.col("first_batch") <= since_version, "replaced")
             .otherwise("inserted")
         )
-        return self._read_with_batches(None).select(*self._columns, action.alias("action"))
+        rows = self._read_with_batches(self._layers())
+        return rows.select(*self._columns, action.alias("action"))
 
     def compact(self, dates: Iterable[str] | None = None) -> None:
-        """Rewrite the dates that several batches wrote to, so that they are a plain scan again."""
-        layered = [date for date, names in self._current_folders(dates).items() if len(names) > 1]
-        if layered:
-            self.replace_dates(layered, self.read(layered))
+        """Rewrite the dates that several upserts wrote to, as one layer of large files."""
+        version = self.version()
+        layers_of = Counter(layer.date for layer in self._layers(dates))
+        if layered := [date for date, layers in layers_of.items() if layers > 1]:
+            self.replace_dates(layered, self.read(layered).hint("rebalance"), version)
 
     def vacuum(self) -> list[str]:
         """Remove the superseded folders that this object wrote, and return the paths of the rest.
 
         DataFrames that were read before those folders were superseded stop working.
         """
-        current = {name for names in self._current_folders().values() for name in names}
-        superseded = sorted(set(self._log.folder.glob("batch=*/*=*")) - current)
-        return [self._log.folder / name for name in superseded if not self._log.discard(name)]
-
-    def _current_folders(self, dates: Iterable[str] | None = None) -> dict[str, list[str]]:
-        folder = self._log.folder
-        names = sorted(folder.glob("batch=*/*=*"), key=batch_number)
-        markers = set(folder.glob(f"batch=*/*=*/{_WHOLE_DATE}"))
-        current = defaultdict(list)
-        for name in names:
-            date = name.rpartition("=")[2]
-            if f"{name}/{_WHOLE_DATE}" in markers:
-                current[date].clear()
-            current[date].append(name)
-        return dict(current) if dates is None else {date: current[date] for date in dates}
-
-    def _read_with_batches(self, dates: Iterable[str] | None) -> DataFrame:
-        folders = self._current_folders(dates).values()
-        single = [names[0] for names in folders if len(names) == 1]
-        layered = [name for names in folders if len(names) > 1 for name in names]
-        plain = self._log.read_folders(single).withColumn("first_batch", F.col("batch"))
-        if not layered:
+        superseded = set(self._log.stored_parts()) - {layer.folder for layer in self._layers()}
+        left = [name for name in sorted(superseded) if not self._log.discard(name)]
+        return [self._log.folder / name for name in left]
+
+    def _layers(
+        self, dates: Iterable[str] | None = None, version: int | None = None
+    ) -> list[_Layer]:
+        batch = self._log.batch(self.version() if version is None else version)
+        layers = [_Layer(*layer) for layer in batch.notes] if batch else []
+        wanted = {layer.date for layer in layers} if dates is None else set(dates)
+        return [layer for layer in layers if layer.date in wanted]
+
+    def _read_with_batches(self, layers: Sequence[_Layer]) -> DataFrame:
+        contested = _overlapping(layers)
+        plain = self._log.read_folders([each.folder for each in layers if each not in contested])
+        plain = plain.withColumn("first_batch", F.col("batch"))
+        if not contested:
             return plain
         best_first = [F.expr(term).desc_nulls_last() for term in (*self._preference, "batch")]
         same_key = Window.partitionBy(*self._key).orderBy(*best_first)
         whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         chosen = (
-            self._log.read_folders(layered)
+            self._log.read_folders([layer.folder for layer in sorted(contested)])
             .withColumn("first_batch", F.min("batch").over(whole_key))
             .withColumn("choice", F.row_number().over(same_key))
             .where("choice = 1")
@@ -142,14 +174,13 @@ class KeyedTable:
 
 def board_table(spark: SparkSession, path: str) -> KeyedTable:
     """The board table on Parquet, divided by snapshot date. The later write wins."""
-    return KeyedTable(spark, path, BOARD_ROW, BOARD_KEY, "snapshot_date", utc_date("timestamp"))
+    return KeyedTable(spark, path, BOARD_ROW, BOARD_KEY, "snapshot_date", "timestamp")
 
 
 def numbered_board_table(spark: SparkSession, path: str) -> KeyedTable:
     """A board table whose rows carry a ``batch_id``. The highest wins, whenever it is written."""
-    schema = extended(BOARD_ROW, batch_id=LONG)
-    date = utc_date("timestamp")
-    return KeyedTable(spark, path, schema, BOARD_KEY, "snapshot_date", date, WRITE_PREFERENCE)
+    rows = extended(BOARD_ROW, batch_id=LONG)
+    return KeyedTable(spark, path, rows, BOARD_KEY, "snapshot_date", "timestamp", WRITE_PREFERENCE)
 
 
 @dataclass(frozen=True)

@@ -76,16 +76,14 @@ class MessageFolder:
 
     def read(self) -> DataFrame:
         """All messages, with the further columns they were published with."""
-        if self._log.latest() < 0:
+        paths = [self._log.folder / name for name in self._log.folders()]
+        if not paths:
             return no_rows(self._spark, MESSAGE)
-        reader = self._spark.read.option("recursiveFileLookup", True)
-        return reader.parquet(self._log.folder.path).where(~is_end_record())
+        return self._spark.read.parquet(*paths).where(~is_end_record())
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the first one on."""
-        self._log.folder.create()
-        reader = self._spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self._log.folder.path)
+        return self._log.stream()
 
 
 @dataclass(frozen=True)

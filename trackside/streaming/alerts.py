@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trackside.functions.times import MINUTE_S, plus_seconds, seconds_between
 from trackside.operators.parsing import board_entries, each_board, with_header
@@ -31,22 +32,23 @@ _LOGGED, _CARRIED = "logged", "carried"
 class _Journal:
     """A log whose every batch also has the rows that the next one continues from."""
 
-    def __init__(self, log: BatchLog) -> None:
-        self._log = log
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._log = BatchLog(spark, path, schema, divided_by="part")
 
     def logged(self) -> DataFrame:
-        return self._log.read(f"batch=*/part={_LOGGED}")
+        return self._log.read(part=_LOGGED)
 
     def carried_into(self, number: int) -> DataFrame:
-        return self._log.read(f"batch={number - 1}/part={_CARRIED}")
+        return self._log.read(number - 1, _CARRIED)
 
     def carried_now(self) -> DataFrame:
         return self.carried_into(self._log.latest() + 1)
 
     def write(self, rows: DataFrame, number: int) -> None:
-        self._log.write(rows.select(*self._log.schema.names, "part"), number, ["part"])
+        self._log.write(rows.select(*self._log.schema.names, "part"), number)
         # A retry of this batch needs the previous one's rows, but nothing needs older ones.
-        self._log.discard(f"batch={number - 2}/part={_CARRIED}")
+        for outdated in self._log.folders(number - 2, _CARRIED):
+            self._log.discard(outdated)
 
 
 class DelayAlerts:
@@ -70,7 +72,7 @@ class DelayAlerts:
         clear_at_s: int = 180,
         forget_after_s: int | None = None,
     ) -> None:
-        self._journal = _Journal(BatchLog(spark, path, self._ACTION))
+        self._journal = _Journal(spark, path, self._ACTION)
         self._raise_at_s = raise_at_s
         self._clear_at_s = clear_at_s
         self._forget_after_s = forget_after_s
@@ -135,7 +137,7 @@ class SilenceAlerts:
     _GAP = record(id=TEXT, direction=TEXT, silent_from=INSTANT, resumed_at=INSTANT)
 
     def __init__(self, spark: SparkSession, path: str, silence_s: int = 180) -> None:
-        self._journal = _Journal(BatchLog(spark, path, self._GAP))
+        self._journal = _Journal(spark, path, self._GAP)
         self._silence_s = silence_s
 
     def start(

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackside.operators.pairing import best_entries, join_sides, pair_best_entries, with_minute
+from trackside.operators.pairing import (
+    best_entries,
+    count_nearby_copies,
+    join_sides,
+    pair_best_entries,
+    with_minute,
+)
 from trackside.operators.parsing import board_entries, rejects
 from trackside.operators.upserts import keyless_writes, winning_writes
 from trackside.schemas import BOARD_KEY, DIRECTIONS
@@ -20,6 +26,7 @@ from trackside.streaming.runtime import (
     Trigger,
     append_to_parquet,
     for_each_batch,
+    watermark_only,
     watermarked,
 )
 
@@ -39,12 +46,20 @@ def start_board_job(
     written once and with its final values, and a repeated micro-batch writes the same rows.
 
     Starting again with the same ``checkpoint`` resumes the source and the waiting entries.
+
+    Entries of a minute that has closed are dropped, and counted in the query's progress reports.
+    To keep such boards, pass the messages through a ``LatenessGate`` first.
     """
     arrivals, departures = (
         watermarked(board_entries(messages, directions=[direction]), BOARD_KEY, lateness_s)
         for direction in DIRECTIONS
     )
-    closed_minutes = best_entries(arrivals.unionByName(departures), F.window(EVENT_TIME, "1 minute"))
+    entries = arrivals.unionByName(departures)
+    if "watermark_at" in messages.columns:
+        # A gate has ruled on these messages, so no minute may close before the gate closes it.
+        brake = watermark_only(messages.withColumn("timestamp", F.col("watermark_at")))
+        entries = entries.unionByName(brake, allowMissingColumns=True)
+    closed_minutes = best_entries(entries, F.window(EVENT_TIME, "1 minute"))
 
     def upsert(minutes: DataFrame, _: int) -> None:
         table.upsert(pair_best_entries(minutes))
@@ -60,18 +75,28 @@ def pair_streams(messages: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame
     """The streaming form of ``pair_entries``, for consumers that want each pair at once.
 
     A pair comes out with the micro-batch that completes it, and an unmatched entry once its time
-    has passed. Repeated messages multiply the pairs; ``distinct_messages`` removes them first.
+    has passed. Copies of an entry would all wait in one task. They go through the join as a count
+    instead, and are spread over all tasks before they are written out again.
     """
-    arrivals, departures = (
-        with_minute(watermarked(board_entries(messages, directions=[direction]), [], lateness_s))
-        for direction in DIRECTIONS
-    )
+
+    def side(direction: str) -> DataFrame:
+        entries = board_entries(messages, directions=[direction])
+        timed = entries.where(F.col("timestamp").isNotNull() | is_end_record())
+        return with_minute(watermarked(count_nearby_copies(timed), [], lateness_s))
+
     # Equal minutes imply this, but only a range tells Spark when an entry can leave the state.
     close_in_time = F.expr(
         f"arrival.{EVENT_TIME} >= departure.{EVENT_TIME} - INTERVAL 1 MINUTE"
         f" AND arrival.{EVENT_TIME} <= departure.{EVENT_TIME} + INTERVAL 1 MINUTE"
     )
-    return join_sides(arrivals, departures, also=close_in_time)
+    counts = [f"coalesce({d}.copies, 1) AS {d}_copies" for d in DIRECTIONS]
+    origin = "xxhash64(arrival.msg_offset, departure.msg_offset) AS origin"
+    joined = join_sides(*map(side, DIRECTIONS), also=close_in_time, keep=[*counts, origin])
+    pairs = joined.repartition("origin").drop("origin")
+    for direction in DIRECTIONS:
+        copies = f"{direction}_copies"
+        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    return pairs
 
 
 def start_table_sink(

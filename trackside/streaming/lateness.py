@@ -6,14 +6,19 @@ happen to end. The gate applies the same idea in a way that depends on the messa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackside.functions.times import MINUTE_S, period_no, plus_seconds, seconds_between
-from trackside.operators.parsing import each_board, with_header
+from trackside.functions.times import seconds_between
+from trackside.operators.parsing import each_board
+from trackside.operators.progress import (
+    is_behind_watermark,
+    progress_by_minute,
+    reached_by,
+    with_timing,
+)
 from trackside.schemas import (
-    BOOLEAN,
     DIRECTIONS,
     INSTANT,
     INT,
@@ -26,14 +31,15 @@ from trackside.schemas import (
 )
 from trackside.scratch import cached
 from trackside.sources.batch_log import BatchLog
-from trackside.sources.topics import is_end_record
 from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, Trigger, for_each_batch
 
 _JUDGED = extended(
     MESSAGE, id=TEXT, timestamp=INSTANT, arrivals=INT, departures=INT, watermark_at=INSTANT
 )
-# For each minute of appending: how far each direction had come before that minute.
-_PROGRESS = record(minute=LONG, arrival=INSTANT, departure=INSTANT, is_newest=BOOLEAN)
+# For each minute of appending: its watermark, and how far each direction had come by its end.
+_PROGRESS = record(minute=LONG, watermark_at=INSTANT, arrival=INSTANT, departure=INSTANT)
+# Two would do for a stream in strict order. More allow for a partition that is read behind others.
+_MINUTES_CARRIED = 1440
 
 
 class LatenessGate:
@@ -41,13 +47,10 @@ class LatenessGate:
 
     A direction's progress is its greatest snapshot time among the boards appended in earlier
     minutes. A board is late if it lies more than ``lateness_s`` behind the slower direction.
-
-    The newest minute is held back until the next one begins. A consumer therefore gets whole
-    minutes, and its own watermark can never overtake a message that the gate let through.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness_s: int = LATENESS_S) -> None:
-        self._judged = BatchLog(spark, f"{path}/messages", _JUDGED)
+        self._judged = BatchLog(spark, f"{path}/messages", _JUDGED, divided_by="verdict")
         self._progress = BatchLog(spark, f"{path}/progress", _PROGRESS)
         self._lateness_s = lateness_s
 
@@ -58,13 +61,12 @@ class LatenessGate:
         return for_each_batch(messages, self._judge, checkpoint, trigger)
 
     def passed(self) -> DataFrame:
-        """The stream of all messages that are not late."""
-        reader = self._judged.spark.readStream.schema(MESSAGE)
-        return reader.parquet(self._judged.folder / "batch=*/verdict=passed")
+        """The stream of all messages that are not late, with the ``watermark_at`` that they met."""
+        return self._judged.stream("passed").select(*MESSAGE.names, "watermark_at")
 
     def late_messages(self) -> DataFrame:
         """The late messages so far, with their bytes and the watermark that they missed."""
-        return self._judged.read("batch=*/verdict=late")
+        return self._judged.read(part="late")
 
     def late_boards(self) -> DataFrame:
         """One row per late board, with how far behind it was and how many entries it has."""
@@ -84,41 +86,12 @@ class LatenessGate:
         return self.late_boards().agg(F.sum("entries")).first()[0] or 0
 
     def _judge(self, batch: DataFrame, number: int) -> None:
-        held = self._judged.read(f"batch={number - 1}/verdict=held").select(*MESSAGE.names)
-        parsed = with_header(batch.unionByName(held), "id", "timestamp", count_entries=True)
-        with cached(parsed.withColumn("minute", period_no("appended_at", MINUTE_S))) as messages:
-            self._progress.write(self._progress_before_each_minute(messages, number), number)
-            both_started = F.col("arrival").isNotNull() & F.col("departure").isNotNull()
-            slower = F.when(both_started, F.least(*DIRECTIONS))
-            has_entries = F.greatest("arrivals", "departures") > 0
-            verdict = (
-                F.when(F.col("is_newest") & ~is_end_record(), "held")
-                .when(has_entries & (F.col("timestamp") < F.col("watermark_at")), "late")
-                .otherwise("passed")
-            )
-            # One short row per minute of the micro-batch: 20 MB if it spanned a whole year.
-            progress = F.broadcast(self._progress.read(f"batch={number}"))
-            judged = (
-                messages.join(progress, "minute")
-                .withColumn("watermark_at", plus_seconds(slower, -self._lateness_s))
-                .select(*_JUDGED.names, verdict.alias("verdict"))
-            )
-            self._judged.write(judged, number, partition_by=["verdict"])
-
-    def _progress_before_each_minute(self, messages: DataFrame, number: int) -> DataFrame:
-        reached = [F.when(F.col(f"{d}s") > 0, F.col("timestamp")).alias(d) for d in DIRECTIONS]
-        # Without a minute, what the previous micro-batch had reached sorts before all minutes.
-        carried = self._progress.read(f"batch={number - 1}").select(*DIRECTIONS)
-        by_minute = Window.orderBy(F.asc_nulls_first("minute"))
-        earlier = by_minute.rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            messages.select("minute", *reached)
-            .unionByName(carried, allowMissingColumns=True)
-            .groupBy("minute")
-            .agg(*[F.max(d).alias(d) for d in DIRECTIONS])
-            .select(
-                "minute",
-                *[F.max(d).over(earlier).alias(d) for d in DIRECTIONS],
-                F.lead("minute").over(by_minute).isNull().alias("is_newest"),
-            )
-        )
+        carried = self._progress.read(number - 1).orderBy(F.desc("minute")).limit(_MINUTES_CARRIED)
+        with cached(with_timing(batch)) as messages:
+            reached = reached_by(messages).unionByName(carried.drop("watermark_at"))
+            self._progress.write(progress_by_minute(reached, self._lateness_s), number)
+            # One short row per minute: 20 MB if a single micro-batch spanned a whole year.
+            watermarks = F.broadcast(self._progress.read(number).select("minute", "watermark_at"))
+            verdict = F.when(is_behind_watermark(), "late").otherwise("passed").alias("verdict")
+            judged = messages.join(watermarks, "minute").select(*_JUDGED.names, verdict)
+            self._judged.write(judged, number)

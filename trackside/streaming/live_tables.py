@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from trackside.functions.times import utc_date
 from trackside.operators.parsing import board_entries
 from trackside.operators.skew import Lookup
 from trackside.schemas import ARRIVAL, INSTANT, INT, LATE_S, TEXT, record
@@ -49,7 +48,7 @@ class LiveBoards:
     def read(self) -> DataFrame:
         """The boards as of the last micro-batch, with their trains and how late those are."""
         delays = F.col("trains.delay_s")
-        return self._versions.read(f"batch={self._versions.latest()}").select(
+        return self._versions.read(self._versions.latest()).select(
             *self._BOARD,
             F.col("trains.vehicle").alias("vehicles"),
             F.size(F.filter(delays, lambda delay: delay >= LATE_S)).alias("late_vehicles"),
@@ -57,7 +56,7 @@ class LiveBoards:
         )
 
     def _update(self, lines: DataFrame, number: int) -> None:
-        stored = self._versions.read(f"batch={number - 1}")
+        stored = self._versions.read(number - 1)
         train = F.when(F.col("vehicle").isNotNull(), F.struct("vehicle", "delay_s"))
         newest_first = Window.partitionBy("id", "direction").orderBy(F.desc("timestamp"))
         # Spark applies a limit on the rank before the shuffle too, so older boards don't travel.
@@ -71,7 +70,8 @@ class LiveBoards:
             .agg(F.sort_array(F.collect_list(train)).alias("trains"))
         )
         self._versions.write(boards, number)
-        self._versions.discard(f"batch={number - _VERSIONS_KEPT}")
+        for outdated in self._versions.folders(number - _VERSIONS_KEPT):
+            self._versions.discard(outdated)
 
 
 class UnusualDelays:
@@ -88,8 +88,7 @@ class UnusualDelays:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        date = utc_date("timearr")
-        self.table = KeyedTable(spark, path, self._FLAG, self._ARRIVAL, "service_date", date)
+        self.table = KeyedTable(spark, path, self._FLAG, self._ARRIVAL, "service_date", "timearr")
 
     def start(
         self,

@@ -8,6 +8,7 @@ into state. ``Replay`` sorts it into time slices and hands them to the job one a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackside.operators.parsing import with_header
 from trackside.schemas import MESSAGE
-from trackside.scratch import scratch_folder
+from trackside.scratch import scratch_folder, write_parquet
 from trackside.session import shuffle_partitions, temporary_settings
-from trackside.sources.batch_log import batch_number
 from trackside.sources.files import Folder
 from trackside.sources.topics import MessageFolder, end_record
-from trackside.streaming.runtime import running, stream_settings
+from trackside.streaming.runtime import finish, running, stream_settings
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 """Starts one or more queries on a stream of messages."""
@@ -46,13 +46,17 @@ def in_arrival_order(messages: DataFrame) -> DataFrame:
 
 
 class Replay:
-    """A backlog of messages, cut into slices of about equal size and followed by an end record."""
+    """A backlog of messages, cut into slices of about equal size.
+
+    With ``then_end``, end records follow, so that a job releases all that it still holds back.
+    """
 
     def __init__(
         self,
         messages: DataFrame,
         schedule: Schedule = in_snapshot_order,
         slices: int = _FEWEST_SLICES,
+        then_end: bool = True,
     ) -> None:
         self._spark = spark = messages.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
@@ -62,40 +66,51 @@ class Replay:
         capacity = shuffle_partitions(spark) * _SLICE_MESSAGES_PER_PARTITION
         slices = min(max(slices, ceil(count / capacity)), _MOST_SLICES)
         cuts = [quantiles[n * _MOST_SLICES // slices] for n in range(1, slices)] if count else []
-        self._write_slices(schedule(messages), cuts)
-        self._waiting = sorted(
-            (name.removeprefix("backlog/") for name in self._folder.glob("backlog/batch=*")),
-            key=batch_number,
-        )
+        self._write_slices(schedule(messages), cuts, then_end)
+        written = self._folder.glob("backlog/slice=*")
+        self._waiting = sorted(int(name.rpartition("=")[2]) for name in written)
         self._settings = {
             **stream_settings(spark, self._folder.path, count / slices),
             # The next slice follows at once and applies the new watermark anyway.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
 
-    def _write_slices(self, scheduled: DataFrame, cuts: list[int]) -> None:
+    def _write_slices(self, scheduled: DataFrame, cuts: list[int], then_end: bool) -> None:
         due_s = F.unix_seconds("due_at")
         passed_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= due_s)
-        sliced = scheduled.select(*MESSAGE.names, F.size(passed_cuts).alias("batch"))
-        # The first end record moves the watermark, and the second makes Spark act on it.
-        last_two = F.explode(F.lit([len(cuts), len(cuts) + 1]))
-        ending = end_record(self._spark).withColumn("batch", last_two)
-        sliced.unionByName(ending).write.partitionBy("batch").parquet(self._folder / "backlog")
+        sliced = scheduled.select(*MESSAGE.names, F.size(passed_cuts).alias("slice"))
+        if then_end:
+            # The first end record moves the watermark, and the second makes Spark act on it.
+            last_two = F.explode(F.lit([len(cuts), len(cuts) + 1]))
+            sliced = sliced.unionByName(end_record(self._spark).withColumn("slice", last_two))
+        write_parquet(sliced, self._folder / "backlog", partition_by=["slice"])
 
     def deliver(self) -> None:
-        """Publish the next slice, whether or not a job is running."""
-        name = self._waiting.pop(0)
-        self._folder.rename(f"backlog/{name}", f"topic/{name}")
-
-    def run(self, job: Job, slices: int | None = None) -> None:
-        """Start the job, feed it some slices or all that are left, and stop it."""
-        with temporary_settings(self._spark, self._settings):
-            queries = job(self._topic.stream())
-        with running(queries) as catch_up:
-            catch_up()
+        """Publish the next slice, unless that has been done. It waits there for the next run."""
+        name = f"slice={self._waiting[0]}"
+        if self._folder.has(f"backlog/{name}"):
+            self._folder.rename(f"backlog/{name}", f"topic/{name}")
+
+    def run(self, *jobs: Job, slices: int | None = None) -> None:
+        """Start the jobs, feed them some slices or all that are left, and stop them.
+
+        Jobs that feed one another must be given upstream first. On an object store a running job
+        could see half a slice, so there each job is started anew for every slice.
+        """
+        with ExitStack() as stack:
+            if self._folder.renames_atomically():
+                catch_ups = [stack.enter_context(running(self._start(job))) for job in jobs]
+            else:
+                catch_ups = [lambda job=job: finish(self._start(job)) for job in jobs]
             for _ in self._waiting[:slices]:
                 self.deliver()
-                catch_up()
+                for catch_up in catch_ups:
+                    catch_up()
+                del self._waiting[0]
+
+    def _start(self, job: Job) -> StreamingQuery | Sequence[StreamingQuery]:
+        with temporary_settings(self._spark, self._settings):
+            return job(self._topic.stream())
 
 
 def _count_and_quantiles(messages: DataFrame) -> tuple[int, list[int]]:

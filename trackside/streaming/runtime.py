@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trackside.session import POSIX_CHECKPOINTS, ROCKSDB_STATE, shuffle_partitions
+from trackside.session import (
+    PARQUET_TIMESTAMPS,
+    POSIX_CHECKPOINTS,
+    ROCKSDB_STATE,
+    shuffle_partitions,
+)
 from trackside.sources.files import Folder
 from trackside.sources.topics import end_of_time, is_end_record
 
@@ -41,6 +46,7 @@ def stream_settings(spark: SparkSession, checkpoint: str, batch_messages: float)
     partitions = min(shuffle_partitions(spark), max(1, to_use_cores, to_fit))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
+        **PARQUET_TIMESTAMPS,
         **(ROCKSDB_STATE if to_fit > min(cores, partitions) else {}),
         **(POSIX_CHECKPOINTS if Folder(spark, checkpoint).is_posix() else {}),
     }
@@ -62,6 +68,16 @@ def watermarked(rows: DataFrame, required: Sequence[str], lateness_s: int) -> Da
     )
 
 
+def watermark_only(rows: DataFrame) -> DataFrame:
+    """A stream without rows whose watermark follows ``timestamp``.
+
+    A query goes by the slowest of its watermarks, so a union with this holds the query back.
+    """
+    # Spark moves no filter on the event time below the watermark, where it would starve it.
+    never = F.col(EVENT_TIME) > end_of_time()
+    return watermarked(rows, [], lateness_s=0).where(never).select(EVENT_TIME)
+
+
 def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger)
