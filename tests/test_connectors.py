@@ -6,6 +6,7 @@ No broker or database takes part. Host names are made up for the tests.
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql.datasource import (
@@ -26,7 +27,7 @@ class Recorder(DataSource, DataSourceReader, DataSourceWriter):
 
     @classmethod
     def name(cls):
-        return "kafka"
+        return "recorder"
 
     def note(self, **facts):
         Path(self.options["notes"]).write_text(json.dumps({**self.options, **facts}))
@@ -54,6 +55,8 @@ def test_kafka_is_read_from_the_start_streamed_from_the_end_and_appended_to(spar
     spark.dataSource.register(Recorder)
     notes = tmp_path / "notes.json"
     topic = open_topic(spark, f"kafka://one.example:9092,two.example:9092/boards?notes={notes}")
+    assert topic.source == "kafka"
+    topic = replace(topic, source=Recorder.name())
     common = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "notes": str(notes)}
 
     assert values(topic.read()) == [(2, 7, at(0), b"arrival", b"{}")]

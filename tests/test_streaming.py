@@ -119,7 +119,7 @@ def test_cuts_inside_a_minute_change_neither_what_is_late_nor_the_table(spark, a
     connection.register("board_messages", first_minutes.toArrow())
     late = connection.sql(statement("stream_late_messages"))
     assert_same_rows(gate.late_boards(), late)
-    assert gate.late_entry_count() == late.sum("entries").fetchone()[0] > 0
+    assert gate.late_entry_count() == late.sum("entries").fetchall()[0][0] > 0
     on_time = first_minutes.join(gate.late_messages(), [*MESSAGE_ID, "value"], "left_anti")
     assert_same_rows(table.read().drop(*STAMPS), board_rows(board_entries(on_time)).drop(*STAMPS))
 

@@ -33,9 +33,9 @@ def test_a_new_table_is_empty(table):
 
 def test_a_later_write_replaces_the_whole_row(spark, table):
     table.upsert(history(spark, observation(0, platform="9"), observation(1, platform="1")))
-    before = table.read()
-    batch = table.upsert(history(spark, observation(0), observation(DAY_S)))
-    assert values(table.read_with_actions(batch), "timestamp", "platform", "action") == [
+    before, version = table.read(), table.version()
+    table.upsert(history(spark, observation(0), observation(DAY_S)))
+    assert values(table.read_changes(version), "timestamp", "platform", "action") == [
         (at(0), None, "replaced"),
         (at(1), "1", "kept"),
         (at(DAY_S), None, "inserted"),
@@ -70,7 +70,7 @@ def test_vacuum_only_names_what_an_earlier_run_wrote(spark, table, tmp_path):
     later_run.compact()
     (left,) = later_run.vacuum()
     assert "batch=0" in left and Path(left).exists()
-    assert not list(tmp_path.glob("table/batch=1/snapshot_date=*"))
+    assert not list(tmp_path.glob("table/batch=1/*/snapshot_date=*"))
 
 
 def test_a_second_backfill_changes_nothing(spark, table, tmp_path):
@@ -115,13 +115,13 @@ def test_a_refresh_rewrites_only_touched_dates_and_drops_emptied_groups(spark, t
             (date(2024, 1, 2), "ST.1", 1, 1, 300),
             (date(2024, 1, 5), "ST.1", 1, 0, 60),
         ]
-    assert [path.parent.name for path in tmp_path.glob("*/day=2024-01-02")] == ["batch=0"]
+    assert [path.parts[-3] for path in tmp_path.rglob("day=2024-01-02")] == ["batch=0"]
 
 
 def test_a_time_range_in_sql_prunes_by_date(spark, tmp_path, capsys):
     rows = history(spark, *[observation(day * DAY_S + extra) for day in range(4) for extra in (5, 6)])
     serving.publish_table(rows, "boards_for_clients", f"{tmp_path}/table")
-    recent = serving.recent_rows(spark, "boards_for_clients", DAY_S + 1)
+    recent = serving.query_recent(spark, "boards_for_clients", span_s=DAY_S + 1)
     assert values(recent, "timestamp") == [
         (at(seconds),) for seconds in (2 * DAY_S + 6, 3 * DAY_S + 5, 3 * DAY_S + 6)
     ]

@@ -98,6 +98,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    source: str = "kafka"
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows of binary ``key`` and ``value``. Further columns become headers."""
@@ -109,17 +110,18 @@ class KafkaTopic:
         records = messages.select("key", "value")
         if headers:
             records = messages.select("key", "value", F.array(*headers).alias("headers"))
-        records.write.format("kafka").options(**self._options(topic=self.name)).mode("append").save()
+        writer = records.write.format(self.source).options(**self._options(topic=self.name))
+        writer.mode("append").save()
 
     def read(self) -> DataFrame:
         """All retained messages."""
         options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return _from_kafka(self.spark.read.format("kafka").options(**options).load())
+        return _from_kafka(self.spark.read.format(self.source).options(**options).load())
 
     def stream(self) -> DataFrame:
         """New messages as a stream. A job with saved progress resumes from there instead."""
         options = self._options(subscribe=self.name, startingOffsets="latest")
-        return _from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        return _from_kafka(self.spark.readStream.format(self.source).options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
