@@ -25,6 +25,7 @@ from trackside.streaming.alerts import DelayAlerts, SilenceAlerts
 from trackside.streaming.board_job import pair_streams, start_board_job, start_table_sink
 from trackside.streaming.lateness import LatenessGate
 from trackside.streaming.live_tables import LiveBoards, UnusualDelays
+from trackside.streaming.monitors import MONITORS
 from trackside.streaming.replay import Replay, in_arrival_order
 from trackside.streaming.runtime import append_to_parquet, finish, running
 
@@ -118,7 +119,7 @@ def test_cuts_inside_a_minute_change_neither_what_is_late_nor_the_table(spark, a
     connection = connect(awkward_dir)
     connection.register("board_messages", first_minutes.toArrow())
     late = connection.sql(statement("stream_late_messages"))
-    assert_same_rows(gate.late_boards(), late)
+    assert_same_rows(gate.read(), late)
     assert gate.late_entry_count() == late.sum("entries").fetchall()[0][0] > 0
     on_time = first_minutes.join(gate.late_messages(), [*MESSAGE_ID, "value"], "left_anti")
     assert_same_rows(table.read().drop(*STAMPS), board_rows(board_entries(on_time)).drop(*STAMPS))
@@ -137,24 +138,26 @@ def test_the_table_sink_ignores_the_order_and_repeats_of_delivery(spark, awkward
 def test_live_tables_ignore_the_order_and_repeats_of_delivery(spark, data_dir, tmp_path):
     stream = in_shuffled_pieces(MESSAGES.read(spark, data_dir), f"{tmp_path}/messages")
     boards = LiveBoards(spark, f"{tmp_path}/boards")
-    flags = UnusualDelays(spark, f"{tmp_path}/flags")
-    baseline = usual_delays(HISTORY.read(spark, data_dir))
-    finish([boards.start(stream, f"{tmp_path}/a"), flags.start(stream, baseline, f"{tmp_path}/b")])
+    flags = UnusualDelays(spark, f"{tmp_path}/flags", usual_delays(HISTORY.read(spark, data_dir)))
+    finish([boards.start(stream, f"{tmp_path}/a"), flags.start(stream, f"{tmp_path}/b")])
     connection = connect(data_dir)
     assert_same_rows(boards.read(), connection.sql(statement("stream_current_board")))
-    assert_same_rows(flags.table.read(), connection.sql(statement("stream_delay_vs_baseline")))
+    assert_same_rows(flags.read(), connection.sql(statement("stream_delay_vs_baseline")))
 
 
 def test_the_archive_stores_nothing_twice_after_a_crash(spark, topic, publish, tmp_path):
-    def run_archive() -> None:
-        finish(topic_jobs.start_archive(topic.stream(), f"{tmp_path}/archive", f"{tmp_path}/state"))
+    def run_archive() -> DataFrame:
+        archive = MONITORS["archive"](spark, f"{tmp_path}/archive")
+        finish(archive.start(topic.stream(), f"{tmp_path}/state"))
+        return archive.read()
 
+    # These unreadable values are made up for the test.
     publish(b"\xff", None)
     run_archive()
     forget_last_commit(tmp_path / "state")
     publish(b"\xff")
-    run_archive()
-    assert values(spark.read.parquet(f"{tmp_path}/archive"), "value") == [(b"\xff",)] * 2 + [(None,)]
+    assert values(run_archive(), "value") == [(b"\xff",)] * 2 + [(None,)]
+    assert list(tmp_path.glob("archive/append_date=*/append_hour=*"))
 
 
 def test_a_repeat_is_recognised_in_a_later_micro_batch(spark, topic, publish, tmp_path):
@@ -180,7 +183,7 @@ def test_alerts_follow_snapshot_order_and_do_not_flap(spark, topic, publish, tmp
     forget_last_commit(tmp_path / "state")
     topic.close()
     alerts = run_alerts()
-    assert values(alerts.actions(), "timestamp", "action") == [(at(10), "raised"), (at(200), "cleared")]
+    assert values(alerts.read(), "timestamp", "action") == [(at(10), "raised"), (at(200), "cleared")]
     assert alerts.open_alerts().isEmpty()
 
 
@@ -192,7 +195,7 @@ def test_stale_alerts_can_be_forgotten(spark, topic, publish, tmp_path):
         catch_up()
         topic.close()
         catch_up()
-    assert alerts.actions().count() == 2
+    assert alerts.read().count() == 2
     assert values(alerts.open_alerts(), "vehicle") == [("TR.2",)]
 
 
@@ -204,7 +207,7 @@ def test_a_silence_is_reported_while_it_lasts_and_again_when_it_ends(spark, topi
     with running(alerts.start(topic.stream(), f"{tmp_path}/state")) as catch_up:
         publish(arrival(0), *elsewhere(0, 180, 200, 320))
         catch_up()
-        assert values(alerts.silences()) == [("ST.1", "arrival", at(0), None, 200)]
+        assert values(alerts.read()) == [("ST.1", "arrival", at(0), None, 200)]
         publish(board("arrival", 330), *elsewhere(480))
         catch_up()
-        assert values(alerts.silences()) == [("ST.1", "arrival", at(0), at(330), 330)]
+        assert values(alerts.read()) == [("ST.1", "arrival", at(0), at(330), 330)]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,23 +17,44 @@ from trackside.jobs.retention import expire_observations
 from trackside.plans import catalog
 from trackside.schemas import STATION_LIST
 from trackside.session import ROCKSDB_STATE, create_session, temporary_settings
-from trackside.sources.api import HttpApi
+from trackside.sources.api import HttpApi, attempt_log
 from trackside.sources.tables import board_table, open_board_table
 from trackside.sources.topics import open_topic
 from trackside.streaming.board_job import start_board_job
-from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, UNTIL_CAUGHT_UP, running
-
-_TOPIC_HELP = "kafka://<servers>/<topic>, or a message folder"
-_TABLE_HELP = "cassandra://<keyspace>/<table>, or a Parquet folder"
-
-Command = Callable[[SparkSession, argparse.Namespace], None]
+from trackside.streaming.lateness import LatenessGate
+from trackside.streaming.monitors import MONITORS
+from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, UNTIL_CAUGHT_UP, Trigger, running
+
+_SHARED_OPTIONS = {
+    "--topic": "kafka://<servers>/<topic>, or a message folder",
+    "--table": "cassandra://<keyspace>/<table>, or a Parquet folder",
+    "--stations": "Parquet rows of station_id and poller_id",
+    "--work-dir": "a shared folder for checkpoints, logs, rejects and the monitors' results",
+    "--output": "a new folder for the result; otherwise it is shown",
+}
+
+Command = Callable[[SparkSession, Namespace], None]
+StreamingJob = Callable[[Trigger], Sequence[StreamingQuery]]
+
+
+def _keep_running(spark: SparkSession, jobs: Sequence[StreamingJob], once: bool) -> None:
+    """Run jobs, given upstream first, until one fails; or with ``once`` until each has caught up."""
+    queries: list[StreamingQuery] = []
+    with ExitStack() as stack:
+        for job in jobs:
+            with temporary_settings(spark, ROCKSDB_STATE):
+                started = job(UNTIL_CAUGHT_UP if once else CONTINUOUSLY)
+            stack.enter_context(running(started))
+            queries += started
+            if once:
+                _wait_for(queries)
+        _wait_for(queries)
 
 
 def _wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all queries have ended, and raise as soon as one of them fails."""
-    with running(queries):
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(1)]
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:
@@ -42,13 +64,17 @@ def _emit(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
-def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
+def _station_list(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STATION_LIST).parquet(path)
+
+
+def _poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the listed stations every minute, and publish the complete pairs of boards."""
     api = HttpApi(args.api, f"{args.work_dir}/attempts", args.tasks, args.connections, args.retries)
     topic = open_topic(spark, args.topic)
 
     def read_station_list() -> DataFrame:
-        return spark.read.schema(STATION_LIST).parquet(args.stations)
+        return _station_list(spark, args.stations)
 
     if args.once:
         poll_now(read_station_list(), api, topic)
@@ -56,23 +82,46 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
         _wait_for([start_poller(spark, read_station_list, api, topic, f"{args.work_dir}/poller")])
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Pair the topic's arrivals and departures into the board table as they come."""
     messages, table = open_topic(spark, args.topic).stream(), open_board_table(spark, args.table)
     rejects, checkpoint = f"{args.work_dir}/rejects", f"{args.work_dir}/checkpoint"
-    trigger = UNTIL_CAUGHT_UP if args.once else CONTINUOUSLY
-    with temporary_settings(spark, ROCKSDB_STATE):
-        queries = start_board_job(messages, table, rejects, checkpoint, args.lateness, trigger)
-    _wait_for(queries)
+    gate = LatenessGate(spark, f"{args.work_dir}/late_boards/result", args.lateness)
+
+    def judge(trigger: Trigger) -> list[StreamingQuery]:
+        return [gate.start(messages, f"{args.work_dir}/late_boards/checkpoint", trigger)]
+
+    def pair(trigger: Trigger) -> list[StreamingQuery]:
+        source = gate.passed() if args.keep_late else messages
+        return start_board_job(source, table, rejects, checkpoint, args.lateness, trigger)
+
+    _keep_running(spark, [judge, pair] if args.keep_late else [pair], args.once)
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Run a monitor on the topic, such as the archive or the delay alerts."""
+    messages, folder = open_topic(spark, args.topic).stream(), f"{args.work_dir}/{args.monitor}"
+    monitor = MONITORS[args.monitor](spark, f"{folder}/result")
 
+    def follow(trigger: Trigger) -> list[StreamingQuery]:
+        return [monitor.start(messages, f"{folder}/checkpoint", trigger)]
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    _keep_running(spark, [follow], args.once)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Give the result that a monitor has reached so far."""
+    monitor = MONITORS[args.monitor](spark, f"{args.work_dir}/{args.monitor}/result")
+    _emit(monitor.read(), args.output)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Upsert all messages that the topic retains into the board table, in one batch."""
     messages, table = open_topic(spark, args.topic).read(), open_board_table(spark, args.table)
     backfill(messages, table, f"{args.work_dir}/backfill-rejects")
 
 
-def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Apply retention to a Parquet board table, compact it, and print the folders it outgrew."""
     table = board_table(spark, args.table)
     if args.keep_hours is not None:
@@ -82,66 +131,90 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement in which the board table is called board_history."""
     open_board_table(spark, args.table).read().createOrReplaceTempView("board_history")
     _emit(spark.sql(args.statement), args.output)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report on the board table, the topic, the poller's log or the station list."""
+    readers = {
+        "history": ("table", lambda address: open_board_table(spark, address).read()),
+        "messages": ("topic", lambda address: open_topic(spark, address).read()),
+        "responses": ("work_dir", lambda folder: attempt_log(spark, f"{folder}/attempts").read()),
+        "station_list": ("stations", lambda path: _station_list(spark, path)),
+    }
+    report, inputs = catalog.reports()[args.report], {}
+    for name in catalog.inputs_of(report):
+        option, read = readers[name]
+        if getattr(args, option) is None:
+            raise SystemExit(f"{args.report} needs --{option.replace('_', '-')}")
+        inputs[name] = read(getattr(args, option))
+    _emit(report(**inputs), args.output)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the plans over a folder of Parquet datasets."""
     _emit(catalog.plans()[args.plan](spark, args.data_dir), args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trackside")
+def _add_choice(parser: ArgumentParser, name: str, functions: Mapping[str, Callable]) -> None:
+    parser.add_argument(name, choices=functions, metavar=name)
+    lines = [f"  {key}: {inspect.getdoc(each).splitlines()[0]}" for key, each in functions.items()]
+    parser.epilog = "\n".join([f"{name}s:", *lines])
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="trackside")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Command, epilog: str | None = None) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Command, needs: Sequence[str] = (), takes: Sequence[str] = ()
+    ) -> ArgumentParser:
         added = commands.add_parser(
             name,
             help=action.__doc__,
             description=action.__doc__,
-            epilog=epilog,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         added.set_defaults(action=action)
+        for option in (*needs, *takes):
+            added.add_argument(option, required=option in needs, help=_SHARED_OPTIONS[option])
         return added
 
-    poll = command("poll", _poll)
-    poll.add_argument("--stations", required=True, help="Parquet rows of station_id and poller_id")
+    poll = command("poll", _poll, needs=["--stations", "--topic", "--work-dir"])
     poll.add_argument("--api", required=True, help="the URL that query strings are appended to")
     poll.add_argument("--tasks", type=int, default=2, help="tasks that send requests")
     poll.add_argument("--connections", type=int, default=1, help="parallel requests per task")
     poll.add_argument("--retries", type=int, default=0, help="further attempts after a failure")
     poll.add_argument("--once", action="store_true", help="poll once, as from a scheduler")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, needs=["--topic", "--table", "--work-dir"])
     stream.add_argument("--lateness", type=int, default=LATENESS_S, help="allowed, in seconds")
-    stream.add_argument("--once", action="store_true", help="stop when caught up with the topic")
+    stream.add_argument("--keep-late", action="store_true", help="set late boards aside")
+
+    watch = command("watch", _watch, needs=["--topic", "--work-dir"])
+    show = command("show", _show, needs=["--work-dir"], takes=["--output"])
+    for each in (watch, show):
+        each.add_argument("monitor", choices=MONITORS)
+    for each in (stream, watch):
+        each.add_argument("--once", action="store_true", help="stop when caught up with the topic")
 
-    fill = command("backfill", _backfill)
+    command("backfill", _backfill, needs=["--topic", "--table", "--work-dir"])
 
     maintain = command("maintain", _maintain)
     maintain.add_argument("--table", required=True, help="a Parquet folder")
     maintain.add_argument("--keep-hours", type=int, help="thin out observations older than this")
 
-    sql = command("sql", _sql)
-    sql.add_argument("statement")
+    command("sql", _sql, needs=["--table"], takes=["--output"]).add_argument("statement")
 
-    plans = catalog.plans()
-    listing = [f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans.items()]
-    run = command("run", _run, epilog="\n".join(["plans:", *listing]))
-    run.add_argument("plan", choices=plans, metavar="plan")
-    run.add_argument("data_dir")
+    report = command("report", _report, takes=list(_SHARED_OPTIONS))
+    _add_choice(report, "report", catalog.reports())
 
-    for each in (poll, stream, fill):
-        each.add_argument("--topic", required=True, help=_TOPIC_HELP)
-        each.add_argument("--work-dir", required=True, help="for checkpoints, logs and rejects")
-    for each in (stream, fill, sql):
-        each.add_argument("--table", required=True, help=_TABLE_HELP)
-    for each in (sql, run):
-        each.add_argument("--output", help="a new folder for the result; otherwise it is shown")
+    run = command("run", _run, takes=["--output"])
+    _add_choice(run, "plan", catalog.plans())
+    run.add_argument("data_dir")
     return parser
 
 

@@ -9,7 +9,7 @@ The public functions take the name of a text or binary column.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,39 +95,50 @@ def may_have_field(column: str, name: str) -> Column:
     return F.expr(" OR ".join(f"contains(string({column}), r'{part}')" for part in spellings))
 
 
+class _Access(NamedTuple):
+    """SQL templates for an object's field names and an array's items, at a path inside a value."""
+
+    names: str
+    items: str
+
+
+# The empty struct keeps Spark from copying the fields' values along with their names.
+_IN_VARIANT = _Access(
+    names="map_keys(try_variant_get({value}, '{path}', 'map<string, struct<>>'))",
+    items="try_variant_get({value}, '{path}', 'array<variant>')",
+)
+_IN_TEXT = _Access(
+    names="json_object_keys(get_json_object({value}, '{path}'))",
+    items="from_json(get_json_object({value}, '{path}'), 'array<string>')",
+)
+
+
 def undeclared_fields(column: str, schema: StructType) -> Column:
     """The distinct dotted paths of the fields in a JSON object that ``schema`` doesn't declare.
 
     Only objects that stand where the schema declares one are looked into.
     """
     text = f"string({column})"
-    in_variant = _undeclared("root", schema, "", _open_variant)
-    in_text = _undeclared(text, schema, "", _open_text)
+    in_variant = _undeclared(_IN_VARIANT, "root", "$", schema, "")
+    in_text = _undeclared(_IN_TEXT, text, "$", schema, "")
     # A variant is the faster way, but there is none for a document that repeats a name.
     paths = _let("root", f"try_parse_json({text})", f"if(root IS NULL, {in_text}, {in_variant})")
     return F.when(is_json_object(column), F.array_distinct(F.expr(paths)))
 
 
-def _open_variant(value: str, container: str) -> str:
-    return f"try_cast({value} AS {container.format('variant')})"
-
-
-def _open_text(value: str, container: str) -> str:
-    return f"from_json({value}, '{container.format('string')}')"
-
-
-def _undeclared(value: str, kind: DataType, prefix: str, open_as: Callable[[str, str], str]) -> str:
-    """SQL for the undeclared paths at and below a place that is declared as ``kind``."""
+def _undeclared(access: _Access, value: str, path: str, kind: DataType, prefix: str) -> str:
+    """SQL for the undeclared fields at and below a ``path`` that is declared as ``kind``."""
     if isinstance(kind, ArrayType):
-        in_item = _undeclared("item", kind.elementType, prefix, open_as)
-        paths = f"flatten(transform({open_as(value, 'array<{}>')}, item -> {in_item}))"
-    else:
-        declared = ", ".join(f"'{name}'" for name in kind.names)
-        unknown = f"filter(map_keys(members), name -> name NOT IN ({declared}))"
-        found = [f"transform({unknown}, name -> '{prefix}' || name)"] + [
-            _undeclared(f"members['{f.name}']", f.dataType, f"{prefix}{f.name}.", open_as)
-            for f in kind
-            if f.dataType != TEXT
-        ]
-        paths = _let("members", open_as(value, "map<string, {}>"), f"concat({', '.join(found)})")
-    return f"coalesce({paths}, array())"
+        items = access.items.format(value=value, path=path)
+        in_item = _undeclared(access, "item", "$", kind.elementType, prefix)
+        return f"coalesce(flatten(transform({items}, item -> {in_item})), array())"
+    names = f"coalesce({access.names.format(value=value, path=path)}, array())"
+    declared = ", ".join(f"'{name}'" for name in kind.names)
+    unknown = f"filter({names}, name -> name NOT IN ({declared}))"
+    here = f"transform({unknown}, name -> '{prefix}' || name)"
+    below = [
+        _undeclared(access, value, f"{path}.{field.name}", field.dataType, f"{prefix}{field.name}.")
+        for field in kind
+        if field.dataType != TEXT
+    ]
+    return f"concat({', '.join([here, *below])})"

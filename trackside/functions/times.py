@@ -56,6 +56,11 @@ def within(start: Column | str, end: Column | str, seconds: int) -> Column:
     return F.abs(F.unix_micros(end) - F.unix_micros(start)) <= seconds * MICROS_PER_S
 
 
+def in_span(instant: Column, first_us: int, last_us: int) -> Column:
+    """Whether the instant lies between two epochs, inclusive. A Parquet scan can skip by this."""
+    return instant.between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us)))
+
+
 def _wall_clock(instant: Column | str, zone: str) -> Column:
     since_epoch = F.unix_seconds(instant).cast("interval second")
     in_utc = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch

@@ -14,24 +14,31 @@ from trackside.sources.tables import KeyedTable
 def unchanged_intervals(history: DataFrame, gap_s: int = 300) -> DataFrame:
     """One row per stretch in which a train's line on a board stayed the same and in sight.
 
+    Only the rows that start a stretch are kept, and each learns from the next where its own ends.
     The table's key allows a call one row per snapshot time, so no window here grows with traffic.
     """
-    call = ("id", "vehicle", "timearr", "timedep")
+    in_order = Window.partitionBy("id", "vehicle", "timearr", "timedep").orderBy("timestamp")
+    whole_call = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shown = ("platform", "idarr", "delayarr", "iddep", "delaydep")
-    in_order = Window.partitionBy(*call).orderBy("timestamp")
-    line = F.struct(*shown)
-    continues = (F.lag(line).over(in_order) == line) & within(
-        F.lag("timestamp").over(in_order), "timestamp", gap_s
-    )
-    return (
-        history.withColumn("starts", F.when(continues, None).otherwise(F.col("timestamp")))
-        .withColumn("first_seen", F.max("starts").over(in_order))
-        .groupBy(*call, *shown, "first_seen")
-        .agg(F.max("timestamp").alias("last_seen"), F.count("*").alias("observations"))
-        .select(
-            *("id", "vehicle", "first_seen", "last_seen", "observations", "platform"),
-            *("idarr", "delayarr", "timearr", "iddep", "delaydep", "timedep"),
-        )
+    unchanged = F.least(*[F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in shown])
+    in_sight = F.col("seen_before").isNotNull() & within("seen_before", "timestamp", gap_s)
+    starts = history.withColumns(
+        {
+            "unchanged": unchanged,
+            "seen_before": F.lag("timestamp").over(in_order),
+            "rows_before": F.row_number().over(in_order) - 1,
+            "call_end": F.max("timestamp").over(whole_call),
+            "call_rows": F.count("*").over(whole_call),
+        }
+    ).where(~(F.col("unchanged") & in_sight))
+    rows_by_end = F.coalesce(F.lead("rows_before").over(in_order), "call_rows")
+    return starts.select(
+        "id",
+        "vehicle",
+        F.col("timestamp").alias("first_seen"),
+        F.coalesce(F.lead("seen_before").over(in_order), "call_end").alias("last_seen"),
+        (rows_by_end - F.col("rows_before")).alias("observations"),
+        *("platform", "idarr", "delayarr", "timearr", "iddep", "delaydep", "timedep"),
     )
 
 

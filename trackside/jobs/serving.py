@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.functions.times import DAY_S, MICROS_PER_S, utc_date
@@ -16,18 +18,23 @@ WHERE snapshot_date >= date_from_unix_date(:since_day) AND timestamp > timestamp
 """
 
 _NEWEST_SNAPSHOT = """
-SELECT unix_micros(max(timestamp)) FROM IDENTIFIER(:table) WHERE snapshot_date = :date
+SELECT unix_micros(max(timestamp))
+FROM IDENTIFIER(:table)
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM IDENTIFIER(:table))
 """
 
 
 def publish_table(rows: DataFrame, name: str, path: str) -> None:
-    """Store board rows at ``path`` as a new catalog table, for every client of that catalog.
+    """Store board rows in the new folder ``path``, and give them the catalog name ``name``.
 
-    The 21 columns are followed by the partition column ``snapshot_date``.
+    The 21 columns are followed by the partition column ``snapshot_date``. The name is a view, so
+    publishing again switches all clients over in one step and leaves the earlier files alone.
     """
+    spark, edition = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
     dated = rows.select(*BOARD_ROW.names, utc_date("timestamp").alias("snapshot_date"))
-    with temporary_settings(rows.sparkSession, PARQUET_TIMESTAMPS):
-        dated.write.saveAsTable(name, "parquet", partitionBy="snapshot_date", path=path)
+    with temporary_settings(spark, PARQUET_TIMESTAMPS):
+        dated.write.saveAsTable(edition, "parquet", partitionBy="snapshot_date", path=path)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {edition}")
 
 
 def query_recent(
@@ -38,13 +45,7 @@ def query_recent(
     The statement can use the parameters ``:table``, ``:since_day`` (days since 1970) and
     ``:since_us`` (microseconds since 1970). They are constants, so Spark prunes by them.
     """
-    since_us = _newest_snapshot_us(spark, name) - span_s * MICROS_PER_S
+    (newest_us,) = spark.sql(_NEWEST_SNAPSHOT, {"table": name}).first()
+    since_us = (newest_us or 0) - span_s * MICROS_PER_S
     since_day = since_us // (DAY_S * MICROS_PER_S)
     return spark.sql(statement, {"table": name, "since_day": since_day, "since_us": since_us})
-
-
-def _newest_snapshot_us(spark: SparkSession, name: str) -> int:
-    """The catalog knows the last date, so only that one is read. An empty table gives 0."""
-    partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": name})
-    (date,) = partitions.selectExpr("max(date(substring_index(partition, '=', -1)))").first()
-    return spark.sql(_NEWEST_SNAPSHOT, {"table": name, "date": date}).first()[0] or 0

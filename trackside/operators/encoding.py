@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions.casts import coordinate_text, epoch_text
 from trackside.operators.ordering import Ordered
 from trackside.operators.parsing import with_header
-from trackside.operators.stops import sides
-from trackside.schemas import DIRECTIONS, MESSAGE_ID, SIDE_FIELDS
+from trackside.schemas import DIRECTIONS, MESSAGE_ID, SIDE_COLUMNS, STATION_DESCRIPTION
 
 
 def keyed_by_station(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,25 +46,35 @@ def _place(station_id: str, name: str, longitude: str, latitude: str) -> Column:
     return F.when(known, F.struct(*[value.alias(field) for field, value in fields.items()]))
 
 
+def _board_line(direction: str) -> Column:
+    """A stored row's entry on one direction's board, or null if the row lacks that side."""
+    *other_station, delay, listed_at = SIDE_COLUMNS[direction]
+    entry = F.struct(
+        F.col(delay).cast("string").alias("delay"),
+        _place(*other_station).alias("stationinfo"),
+        epoch_text(listed_at).alias("time"),
+        "vehicle",
+        "platform",
+    )
+    has_side = F.greatest(*[F.col(name).isNotNull() for name in SIDE_COLUMNS[direction]])
+    return F.when(has_side, F.struct("vehicle", *STATION_DESCRIPTION, entry.alias("entry")))
+
+
 def history_to_messages(history: DataFrame) -> DataFrame:
     """One board document per snapshot time, station and direction, with its trains in id order.
 
     Flattening the messages gives the stored values back. Each message also carries
     ``timestamp``, ``id`` and ``vehicles`` as plain columns.
     """
-    entry = F.struct(
-        F.col("delay_s").cast("string").alias("delay"),
-        _place("other_id", "other_name", "other_x", "other_y").alias("stationinfo"),
-        epoch_text("listed_at").alias("time"),
-        "vehicle",
-        "platform",
-    )
-    line = F.struct("vehicle", "name", "locationx", "locationy", entry.alias("entry"))
+    # Going through a generator builds the lines in compiled code, and not inside the aggregate.
+    lines = F.inline(F.array(F.struct(*[_board_line(d).alias(d) for d in DIRECTIONS])))
+    each_board = "stack(2, 'arrival', arrival, 'departure', departure) AS (direction, lines)"
     boards = (
-        sides(history)
-        .where(F.greatest(*[F.col(field).isNotNull() for field in SIDE_FIELDS]))
-        .groupBy("timestamp", "id", "direction")
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        history.select("timestamp", "id", lines)
+        .groupBy("timestamp", "id")
+        .agg(*[F.sort_array(F.collect_list(d)).alias(d) for d in DIRECTIONS])
+        .selectExpr("timestamp", "id", each_board)
+        .where(F.size("lines") > 0)
         .withColumn("first", F.col("lines")[0])
     )
     arrays = [

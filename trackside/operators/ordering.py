@@ -8,7 +8,8 @@ wherever the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,17 @@ from trackside.operators import skew
 from trackside.scratch import materialize_and_measure
 
 
+class Fold(NamedTuple):
+    """An aggregate, and how its results for two sets of rows are combined. Both skip nulls."""
+
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, lambda one, other: F.coalesce(one + other, one, other))
+LEAST = Fold(F.min, F.least)
+
+
 class Ordered:
     """Rows with an ascending ``order`` within each key, nulls first. It must have no ties.
 
@@ -48,33 +60,41 @@ class Ordered:
             .drop("_slice", "_is_copy")
         )
 
-    def with_number(self, name: str, weight: Column | int = 1) -> DataFrame:
-        """Add the column ``name``: 1 plus the ``weight`` of the key's earlier rows.
+    def with_earlier(self, fold: Fold, **values: Column) -> DataFrame:
+        """Add a column for each of ``values``: its ``fold`` over the key's earlier rows, or null.
 
-        With the default weight, that numbers each key's rows from 1.
+        Each slice is folded on its own, and then combined with the slices ahead of it.
         """
-        weight = F.lit(weight)
-        so_far = F.sum(weight).over(self._in_slice.rowsBetween(Window.unboundedPreceding, 0))
+        earlier_rows = self._in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        totals = {name: fold.aggregate(value) for name, value in values.items()}
         sliced = self._sliced()
-        numbered = sliced.withColumn(name, so_far - weight + 1)
+        folded = sliced.withColumns({name: totals[name].over(earlier_rows) for name in values})
         if not self._expected_cuts:
-            return numbered.drop("_slice")
+            return folded.drop("_slice")
 
         part = F.struct(*self._keys, "_slice").alias("_part")
         by_slice = Window.partitionBy(*self._keys).orderBy("_slice")
-        ahead = F.sum("_weight").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
-        # Only a key that runs across a cut has rows ahead of a slice: one row per cut at most.
+        earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        ahead = [fold.aggregate(name).over(earlier_slices).alias(name) for name in values]
+        # Only a key that runs across a cut has a second slice: one row per cut at most.
         continued = (
             sliced.groupBy(*self._keys, "_slice")
-            .agg(F.sum(weight).alias("_weight"))
-            .select(part, ahead.alias("_ahead"))
-            .where(F.col("_ahead").isNotNull())
-        )
-        return (
-            numbered.select("*", part)
-            .join(F.broadcast(continued), "_part", "left")
-            .select(*self.rows.columns, (F.col(name) + F.coalesce("_ahead", F.lit(0))).alias(name))
+            .agg(*[total.alias(name) for name, total in totals.items()])
+            .select(part, F.struct(*ahead), F.row_number().over(by_slice))
+            .toDF("_part", "_ahead", "_nth")
+            .where("_nth > 1")
         )
+        whole = [fold.combine(F.col("_ahead")[name], F.col(name)).alias(name) for name in values]
+        joined = folded.select("*", part).join(F.broadcast(continued), "_part", "left")
+        return joined.select(*self.rows.columns, *whole)
+
+    def with_number(self, name: str, weight: Column | int = 1) -> DataFrame:
+        """Add the column ``name``: 1 plus the ``weight`` of the key's earlier rows.
+
+        With the default weight, that numbers each key's rows from 1.
+        """
+        weighed = self.with_earlier(SUM, **{name: F.lit(weight)})
+        return weighed.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
     def _is_cut(self) -> Column:
         return F.lit(self._expected_cuts > 0) & (skew.salt(self._place, self._slice_rows) == 0)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.casts import to_coordinate, utc_text_to_instant
+from trackside.functions.times import in_span
 from trackside.operators.parsing import missing_key_reason
 from trackside.schemas import (
     BOARD_KEY,
@@ -77,5 +78,4 @@ def with_time_span(rows: DataFrame) -> tuple[DataFrame, Column]:
     rows, span = materialize_and_measure(rows, first=F.min(snapshot_us), last=F.max(snapshot_us))
     if span["first"] is None:
         return rows, F.lit(False)
-    first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
-    return rows, F.col("timestamp").between(first, last)
+    return rows, in_span(F.col("timestamp"), span["first"], span["last"])

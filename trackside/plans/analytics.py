@@ -22,7 +22,7 @@ from trackside.sources.datasets import HISTORY
 
 def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every chart on the monitoring dashboard."""
-    return dashboard.dashboard_feed(HISTORY.read(spark, data_dir))
+    return dashboard.monitoring_dashboard(HISTORY.read(spark, data_dir))
 
 
 def final_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def announced_delay_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hourly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality and delay percentiles per station, direction and hour."""
-    return punctuality.hourly_punctuality(HISTORY.read(spark, data_dir))
+    return punctuality.station_hourly_punctuality(HISTORY.read(spark, data_dir))
 
 
 def punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival punctuality by date, train type and station, with every subtotal."""
-    return punctuality.punctuality_cube(HISTORY.read(spark, data_dir))
+    return punctuality.punctuality_rollup(HISTORY.read(spark, data_dir))
 
 
 def most_delayed_trains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +172,12 @@ def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of all announced arrival delays, per station and overall."""
-    return estimates.delay_percentiles(HISTORY.read(spark, data_dir))
+    return estimates.approx_delay_percentiles(HISTORY.read(spark, data_dir))
 
 
 def approx_late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations with a large share of all late departures."""
-    return estimates.late_hotspots(HISTORY.read(spark, data_dir))
+    return estimates.approx_late_hotspots(HISTORY.read(spark, data_dir))
 
 
 def approx_distinct_trains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
-"""All plans by name."""
+"""All plans and reports by name."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from importlib import import_module
+from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+import trackside.reports
 from trackside.plans import (
     analytics,
     forecasts,
@@ -19,15 +23,42 @@ from trackside.plans import (
 )
 
 Plan = Callable[[SparkSession, str], DataFrame]
+Report = Callable[..., DataFrame]
 
+# What a report calls its parameter for each kind of stored data.
+REPORT_INPUTS = ("history", "messages", "responses", "station_list")
 
-def plans() -> dict[str, Plan]:
-    """The public functions of the plan modules, in the order of the data's way through them."""
+
+def _public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable]:
     return {
         name: member
-        for module in (polling, messages, loading, live, monitoring, upkeep, analytics, forecasts)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def plans() -> dict[str, Plan]:
+    """The public functions of the plan modules, in the order of the data's way through them."""
+    return _public_functions(
+        [polling, messages, loading, live, monitoring, upkeep, analytics, forecasts]
+    )
+
+
+def inputs_of(report: Report) -> list[str]:
+    """The parameters that a report must be given."""
+    parameters = inspect.signature(report).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty]
+
+
+def reports() -> dict[str, Report]:
+    """The functions of the report modules that need nothing but ``REPORT_INPUTS``."""
+    found = iter_modules(trackside.reports.__path__, prefix="trackside.reports.")
+    functions = _public_functions(import_module(module.name) for module in found)
+    return {
+        name: report
+        for name, report in functions.items()
+        if set(inputs_of(report)) <= set(REPORT_INPUTS)
+    }

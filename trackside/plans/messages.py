@@ -79,24 +79,26 @@ def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.cast_audit(MESSAGES.read(spark, data_dir))
 
 
-def local_board_times(spark: SparkSession, data_dir: str, zone: str = "Europe/Paris") -> DataFrame:
+def local_board_times(
+    spark: SparkSession, data_dir: str, zone: str = payloads.DISPLAY_ZONE
+) -> DataFrame:
     """Listed times as local text for displays."""
     return payloads.local_board_times(MESSAGES.read(spark, data_dir), zone)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields that the declared schema drops, and when they appeared."""
-    return payloads.schema_drift(MESSAGES.read(spark, data_dir))
+    return payloads.payload_schema_drift(MESSAGES.read(spark, data_dir))
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the topic's partitions are loaded, minute by minute."""
-    return topic_health.partition_load(MESSAGES.scan(spark, data_dir))
+    return topic_health.topic_partition_load(MESSAGES.scan(spark, data_dir))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that are missing from the stored messages, to tell whether any were lost."""
-    return topic_health.offset_gaps(MESSAGES.scan(spark, data_dir))
+    return topic_health.topic_offset_gaps(MESSAGES.scan(spark, data_dir))
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,114 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trackside.reports.punctuality import usual_delays
 from trackside.scratch import scratch_folder
 from trackside.sources.datasets import HISTORY, MESSAGES
-from trackside.streaming import topic_jobs, windows
-from trackside.streaming.alerts import DelayAlerts, SilenceAlerts
-from trackside.streaming.board_job import pair_streams
-from trackside.streaming.lateness import LatenessGate
-from trackside.streaming.live_tables import LiveBoards, UnusualDelays
+from trackside.streaming.live_tables import UnusualDelays
+from trackside.streaming.monitors import MONITORS, MonitorFactory
 from trackside.streaming.replay import Replay, in_arrival_order
-from trackside.streaming.runtime import UNTIL_CAUGHT_UP, append_to_parquet, finish
+from trackside.streaming.runtime import UNTIL_CAUGHT_UP, finish
 
 
-def _output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
-    folder = scratch_folder(spark, label)
-    return f"{folder}/output", f"{folder}/checkpoint"
+def _after_replay(replay: Replay, make_monitor: MonitorFactory) -> DataFrame:
+    """The result of a monitor to which the order of messages matters."""
+    folder = scratch_folder(replay.spark, "monitor")
+    monitor = make_monitor(replay.spark, f"{folder}/result")
+    replay.run(lambda messages: monitor.start(messages, f"{folder}/checkpoint"))
+    return monitor.read()
 
 
-def _all_emitted(
-    spark: SparkSession,
-    data_dir: str,
-    transform: Callable[[DataFrame], DataFrame],
-    then_end: bool = True,
-) -> DataFrame:
-    """Replay the messages through ``transform`` into Parquet, and read that back."""
-    output, checkpoint = _output_and_checkpoint(spark, transform.__name__)
-    reader = spark.read
-
-    def start(messages: DataFrame) -> StreamingQuery:
-        rows = transform(messages)
-        reader.schema(rows.schema.toDDL())
-        return append_to_parquet(rows, output, checkpoint)
-
-    Replay(MESSAGES.read(spark, data_dir), then_end=then_end).run(start)
-    return reader.parquet(output)
+def _after_stream(messages: DataFrame, make_monitor: MonitorFactory) -> DataFrame:
+    """The result of a monitor that can take the messages in any order."""
+    folder = scratch_folder(messages.sparkSession, "monitor")
+    monitor = make_monitor(messages.sparkSession, f"{folder}/result")
+    finish(monitor.start(messages, f"{folder}/checkpoint", UNTIL_CAUGHT_UP))
+    return monitor.read()
 
 
 def stream_pair_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs and unmatched entries that the join of the two streams emits."""
-    return _all_emitted(spark, data_dir, pair_streams)
+    return _after_replay(Replay(MESSAGES.read(spark, data_dir)), MONITORS["pairs"])
 
 
 def stream_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's delay level over five minutes, once a minute."""
-    return _all_emitted(spark, data_dir, windows.delay_windows)
+    return _after_replay(Replay(MESSAGES.read(spark, data_dir)), MONITORS["delay_windows"])
 
 
 def stream_closed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary for each stay of a train on a board."""
-    return _all_emitted(spark, data_dir, windows.closed_listings)
+    return _after_replay(Replay(MESSAGES.read(spark, data_dir)), MONITORS["closed_listings"])
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each distinct message value once, and describe what was written."""
-    unique = _all_emitted(spark, data_dir, topic_jobs.distinct_messages, then_end=False)
+    replay = Replay(MESSAGES.read(spark, data_dir), then_end=False)
+    unique = _after_replay(replay, MONITORS["distinct_messages"])
     return unique.select("digest", F.octet_length("value").alias("value_bytes"), "timestamp", "id")
 
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topic to folders by date and hour, and return the archive."""
-    output, checkpoint = _output_and_checkpoint(spark, "archive")
-    messages = MESSAGES.stream(spark, data_dir)
-    finish(topic_jobs.start_archive(messages, output, checkpoint, UNTIL_CAUGHT_UP))
-    return spark.read.schema(topic_jobs.ARCHIVED_MESSAGE).parquet(output)
+    return _after_stream(MESSAGES.stream(spark, data_dir), MONITORS["archive"])
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boards that came more than a minute late."""
-    output, checkpoint = _output_and_checkpoint(spark, "lateness")
-    gate = LatenessGate(spark, output)
     replay = Replay(MESSAGES.read(spark, data_dir), in_arrival_order, then_end=False)
-    replay.run(lambda messages: gate.start(messages, checkpoint))
-    return gate.late_boards()
+    return _after_replay(replay, MONITORS["late_boards"])
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of delay alerts raised and cleared."""
-    output, checkpoint = _output_and_checkpoint(spark, "delay-alerts")
-    alerts = DelayAlerts(spark, output)
-    Replay(MESSAGES.read(spark, data_dir)).run(lambda messages: alerts.start(messages, checkpoint))
-    return alerts.actions()
+    return _after_replay(Replay(MESSAGES.read(spark, data_dir)), MONITORS["delay_alerts"])
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a station's board stopped arriving, ended or not."""
-    output, checkpoint = _output_and_checkpoint(spark, "silences")
-    alerts = SilenceAlerts(spark, output)
-    Replay(MESSAGES.read(spark, data_dir)).run(lambda messages: alerts.start(messages, checkpoint))
-    return alerts.silences()
+    return _after_replay(Replay(MESSAGES.read(spark, data_dir)), MONITORS["silences"])
 
 
 def stream_current_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's live board after the last message."""
-    output, checkpoint = _output_and_checkpoint(spark, "live-boards")
-    boards = LiveBoards(spark, output)
-    finish(boards.start(MESSAGES.stream(spark, data_dir), checkpoint, UNTIL_CAUGHT_UP))
-    return boards.read()
+    return _after_stream(MESSAGES.stream(spark, data_dir), MONITORS["live_boards"])
 
 
 def stream_delay_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live arrivals that were later than 95% of their station's stored ones."""
-    output, checkpoint = _output_and_checkpoint(spark, "unusual-delays")
-    flags = UnusualDelays(spark, output)
-    baseline = usual_delays(HISTORY.read(spark, data_dir))
-    finish(flags.start(MESSAGES.stream(spark, data_dir), baseline, checkpoint, UNTIL_CAUGHT_UP))
-    return flags.table.read()
+    flags = partial(UnusualDelays, baseline=usual_delays(HISTORY.read(spark, data_dir)))
+    return _after_stream(MESSAGES.stream(spark, data_dir), flags)

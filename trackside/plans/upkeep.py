@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.jobs import retention, serving, summaries
-from trackside.operators.pairing import board_rows
-from trackside.operators.parsing import board_entries
 from trackside.reports import table_health
 from trackside.reports.punctuality import daily_punctuality
 from trackside.scratch import scratch_folder, store
@@ -18,17 +14,17 @@ from trackside.sources.tables import board_table
 
 def board_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored observations."""
-    return table_health.count_observations(HISTORY.read(spark, data_dir))
+    return table_health.board_count(HISTORY.read(spark, data_dir))
 
 
 def board_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten stored rows in key order."""
-    return table_health.preview(HISTORY.read(spark, data_dir))
+    return table_health.board_preview(HISTORY.read(spark, data_dir))
 
 
 def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspect values per day and station."""
-    return table_health.suspect_values(HISTORY.read(spark, data_dir))
+    return table_health.history_quality(HISTORY.read(spark, data_dir))
 
 
 def train_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +39,17 @@ def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored table differs from what the retained messages give."""
-    expected = board_rows(board_entries(MESSAGES.read(spark, data_dir)))
-    return table_health.reconcile(expected, HISTORY.read(spark, data_dir))
+    messages, history = MESSAGES.read(spark, data_dir), HISTORY.read(spark, data_dir)
+    return table_health.reconcile_topic_with_table(messages, history)
 
 
 def board_sql_access(
-    spark: SparkSession, data_dir: str, statement: str = serving.ROWS_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = serving.ROWS_SINCE,
+    name: str = "station_boards",
 ) -> DataFrame:
-    """Publish the history as a catalog table, and ask it in SQL for the last 24 hours."""
-    name = f"board_history_{uuid.uuid4().hex}"
+    """Publish the history under a catalog name, and ask it in SQL for the last 24 hours."""
     serving.publish_table(HISTORY.read(spark, data_dir), name, scratch_folder(spark, "published"))
     return serving.query_recent(spark, name, statement)
 

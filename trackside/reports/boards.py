@@ -1,7 +1,7 @@
 """What the boards show now, and how they changed from poll to poll and from day to day.
 
-Windows here are over one train at one station, for which the table's key allows a single row per
-snapshot time. They don't grow with a station's traffic.
+Plain windows here are over one train at one station, for which the table's key allows a single row
+per snapshot time. What spans a whole station goes through ``Ordered``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from trackside.functions.times import (
     utc_date,
     within,
 )
-from trackside.operators.ordering import Ordered
+from trackside.operators.ordering import LEAST, Ordered
 from trackside.operators.skew import Lookup
 from trackside.operators.stops import EVENT_KEY, final_departures, last_seen, sightings
 
@@ -103,22 +103,21 @@ def vanished_trains(history: DataFrame, grace_s: int = 60, early_s: int = 120) -
     """Departures that were off a working board ``early_s`` or more before they were due.
 
     A train counts as absent at the station's first snapshot over ``grace_s`` after it was last
-    seen. That is looked up on the station's distinct snapshot times, of which even the busiest
-    station has at most one per second.
+    seen. To find that, it is sorted in among the station's snapshot times, newest first.
     """
-    later_snapshots = (
-        Window.partitionBy("id")
-        .orderBy(-F.unix_micros("last_seen"))
-        .rangeBetween(Window.unboundedPreceding, -grace_s * MICROS_PER_S - 1)
-    )
     seen = history.withColumn("last_seen", F.col("timestamp"))
-    snapshots = seen.select("id", "last_seen").distinct()
-    next_looks = snapshots.withColumn("absent_at", F.min("last_seen").over(later_snapshots))
-    return (
+    suspects = (
         final_departures(seen, "last_seen", "delaydep")
         .withColumn("expected_at", _expected("timedep", "delaydep"))
         .where(plus_seconds("last_seen", grace_s + early_s) < F.col("expected_at"))
-        .join(next_looks, ["id", "last_seen"])
+        .drop("delaydep")
+    )
+    snapshots = history.select("id", "timestamp").distinct()
+    moment = F.coalesce("timestamp", plus_seconds("last_seen", grace_s))
+    order = [-F.unix_micros(moment), F.col("timestamp").isNotNull(), "vehicle", "timedep"]
+    return (
+        Ordered(suspects.unionByName(snapshots, allowMissingColumns=True), ["id"], order)
+        .with_earlier(LEAST, absent_at=F.col("timestamp"))
         .where(plus_seconds("absent_at", early_s) <= F.col("expected_at"))
         .select("id", "vehicle", "timedep", "last_seen", "absent_at", "expected_at")
     )

@@ -18,7 +18,7 @@ _RANKED_CHARTS = ("worst_stations", "worst_trains")
 _LAST_BIN_MINUTES = 30
 
 
-def dashboard_feed(history: DataFrame, top: int = 20) -> DataFrame:
+def monitoring_dashboard(history: DataFrame, top: int = 20) -> DataFrame:
     """Rows of ``(chart, direction, hour_start, label, metric, value)``.
 
     ``headline``, ``hourly_punctuality``, ``train_types``, ``delay_distribution`` and the ``top``

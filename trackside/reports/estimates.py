@@ -11,7 +11,7 @@ from trackside.functions.times import utc_date
 from trackside.operators.stops import is_late
 
 
-def delay_percentiles(history: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def approx_delay_percentiles(history: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of all announced arrival delays per station, and with a null id for all."""
     percents = (50, 90, 99)
     shares = [percent / 100 for percent in percents]
@@ -46,7 +46,7 @@ def distinct_trains(sketches: DataFrame) -> DataFrame:
     )
 
 
-def late_hotspots(history: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_late_hotspots(history: DataFrame, share: float = 0.01) -> DataFrame:
     """The stations with at least ``share`` of all late departure observations, in one pass.
 
     None with less than half that share is returned. A frequent-items sketch of k counters is off

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.times import midnight, seconds_between, utc_date, within
 from trackside.operators import graphs
+from trackside.operators.ordering import LEAST, Ordered
 from trackside.operators.skew import Lookup
 from trackside.operators.stops import EVENT_KEY, hops, is_late, stop_events, with_previous_event
 from trackside.schemas import ARRIVAL, DEPARTURE
@@ -88,42 +89,23 @@ def delay_root_causes(history: DataFrame, blocking_s: int = 600) -> DataFrame:
     """
     events = stop_events(history).select(*EVENT_KEY, "delay_s", "platform")
     own_previous = F.struct("previous.id", "vehicle", "previous.direction", "previous.listed_at")
-    late = materialize(
+    late = (
         with_previous_event(events)
         .where(is_late())
-        .withColumn("parent", F.when(is_late("previous.delay_s"), own_previous))
-        .select(*EVENT_KEY, "platform", "parent")
+        .withColumn("own_previous", F.when(is_late("previous.delay_s"), own_previous))
+        .select(*EVENT_KEY, "platform", "own_previous")
     )
-    may_be_blocked = (
-        F.col("parent").isNull() & (F.col("direction") == ARRIVAL) & F.col("platform").isNotNull()
+    event = F.struct(*EVENT_KEY).alias("node")
+    latest_first = F.struct((-F.unix_micros("listed_at")).alias("age"), event)
+    at_platform = Ordered(late, ["id", "platform"], ["listed_at", "direction", "vehicle"])
+    is_blocked = (
+        (F.col("direction") == ARRIVAL)
+        & F.col("platform").isNotNull()
+        & within("last_out.node.listed_at", "listed_at", blocking_s)
     )
-    blocked = (
-        late.where(may_be_blocked)
-        .drop("parent")
-        .join(_blocking_departures(late, blocking_s), ["id", "platform", "listed_at"], "left")
-    )
-    forest = late.where(~may_be_blocked).unionByName(blocked)
-    roots = graphs.find_roots(forest.select(F.struct(*EVENT_KEY).alias("node"), "parent"))
+    parent = F.coalesce("own_previous", F.when(is_blocked, F.col("last_out.node")))
+    forest = at_platform.with_earlier(
+        LEAST, last_out=F.when(F.col("direction") == DEPARTURE, latest_first)
+    ).select(event, parent.alias("parent"))
     root = [F.col(f"root.{name}").alias(f"root_{name}") for name in EVENT_KEY]
-    return roots.select("node.*", *root, "depth")
-
-
-def _blocking_departures(late: DataFrame, blocking_s: int) -> DataFrame:
-    """For each platform and listed time, the late departure just before it, as ``parent``.
-
-    The window has one row per listed time, however many trains share that time.
-    """
-    departure = F.when(F.col("direction") == DEPARTURE, F.struct(*EVENT_KEY))
-    earlier = (
-        Window.partitionBy("id", "platform")
-        .orderBy("listed_at")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        late.where(F.col("platform").isNotNull())
-        .groupBy("id", "platform", "listed_at")
-        .agg(F.min(departure).alias("departure"))
-        .withColumn("parent", F.last("departure", ignorenulls=True).over(earlier))
-        .where(within("parent.listed_at", "listed_at", blocking_s))
-        .drop("departure")
-    )
+    return graphs.find_roots(forest).select("node.*", *root, "depth")

@@ -13,6 +13,8 @@ from trackside.operators.parsing import board_entries
 from trackside.operators.stops import EVENT_KEY
 from trackside.schemas import ARRIVAL, BOARD_DOCUMENT, BOARD_KEY, MESSAGE_ID
 
+DISPLAY_ZONE = "Europe/Paris"
+
 
 def cast_audit(messages: DataFrame) -> DataFrame:
     """How many payload numbers convert cleanly, lose a fraction or become null, with examples."""
@@ -43,7 +45,7 @@ def cast_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def local_board_times(messages: DataFrame, zone: str) -> DataFrame:
+def local_board_times(messages: DataFrame, zone: str = DISPLAY_ZONE) -> DataFrame:
     """Each listed time as text in ``zone``, with the offset that tells a repeated hour apart."""
     listed = board_entries(messages, ["id", "vehicle", "listed_at"]).select(*EVENT_KEY)
     return (
@@ -54,7 +56,7 @@ def local_board_times(messages: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def schema_drift(messages: DataFrame) -> DataFrame:
+def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """The fields that the declared schema drops: in how many messages, and from when to when."""
     paths = undeclared_fields("value", BOARD_DOCUMENT)
     return (

@@ -1,8 +1,7 @@
 """How trains share a station's platforms.
 
-Stays are counted per distinct instant before they are put in order. A window therefore has at most
-a row per second of its period, however many trains a platform is said to hold, and no pairs of
-trains are ever formed.
+Overlaps are read off running counts of the stays that have begun and ended. No pairs of trains are
+formed, however many a platform is said to hold.
 """
 
 from __future__ import annotations
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 
 from trackside.functions.labels import clean_platform, names_a_platform
 from trackside.functions.times import HOUR_S, period_no, plus_seconds, seconds_between
-from trackside.operators.skew import Lookup
+from trackside.operators.ordering import SUM, Ordered
 from trackside.operators.stops import complete_calls
-from trackside.scratch import materialize
 
 _PLATFORM = ("id", "platform")
 
@@ -34,46 +32,34 @@ def platform_stays(history: DataFrame) -> DataFrame:
     )
 
 
-def _movements(stays: DataFrame, *keys: str) -> DataFrame:
-    """Per key and instant ``at``, how many stays ``begin`` and how many ``end``."""
-    ends = F.expr("stack(2, occupied_from, true, occupied_to, false) AS (at, begins)")
-    return (
-        stays.select(*keys, ends)
-        .groupBy(*keys, "at")
-        .agg(F.count_if("begins").alias("begin"), F.count_if(~F.col("begins")).alias("end"))
-    )
+def _movements(stays: DataFrame) -> DataFrame:
+    """Each stay twice: ``at`` the instant at which it ``begins``, and at that at which it ends."""
+    both_ends = "stack(2, occupied_from, true, occupied_to, false) AS (at, begins)"
+    return stays.selectExpr("*", both_ends)
 
 
 def platform_conflicts(history: DataFrame) -> DataFrame:
     """The calls that share their platform with others for some time, and with how many.
 
     A call overlaps those that begin before it ends, except those that have ended when it begins.
-    Both numbers are read off the platform's running totals.
+    At one instant ends come before beginnings, so stays that only touch don't overlap.
     """
-    stays = materialize(platform_stays(history))
-    so_far = Window.partitionBy(*_PLATFORM).orderBy("at")
-    totals = _movements(stays, *_PLATFORM).select(
-        *_PLATFORM,
-        "at",
-        (F.sum("begin").over(so_far) - F.col("begin")).alias("begun_before"),
-        F.sum("end").over(so_far).alias("ended_by"),
+    stays, begins = platform_stays(history), F.col("begins")
+    overlapping = F.sum(F.when(begins, -F.col("ended")).otherwise(F.col("begun")))
+    return (
+        Ordered(_movements(stays), _PLATFORM, ["at", "begins", "vehicle", "timearr"])
+        .with_earlier(SUM, begun=begins.cast("int"), ended=(~begins).cast("int"))
+        .groupBy(*stays.columns)
+        .agg((overlapping - 1).alias("conflicts"))
+        .where("conflicts > 0")
     )
-    total_at = Lookup(totals, [*_PLATFORM, "at"])
-
-    def with_total(rows: DataFrame, total: str, instant: str) -> DataFrame:
-        found = total_at.join_to(rows.withColumn("at", F.col(instant)))
-        return found.select(*rows.columns, F.col(total).alias(f"{total}_{instant}"))
-
-    counted = with_total(stays, "begun_before", "occupied_to")
-    counted = with_total(counted, "ended_by", "occupied_from")
-    others = F.col("begun_before_occupied_to") - F.col("ended_by_occupied_from") - 1
-    return counted.select(*stays.columns, others.alias("conflicts")).where("conflicts > 0")
 
 
 def platform_occupancy(history: DataFrame) -> DataFrame:
     """Per platform and hour: the seconds it was occupied, its stays, and the most at one time.
 
     A stay counts in each hour that it touches. Spellings of a platform's label are put together.
+    Movements are counted per instant first, which leaves the window a row per second at most.
     """
 
     def hour_edge(later: int) -> Column:
@@ -95,7 +81,9 @@ def platform_occupancy(history: DataFrame) -> DataFrame:
     keys = [*_PLATFORM, "hour_start"]
     so_far = Window.partitionBy(*keys).orderBy("at")
     return (
-        _movements(clipped, *keys)
+        _movements(clipped)
+        .groupBy(*keys, "at")
+        .agg(F.count_if("begins").alias("begin"), F.count_if(~F.col("begins")).alias("end"))
         .withColumn("present", F.sum(F.col("begin") - F.col("end")).over(so_far))
         .withColumn("lasts_s", seconds_between("at", F.lead("at").over(so_far)))
         .groupBy(*keys)

@@ -34,7 +34,7 @@ def daily_punctuality(history: DataFrame) -> DataFrame:
     )
 
 
-def hourly_punctuality(history: DataFrame) -> DataFrame:
+def station_hourly_punctuality(history: DataFrame) -> DataFrame:
     """Per station, direction and listed hour: punctuality and exact percentiles of the delay."""
     keys = ["id", "direction", "hour_start"]
     events = (
@@ -65,7 +65,7 @@ def usual_delays(history: DataFrame, percent: int = 95) -> DataFrame:
     return counts.groupBy("id").agg(usual.alias("usual_delay_s"))
 
 
-def punctuality_cube(history: DataFrame) -> DataFrame:
+def punctuality_rollup(history: DataFrame) -> DataFrame:
     """Arrival punctuality by date, train type and station, with null marking each subtotal."""
     keys = ["service_date", "train_type", "id"]
     return (

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from trackside.functions.labels import names_a_platform
 from trackside.functions.times import DAY_S, HOUR_S, period_start, utc_date, within
 from trackside.operators import percentiles
+from trackside.operators.pairing import board_rows
+from trackside.operators.parsing import board_entries
 from trackside.operators.skew import Lookup
 from trackside.operators.upserts import with_time_span
 from trackside.schemas import BOARD_KEY, STAMPS
@@ -19,17 +21,23 @@ PLAUSIBLE_DELAYS_S = (-600, 6 * HOUR_S)
 _RECONCILED = ("platform", "idarr", "delayarr", "timearr", "iddep", "delaydep", "timedep")
 
 
-def count_observations(history: DataFrame) -> DataFrame:
+def board_count(history: DataFrame) -> DataFrame:
     """One row with the number of stored observations."""
     return history.agg(F.count("id").alias("observations"))
 
 
-def preview(history: DataFrame, rows: int = 10) -> DataFrame:
-    """The first rows in key order."""
-    return history.orderBy(*BOARD_KEY).limit(rows)
+def board_preview(history: DataFrame, rows: int = 10) -> DataFrame:
+    """The first rows in key order.
+
+    Where they end is found from the snapshot times alone. The other twenty columns are then read
+    only from the row groups that reach back that far.
+    """
+    earliest = history.select("timestamp").orderBy("timestamp").limit(rows)
+    early_enough = F.col("timestamp") <= earliest.agg(F.max("timestamp")).scalar()
+    return history.where(early_enough).orderBy(*BOARD_KEY).limit(rows)
 
 
-def suspect_values(history: DataFrame) -> DataFrame:
+def history_quality(history: DataFrame) -> DataFrame:
     """Per snapshot date and station, how many rows show each kind of defect."""
 
     def missing(name: str) -> Column:
@@ -93,10 +101,11 @@ def load_lag(history: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(expected: DataFrame, history: DataFrame) -> DataFrame:
-    """The keys that are missing, unexplained or different in the time span of ``expected``."""
+def reconcile_topic_with_table(messages: DataFrame, history: DataFrame) -> DataFrame:
+    """The keys that are missing, unexplained or different in the time span of the messages."""
     values = F.struct(*_RECONCILED)
-    expected, in_span = with_time_span(expected.select(*BOARD_KEY, values.alias("expected")))
+    replayed = board_rows(board_entries(messages))
+    expected, in_span = with_time_span(replayed.select(*BOARD_KEY, values.alias("expected")))
     stored = history.where(in_span)
     differing = [
         F.when(~F.col(f"expected.{name}").eqNullSafe(F.col(f"stored.{name}")), name)

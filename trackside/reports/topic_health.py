@@ -20,7 +20,7 @@ from trackside.schemas import MESSAGE_ID
 from trackside.scratch import materialize
 
 
-def partition_load(messages: DataFrame) -> DataFrame:
+def topic_partition_load(messages: DataFrame) -> DataFrame:
     """Each partition's share of every minute's messages, idle partitions included."""
     cell = ["msg_partition", "minute_start"]
     loads = (
@@ -46,7 +46,7 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that a partition lacks, with when the messages around them were appended.
 
     In an archive or another copy of the topic, these are the messages that may have been lost.

@@ -48,6 +48,11 @@ class RecordedApi:
         return self.responses
 
 
+def attempt_log(spark: SparkSession, path: str) -> BatchLog:
+    """The log that an ``HttpApi`` keeps, with one batch for each run."""
+    return BatchLog(spark, path, POLL_RESPONSE)
+
+
 def http_get(url: str, deadline_s: float) -> tuple[int, bytes]:
     """The default transport. The deadline covers the whole body, however slowly it trickles in."""
     give_up_at = time.monotonic() + deadline_s
@@ -92,7 +97,7 @@ class HttpApi:
 
     def attempts(self, requests: DataFrame) -> DataFrame:
         """Send the requests. A failure is recorded in its row and never stops the others."""
-        log = BatchLog(requests.sparkSession, self.log_path, POLL_RESPONSE)
+        log = attempt_log(requests.sparkSession, self.log_path)
         number = log.latest() + 1
         fetched = (
             requests.repartition(self.tasks, *REQUEST_KEY)

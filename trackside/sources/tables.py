@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackside.functions.times import utc_date
+from trackside.functions.times import in_span, utc_date
 from trackside.operators.upserts import WRITE_PREFERENCE
 from trackside.schemas import BOARD_KEY, BOARD_ROW, LONG, extended
 from trackside.sources.batch_log import BatchLog
@@ -37,16 +37,15 @@ class _Layer(NamedTuple):
     folder: str
 
 
-def _overlapping(layers: Iterable[_Layer]) -> set[_Layer]:
-    """The layers that may have a key in common with another."""
-    found, furthest = set(), None
+def _overlaps(layers: Iterable[_Layer]) -> Iterator[tuple[_Layer, _Layer]]:
+    """Each layer that begins before an earlier one of its date has ended, after that one."""
+    furthest = None
     for layer in sorted(layers):
         same_date = furthest is not None and furthest.date == layer.date
         if same_date and layer.first_us <= furthest.last_us:
-            found |= {furthest, layer}
+            yield furthest, layer
         if not same_date or layer.last_us > furthest.last_us:
             furthest = layer
-    return found
 
 
 class KeyedTable:
@@ -67,14 +66,14 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         date_name: str,
-        instant: Column | str,
+        instant: Column,
         preference: Sequence[str] = (),
     ) -> None:
         self._log = BatchLog(spark, path, extended(schema, batch=LONG), divided_by=date_name)
         self._columns = schema.names
         self._key = key
         self._date = utc_date(instant).alias(date_name)
-        self._instant_us = F.unix_micros(instant)
+        self._instant = instant
         self._preference = preference
 
     def upsert(self, rows: DataFrame) -> None:
@@ -90,8 +89,8 @@ class KeyedTable:
         fails instead of wiping out what another writer has added since.
         """
         version, emptied = self.version() if based_on is None else based_on, set(dates)
-        span = Observation()
-        ends = F.min(self._instant_us).alias("first_us"), F.max(self._instant_us).alias("last_us")
+        span, instant_us = Observation(), F.unix_micros(self._instant)
+        ends = F.min(instant_us).alias("first_us"), F.max(instant_us).alias("last_us")
         dated = rows.select(*self._columns, self._date).observe(span, *ends)
         batch = self._log.stage(dated, version + 1)
         if not batch.parts and not emptied:
@@ -154,33 +153,43 @@ class KeyedTable:
         return [layer for layer in layers if layer.date in wanted]
 
     def _read_with_batches(self, layers: Sequence[_Layer]) -> DataFrame:
-        contested = _overlapping(layers)
-        plain = self._log.read_folders([each.folder for each in layers if each not in contested])
-        plain = plain.withColumn("first_batch", F.col("batch"))
-        if not contested:
-            return plain
+        """The current rows, with the ``batch`` that wrote each and their key's ``first_batch``."""
+        overlaps = list(_overlaps(layers))
+        if not overlaps:
+            return self._scan(layers)
+        involved = {layer for pair in overlaps for layer in pair}
+        first_us = min(later.first_us for _, later in overlaps)
+        last_us = max(min(earlier.last_us, later.last_us) for earlier, later in overlaps)
+        rows, contested = self._scan(involved), in_span(self._instant, first_us, last_us)
+        return (
+            self._scan(set(layers) - involved)
+            .unionByName(rows.where(~contested))
+            .unionByName(self._winners(rows.where(contested)))
+        )
+
+    def _scan(self, layers: Iterable[_Layer]) -> DataFrame:
+        rows = self._log.read_folders(sorted(layer.folder for layer in layers))
+        return rows.withColumn("first_batch", F.col("batch"))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         best_first = [F.expr(term).desc_nulls_last() for term in (*self._preference, "batch")]
         same_key = Window.partitionBy(*self._key).orderBy(*best_first)
         whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        chosen = (
-            self._log.read_folders([layer.folder for layer in sorted(contested)])
-            .withColumn("first_batch", F.min("batch").over(whole_key))
-            .withColumn("choice", F.row_number().over(same_key))
-            .where("choice = 1")
-            .drop("choice")
+        ranked = rows.withColumns(
+            {"first_batch": F.min("batch").over(whole_key), "choice": F.row_number().over(same_key)}
         )
-        return plain.unionByName(chosen)
+        return ranked.where("choice = 1").drop("choice")
 
 
 def board_table(spark: SparkSession, path: str) -> KeyedTable:
     """The board table on Parquet, divided by snapshot date. The later write wins."""
-    return KeyedTable(spark, path, BOARD_ROW, BOARD_KEY, "snapshot_date", "timestamp")
+    return KeyedTable(spark, path, BOARD_ROW, BOARD_KEY, "snapshot_date", F.col("timestamp"))
 
 
 def numbered_board_table(spark: SparkSession, path: str) -> KeyedTable:
     """A board table whose rows carry a ``batch_id``. The highest wins, whenever it is written."""
-    rows = extended(BOARD_ROW, batch_id=LONG)
-    return KeyedTable(spark, path, rows, BOARD_KEY, "snapshot_date", "timestamp", WRITE_PREFERENCE)
+    rows, instant = extended(BOARD_ROW, batch_id=LONG), F.col("timestamp")
+    return KeyedTable(spark, path, rows, BOARD_KEY, "snapshot_date", instant, WRITE_PREFERENCE)
 
 
 @dataclass(frozen=True)

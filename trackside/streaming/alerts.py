@@ -71,18 +71,16 @@ class DelayAlerts:
         raise_at_s: int = LATE_S,
         clear_at_s: int = 180,
         forget_after_s: int | None = None,
+        lateness_s: int = LATENESS_S,
     ) -> None:
         self._journal = _Journal(spark, path, self._ACTION)
         self._raise_at_s = raise_at_s
         self._clear_at_s = clear_at_s
         self._forget_after_s = forget_after_s
+        self._lateness_s = lateness_s
 
     def start(
-        self,
-        messages: DataFrame,
-        checkpoint: str,
-        lateness_s: int = LATENESS_S,
-        trigger: Trigger = CONTINUOUSLY,
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = CONTINUOUSLY
     ) -> StreamingQuery:
         """Start appending actions to the log."""
         columns = ["timestamp", "id", "vehicle", "listed_at", "delay_s"]
@@ -91,7 +89,7 @@ class DelayAlerts:
             delay <= self._clear_at_s, "cleared"
         )
         readings = (
-            watermarked(board_entries(messages, columns, [DEPARTURE]), columns, lateness_s)
+            watermarked(board_entries(messages, columns, [DEPARTURE]), columns, self._lateness_s)
             .withColumnRenamed("listed_at", "timedep")
             .groupBy(*self._DEPARTURE, "timestamp", EVENT_TIME)
             .agg(F.max("delay_s").alias("delaydep"))
@@ -101,7 +99,7 @@ class DelayAlerts:
         )
         return for_each_batch(readings, self._advance, checkpoint, trigger)
 
-    def actions(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Every alert raised and cleared so far."""
         return self._journal.logged()
 
@@ -136,30 +134,29 @@ class SilenceAlerts:
 
     _GAP = record(id=TEXT, direction=TEXT, silent_from=INSTANT, resumed_at=INSTANT)
 
-    def __init__(self, spark: SparkSession, path: str, silence_s: int = 180) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, silence_s: int = 180, lateness_s: int = LATENESS_S
+    ) -> None:
         self._journal = _Journal(spark, path, self._GAP)
         self._silence_s = silence_s
+        self._lateness_s = lateness_s
 
     def start(
-        self,
-        messages: DataFrame,
-        checkpoint: str,
-        lateness_s: int = LATENESS_S,
-        trigger: Trigger = CONTINUOUSLY,
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = CONTINUOUSLY
     ) -> StreamingQuery:
         """Start following the boards."""
         headers = with_header(messages, "timestamp", "id", count_entries=True)
         # No silence fits inside a window, so its first and last snapshot tell all there is.
         window = F.window(EVENT_TIME, f"{min(MINUTE_S, self._silence_s)} seconds")
         activity = (
-            watermarked(headers.select("*", each_board()), ["id", "entries"], lateness_s)
+            watermarked(headers.select("*", each_board()), ["id", "entries"], self._lateness_s)
             .groupBy("id", "direction", window)
             .agg(F.min("timestamp").alias("active_from"), F.max("timestamp").alias("silent_from"))
             .drop("window")
         )
         return for_each_batch(activity, self._advance, checkpoint, trigger)
 
-    def silences(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """All silences so far. One that still lasts has no ``resumed_at``, and is timed to now."""
         last_heard = self._journal.carried_now()
         now = last_heard.agg(F.max("silent_from")).scalar()

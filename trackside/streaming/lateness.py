@@ -68,7 +68,7 @@ class LatenessGate:
         """The late messages so far, with their bytes and the watermark that they missed."""
         return self._judged.read(part="late")
 
-    def late_boards(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per late board, with how far behind it was and how many entries it has."""
         boards = self.late_messages().select("*", each_board()).where(F.col("entries") > 0)
         return boards.select(
@@ -83,7 +83,7 @@ class LatenessGate:
 
     def late_entry_count(self) -> int:
         """How many entries have been left out as late."""
-        return self.late_boards().agg(F.sum("entries")).first()[0] or 0
+        return self.read().agg(F.sum("entries")).first()[0] or 0
 
     def _judge(self, batch: DataFrame, number: int) -> None:
         carried = self._progress.read(number - 1).orderBy(F.desc("minute")).limit(_MINUTES_CARRIED)

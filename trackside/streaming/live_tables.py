@@ -75,7 +75,10 @@ class LiveBoards:
 
 
 class UnusualDelays:
-    """The arrivals that were seen later than is usual at their station."""
+    """The arrivals that were seen later than is usual at their station.
+
+    ``baseline`` has rows of ``(id, usual_delay_s)``, and is read once when the job starts.
+    """
 
     _ARRIVAL = ("id", "vehicle", "timearr")
     _FLAG = record(
@@ -87,18 +90,16 @@ class UnusualDelays:
         max_delay_s=INT,
     )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, self._FLAG, self._ARRIVAL, "service_date", "timearr")
+    def __init__(self, spark: SparkSession, path: str, baseline: DataFrame) -> None:
+        listed_at = F.col("timearr")
+        self._table = KeyedTable(spark, path, self._FLAG, self._ARRIVAL, "service_date", listed_at)
+        self._baseline = baseline
 
     def start(
-        self,
-        messages: DataFrame,
-        baseline: DataFrame,
-        checkpoint: str,
-        trigger: Trigger = CONTINUOUSLY,
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = CONTINUOUSLY
     ) -> StreamingQuery:
-        """Start flagging against ``baseline``, rows of ``(id, usual_delay_s)`` that are read once."""
-        usual = Lookup(baseline, ["id"])
+        """Start flagging arrivals."""
+        usual = Lookup(self._baseline, ["id"])
         columns = ["timestamp", "id", "vehicle", "listed_at", "delay_s"]
         entries = board_entries(messages, columns, [ARRIVAL]).dropna(subset=columns)
 
@@ -109,6 +110,10 @@ class UnusualDelays:
 
         return for_each_batch(entries, update, checkpoint, trigger)
 
+    def read(self) -> DataFrame:
+        """The flagged arrivals so far, with when each was first flagged and its worst delay."""
+        return self._table.read()
+
     def _combined(self, flags: DataFrame) -> DataFrame:
         return flags.groupBy(*self._ARRIVAL).agg(
             F.min_by("usual_delay_s", "first_flagged").alias("usual_delay_s"),
@@ -118,6 +123,6 @@ class UnusualDelays:
 
     def _merge(self, flags: DataFrame) -> None:
         with cached(flags):
-            if dates := self.table.dates_of(flags):
-                stored = self.table.read(dates).join(flags, list(self._ARRIVAL), "left_semi")
-                self.table.upsert(self._combined(flags.unionByName(stored)))
+            if dates := self._table.dates_of(flags):
+                stored = self._table.read(dates).join(flags, list(self._ARRIVAL), "left_semi")
+                self._table.upsert(self._combined(flags.unionByName(stored)))

@@ -58,7 +58,7 @@ class Replay:
         slices: int = _FEWEST_SLICES,
         then_end: bool = True,
     ) -> None:
-        self._spark = spark = messages.sparkSession
+        self.spark = spark = messages.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._topic = MessageFolder(spark, self._folder / "topic")
 
@@ -82,7 +82,7 @@ class Replay:
         if then_end:
             # The first end record moves the watermark, and the second makes Spark act on it.
             last_two = F.explode(F.lit([len(cuts), len(cuts) + 1]))
-            sliced = sliced.unionByName(end_record(self._spark).withColumn("slice", last_two))
+            sliced = sliced.unionByName(end_record(self.spark).withColumn("slice", last_two))
         write_parquet(sliced, self._folder / "backlog", partition_by=["slice"])
 
     def deliver(self) -> None:
@@ -109,7 +109,7 @@ class Replay:
                 del self._waiting[0]
 
     def _start(self, job: Job) -> StreamingQuery | Sequence[StreamingQuery]:
-        with temporary_settings(self._spark, self._settings):
+        with temporary_settings(self.spark, self._settings):
             return job(self._topic.stream())
 
 

@@ -4,32 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions.times import DAY_S, utc_date, utc_hour
 from trackside.operators.parsing import with_header
 from trackside.operators.skew import salt
-from trackside.schemas import DATE, INT, MESSAGE, MESSAGE_ID, extended
+from trackside.schemas import MESSAGE, MESSAGE_ID
 from trackside.sources.topics import is_end_record
-from trackside.streaming.runtime import (
-    CONTINUOUSLY,
-    EVENT_TIME,
-    Trigger,
-    append_to_parquet,
-    watermarked,
-)
-
-ARCHIVED_MESSAGE = extended(MESSAGE, append_date=DATE, append_hour=INT)
-
-
-def start_archive(
-    messages: DataFrame, path: str, checkpoint: str, trigger: Trigger = CONTINUOUSLY
-) -> StreamingQuery:
-    """Copy every message, byte for byte and exactly once, into folders by UTC date and hour."""
-    dated = messages.where(~is_end_record()).withColumns(
+from trackside.streaming.runtime import EVENT_TIME, watermarked
+
+ARCHIVE_FOLDERS = ("append_date", "append_hour")
+
+
+def dated_messages(messages: DataFrame) -> DataFrame:
+    """Every message, byte for byte, with the UTC date and hour of appending to archive it under."""
+    return messages.where(~is_end_record()).withColumns(
         {"append_date": utc_date("appended_at"), "append_hour": utc_hour("appended_at")}
     )
-    return append_to_parquet(dated, path, checkpoint, trigger, ["append_date", "append_hour"])
 
 
 def distinct_messages(messages: DataFrame, lateness_s: int = DAY_S, salts: int = 256) -> DataFrame:
