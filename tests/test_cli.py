@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import arrival, departure, messages, values
+from tests.building import arrival, at, departure, messages, values
 from trackside.cli import main
+from trackside.schemas import MESSAGE
+from trackside.sources.batch_log import BatchLog
 from trackside.sources.topics import MessageFolder
+from trackside.streaming.monitors import MONITORS
+
+
+def topic_and_work_dir(folder: Path) -> list[str]:
+    return ["--topic", f"{folder}/topic", "--work-dir", f"{folder}/work"]
 
 
 @pytest.mark.parametrize("command", [["backfill"], ["stream", "--once"]], ids=" ".join)
@@ -16,12 +26,45 @@ def test_load_maintain_and_query(spark, tmp_path, command):
     topic.close()
     table = ["--table", f"{tmp_path}/table"]
 
-    main([*command, *table, "--topic", f"{tmp_path}/topic", "--work-dir", f"{tmp_path}/work"], spark)
+    main([*command, *table, *topic_and_work_dir(tmp_path)], spark)
     main(["maintain", *table, "--keep-hours", "72"], spark)
     query = "SELECT vehicle, delayarr, delaydep FROM board_history"
     main(["sql", *table, "--output", f"{tmp_path}/answer", query], spark)
 
     assert values(spark.read.parquet(f"{tmp_path}/answer")) == [("TR.1", 120, 60)]
+    main(["report", "dwell_and_delay_gain", *table, "--output", f"{tmp_path}/dwell"], spark)
+    assert values(spark.read.parquet(f"{tmp_path}/dwell"), "id", "mean_gain_s") == [("ST.1", -60)]
+
+
+def test_late_boards_can_be_kept_aside(spark, tmp_path):
+    published = messages(spark, arrival(200), departure(208), arrival(5))
+    a_minute_apart = F.lit(at(200)) + F.make_dt_interval(mins=F.col("msg_offset").cast("int"))
+    log = BatchLog(spark, f"{tmp_path}/topic", MESSAGE)
+    log.write(published.withColumn("appended_at", a_minute_apart))
+    MessageFolder(spark, f"{tmp_path}/topic").close()
+    table, work_dir = ["--table", f"{tmp_path}/table"], ["--work-dir", f"{tmp_path}/work"]
+
+    main(["stream", "--once", "--keep-late", *table, *topic_and_work_dir(tmp_path)], spark)
+    main(["show", "late_boards", *work_dir, "--output", f"{tmp_path}/late"], spark)
+    main(["sql", *table, "--output", f"{tmp_path}/stored", "SELECT * FROM board_history"], spark)
+
+    assert values(spark.read.parquet(f"{tmp_path}/late"), "timestamp") == [(at(5),)]
+    assert values(spark.read.parquet(f"{tmp_path}/stored"), "timestamp") == [(at(200),)]
+
+
+@pytest.mark.parametrize("monitor", MONITORS)
+def test_every_monitor_can_be_watched_and_shown(spark, tmp_path, monitor):
+    topic = MessageFolder(spark, f"{tmp_path}/topic")
+    topic.publish(messages(spark, arrival(5), departure(8, delay="300"), arrival(600)))
+    topic.close()
+    main(["watch", monitor, "--once", *topic_and_work_dir(tmp_path)], spark)
+    main(["show", monitor, "--work-dir", f"{tmp_path}/work", "--output", f"{tmp_path}/rows"], spark)
+    assert spark.read.parquet(f"{tmp_path}/rows").isEmpty() == (monitor == "late_boards")
+
+
+def test_a_report_names_the_option_that_it_lacks(spark, tmp_path):
+    with pytest.raises(SystemExit, match="needs --table"):
+        main(["report", "reconcile_topic_with_table", "--topic", str(tmp_path)], spark)
 
 
 def test_run_shows_a_plan(spark, awkward_dir, capsys):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import arrival, departure, messages, values
 from tests.comparing import assert_same_rows, connect
 from trackside.operators import pairing, parsing, percentiles, skew
-from trackside.operators.ordering import Ordered
+from trackside.operators.ordering import LEAST, SUM, Ordered
 from trackside.plans import catalog
 from trackside.plans.sql import statement
 from trackside.session import temporary_settings
@@ -56,6 +56,13 @@ def test_sliced_windows_equal_whole_ones(rows, as_if_large, monkeypatch, keys, s
         ordered.with_number("number"),
         rows.withColumn("number", F.row_number().over(whole).cast("long")),
     )
+    rare = F.when(F.col("n") % 400 == 1, -F.col("value"))
+    earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
+    for fold in (SUM, LEAST):
+        assert_same_rows(
+            ordered.with_earlier(fold, so_far=rare),
+            rows.withColumn("so_far", fold.aggregate(rare).over(earlier)),
+        )
 
 
 def test_rows_that_share_key_and_time_are_still_spread(rows, as_if_large):
@@ -105,7 +112,17 @@ def test_pairing_spreads_a_flood_of_copies(spark, arrivals, departures):
 
 @pytest.mark.parametrize(
     "name",
-    ["fetch_boards", "current_board", "train_positions", "network_components", "earliest_arrivals"],
+    [
+        "fetch_boards",
+        "current_board",
+        "train_positions",
+        "vanished_trains",
+        "platform_conflicts",
+        "route_delays",
+        "rekey_topic_by_station",
+        "network_components",
+        "earliest_arrivals",
+    ],
 )
 def test_plans_are_right_when_nothing_fits_a_broadcast(spark, awkward_dir, as_if_large, name):
     result = catalog.plans()[name](spark, awkward_dir)
