@@ -66,13 +66,14 @@ def _place(random: Random) -> object:
 
 def _entry(random: Random) -> object:
     listed = START_S + _STREAM_START_S + random.choice([-3000, 240, 600, 600])
+    odd_times = [f"{listed}000", f"{listed}.9", "0", "-1", "4102444800"]
     flags = ["0", "0", "1", "", " 1", 1, None]
     alerts = [{"header": random.choice(_NAMES), "description": random.choice(["", "a\nb", None])}]
     described = {
         "vehicle": _mostly(random, random.choice(_VEHICLES[:4]), *_VEHICLES, None),
         "platform": random.choice(["1", "1", 1, "2", None]),
         "delay": random.choice(_DELAY_TEXTS),
-        "time": _mostly(random, str(listed), f"{listed}000", f"{listed}.9", "0", "-1", "4102444800"),
+        "time": _mostly(random, str(listed), *odd_times),
         "stationinfo": _place(random),
         "vehicleinfo": _mostly(random, {"type": "IC", "@id": "a/b"}, None, {"Type": "IC"}, 3),
         "platforminfo": {"normal": random.choice(flags)},

@@ -80,8 +80,8 @@ def encode(document: dict | bytes | None) -> bytes | None:
 def messages(spark: SparkSession, *documents: dict | bytes | None) -> DataFrame:
     """Keyless messages, whose offsets are their positions."""
     rows = [
-        {"msg_partition": 0, "msg_offset": offset, "appended_at": at(offset), "value": encode(value)}
-        for offset, value in enumerate(documents)
+        {"msg_partition": 0, "msg_offset": offset, "appended_at": at(offset), "value": value}
+        for offset, value in enumerate(map(encode, documents))
     ]
     return frame(spark, rows, MESSAGE)
 

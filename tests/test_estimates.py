@@ -6,10 +6,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.building import values
+from tests.building import history, observation, values
 from tests.comparing import connect
 from trackside.plans import analytics
 from trackside.plans.sql import statement
+from trackside.reports.dashboard import monitoring_dashboard
 
 
 @pytest.fixture(scope="module")
@@ -81,10 +82,18 @@ def test_the_dashboard_adds_up_to_the_stop_events(spark, data_dir):
     counts = feed.where("metric IN ('trains', 'observations')").groupBy("chart").sum("value")
     totals = dict(values(counts))
     for chart in ("headline", "hourly_punctuality", "train_types", "delay_distribution"):
-        assert totals[chart] == len(events)
+        assert totals[chart] == totals["station_map"] == len(events)
     assert totals["feed_health"] == len(connection.table("board_history"))
 
     for chart, column in [("worst_stations", "id"), ("worst_trains", "vehicle")]:
         shown = feed.where(f"chart = '{chart}' AND direction = 'arrival' AND metric = 'lost_s'")
-        lost = events.filter("direction = 'arrival'").aggregate(f"{column}, sum(greatest(delay_s, 0))")
-        assert values(shown, "label", "value") == sorted(lost.order("2 DESC, 1").limit(20).fetchall())
+        arrivals = events.filter("direction = 'arrival'")
+        worst = arrivals.aggregate(f"{column}, sum(greatest(delay_s, 0))").order("2 DESC, 1")
+        assert values(shown, "label", "value") == sorted(worst.limit(20).fetchall())
+
+
+def test_the_dashboard_places_a_station_where_it_was_last_seen(spark):
+    places = [(4.0, 50.0), (5.0, 49.0), (0.0, 0.0), (None, 51.0)]
+    rows = [observation(n, locationx=x, locationy=y) for n, (x, y) in enumerate(places)]
+    positions = monitoring_dashboard(history(spark, *rows)).where("chart = 'station_positions'")
+    assert values(positions, "metric", "value") == [("locationx", 5), ("locationy", 49)]

@@ -15,7 +15,8 @@ from trackside.plans import forecasts
 from trackside.sources.datasets import HISTORY
 
 HELD_OUT = """
-SELECT id, vehicle, timearr, least(greatest(arg_min(delayarr, timestamp), 0), 3600) AS first_delay_s,
+SELECT id, vehicle, timearr,
+       least(greatest(arg_min(delayarr, timestamp), 0), 3600) AS first_delay_s,
        least(greatest(arg_max(delayarr, timestamp), 0), 3600) AS final_delay_s
 FROM board_history WHERE timearr IS NOT NULL AND delayarr IS NOT NULL
 GROUP BY id, vehicle, timearr
@@ -41,8 +42,9 @@ def test_the_final_delay_model_clearly_beats_the_announced_delay(spark, sample_d
 
 def test_late_risk_ranks_late_arrivals_higher_and_is_calibrated(spark, sample_dir):
     rows = forecasts.predict_late_risk(spark, sample_dir).toPandas()
-    margins = np.subtract.outer(rows.late_risk[rows.was_late].array, rows.late_risk[~rows.was_late].array)
-    area_under_curve = (np.sign(np.asarray(margins)).mean() + 1) / 2
+    risks, was_late = rows.late_risk.to_numpy(), rows.was_late.to_numpy()
+    margins = np.subtract.outer(risks[was_late], risks[~was_late])
+    area_under_curve = (np.sign(margins).mean() + 1) / 2
     assert area_under_curve > 0.65
     assert rows.late_risk.mean() == pytest.approx(rows.was_late.mean(), abs=0.15)
 
@@ -72,7 +74,8 @@ def test_clusters_are_tight_and_numbered_by_their_first_station(spark, data_dir)
     profiles = stations[list(SHARES)]
     assert profiles.sum(axis=1).tolist() == pytest.approx([1] * len(profiles))
     within = profiles - profiles.groupby(stations.cluster_no).transform("mean")
-    assert (within**2).to_numpy().sum() <= 0.55 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    overall = profiles - profiles.mean()
+    assert (within**2).to_numpy().sum() <= 0.55 * (overall**2).to_numpy().sum()
 
 
 @pytest.mark.parametrize(
@@ -80,6 +83,9 @@ def test_clusters_are_tight_and_numbered_by_their_first_station(spark, data_dir)
     [([], []), ([0, 59], [0, 0]), ([900, 60, 299, 300, 0], [0, 1, 1, 2, 3])],
 )
 def test_there_are_no_more_clusters_than_profiles(spark, delays, clusters):
-    rows = [observation(0, id=str(n), timearr=at(0), delayarr=each) for n, each in enumerate(delays)]
+    rows = [
+        observation(0, id=str(number), timearr=at(0), delayarr=delay)
+        for number, delay in enumerate(delays)
+    ]
     found = values(cluster_stations(history(spark, *rows)), "id", "cluster_no")
     assert [cluster for _, cluster in found] == clusters

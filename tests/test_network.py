@@ -76,7 +76,8 @@ def test_importance_is_within_a_thousandth_of_the_exact_page_rank(spark, data_di
                 hops[index[left.id], index[came.id]] += 1
     out_hops = hops.sum(axis=1, keepdims=True)
     walk = np.where(out_hops > 0, hops / np.maximum(out_hops, 1), 1 / len(index))
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * walk.T, np.full(len(index), 0.15 / len(index)))
+    jumps = np.full(len(index), 0.15 / len(index))
+    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * walk.T, jumps)
 
     assert [row[:2] for row in result] == list(zip(index, out_hops.flat, strict=True))
     assert [row[2] for row in result] == pytest.approx(exact.tolist(), rel=1e-3)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
+from tests.running import run_selected_plans
 from trackside.plans import catalog
 from trackside.plans.sql import statement, statements
 from trackside.schemas import BOARD_KEY, BOARD_ROW, STAMPS
@@ -17,7 +20,8 @@ PLANS = catalog.plans()
 
 ALL_MESSAGES = "FROM board_messages"
 ON_TIME_MESSAGES = f"""
-FROM board_messages ANTI JOIN ({statement("stream_late_messages")}) USING (msg_partition, msg_offset)
+FROM board_messages
+ANTI JOIN ({statement("stream_late_messages")}) USING (msg_partition, msg_offset)
 """
 PUBLISHED_MESSAGES = f"""
 SELECT 0 AS msg_partition, response_id AS msg_offset, NULL AS appended_at, encode(value) AS value
@@ -25,6 +29,11 @@ FROM ({statement("poll_and_publish")})
 """
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir) -> dict[str, Future[DataFrame]]:
+    return run_selected_plans(request, spark, data_dir)
+
+
 def without_stamps(rows: DataFrame) -> DataFrame:
     assert rows.dtypes[:21] == [(field.name, field.dataType.simpleString()) for field in BOARD_ROW]
     return rows.drop(*STAMPS)
@@ -43,10 +52,10 @@ def board_table_of(data_dir: str, messages_sql: str) -> duckdb.DuckDBPyRelation:
 
 
 @pytest.mark.parametrize("name", [name for name in statements() if name in PLANS])
-def test_plan_gives_what_its_statement_says(spark, data_dir, name):
+def test_plan_gives_what_its_statement_says(outcomes, data_dir, name):
     expected = connect(data_dir).sql(statement(name))
     assert len(expected) > 0
-    assert_same_rows(PLANS[name](spark, data_dir), expected)
+    assert_same_rows(outcomes[name].result(), expected)
 
 
 @pytest.mark.parametrize(
@@ -61,8 +70,8 @@ def test_plan_gives_what_its_statement_says(spark, data_dir, name):
     ],
     ids=lambda value: value if value in PLANS else "",
 )
-def test_loading_gives_the_table_of_the_messages_it_consumes(spark, data_dir, name, messages_sql):
-    table = PLANS[name](spark, data_dir)
+def test_loading_gives_the_table_of_the_consumed_messages(outcomes, data_dir, name, messages_sql):
+    table = outcomes[name].result()
     assert_same_rows(without_stamps(table), board_table_of(data_dir, messages_sql))
     assert_freshly_stamped(table)
 

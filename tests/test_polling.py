@@ -53,7 +53,8 @@ def test_failures_are_recorded_and_only_some_are_retried(spark, tmp_path):
     listed = stations(spark, "fine", "slow", "reset", "busy", "html")
     requests = polling.poll_requests(listed).withColumn("cycle_no", F.lit(7).cast("long"))
     fetched = poller.fetch_boards(requests, live, f"{tmp_path}/answers")
-    assert values(fetched.where("direction = 'departure'"), "station_id", "outcome", "attempts") == [
+    departures = fetched.where("direction = 'departure'")
+    assert values(departures, "station_id", "outcome", "attempts") == [
         ("busy", "http", 2),
         ("fine", "ok", 1),
         ("html", "bad_body", 1),
@@ -67,7 +68,8 @@ def test_only_stations_with_both_boards_are_published(spark, tmp_path):
     topic = MessageFolder(spark, f"{tmp_path}/topic")
     listed = stations(spark, "fine", "busy")
     poller.poll_now(listed, live, topic)
-    finish(poller.start_poller(spark, lambda: listed, live, topic, f"{tmp_path}/ticks", UNTIL_CAUGHT_UP))
+    checkpoint = f"{tmp_path}/ticks"
+    finish(poller.start_poller(spark, lambda: listed, live, topic, checkpoint, UNTIL_CAUGHT_UP))
     assert values(topic.read(), "msg_partition", "station_id", "key") == [
         (run, "fine", key) for run in (0, 1) for key in (b"arrival", b"departure")
     ]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.building import arrival, departure, messages, values
 from tests.comparing import assert_same_rows, connect
+from tests.running import run_selected_plans
 from trackside.operators import pairing, parsing, percentiles, skew
 from trackside.operators.ordering import LEAST, SUM, Ordered
-from trackside.plans import catalog
 from trackside.plans.sql import statement
 from trackside.session import temporary_settings
 
@@ -29,14 +31,25 @@ def rows(spark) -> DataFrame:
     )
 
 
+def lower_the_limits(patch: pytest.MonkeyPatch) -> None:
+    patch.setattr(skew, "BROADCAST_BYTES", -1)
+    patch.setattr(skew, "ROWS_PER_TASK", 5)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+    lower_the_limits(monkeypatch)
     with temporary_settings(spark, NO_BROADCAST_OR_MERGE):
         yield
 
 
+@pytest.fixture(scope="module")
+def large_outcomes(request, spark, awkward_dir) -> dict[str, Future[DataFrame]]:
+    with pytest.MonkeyPatch.context() as patch:
+        lower_the_limits(patch)
+        return run_selected_plans(request, spark, awkward_dir, NO_BROADCAST_OR_MERGE)
+
+
 def largest_task_share(result: DataFrame) -> float:
     sizes = [size for _, size in values(result.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
@@ -95,7 +108,9 @@ def test_a_large_fan_out_spreads_the_hot_key(spark, rows, as_if_large):
     assert largest_task_share(joined) < 0.2
 
 
-@pytest.mark.parametrize(("arrivals", "departures"), [(20_000, 2), (2, 20_000), (20_000, 0), (2000, 2000)])
+@pytest.mark.parametrize(
+    ("arrivals", "departures"), [(20_000, 2), (2, 20_000), (20_000, 0), (2000, 2000)]
+)
 def test_pairing_spreads_a_flood_of_copies(spark, arrivals, departures):
     copies = F.lit([arrivals, departures, 1])[F.col("msg_offset").cast("int")]
     flood = messages(spark, arrival(5), departure(8), arrival(5, vehicle="TR.2")).withColumn(
@@ -124,6 +139,5 @@ def test_pairing_spreads_a_flood_of_copies(spark, arrivals, departures):
         "earliest_arrivals",
     ],
 )
-def test_plans_are_right_when_nothing_fits_a_broadcast(spark, awkward_dir, as_if_large, name):
-    result = catalog.plans()[name](spark, awkward_dir)
-    assert_same_rows(result, connect(awkward_dir).sql(statement(name)))
+def test_plans_are_right_when_nothing_fits_a_broadcast(large_outcomes, awkward_dir, name):
+    assert_same_rows(large_outcomes[name].result(), connect(awkward_dir).sql(statement(name)))

@@ -64,7 +64,8 @@ def test_the_join_emits_pairs_at_once_and_half_rows_when_both_sides_moved_on(
         rows = spark.read.parquet(f"{tmp_path}/pairs").where("vehicle != 'LATER'")
         return values(rows, "vehicle", "sides")
 
-    query = append_to_parquet(pair_streams(topic.stream()), f"{tmp_path}/pairs", f"{tmp_path}/state")
+    pairs = pair_streams(topic.stream())
+    query = append_to_parquet(pairs, f"{tmp_path}/pairs", f"{tmp_path}/state")
     with running(query) as catch_up:
         publish(arrival(5), departure(8), arrival(5, vehicle="TR.2"))
         assert emitted() == [("TR.1", "both")]
@@ -81,13 +82,14 @@ def test_the_join_emits_pairs_at_once_and_half_rows_when_both_sides_moved_on(
 def test_the_main_job_pairs_across_a_restart_and_survives_a_repeated_batch(
     spark, topic, publish, tmp_path, state_store
 ):
-    table = board_table(spark, f"{tmp_path}/table")
+    table, rejects = board_table(spark, f"{tmp_path}/table"), f"{tmp_path}/rejects"
 
     def run_job() -> list[tuple]:
         with temporary_settings(spark, state_store):
-            finish(start_board_job(topic.stream(), table, f"{tmp_path}/rejects", f"{tmp_path}/state"))
+            finish(start_board_job(topic.stream(), table, rejects, f"{tmp_path}/state"))
         return values(table.read())
 
+    # The cut-off message is made up for the test.
     publish(arrival(5), b"{")
     assert run_job() == []
 
@@ -102,10 +104,10 @@ def test_the_main_job_pairs_across_a_restart_and_survives_a_repeated_batch(
     forget_last_commit(tmp_path / "state" / "rows")
     assert run_job() == stored
     assert len(list(tmp_path.glob("table/batch=*"))) == writes + 1
-    assert values(spark.read.parquet(f"{tmp_path}/rejects"), "reason", "value") == [("bad_json", b"{")]
+    assert values(spark.read.parquet(rejects), "reason", "value") == [("bad_json", b"{")]
 
 
-def test_cuts_inside_a_minute_change_neither_what_is_late_nor_the_table(spark, awkward_dir, tmp_path):
+def test_cuts_inside_a_minute_change_neither_lateness_nor_the_table(spark, awkward_dir, tmp_path):
     gate = LatenessGate(spark, f"{tmp_path}/gate")
     table = board_table(spark, f"{tmp_path}/table")
     first_minutes = MESSAGES.read(spark, awkward_dir).orderBy("appended_at", *MESSAGE_ID).limit(330)
@@ -183,7 +185,8 @@ def test_alerts_follow_snapshot_order_and_do_not_flap(spark, topic, publish, tmp
     forget_last_commit(tmp_path / "state")
     topic.close()
     alerts = run_alerts()
-    assert values(alerts.read(), "timestamp", "action") == [(at(10), "raised"), (at(200), "cleared")]
+    actions = values(alerts.read(), "timestamp", "action")
+    assert actions == [(at(10), "raised"), (at(200), "cleared")]
     assert alerts.open_alerts().isEmpty()
 
 
@@ -199,7 +202,7 @@ def test_stale_alerts_can_be_forgotten(spark, topic, publish, tmp_path):
     assert values(alerts.open_alerts(), "vehicle") == [("TR.2",)]
 
 
-def test_a_silence_is_reported_while_it_lasts_and_again_when_it_ends(spark, topic, publish, tmp_path):
+def test_a_silence_is_reported_while_it_lasts_and_when_it_ends(spark, topic, publish, tmp_path):
     def elsewhere(*moments: int) -> list[dict]:
         return [board("arrival", seconds, stationinfo=place(2)) for seconds in moments]
 

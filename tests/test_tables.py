@@ -74,6 +74,7 @@ def test_vacuum_only_names_what_an_earlier_run_wrote(spark, table, tmp_path):
 
 
 def test_a_second_backfill_changes_nothing(spark, table, tmp_path):
+    # The cut-off message is made up for the test.
     topic = messages(spark, arrival(5), departure(8), b"{", arrival(DAY_S))
     results = []
     for _ in range(2):
@@ -119,12 +120,30 @@ def test_a_refresh_rewrites_only_touched_dates_and_drops_emptied_groups(spark, t
 
 
 def test_a_time_range_in_sql_prunes_by_date(spark, tmp_path, capsys):
-    rows = history(spark, *[observation(day * DAY_S + extra) for day in range(4) for extra in (5, 6)])
+    moments = [day * DAY_S + second for day in range(4) for second in (5, 6)]
+    rows = history(spark, *map(observation, moments))
     serving.publish_table(rows, "boards_for_clients", f"{tmp_path}/table")
     recent = serving.query_recent(spark, "boards_for_clients", span_s=DAY_S + 1)
     assert values(recent, "timestamp") == [
         (at(seconds),) for seconds in (2 * DAY_S + 6, 3 * DAY_S + 5, 3 * DAY_S + 6)
     ]
     recent.explain("formatted")
-    (pruning,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    plan = capsys.readouterr().out
+    (pruning,) = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert ">= 2024-01-03" in pruning
+
+
+def test_publishing_again_switches_clients_to_the_new_rows(spark, tmp_path):
+    for platform in "12":
+        rows = history(spark, observation(0, platform=platform))
+        serving.publish_table(rows, "republished_boards", f"{tmp_path}/{platform}")
+        assert values(spark.sql("SELECT platform FROM republished_boards")) == [(platform,)]
+    assert spark.read.parquet(f"{tmp_path}/1").count() == 1
+
+
+def test_only_rows_where_upserts_overlap_are_shuffled(spark, table, capsys):
+    table.upsert(history(spark, *[observation(seconds) for seconds in (0, 60, 120)]))
+    table.upsert(history(spark, *[observation(seconds, platform="2") for seconds in (120, 180)]))
+    assert values(table.read(), "platform") == [("2",), ("2",), (None,), (None,)]
+    table.read().explain("formatted")
+    assert "GreaterThanOrEqual(timestamp,2024-01-01" in capsys.readouterr().out

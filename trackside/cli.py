@@ -38,7 +38,7 @@ StreamingJob = Callable[[Trigger], Sequence[StreamingQuery]]
 
 
 def _keep_running(spark: SparkSession, jobs: Sequence[StreamingJob], once: bool) -> None:
-    """Run jobs, given upstream first, until one fails; or with ``once`` until each has caught up."""
+    """Run jobs, upstream first, until one fails, or with ``once`` until each has caught up."""
     queries: list[StreamingQuery] = []
     with ExitStack() as stack:
         for job in jobs:

@@ -52,11 +52,12 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add ``late_risk``, from ``id``, ``vehicle`` and ``timearr``. Unknown levels have no effect."""
+    """Add ``late_risk``, from ``id``, ``vehicle`` and ``timearr``. Unknown levels add nothing."""
     log_odds = model.where(F.col("factor") == _NETWORK).select("effect").scalar()
     scored = arrivals
     for factor, level in _levels().items():
-        effects = model.where(F.col("factor") == factor).select("level", F.col("effect").alias(factor))
-        scored = Lookup(effects, ["level"]).join_to(scored.withColumn("level", level), "left")
+        effects = model.where(F.col("factor") == factor)
+        by_level = Lookup(effects.select("level", F.col("effect").alias(factor)), ["level"])
+        scored = by_level.join_to(scored.withColumn("level", level), "left")
         log_odds += F.coalesce(factor, F.lit(0.0))
     return scored.select(*arrivals.columns, (1 / (1 + F.exp(-log_odds))).alias("late_risk"))

@@ -52,7 +52,7 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _with_no_empty_cluster(profiles: DataFrame, centres: Centres, wanted: int) -> Centres:
-    """Order the centres by their smallest station. The worst-fitting profile replaces any unused."""
+    """Order the centres by their first station. The worst-fitting profile replaces any unused."""
     while True:
         used = (
             profiles.select("id", "profile", F.inline(F.array(_nearest(centres))))

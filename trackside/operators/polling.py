@@ -21,7 +21,8 @@ REQUEST_KEY = (*POLL_KEY, "direction")
 
 def listed_stations(station_list: DataFrame) -> DataFrame:
     """Each poller's stations, once each. Blank ids are skipped, and others are taken as typed."""
-    return station_list.where(F.col("station_id") != "").select("poller_id", "station_id").distinct()
+    named = station_list.where(F.col("station_id") != "")
+    return named.select("poller_id", "station_id").distinct()
 
 
 def poll_requests(station_list: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT msg_partition, lag(msg_offset) OVER in_order + 1 AS first_offset,
+SELECT msg_partition, lag(msg_offset, 1, -1) OVER in_order + 1 AS first_offset,
        msg_offset - first_offset AS offsets, lag(appended_at) OVER in_order AS appended_before,
        appended_at AS appended_after
 FROM board_messages

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.labels import train_type
+from trackside.functions.labels import is_position, train_type
 from trackside.functions.times import HOUR_S, MINUTE_S, period_start, seconds_between
 from trackside.operators.stops import is_late, stop_events
 from trackside.reports.table_health import PLAUSIBLE_DELAYS_S
@@ -21,11 +21,12 @@ _LAST_BIN_MINUTES = 30
 def monitoring_dashboard(history: DataFrame, top: int = 20) -> DataFrame:
     """Rows of ``(chart, direction, hour_start, label, metric, value)``.
 
-    ``headline``, ``hourly_punctuality``, ``train_types``, ``delay_distribution`` and the ``top``
-    of ``worst_stations`` and ``worst_trains`` describe stop events with a plausible delay.
-    ``feed_health`` describes the stored rows per snapshot hour. Unused axes are null.
+    ``headline``, ``hourly_punctuality``, ``train_types``, ``delay_distribution``, ``station_map``
+    and the ``top`` of ``worst_stations`` and ``worst_trains`` describe stop events with a plausible
+    delay. ``station_positions`` places the map's stations, and ``feed_health`` describes the stored
+    rows per snapshot hour. Unused axes are null.
     """
-    charts = [_punctuality_charts(history, top), _feed_health(history)]
+    charts = [_punctuality_charts(history, top), *_charts_of_stored_rows(history)]
     return reduce(DataFrame.unionByName, map(_as_points, charts))
 
 
@@ -51,6 +52,7 @@ def _punctuality_charts(history: DataFrame, top: int) -> DataFrame:
         _axes("hourly_punctuality", hour_start=period_start("last_seen", HOUR_S)),
         _axes("train_types", label=train_type("vehicle")),
         _axes("delay_distribution", label=F.lpad(minutes_late.cast("string"), 2, "0")),
+        _axes("station_map", label=F.col("id")),
         _axes("worst_stations", label=F.col("id")),
         _axes("worst_trains", label=F.col("vehicle")),
     )
@@ -73,16 +75,30 @@ def _punctuality_charts(history: DataFrame, top: int) -> DataFrame:
     return points.where(~is_ranked).unionByName(ranked.where(F.col("place") <= top).drop("place"))
 
 
-def _feed_health(history: DataFrame) -> DataFrame:
-    is_half_row = F.col("timearr").isNull() != F.col("timedep").isNull()
-    return (
-        history.groupBy(period_start("timestamp", HOUR_S).alias("hour_start"))
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_distinct("id").alias("stations"),
-            F.avg(is_half_row.cast("int")).alias("half_row_share"),
-            F.avg(seconds_between("timestamp", "loaded_at")).alias("mean_load_lag_s"),
+def _charts_of_stored_rows(history: DataFrame) -> list[DataFrame]:
+    """The feed's health and the stations' latest positions, from one pass over the table."""
+    hour_start = period_start("timestamp", HOUR_S).alias("hour_start")
+    lag_s = seconds_between("timestamp", "loaded_at")
+    hourly = materialize(
+        history.groupBy(hour_start, "id", "locationx", "locationy").agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("timearr").isNull() != F.col("timedep").isNull()).alias("half_rows"),
+            F.count(lag_s).alias("lags"),
+            F.sum(lag_s).alias("lag_s"),
+            F.max("timestamp").alias("last_seen"),
         )
-        .withColumn("chart", F.lit("feed_health"))
-        .withColumns(dict.fromkeys(["direction", "label"], F.lit(None).cast("string")))
     )
+    health = hourly.groupBy(_axes("feed_health", hour_start=F.col("hour_start")).alias("axes")).agg(
+        F.sum("rows").alias("observations"),
+        F.count_distinct("id").alias("stations"),
+        (F.sum("half_rows") / F.sum("rows")).alias("half_row_share"),
+        F.try_divide(F.sum("lag_s"), F.sum("lags")).alias("mean_load_lag_s"),
+    )
+    latest = F.max(F.struct("last_seen", "locationx", "locationy"))
+    positions = (
+        hourly.where(is_position(F.col("locationx"), F.col("locationy")))
+        .groupBy(_axes("station_positions", label=F.col("id")).alias("axes"))
+        .agg(*[latest[axis].alias(axis) for axis in ("locationx", "locationy")])
+    )
+    no_direction = F.lit(None).cast("string").alias("direction")
+    return [chart.select("axes.*", no_direction, "*").drop("axes") for chart in (health, positions)]

@@ -81,7 +81,8 @@ def segment_performance(history: DataFrame) -> DataFrame:
 
 def train_positions(history: DataFrame) -> DataFrame:
     """Where each running train was at every whole minute, on a straight line between stations."""
-    position = F.struct(*[F.col(name).cast("double").alias(name) for name in ("locationx", "locationy")])
+    axes = ("locationx", "locationy")
+    position = F.struct(*[F.col(axis).cast("double").alias(axis) for axis in axes])
     placed = station_directory(history).where(F.col("locationx").isNotNull())
     positions = Lookup(placed.select("id", position.alias("position")), ["id"])
 
@@ -109,7 +110,6 @@ def train_positions(history: DataFrame) -> DataFrame:
             "from_id",
             "to_id",
             progress.alias("progress"),
-            between_stations("locationx"),
-            between_stations("locationy"),
+            *map(between_stations, axes),
         )
     )

@@ -55,7 +55,8 @@ def earliest_arrivals(history: DataFrame) -> DataFrame:
     rides = materialize(
         _links(history)
         .where(F.col("reached_at") > F.col("left_at"))
-        .select(utc_date("left_at").alias("service_date"), "node", "target", "left_at", "reached_at")
+        .select("node", "target", "left_at", "reached_at")
+        .withColumn("service_date", utc_date("left_at"))
     )
     starts = (
         rides.select("service_date")

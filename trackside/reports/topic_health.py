@@ -49,16 +49,18 @@ def topic_partition_load(messages: DataFrame) -> DataFrame:
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that a partition lacks, with when the messages around them were appended.
 
-    In an archive or another copy of the topic, these are the messages that may have been lost.
+    A run from offset 0 is what retention has deleted. In an archive or another copy of the topic,
+    the other runs are messages that may have been lost.
     """
     positions = messages.select(*MESSAGE_ID, "appended_at")
+    expected_offset = F.coalesce(F.col("previous.msg_offset") + 1, F.lit(0))
     return (
         Ordered(positions, ["msg_partition"], ["msg_offset"])
         .with_previous(["msg_offset", "appended_at"])
         .select(
             "msg_partition",
-            (F.col("previous.msg_offset") + 1).alias("first_offset"),
-            (F.col("msg_offset") - F.col("previous.msg_offset") - 1).alias("offsets"),
+            expected_offset.alias("first_offset"),
+            (F.col("msg_offset") - expected_offset).alias("offsets"),
             F.col("previous.appended_at").alias("appended_before"),
             F.col("appended_at").alias("appended_after"),
         )

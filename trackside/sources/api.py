@@ -34,7 +34,7 @@ class Api(Protocol):
     """A source of answers."""
 
     def attempts(self, requests: DataFrame) -> DataFrame:
-        """The attempts made for ``requests``, as rows of ``POLL_RESPONSE`` that can be read often."""
+        """The attempts for ``requests``, as rows of ``POLL_RESPONSE`` that can be read often."""
 
 
 @dataclass(frozen=True)
