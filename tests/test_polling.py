@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import urllib.error
+from functools import partial
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from tests.building import board, entry, frame, values
 from trackside.jobs import poller
 from trackside.operators import polling
+from trackside.plans import live
 from trackside.schemas import STATION_LIST
+from trackside.session import temporary_settings
 from trackside.sources import api
 from trackside.sources.topics import MessageFolder
 from trackside.streaming.runtime import UNTIL_CAUGHT_UP, finish
@@ -49,10 +52,10 @@ def test_ids_are_form_encoded_and_blank_ones_skipped(spark):
 
 
 def test_failures_are_recorded_and_only_some_are_retried(spark, tmp_path):
-    live = api.HttpApi(BASE_URL, f"{tmp_path}/log", 2, 2, retries=1, transport=answer_by_station)
+    source = api.HttpApi(BASE_URL, f"{tmp_path}/log", 2, 2, retries=1, transport=answer_by_station)
     listed = stations(spark, "fine", "slow", "reset", "busy", "html")
     requests = polling.poll_requests(listed).withColumn("cycle_no", F.lit(7).cast("long"))
-    fetched = poller.fetch_boards(requests, live, f"{tmp_path}/answers")
+    fetched = poller.fetch_boards(requests, source, f"{tmp_path}/answers")
     departures = fetched.where("direction = 'departure'")
     assert values(departures, "station_id", "outcome", "attempts") == [
         ("busy", "http", 2),
@@ -64,12 +67,12 @@ def test_failures_are_recorded_and_only_some_are_retried(spark, tmp_path):
 
 
 def test_only_stations_with_both_boards_are_published(spark, tmp_path):
-    live = api.HttpApi(BASE_URL, f"{tmp_path}/log", transport=answer_by_station)
+    source = api.HttpApi(BASE_URL, f"{tmp_path}/log", transport=answer_by_station)
     topic = MessageFolder(spark, f"{tmp_path}/topic")
     listed = stations(spark, "fine", "busy")
-    poller.poll_now(listed, live, topic)
+    poller.poll_now(listed, source, topic)
     checkpoint = f"{tmp_path}/ticks"
-    finish(poller.start_poller(spark, lambda: listed, live, topic, checkpoint, UNTIL_CAUGHT_UP))
+    finish(poller.start_poller(spark, lambda: listed, source, topic, checkpoint, UNTIL_CAUGHT_UP))
     assert values(topic.read(), "msg_partition", "station_id", "key") == [
         (run, "fine", key) for run in (0, 1) for key in (b"arrival", b"departure")
     ]
@@ -77,6 +80,14 @@ def test_only_stations_with_both_boards_are_published(spark, tmp_path):
     assert attempts.count() == attempts.select("response_id").distinct().count() == 8
 
 
+def test_a_live_run_brings_the_polled_boards_into_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "HttpApi", partial(api.HttpApi, transport=answer_by_station))
+    stations(spark, "fine", "busy").write.parquet(f"{tmp_path}/station_list.parquet")
+    with temporary_settings(spark, {live.API_SETTING: BASE_URL, live.POLLS_SETTING: "1"}):
+        table = live.live_api_to_database(spark, str(tmp_path))
+    assert values(table, "id", "vehicle", "delayarr", "delaydep") == [("fine", "TR.1", 120, 120)]
+
+
 class Response(io.BytesIO):
     status = 200
 

@@ -27,7 +27,7 @@ from trackside.streaming.lateness import LatenessGate
 from trackside.streaming.live_tables import LiveBoards, UnusualDelays
 from trackside.streaming.monitors import MONITORS
 from trackside.streaming.replay import Replay, in_arrival_order
-from trackside.streaming.runtime import append_to_parquet, finish, running
+from trackside.streaming.runtime import append_to_parquet, finish, for_each_batch, running
 
 
 @pytest.fixture
@@ -127,6 +127,19 @@ def test_cuts_inside_a_minute_change_neither_lateness_nor_the_table(spark, awkwa
     assert_same_rows(table.read().drop(*STAMPS), board_rows(board_entries(on_time)).drop(*STAMPS))
 
 
+def test_a_backlog_that_was_published_at_once_is_replayed_in_even_slices(topic, publish, tmp_path):
+    publish(*[arrival(seconds) for seconds in range(60, 0, -1)])
+    batches = []
+
+    def note(batch: DataFrame, _: int) -> None:
+        batches.append(values(board_entries(batch), "timestamp"))
+
+    replay = Replay(topic.read(), slices=3, then_end=False)
+    replay.run(lambda stream: for_each_batch(stream, note, f"{tmp_path}/state"))
+    assert [len(batch) for batch in batches] == pytest.approx([20] * 3, abs=1)
+    assert [row for batch in batches for row in batch] == [(at(n),) for n in range(1, 61)]
+
+
 def test_the_table_sink_ignores_the_order_and_repeats_of_delivery(spark, awkward_dir, tmp_path):
     table = numbered_board_table(spark, f"{tmp_path}/table")
     table.upsert(HISTORY.read(spark, awkward_dir).withColumn("batch_id", F.lit(None).cast("long")))

@@ -2,63 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trackside.jobs.poller import poll_and_publish, start_poller
 from trackside.scratch import scratch_folder
-from trackside.session import temporary_settings
 from trackside.sources.api import HttpApi
-from trackside.sources.datasets import RESPONSES, STATION_LIST, recorded_runs
-from trackside.sources.tables import Table, board_table, open_board_table
-from trackside.sources.topics import MessageFolder, open_topic
+from trackside.sources.datasets import STATION_LIST, recorded_runs
+from trackside.sources.tables import open_board_table
+from trackside.sources.topics import MessageFolder, Topic, open_topic
 from trackside.streaming.board_job import start_board_job
-from trackside.streaming.runtime import finish, running, stream_settings
+from trackside.streaming.replay import Job, Replay
+from trackside.streaming.runtime import running
 
 API_SETTING = "spark.trackside.api"
 TOPIC_SETTING = "spark.trackside.topic"
 TABLE_SETTING = "spark.trackside.table"
-SECONDS_SETTING = "spark.trackside.seconds"
+POLLS_SETTING = "spark.trackside.polls"
 
 
 def live_api_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the poller and the main job from the API to the database, and return the table.
 
-    If the session names an API's URL in ``spark.trackside.api``, this is a live trial of
-    ``spark.trackside.seconds`` (300 by default) through the topic and the table whose addresses
-    are in ``spark.trackside.topic`` and ``spark.trackside.table``.
-
-    Otherwise it is a rehearsal that contacts nothing: ``poll_responses`` answers for the API, and
-    new folders take the place of broker and database.
+    The session names the three in ``spark.trackside.api``, ``.topic`` and ``.table``, and the
+    number of polls in ``.polls`` (5 by default). A topic or table that isn't named is a new folder.
+    Without an API nothing is fetched, and the runs in ``poll_responses`` are published instead.
     """
     folder = scratch_folder(spark, "live")
-    run = _live_trial if spark.conf.get(API_SETTING, None) else _rehearsal
-    return run(spark, data_dir, folder).read()
+    topic = open_topic(spark, spark.conf.get(TOPIC_SETTING, f"{folder}/topic"))
+    table = open_board_table(spark, spark.conf.get(TABLE_SETTING, f"{folder}/table"))
+    url = spark.conf.get(API_SETTING, None)
+
+    def consume(messages: DataFrame) -> list[StreamingQuery]:
+        return start_board_job(messages, table, f"{folder}/rejects", f"{folder}/consumer")
+
+    def poll() -> StreamingQuery:
+        api = HttpApi(url, f"{folder}/attempts")
+        read_station_list = partial(STATION_LIST.read, spark, data_dir)
+        return start_poller(spark, read_station_list, api, topic, f"{folder}/poller")
 
+    if url:
+        ending = MessageFolder(spark, f"{folder}/ending")
+        _side_by_side(poll, topic, consume, ending, int(spark.conf.get(POLLS_SETTING, "5")))
+    else:
+        poll_and_publish(*recorded_runs(spark, data_dir), topic)
+        Replay(topic.read()).run(consume)
+    return table.read()
 
-def _live_trial(spark: SparkSession, data_dir: str, folder: str) -> Table:
-    api = HttpApi(spark.conf.get(API_SETTING), f"{folder}/attempts")
-    topic = open_topic(spark, spark.conf.get(TOPIC_SETTING))
-    table = open_board_table(spark, spark.conf.get(TABLE_SETTING))
-    consumer = start_board_job(topic.stream(), table, f"{folder}/rejects", f"{folder}/consumer")
-    with running(consumer) as catch_up:
+
+def _side_by_side(
+    poll: Callable[[], StreamingQuery],
+    topic: Topic,
+    consume: Job,
+    ending: MessageFolder,
+    polls: int,
+) -> None:
+    """Consume while polling. The end record goes to ``ending``, where no other consumer sees it."""
+    with running(consume(topic.stream().unionByName(ending.stream()))) as catch_up:
         # This fixes where "latest" is, so the first poll is not missed.
         catch_up()
-        poller = start_poller(
-            spark, lambda: STATION_LIST.read(spark, data_dir), api, topic, f"{folder}/poller"
-        )
+        poller = poll()
         with running(poller):
-            poller.awaitTermination(int(spark.conf.get(SECONDS_SETTING, "300")))
+            while not poller.awaitTermination(1):
+                if poller.lastProgress and poller.lastProgress.batchId + 1 >= polls:
+                    break
+        catch_up()
+        ending.close()
         catch_up()
-    return table
-
-
-def _rehearsal(spark: SparkSession, data_dir: str, folder: str) -> Table:
-    topic = MessageFolder(spark, f"{folder}/topic")
-    table = board_table(spark, f"{folder}/table")
-    poll_and_publish(*recorded_runs(spark, data_dir), topic)
-    topic.close()
-    settings = stream_settings(spark, folder, RESPONSES.scan(spark, data_dir).count())
-    with temporary_settings(spark, settings):
-        consumer = start_board_job(topic.stream(), table, f"{folder}/rejects", f"{folder}/consumer")
-    finish(consumer)
-    return table

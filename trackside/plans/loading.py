@@ -13,7 +13,6 @@ from trackside.jobs.backfill import backfill
 from trackside.jobs.poller import poll_and_publish
 from trackside.operators import upserts
 from trackside.operators.parsing import rejects, with_header
-from trackside.schemas import MESSAGE
 from trackside.scratch import scratch_folder
 from trackside.sources.datasets import HISTORY, MESSAGES, WRITES, recorded_runs
 from trackside.sources.tables import board_table, numbered_board_table
@@ -96,7 +95,7 @@ def poll_to_board_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _Destination(spark)
     topic = MessageFolder(spark, f"{target.folder}/topic")
     poll_and_publish(*recorded_runs(spark, data_dir), topic)
-    Replay(topic.read().select(*MESSAGE.names)).run(target.start_job)
+    Replay(topic.read()).run(target.start_job)
     return target.table.read()
 
 

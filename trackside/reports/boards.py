@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from trackside.functions.labels import clean_platform, names_a_platform
 from trackside.functions.times import (
     DAY_S,
-    MICROS_PER_S,
     MINUTE_S,
     period_no,
     plus_seconds,

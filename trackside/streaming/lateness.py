@@ -18,17 +18,7 @@ from trackside.operators.progress import (
     reached_by,
     with_timing,
 )
-from trackside.schemas import (
-    DIRECTIONS,
-    INSTANT,
-    INT,
-    LONG,
-    MESSAGE,
-    MESSAGE_ID,
-    TEXT,
-    extended,
-    record,
-)
+from trackside.schemas import INSTANT, INT, LONG, MESSAGE, MESSAGE_ID, TEXT, extended, record
 from trackside.scratch import cached
 from trackside.sources.batch_log import BatchLog
 from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, Trigger, for_each_batch

@@ -32,6 +32,7 @@ Schedule = Callable[[DataFrame], DataFrame]
 _FEWEST_SLICES = 2
 _MOST_SLICES = 1200
 _SLICE_MESSAGES_PER_PARTITION = 500_000
+_PROBES_PER_SLICE = 200
 
 
 def in_snapshot_order(messages: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ class Replay:
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._topic = MessageFolder(spark, self._folder / "topic")
 
-        count, quantiles = _count_and_quantiles(messages)
+        count = messages.count()
         capacity = shuffle_partitions(spark) * _SLICE_MESSAGES_PER_PARTITION
-        slices = min(max(slices, ceil(count / capacity)), _MOST_SLICES)
-        cuts = [quantiles[n * _MOST_SLICES // slices] for n in range(1, slices)] if count else []
+        slices = min(max(_FEWEST_SLICES, slices, ceil(count / capacity)), _MOST_SLICES)
+        cuts = _even_cuts(messages, count, schedule, slices) if count else []
         self._write_slices(schedule(messages), cuts, then_end)
         written = self._folder.glob("backlog/slice=*")
         self._waiting = sorted(int(name.rpartition("=")[2]) for name in written)
@@ -113,8 +114,11 @@ class Replay:
             return job(self._topic.stream())
 
 
-def _count_and_quantiles(messages: DataFrame) -> tuple[int, list[int]]:
-    """Any cuts give the same result, so they are taken from the time that needs no parsing."""
-    shares = ", ".join(str(n / _MOST_SLICES) for n in range(_MOST_SLICES))
-    quantiles = F.expr(f"percentile_approx(unix_seconds(appended_at), array({shares}))")
-    return tuple(messages.agg(F.count("*"), quantiles).first())
+def _even_cuts(messages: DataFrame, count: int, schedule: Schedule, slices: int) -> list[int]:
+    """The epoch seconds at which slices begin.
+
+    Every message is delivered wherever the cuts fall, so a few messages suffice to place them.
+    """
+    probes = messages.sample(min(1.0, _PROBES_PER_SLICE * slices / count), seed=1)
+    shares = [number / slices for number in range(1, slices)]
+    return schedule(probes).agg(F.percentile_approx(F.unix_seconds("due_at"), shares)).first()[0]
