@@ -84,6 +84,12 @@ def test_rows_that_share_key_and_time_are_still_spread(rows, as_if_large):
     assert largest_task_share(crowd.with_previous(["n"]).where("previous.n < n")) < 0.2
 
 
+def test_slicing_copes_with_as_many_cuts_as_a_large_cluster_has(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "most_pieces", lambda _: 64_000)
+    numbered = Ordered(spark.range(100_000), [], ["id"]).with_number("number")
+    assert numbered.where("number = id + 1").count() == 100_000
+
+
 def test_percentiles_from_counts_equal_those_from_sorted_rows(rows):
     counted = percentiles.histogram(rows, ["key"], "value").groupBy("key")
     by_position = "element_at(sort_array(collect_list(value)), int(ceil(95 * count(*) / 100))) AS p"

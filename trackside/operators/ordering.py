@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trackside.operators import skew
-from trackside.scratch import materialize_and_measure
+from trackside.scratch import scratch_folder, store
 
 
 class Fold(NamedTuple):
@@ -32,16 +32,19 @@ LEAST = Fold(F.min, F.least)
 class Ordered:
     """Rows with an ascending ``order`` within each key, nulls first. It must have no ties.
 
-    The rows are computed once, and can be read again from ``rows``.
+    The rows are computed once, and can be read again from ``rows``. They are kept as Parquet, so
+    that the passes that need only key and order read nothing else.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        self.rows, measured = materialize_and_measure(rows, count=F.count("*"))
+        spark, written = rows.sparkSession, Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        self.rows = store(counted, scratch_folder(spark, "ordered"))
         self._keys = list(keys)
         # Every task gets the list of cuts, so with more rows the slices grow and not the list.
-        even_share = measured["count"] // skew.most_pieces(rows.sparkSession)
-        self._slice_rows = max(skew.ROWS_PER_TASK, even_share)
-        self._expected_cuts = measured["count"] // self._slice_rows
+        count = written.get["rows"]
+        self._slice_rows = max(skew.ROWS_PER_TASK, count // skew.most_pieces(spark))
+        self._expected_cuts = count // self._slice_rows
         self._place = [*keys, *order]
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
 
@@ -107,12 +110,16 @@ class Ordered:
         cuts = self.rows.where(self._is_cut()).agg(F.sort_array(F.collect_list(place)))
         steps = [1 << bit for bit in reversed(range((4 * self._expected_cuts).bit_length()))]
 
-        def advance(passed: Column, step: Column) -> Column:
-            is_before = F.get("_cuts", passed + step - 1) < place
-            return F.when(is_before, passed + step).otherwise(passed)
+        # The steps stay a loop. As a chain of columns, they take Spark exponential time to plan.
+        def cuts_before(own: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                is_before = F.get("_cuts", passed + step - 1) < own
+                return F.when(is_before, passed + step).otherwise(passed)
+
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
 
         return (
             self.rows.withColumn("_cuts", cuts.scalar())
-            .withColumn("_slice", F.aggregate(F.lit(steps), F.lit(0), advance))
+            .withColumn("_slice", F.transform(F.array(place), cuts_before)[0])
             .drop("_cuts")
         )
