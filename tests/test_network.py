@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
@@ -41,9 +42,13 @@ def links(spark, pairs):
     return frame(spark, [{"node": a, "target": b} for a, b in pairs], record(node=INT, target=INT))
 
 
-def test_roots_are_found_at_the_end_of_a_long_chain(spark):
+def test_roots_are_found_at_the_end_of_a_long_chain(spark, capsys):
     chain = spark.range(600).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
-    assert values(graphs.find_roots(chain)) == [(node, 0, node) for node in range(600)]
+    roots = graphs.find_roots(chain)
+    assert values(roots) == [(node, 0, node) for node in range(600)]
+    # An estimate that compounds from pass to pass would stall the planning of deeper graphs.
+    roots.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
 
 
 def test_components_of_long_shuffled_paths(spark):

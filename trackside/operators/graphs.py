@@ -1,7 +1,10 @@
 """Graph algorithms as repeated joins. Each runs until it has converged, however long that takes.
 
-Nodes and links stay distributed. Every pass ends in a reliable checkpoint, which keeps the plan
+Nodes and links stay distributed. Every pass is saved in the shared folder, which keeps the plan
 short and lets the job resume from there when an executor is lost.
+
+Passes that join their own result to itself are saved as tables. Through checkpoints, Spark's size
+estimate would be squared in each pass, until planning stalls on a number of millions of digits.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.skew import FanOut
-from trackside.scratch import materialize_and_measure
+from trackside.scratch import materialize_and_measure, store_and_measure
 
 _STEPS_PER_PASS = 6
 
@@ -31,7 +34,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
         is_root.alias("settled"),
     )
     while True:
-        pointers, measured = materialize_and_measure(pointers, open=F.count_if(~F.col("settled")))
+        pointers, measured = store_and_measure(pointers, open=F.count_if(~F.col("settled")))
         if not measured["open"]:
             return pointers.drop("settled")
         # Settled nodes stay out of the join, so a root with a huge tree is looked up only once by
@@ -63,7 +66,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         downward = links.where(F.col("node") != F.col("target")).select(
             F.greatest(*ends).alias("node"), F.least(*ends).alias("target")
         )
-        links, measured = materialize_and_measure(downward.distinct(), count=F.count("*"))
+        links, measured = store_and_measure(downward.distinct(), count=F.count("*"))
         if not measured["count"]:
             return members.select("node", "component")
         both_ends = links.select(F.stack(F.lit(2), *ends, "target", F.lit(None)).alias(*ends))

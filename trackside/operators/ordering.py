@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.operators import skew
-from trackside.scratch import scratch_folder, store
+from trackside.scratch import store_and_measure
 
 
 class Fold(NamedTuple):
@@ -37,14 +37,12 @@ class Ordered:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        spark, written = rows.sparkSession, Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self.rows = store(counted, scratch_folder(spark, "ordered"))
+        self.rows, measured = store_and_measure(rows, count=F.count("*"))
         self._keys = list(keys)
         # Every task gets the list of cuts, so with more rows the slices grow and not the list.
-        count = written.get["rows"]
-        self._slice_rows = max(skew.ROWS_PER_TASK, count // skew.most_pieces(spark))
-        self._expected_cuts = count // self._slice_rows
+        even_share = measured["count"] // skew.most_pieces(rows.sparkSession)
+        self._slice_rows = max(skew.ROWS_PER_TASK, even_share)
+        self._expected_cuts = measured["count"] // self._slice_rows
         self._place = [*keys, *order]
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -38,13 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *named), observation
+
+
 def materialize_and_measure(
     rows: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate global ``aggregates`` in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    rows, observation = _observed(rows, aggregates)
+    return materialize(rows), observation.get
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -59,6 +64,16 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize_and_measure``, but as a Parquet table.
+
+    That costs a little more. In return, readers can skip columns, and Spark knows the real size,
+    whereas a checkpoint keeps the estimate of the plan that made it.
+    """
+    rows, observation = _observed(rows, aggregates)
+    return store(rows, scratch_folder(rows.sparkSession, "rows")), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lost blocks are recomputed from their lineage."""
