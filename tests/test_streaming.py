@@ -150,7 +150,8 @@ def test_the_table_sink_ignores_the_order_and_repeats_of_delivery(spark, awkward
     assert values(reasons) == [("null_id",), ("null_timestamp",), ("null_vehicle",)]
 
 
-def test_live_tables_ignore_the_order_and_repeats_of_delivery(spark, data_dir, tmp_path):
+def test_live_tables_ignore_order_repeats_and_compaction(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("trackside.streaming.live_tables._BATCHES_PER_COMPACTION", 2)
     stream = in_shuffled_pieces(MESSAGES.read(spark, data_dir), f"{tmp_path}/messages")
     boards = LiveBoards(spark, f"{tmp_path}/boards")
     flags = UnusualDelays(spark, f"{tmp_path}/flags", usual_delays(HISTORY.read(spark, data_dir)))

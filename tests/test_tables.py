@@ -17,6 +17,7 @@ from trackside.jobs.backfill import backfill
 from trackside.operators.stops import EVENT_KEY, stop_events
 from trackside.reports.punctuality import daily_punctuality
 from trackside.schemas import BOARD_ROW, BOARD_WRITE
+from trackside.sources.batch_log import Batch, BatchLog
 from trackside.sources.datasets import HISTORY
 from trackside.sources.tables import board_table
 
@@ -147,3 +148,14 @@ def test_only_rows_where_upserts_overlap_are_shuffled(spark, table, capsys):
     assert values(table.read(), "platform") == [("2",), ("2",), (None,), (None,)]
     table.read().explain("formatted")
     assert "GreaterThanOrEqual(timestamp,2024-01-01" in capsys.readouterr().out
+
+
+def test_a_log_finds_its_last_batch_and_refuses_a_gap(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), BOARD_ROW)
+    for number in range(18):
+        assert log.latest() == number - 1
+        log.commit(Batch(number, f"batch={number}", []))
+    with pytest.raises(ValueError, match="lacks batch 18"):
+        log.commit(Batch(19, "batch=19", []))
+    with pytest.raises(OSError):
+        log.commit(Batch(17, "batch=17", []))

@@ -230,18 +230,19 @@ def rejects(messages: DataFrame) -> DataFrame:
     keyless = F.transform("_entries", lambda entry, place: F.when(_lacks_key(entry), place))
     once_per_message = F.when(F.col("direction") == ARRIVAL, F.array(F.lit(None).cast("int")))
     places = F.when(has_entries, F.array_compact(keyless)).otherwise(once_per_message)
+
+    def reject(place: Column, number: Column) -> Column:
+        return F.struct(F.when(number == 0, F.col("value")).alias("value"), place.alias("entry_no"))
+
+    envelope = [name for name in MESSAGE.names if name != "value"]
+    direction = F.when(has_entries, F.col("direction")).alias("direction")
+    reason = F.when(has_entries, missing_key_reason()).otherwise(F.col("route")).alias("reason")
     return (
         _with_route_and_key(messages, BOARD_KEY)
-        .select("*", _each_array(DIRECTIONS))
-        .select("*", F.posexplode(places).alias("reject_no", "entry_no"))
-        .withColumn("vehicle", F.get("_entries", "entry_no")["vehicle"])
-        .select(
-            *[name for name in MESSAGE.names if name != "value"],
-            F.when(F.col("reject_no") == 0, F.col("value")).alias("value"),
-            F.when(has_entries, F.col("direction")).alias("direction"),
-            "entry_no",
-            F.when(has_entries, missing_key_reason()).otherwise(F.col("route")).alias("reason"),
-        )
+        # If the board has its part of the key, a rejected entry can only lack the train.
+        .select("*", _each_array(DIRECTIONS), F.lit(None).alias("vehicle"))
+        .select(*envelope, direction, reason, F.inline(F.transform(places, reject)))
+        .select(*envelope, "value", "direction", "entry_no", "reason")
     )
 
 

@@ -13,7 +13,13 @@ from trackside.reports.stations import station_directory
 
 
 def _without_repeats(values: str) -> Column:
-    return F.filter(values, lambda value, place: ~value.eqNullSafe(F.get(values, place - 1)))
+    """An array of station ids, less those that equal the one before them."""
+
+    def if_changed(item: Column, previous: Column) -> Column:
+        return F.when(~item.eqNullSafe(previous), item)
+
+    before = F.array_prepend(values, F.lit(None).cast("string"))
+    return F.array_compact(F.zip_with(values, before, if_changed))
 
 
 def train_journeys(history: DataFrame) -> DataFrame:
@@ -26,13 +32,12 @@ def train_journeys(history: DataFrame) -> DataFrame:
         stop_events(history)
         .groupBy("vehicle", period_no("listed_at", JOURNEY_GAP_S).alias("period"))
         .agg(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "delay_s"))).alias("events"))
-        .withColumn("stations", F.col("events.id"))
         .select(
             "vehicle",
             "period",
             F.element_at("events", 1).alias("first"),
             F.element_at("events", -1).alias("last"),
-            _without_repeats("stations").alias("stations"),
+            _without_repeats("events.id").alias("stations"),
             F.size("events").alias("stop_events"),
             F.array_max("events.delay_s").alias("max_delay_s"),
         )

@@ -23,7 +23,7 @@ from trackside.scratch import materialize
 def topic_partition_load(messages: DataFrame) -> DataFrame:
     """Each partition's share of every minute's messages, idle partitions included."""
     cell = ["msg_partition", "minute_start"]
-    loads = (
+    loads = materialize(
         messages.withColumn("minute_start", period_start("appended_at", MINUTE_S))
         .groupBy(*cell)
         .agg(
@@ -33,16 +33,16 @@ def topic_partition_load(messages: DataFrame) -> DataFrame:
         )
     )
     # How many partitions a topic has is a setting, and doesn't grow with its messages.
-    partitions = messages.select("msg_partition").distinct().agg(F.collect_list("msg_partition"))
-    load = F.struct("msg_partition", F.struct("messages", "value_bytes", "last_offset"))
+    partitions = loads.agg(F.collect_set("msg_partition")).scalar()
+    share = (F.col("messages") / F.col("total")).alias("message_share")
     return (
         loads.groupBy("minute_start")
-        .agg(F.sum("messages").alias("total"), F.map_from_entries(F.collect_list(load)).alias("of"))
-        .withColumn("partitions", partitions.scalar())
-        .withColumn("msg_partition", F.explode("partitions"))
-        .withColumn("load", F.try_element_at("of", "msg_partition"))
-        .select(*cell, "load.*", (F.col("load.messages") / F.col("total")).alias("message_share"))
-        .fillna(0, ["messages", "value_bytes", "message_share"])
+        .agg(F.sum("messages").alias("total"))
+        .withColumn("partitions", partitions)
+        .select("minute_start", "total", F.explode("partitions").alias("msg_partition"))
+        .join(loads, cell, "left")
+        .fillna(0, ["messages", "value_bytes"])
+        .select(*cell, "messages", "value_bytes", "last_offset", share)
     )
 
 

@@ -25,9 +25,10 @@ Transport = Callable[[str, float], tuple[int, bytes]]
 """Takes a URL and a deadline in seconds; returns the status and the body, or raises."""
 
 _CHUNK_BYTES = 64 << 10
-# Keeps the response ids of different runs apart. Those within one run stay below 2 ** 43.
-_RUN_ID_SHIFT = 43
-_MOST_TASKS = 1 << (_RUN_ID_SHIFT - 33)
+# Each run has its own range of response ids, which lasts for 250 years of polling every minute.
+_IDS_PER_RUN = 1 << 36
+# How many of Spark's increasing ids belong to one task.
+_IDS_PER_TASK = 1 << 33
 
 
 class Api(Protocol):
@@ -91,18 +92,16 @@ class HttpApi:
     retries: int = 0
     transport: Transport = http_get
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.tasks <= _MOST_TASKS:
-            raise ValueError(f"tasks must be between 1 and {_MOST_TASKS}")
-
     def attempts(self, requests: DataFrame) -> DataFrame:
         """Send the requests. A failure is recorded in its row and never stops the others."""
         log = attempt_log(requests.sparkSession, self.log_path)
         number = log.latest() + 1
+        in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        in_run = in_task * self.tasks + F.spark_partition_id()
         fetched = (
             requests.repartition(self.tasks, *REQUEST_KEY)
             .mapInArrow(self._fetch_batches, POLL_RESPONSE)
-            .withColumn("response_id", F.monotonically_increasing_id() + (number << _RUN_ID_SHIFT))
+            .withColumn("response_id", number * _IDS_PER_RUN + in_run)
         )
         return log.read(log.write(fetched, number))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -48,19 +49,23 @@ class BatchLog:
         self.schema = schema
         self.folder = Folder(spark, path)
         self._divided_by = divided_by
-        self._latest: int | None = None
         self._own_folders: set[str] = set()
 
     def latest(self) -> int:
-        """The highest batch number, or -1 if there is no batch."""
-        if self._latest is None or self.folder.has(f"{_COMMITS}/{self._latest + 1}"):
-            self._latest = max(self._numbers(), default=-1)
-        return self._latest
+        """The highest batch number, or -1 if there is no batch.
+
+        Numbers run from 0 without gaps, so even a log of years is searched and not listed.
+        """
+        beyond = 0
+        while self._has(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._has(n)) - 1
 
     def batch(self, number: int) -> Batch | None:
         """The batch with this number, if it has been committed."""
-        name = f"{_COMMITS}/{number}"
-        return Batch(**json.loads(self.folder.read_text(name))) if self.folder.has(name) else None
+        if not self._has(number):
+            return None
+        return Batch(**json.loads(self.folder.read_text(f"{_COMMITS}/{number}")))
 
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Add a batch, by default under the next free number, and return its number.
@@ -92,9 +97,12 @@ class BatchLog:
 
     def commit(self, batch: Batch) -> None:
         """Make a staged batch count. Fails if another writer has taken its number."""
+        if batch.number > 0 and not self._has(batch.number - 1):
+            raise ValueError(
+                f"{self.folder.path} lacks batch {batch.number - 1};"
+                " a stream's output and its checkpoint must be started together"
+            )
         self.folder.write_text(f"{_COMMITS}/{batch.number}", json.dumps(batch._asdict()))
-        if self._latest is not None:
-            self._latest = max(self._latest, batch.number)
 
     def folder_of(self, batch: Batch, part: str | None = None) -> str:
         """The name of the subfolder that holds a batch, or one part of it."""
@@ -102,7 +110,7 @@ class BatchLog:
 
     def folders(self, number: int | None = None, part: str | None = None) -> list[str]:
         """The subfolders of all committed batches or of one, whole or only for one part."""
-        batches = map(self.batch, self._numbers() if number is None else [number])
+        batches = map(self.batch, range(self.latest() + 1) if number is None else [number])
         return [
             self.folder_of(batch, part)
             for batch in batches
@@ -142,5 +150,5 @@ class BatchLog:
         self.folder.remove(name)
         return True
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(name.split("/")[1]) for name in self.folder.glob(f"{_COMMITS}/[0-9]*"))
+    def _has(self, number: int) -> bool:
+        return self.folder.has(f"{_COMMITS}/{number}")

@@ -21,6 +21,7 @@ from trackside.streaming.runtime import CONTINUOUSLY, Trigger, for_each_batch
 
 # Older versions of the live boards stay for a while, for readers that are still on them.
 _VERSIONS_KEPT = 10
+_BATCHES_PER_COMPACTION = 60
 
 
 class LiveBoards:
@@ -103,10 +104,14 @@ class UnusualDelays:
         columns = ["timestamp", "id", "vehicle", "listed_at", "delay_s"]
         entries = board_entries(messages, columns, [ARRIVAL]).dropna(subset=columns)
 
-        def update(batch: DataFrame, _: int) -> None:
+        def update(batch: DataFrame, number: int) -> None:
             flagged = usual.join_to(batch).where(F.col("delay_s") > F.col("usual_delay_s"))
             names = {"listed_at": "timearr", "timestamp": "first_flagged", "delay_s": "max_delay_s"}
             self._merge(self._combined(flagged.withColumnsRenamed(names)))
+            if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+                # In this order, superseded files stay for readers until the next compaction.
+                self._table.vacuum()
+                self._table.compact()
 
         return for_each_batch(entries, update, checkpoint, trigger)
 
