@@ -62,6 +62,16 @@ def test_every_monitor_can_be_watched_and_shown(spark, tmp_path, monitor):
     assert spark.read.parquet(f"{tmp_path}/rows").isEmpty() == (monitor == "late_boards")
 
 
+def test_a_monitor_takes_its_parameters(spark, tmp_path):
+    topic = MessageFolder(spark, f"{tmp_path}/topic")
+    topic.publish(messages(spark, arrival(65)))
+    topic.close()
+    watch = ["watch", "delay_windows", "--once", "--set", "length_s=120"]
+    main([*watch, *topic_and_work_dir(tmp_path)], spark)
+    windows = spark.read.parquet(f"{tmp_path}/work/delay_windows/result")
+    assert values(windows, "window_start") == [(at(0),), (at(60),)]
+
+
 def test_a_report_names_the_option_that_it_lacks(spark, tmp_path):
     with pytest.raises(SystemExit, match="needs --table"):
         main(["report", "reconcile_topic_with_table", "--topic", str(tmp_path)], spark)

@@ -101,7 +101,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a monitor on the topic, such as the archive or the delay alerts."""
     messages, folder = open_topic(spark, args.topic).stream(), f"{args.work_dir}/{args.monitor}"
-    monitor = MONITORS[args.monitor](spark, f"{folder}/result")
+    monitor = MONITORS[args.monitor](spark, f"{folder}/result", **dict(args.set))
 
     def follow(trigger: Trigger) -> list[StreamingQuery]:
         return [monitor.start(messages, f"{folder}/checkpoint", trigger)]
@@ -159,6 +159,11 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     _emit(catalog.plans()[args.plan](spark, args.data_dir), args.output)
 
 
+def _parameter(text: str) -> tuple[str, int]:
+    name, _, number = text.partition("=")
+    return name, int(number)
+
+
 def _add_choice(parser: ArgumentParser, name: str, functions: Mapping[str, Callable]) -> None:
     parser.add_argument(name, choices=functions, metavar=name)
     lines = [f"  {key}: {inspect.getdoc(each).splitlines()[0]}" for key, each in functions.items()]
@@ -195,6 +200,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--keep-late", action="store_true", help="set late boards aside")
 
     watch = command("watch", _watch, needs=["--topic", "--work-dir"])
+    watch.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=NUMBER",
+        help="a parameter of the monitor, such as lateness_s=120",
+    )
     show = command("show", _show, needs=["--work-dir"], takes=["--output"])
     for each in (watch, show):
         each.add_argument("monitor", choices=MONITORS)

@@ -32,8 +32,8 @@ class Monitor(Protocol):
         """The result so far. Any session can read it, also while the job is running."""
 
 
-MonitorFactory = Callable[[SparkSession, str], Monitor]
-"""Takes the session and the folder for the result."""
+MonitorFactory = Callable[..., Monitor]
+"""Takes the session, the folder for the result, and the monitor's own parameters by name."""
 
 
 class EmittedRows:
@@ -43,12 +43,13 @@ class EmittedRows:
         self,
         spark: SparkSession,
         path: str,
-        transform: Callable[[DataFrame], DataFrame],
+        transform: Callable[..., DataFrame],
         partition_by: Sequence[str] = (),
+        **parameters: int,
     ) -> None:
         self._spark = spark
         self._path = path
-        self._transform = transform
+        self._transform = partial(transform, **parameters)
         self._partition_by = partition_by
         self._schema: StructType | None = None
 
