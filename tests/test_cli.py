@@ -34,6 +34,8 @@ def test_load_maintain_and_query(spark, tmp_path, command):
     assert values(spark.read.parquet(f"{tmp_path}/answer")) == [("TR.1", 120, 60)]
     main(["report", "dwell_and_delay_gain", *table, "--output", f"{tmp_path}/dwell"], spark)
     assert values(spark.read.parquet(f"{tmp_path}/dwell"), "id", "mean_gain_s") == [("ST.1", -60)]
+    main(["publish", *table, "published_boards", f"{tmp_path}/published"], spark)
+    assert values(spark.table("published_boards"), "vehicle") == [("TR.1",)]
 
 
 def test_late_boards_can_be_kept_aside(spark, tmp_path):

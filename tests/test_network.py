@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, values
 from tests.comparing import connect
-from trackside.operators import graphs
+from trackside.operators import graphs, skew
 from trackside.plans import analytics
 from trackside.plans.sql import statement
 from trackside.schemas import INT, record
@@ -89,7 +89,9 @@ def test_importance_is_within_a_thousandth_of_the_exact_page_rank(spark, data_di
     assert sum(row[2] for row in result) == pytest.approx(1, abs=1e-9)
 
 
-def test_root_causes_are_those_found_by_following_each_parent(spark, data_dir):
+@pytest.mark.parametrize("slice_rows", [skew.ROWS_PER_TASK, 5], ids=["whole", "sliced"])
+def test_root_causes_are_those_found_by_following_parents(spark, data_dir, monkeypatch, slice_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", slice_rows)
     trains = events_by_train(data_dir)
     late = [event for train in trains for event in train if event.is_late]
     parents = {}

@@ -14,6 +14,7 @@ from trackside.functions.times import HOUR_S
 from trackside.jobs.backfill import backfill
 from trackside.jobs.poller import poll_now, start_poller
 from trackside.jobs.retention import expire_observations
+from trackside.jobs.serving import publish_table
 from trackside.plans import catalog
 from trackside.schemas import STATION_LIST
 from trackside.session import ROCKSDB_STATE, create_session, temporary_settings
@@ -137,6 +138,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _emit(spark.sql(args.statement), args.output)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy the board table as it is now into the session's catalog, for other SQL clients."""
+    publish_table(open_board_table(spark, args.table).read(), args.name, args.folder)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on the board table, the topic, the poller's log or the station list."""
     readers = {
@@ -222,6 +228,10 @@ def _parser() -> ArgumentParser:
 
     command("sql", _sql, needs=["--table"], takes=["--output"]).add_argument("statement")
 
+    publish = command("publish", _publish, needs=["--table"])
+    publish.add_argument("name", help="what the clients call the table")
+    publish.add_argument("folder", help="a new folder for the copy")
+
     report = command("report", _report, takes=list(_SHARED_OPTIONS))
     _add_choice(report, "report", catalog.reports())
 
