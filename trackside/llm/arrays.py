@@ -130,7 +130,7 @@ class Postings:
     def __init__(self, hashes: np.ndarray) -> None:
         self._order = hash_order(hashes)
         self._keys = hashes[self._order]
-        bits = min(len(hashes).bit_length() + 6, 26)
+        bits = min(len(hashes).bit_length() + 6, 24)
         self._shift = np.uint64(64 - bits)
         self._seen = np.zeros(1 << bits, bool)
         self._seen[hashes >> self._shift] = True

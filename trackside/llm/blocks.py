@@ -105,6 +105,12 @@ def is_visible(data: np.ndarray) -> np.ndarray:
     return (data != ord(" ")) & ~within(data, "\t", "\r")
 
 
+def ascii_lower(block: Block) -> Block:
+    """The texts with A to Z in lower case."""
+    data = block.data + within(block.data, "A", "Z") * np.uint8(32)
+    return Block(binary_array(data, block.bounds), block.rows.start)
+
+
 class Words:
     """The runs of a block's bytes that are ``inside`` words; by default all but white space.
 

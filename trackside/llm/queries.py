@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.llm import packing, quality
-from trackside.llm.corpus import DOCUMENTS, text_bytes
+from trackside.llm.corpus import BENCHMARK, DOCUMENTS, SPACE, text_bytes
+from trackside.llm.decontamination import find_contamination
+from trackside.llm.language_model import score_documents, train_model
+from trackside.llm.licenses import scan_licenses
+from trackside.llm.sharding import assign_shards
+from trackside.llm.simhash import near_duplicate_groups
+from trackside.llm.substring_dedup import remove_repeated_words
 from trackside.llm.suffix_dedup import remove_repeated_bytes
 from trackside.llm.token_counts import count_tokens
 
@@ -34,6 +40,41 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 20-word sequences seen before, and a digest of the other words."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", SPACE, " "))
+    return remove_repeated_words(DOCUMENTS.scan(spark, data_dir), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal bytes, which cannot be grown one by one."""
+    return assign_shards(DOCUMENTS.scan(spark, data_dir), shards=8).select(
+        *["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"],
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id among its near-duplicates."""
+    groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=3, max_distance=3)
+    digits = F.format_string("%016x", "fingerprint")
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document holds which benchmark item, where, and with how many edits."""
+    return find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, the strictest kind among them, and where they stand."""
+    return scan_licenses(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id", "licenses", "license_category", "license_matches"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and where to cut it so that 2,048 tokens hold it."""
     return count_tokens(DOCUMENTS.read(spark, data_dir), limit=2048).select(
@@ -41,6 +82,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents under a bigram model of six sevenths of them. A null id is not held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", held_out)
+    model = train_model(docs.where(~F.col("held_out")), order=2)
+    return score_documents(docs, model).select(
+        *["doc_id", "held_out", "n_tokens", "n_known"],
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        *["base_score", "score", "perplexity"],
+    )
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Each piece's place in a sequence of 2,048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_into_pieces(docs, capacity=2048, end_id=0)
