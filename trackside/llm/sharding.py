@@ -125,7 +125,9 @@ def _fill(work: Workspace, nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     total = measured(nodes, F.sum("size"))
     level = min((total + low) / count for count, low in enumerate(accumulate(sorted(loads)), 1))
     fences = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
-    lined_up = with_total_before(nodes, "before", [], ["node"], F.col("size"), work.save)
+    # In their own order, the small nodes that all others follow would fill the first shard.
+    order = [F.xxhash64("node"), "node"]
+    lined_up = with_total_before(nodes, "before", [], order, F.col("size"), work.save)
     middle = F.col("before") + F.col("size") / 2
     passed = F.filter(F.lit(fences).cast("array<double>"), lambda fence: fence <= middle)
     return lined_up.select("node", "size", F.size(passed).alias("shard"))
