@@ -86,7 +86,8 @@ class Shard:
     """Passages with their suffix array, and which of their windows are known to repeat.
 
     A *window* is ``width`` bytes within one passage. Suffixes that share so many bytes are
-    neighbours in the array, and the windows among them form a class.
+    neighbours in the array, and the windows among them form a class. ``examples`` has the start of
+    one window of each class, in sorted order.
     """
 
     def __init__(self, passages: Block, width: int) -> None:
@@ -97,7 +98,7 @@ class Shard:
         is_window = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data)) >= width)[order]
         self._starts = order[is_window]
         first, beyond = run_bounds(changes(prefix[is_window]))
-        self._class_sizes, self._examples = beyond - first, self._starts[first]
+        self._class_sizes, self.examples = beyond - first, self._starts[first]
         self._repeats = self._class_sizes > 1
         padded = np.concatenate([data, np.zeros(width, np.uint8)])
         self._windows = np.ndarray(len(data), f"S{width}", padded, strides=(1,))
@@ -107,15 +108,15 @@ class Shard:
 
         Every so-manyth class cuts both arrays into matching stretches, which are searched in turn.
         """
-        if not len(self._examples) or not len(other._examples):
+        if not len(self.examples) or not len(other.examples):
             return
-        fences = self._windows[self._examples[_PROBES_AT_ONCE::_PROBES_AT_ONCE]]
-        for first in range(0, len(other._examples), _PROBES_AT_ONCE):
-            probes = other._windows[other._examples[first : first + _PROBES_AT_ONCE]]
+        fences = self._windows[self.examples[_PROBES_AT_ONCE::_PROBES_AT_ONCE]]
+        for first in range(0, len(other.examples), _PROBES_AT_ONCE):
+            probes = other._windows[other.examples[first : first + _PROBES_AT_ONCE]]
             stretches = np.searchsorted(fences, probes, "right")
             for low, high in zip(*run_bounds(changes(stretches)), strict=True):
                 base = stretches[low] * _PROBES_AT_ONCE
-                own = self._windows[self._examples[base : base + _PROBES_AT_ONCE]]
+                own = self._windows[self.examples[base : base + _PROBES_AT_ONCE]]
                 places = np.minimum(np.searchsorted(own, probes[low:high]), len(own) - 1)
                 equal = np.flatnonzero(own[places] == probes[low:high])
                 self._repeats[base + places[equal]] = other._repeats[first + low + equal] = True

@@ -25,15 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.llm.arrays import (
-    GOLDEN,
-    changes,
-    merged_spans,
-    mixed,
-    portions,
-    run_bounds,
-    sliding_argmin,
-)
+from trackside.llm.arrays import GOLDEN, changes, mixed, portions, run_bounds, sliding_argmin
 from trackside.llm.blocks import Block, blocks, octets
 from trackside.llm.corpus import annotated, digest, let, private_name, text_bytes
 from trackside.llm.grouped import map_whole_groups
@@ -48,9 +40,6 @@ HOME_BYTES = 4096
 SHARD_BYTES = 512 << 10
 _ANCHOR_BLOCK_BYTES = 64 << 10
 
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_CUT_SCHEMA = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
-
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Cut out each byte in a string of ``min_bytes`` that also starts anywhere else.
@@ -73,22 +62,43 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     key, spans = private_name(), private_name()
     joined = docs.withColumn(key, digest(text_bytes())).join(found.toDF(key, spans), key, "left")
-    # Only texts that lose something go to Python.
-    touched = F.when(F.col(spans).isNotNull(), text_bytes())
-    cut = annotated(joined, F.arrow_udf(_cut_bytes, _CUT_SCHEMA)(touched, spans))
+    removed = F.coalesce(spans, F.array())
     results = {
-        "kept_bytes": F.coalesce("kept_bytes", text_bytes()),
-        "kept_text": F.coalesce(
-            F.arrow_udf(_cut_text, "string")(touched, "removed_spans"), text_bytes().cast("string")
-        ),
+        "removed_spans": removed,
+        "kept_bytes": let(text_bytes(), lambda data: _without(data, removed)).cast("binary"),
+        "kept_text": let(text_bytes(), lambda data: _without(data, _widened(data, removed))),
     }
-    return cut.withColumns(results).drop(key, spans)
+    return joined.withColumns(results).drop(key, spans)
+
+
+def _without(data: Column, spans: Column) -> Column:
+    """The bytes outside sorted spans, as a string."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+    return F.concat_ws("", parts.cast("array<string>"))
+
+
+def _widened(data: Column, spans: Column) -> Column:
+    """The spans, grown to whole UTF-8 characters."""
+
+    def boundary(place: Column, step: int) -> Column:
+        def is_inside(steps: int) -> Column:
+            return F.substring(data, place + steps * step + 1, 1).between(b"\x80", b"\xbf")
+
+        steps = F.coalesce(*[F.when(~is_inside(steps), steps) for steps in range(3)], F.lit(3))
+        return F.greatest(place + steps * step, F.lit(0))
+
+    def grown(span: Column) -> Column:
+        start, end = boundary(span["start"], -1), boundary(span["end"], 1)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    return F.transform(spans, grown)
 
 
 def _repeated_spans(
     work: Workspace, rows: DataFrame, width: int, anchor_widths: Sequence[int]
 ) -> DataFrame:
-    """``(digest, spans)`` for each distinct ``data`` with repeated windows. Spans may overlap."""
+    """``(digest, spans)`` for each distinct ``data`` with repeated windows."""
     anchor_width, *longer_widths = anchor_widths
     distinct = rows.groupBy("data").agg(F.count("*").alias("copies"))
     about = {"digest": digest("data"), "size": F.length("data").cast("long")}
@@ -102,7 +112,7 @@ def _repeated_spans(
     found = found.union(strings.where("copies > 1").select("string", F.lit(0), "size"))
     crowded = passages.where("home IS NULL")
     if not longer_widths:
-        # The anchor is the whole window, so these windows are what crowds.
+        # The anchor is the whole window, so these windows are known to repeat.
         found = found.union(crowded.select("string", "start", F.col("start") + F.length("data")))
     elif not crowded.isEmpty():
         inner = work.save(_repeated_spans(work, crowded, width, longer_widths))
@@ -111,25 +121,41 @@ def _repeated_spans(
         relative = placed.select("string", "base", F.inline("spans"))
         found = found.union(relative.selectExpr("string", "base + start", "base + end"))
 
-    spans = found.groupBy("string").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return spans.join(strings.select("string", "digest"), "string").select("digest", "spans")
+    named = _united(found).join(strings.select("string", "digest"), "string")
+    return named.select("digest", "spans")
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """``(string, spans)``, with each string's spans in order, and joined where they touch."""
+    along = Window.partitionBy("string").orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("run", F.count_if(F.col("start") > reached).over(along))
+        .groupBy("string", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("string")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
 
 
 def _routes(work: Workspace, strings: DataFrame, width: int, anchor_width: int) -> DataFrame:
     """The stretches whose anchor occurs twice, with their ``home``; null if it is crowded."""
     schema = "string long, first int, last int, anchor long, twice boolean"
     find = partial(_stretches, width, anchor_width)
+    if anchor_width == width:
+        find = partial(_distinct_windows, width)
     stretches = work.save(strings.select("string", "data").mapInArrow(find, schema))
     # Places sort by a hash of their string, so a long repeat has all its homes in the same one.
     part = (F.col("first") / HOME_BYTES).cast("long")
     place = F.shiftleft(F.xxhash64("string"), 20).bitwiseOR(part)
-    anchors = stretches.groupBy("anchor").agg(
-        ((F.count("*") > 1) | F.bool_or("twice")).alias("shared"),
-        F.when(F.count("*") <= CROWD, F.min(place)).alias("home"),
-    )
+    shared = ((F.count("*") > 1) | F.bool_or("twice")).alias("shared")
+    home = F.when(F.count("*") <= CROWD, F.min(place)).alias("home")
+    anchors = stretches.where("anchor IS NOT NULL").groupBy("anchor").agg(shared, home)
     homes = work.save(anchors.where("shared").select("anchor", "home"))
     at_home = (place == F.col("home")).alias("at_home")
-    return stretches.join(homes, "anchor").select("string", "first", "last", "home", at_home)
+    routes = stretches.join(homes, "anchor").select("string", "first", "last", "home", at_home)
+    settled = stretches.where("anchor IS NULL").select("string", "first", "last")
+    return routes.unionByName(settled, allowMissingColumns=True)
 
 
 def _stretches(
@@ -150,22 +176,50 @@ def _stretches(
             last = np.minimum(beyond - 1, block.bounds.take(owner + 1, mode="clip") - width)
             first, last, owner = (column[first <= last] for column in (first, last, owner))
 
-            anchor, starts = np.zeros(len(first), np.uint64), chosen[first]
-            for offset in [*range(0, anchor_width - 8, 8), anchor_width - 8]:
-                anchor = (anchor ^ eights[starts + offset]) * GOLDEN
-                anchor ^= anchor >> np.uint64(32)
+            anchor = _fingerprints(eights, chosen[first], anchor_width)
             low, high = run_bounds(changes(owner, anchor))
             base = block.bounds[owner[low]]
             columns = {
                 "string": batch["string"][block.rows].take(owner[low]),
                 "first": (first[low] - base).astype(np.int32),
                 "last": (last[high - 1] - base).astype(np.int32),
-                "anchor": mixed(anchor[low]).view(np.int64),
+                "anchor": anchor[low],
                 "twice": high - low > 1,
             }
             yield pa.record_batch(columns)
 
 
+def _distinct_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``_stretches``, where each window is its own anchor.
+
+    A row for every window would be too many. So the strings at hand form a shard. The runs that
+    repeat within it are settled and have no anchor, and one window of each class looks further.
+    """
+    for batch in batches:
+        for block in blocks(batch["data"], SHARD_BYTES):
+            shard = Shard(block, width)
+            passage, start, windows = shard.repeated_runs()
+            owner = np.searchsorted(block.bounds, shard.examples, "right") - 1
+            place = shard.examples - block.bounds[owner]
+            anchors = pa.array(_fingerprints(octets(block.data), shard.examples, width))
+            columns = {
+                "string": batch["string"][block.rows].take(np.append(passage, owner)),
+                "first": np.append(start, place).astype(np.int32),
+                "last": np.append(start + windows - 1, place).astype(np.int32),
+                "anchor": pa.concat_arrays([pa.nulls(len(passage), pa.int64()), anchors]),
+                "twice": np.zeros(len(passage) + len(owner), bool),
+            }
+            yield pa.record_batch(columns)
+
+
+def _fingerprints(eights: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in [*range(0, width - 8, 8), width - 8]:
+        hashes = (hashes ^ eights[starts + offset]) * GOLDEN
+        hashes ^= hashes >> np.uint64(32)
+    return mixed(hashes).view(np.int64)
+
+
 def _passages(strings: DataFrame, routes: DataFrame, width: int) -> DataFrame:
     """The bytes of the routed stretches. Neighbours with the same home become one passage."""
     along = Window.partitionBy("string").orderBy("first")
@@ -207,34 +261,3 @@ def _search_shards(width: int, passages: pa.Table) -> Iterator[pa.RecordBatch]:
             start = start + side["start"].to_numpy()[passage]
             string, end = side["string"].to_numpy()[passage], start + windows - 1 + width
             yield pa.record_batch({"string": string, "start": start, "end": end})
-
-
-def _remains(data: bytes, spans: list[tuple[int, int]]) -> list[bytes]:
-    edges = [0, *[edge for span in spans for edge in span], len(data)]
-    return [data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
-
-
-def _each_merged(spans: pa.Array) -> Iterator[list[tuple[int, int]]]:
-    bounds = spans.offsets.to_numpy().tolist()
-    starts, ends = (spans.values.field(name).to_numpy() for name in ("start", "end"))
-    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-        merged = merged_spans(starts[low:high], ends[low:high]) if high > low else ()
-        yield list(zip(*[edges.tolist() for edges in merged], strict=True))
-
-
-def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    merged = list(_each_merged(spans))
-    kept = [
-        b"".join(_remains(data.as_py(), own)) if own else None
-        for data, own in zip(texts, merged, strict=True)
-    ]
-    fields = [pa.array(merged, _SPANS), pa.array(kept, pa.binary())]
-    return pa.StructArray.from_arrays(fields, ["removed_spans", "kept_bytes"])
-
-
-def _cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def kept(data: bytes, own: list[tuple[int, int]]) -> str:
-        return "".join(part.decode(errors="ignore") for part in _remains(data, own))
-
-    pairs = zip(texts, _each_merged(spans), strict=True)
-    return pa.array([kept(data.as_py(), own) if own else None for data, own in pairs], pa.string())
