@@ -57,7 +57,7 @@ def cut_into_pieces(
         for batch in batches:
             for block in blocks(batch["text"], TOKEN_BLOCK_BYTES):
                 ids, counts = encoder.value.encode(block)
-                ids = np.insert(ids, np.cumsum(counts), end_id)
+                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
                 pieces = counts // capacity + 1
                 owner = np.repeat(np.arange(len(block)), pieces)
                 piece = ranges(np.zeros_like(pieces), pieces)

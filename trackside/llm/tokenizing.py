@@ -7,20 +7,25 @@ into *chunks* that it encodes independently, and most chunks of a corpus have be
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models
 
 from trackside.llm.arrays import sums_between
-from trackside.llm.blocks import Block, Words, binary_array, within
+from trackside.llm.blocks import Block, Words, ascii_lower, binary_array, within
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Large blocks repeat more of their chunks.
 TOKEN_BLOCK_BYTES = 4 << 20
-_REMEMBERED_CHUNKS = 500_000
+_MEMO_BYTES = 48 << 20
+# The Latin, Greek and Cyrillic blocks, whose letters do not combine with one another.
+_PLAIN_CODE_POINTS = range(0x530)
 # Letters, digits, signs and white space next to one another, to try a tokenizer on.
 _PROBE = "We'll  see:\n(Café) isn't x2y,\t3.14--ok?! "
 
@@ -34,30 +39,65 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.model
-    by_chunk, _ = Encoder(tokenizer).encode(Block(pa.array([_PROBE])))
-    by_word = isinstance(model, models.BPE) and model.end_of_word_suffix and not model.dropout
-    if not by_word or by_chunk.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    if not _encodes_by_chunk(tokenizer):
         raise ValueError(f"{path} is not a byte-pair tokenizer that encodes word by word")
     return tokenizer
 
 
+def _encodes_by_chunk(tokenizer: Tokenizer) -> bool:
+    model = tokenizer.model
+    if not isinstance(model, models.BPE) or not model.end_of_word_suffix or model.dropout:
+        return False
+    by_chunk, _ = Encoder(tokenizer).encode(Block(pa.array([_PROBE])))
+    return by_chunk.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+
+
+class Speller:
+    """Turns text into the words that the model encodes one by one, spelled in its symbols."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        inner = {code: self.words(f"x{chr(code)}x") for code in _PLAIN_CODE_POINTS}
+        self._letters = {
+            code: words[0][1:-1]
+            for code, words in inner.items()
+            if len(words) == 1 and chr(code).isalpha()
+        }
+        self._plain = re.compile(f"[{''.join(map(chr, self._letters))}]+")
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text that has no special token."""
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+
+    def plain_word(self, chunk: str) -> str | None:
+        """The same, much faster, for a chunk of common letters, which is one word; else None."""
+        return chunk.translate(self._letters) if self._plain.fullmatch(chunk) else None
+
+
 class ChunkMemo:
     """Cuts texts into chunks, and remembers a string of bytes for each of the latest ones."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._known: dict[str, bytes] = {}
+        self._chunks = self._values = pa.array([], pa.binary())
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._specials = [special.encode().lower() for special in specials]
+        self._ignores_case = Speller(tokenizer).words("AZ") == ["az"]
         # Where one of two ASCII neighbours is a letter, chunks part; but not after the apostrophe
         # of a contraction, and not inside what may be a special token.
         self._parts = np.zeros((256, 256), bool)
         self._parts[:128, :128] = True
         self._parts[ord("'")] = False
-        for special in tokenizer.get_added_tokens_decoder().values():
-            for left, right in pairwise(special.content.encode()):
+        for special in specials:
+            for left, right in pairwise(special.encode()):
                 self._parts[left, right] = False
 
     def chunks(self, block: Block) -> Words:
-        """The chunks of the block's texts."""
+        """The chunks of the block's texts; in lower case where that changes nothing."""
+        if self._ignores_case:
+            lowered = ascii_lower(block)
+            text = lowered.data.tobytes()
+            block = block if any(special in text for special in self._specials) else lowered
         data = block.data
         letter, solid = within(data | 0x20, "a", "z"), data > ord(" ")
         turns = np.flatnonzero((letter[1:] != letter[:-1]) & solid[1:] & solid[:-1])
@@ -67,15 +107,20 @@ class ChunkMemo:
         """The bytes for each chunk. ``compute`` is given those that are new, in sorted order."""
         bounds = np.concatenate([[0], np.cumsum(chunks.ends - chunks.starts)])
         coded = binary_array(chunks.block.data[chunks.inside], bounds).dictionary_encode()
-        distinct = coded.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        gaps = [place for place, value in enumerate(found) if value is None]
-        gaps.sort(key=distinct.__getitem__)
-        for place, value in zip(gaps, compute([distinct[gap] for gap in gaps]), strict=True):
-            found[place] = self._known[distinct[place]] = value
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known = dict(zip(distinct, found, strict=True))
-        return Block(pa.array(found, pa.large_binary()).take(coded.indices))
+        # The block's own chunks make the smaller hash table, so the memo is looked up in that.
+        in_block = pc.index_in(self._chunks, coded.dictionary).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(in_block >= 0), np.full(len(coded.dictionary), -1)
+        places[in_block[known]] = known
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(coded.dictionary.take(new)).to_numpy()]
+        computed = compute(coded.dictionary.take(new).view(pa.string()).to_pylist())
+        places[new] = len(self._values) + np.arange(len(new))
+        self._chunks = pa.concat_arrays([self._chunks, coded.dictionary.take(new)])
+        self._values = pa.concat_arrays([self._values, pa.array(computed, pa.binary())])
+        found = self._values.take(places)
+        if self._chunks.nbytes + self._values.nbytes > _MEMO_BYTES:
+            self._chunks, self._values = coded.dictionary, found
+        return Block(found.cast(pa.large_binary()).take(coded.indices))
 
 
 class Encoder:
@@ -83,16 +128,19 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._memo = ChunkMemo(tokenizer)
+        self._speller, self._memo = Speller(tokenizer), ChunkMemo(tokenizer)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each text has."""
         chunks = self._memo.chunks(block)
         ids = self._memo.values(chunks, self._encode_chunks)
-        return ids.data.view("<u4"), sums_between(np.diff(ids.bounds), chunks.bounds) // 4
+        return ids.data.view(np.uint32), sums_between(np.diff(ids.bounds), chunks.bounds) // 4
 
     def _encode_chunks(self, chunks: list[str]) -> Iterable[bytes]:
-        for first in range(0, len(chunks), 1024):
-            batch = chunks[first : first + 1024]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+        tokenize = self._tokenizer.model.tokenize
+        for chunk in chunks:
+            if word := self._speller.plain_word(chunk):
+                ids = [token.id for token in tokenize(word)]
+            else:
+                ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
