@@ -96,6 +96,7 @@ def test_only_one_whole_utf8_object_counts(spark):
     others = [
         *(None, b"", b"null", b"[{}]", b'"{}"', b'{"a":"1', b"{} x", b"{}{}", b"{},{}", b"{}]}"),
         *(b"{'a':1}", b'{"a":NaN}', b'{"a":1,}', b'{"a":01}', b'{"z":"\t"}', b'{"z":"\xff"}'),
+        *(b'{},{"_closing":""}', b'{},{"_closing":1}]} junk', b'{}],"_values":[{}'),
     ]
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     parses = documents.parse_object("x", NESTED).isNotNull()
@@ -122,6 +123,8 @@ STRAYS = LEAVES | st.lists(LEAVES, max_size=2)
 ITEMS = st.fixed_dictionaries({}, optional={"a": LEAVES, "A": STRAYS})
 INNER = st.fixed_dictionaries({"c": st.lists(ITEMS | STRAYS, max_size=3) | ITEMS, "a": LEAVES})
 DOCUMENTS = st.fixed_dictionaries({}, optional={"b": INNER | STRAYS, "a": LEAVES})
+PREAMBLES = st.sampled_from(['"z":1,"z":2', f'"z":{"9" * 1200}', f'"z":{"[" * 1100}{"]" * 1100}'])
+TRAILERS = st.sampled_from(["", "", "\n", " x", ",{}", ',{"_closing":""}', "]}"])
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
@@ -136,6 +139,25 @@ def test_a_part_of_the_wrong_shape_costs_nothing_else(spark, texts):
     assert evaluate(spark, declared, expected) == expected
 
 
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(st.lists(st.tuples(DOCUMENTS.map(json.dumps), PREAMBLES, TRAILERS), min_size=20))
+def test_undeclared_oddities_change_nothing_and_trailing_text_spoils_all(spark, drawn):
+    expected = {}
+    for document, preamble, trailer in drawn:
+        text = f" {{{preamble}{', ' * (document != '{}')}{document[1:]}{trailer}"
+        content = json.loads(document, parse_int=str, parse_float=str)
+        expected[text] = None if trailer.strip() else declared_part(content, NESTED)
+    parsed = documents.parse_object("x", NESTED).dropFields("_closing")
+    assert evaluate(spark, parsed, expected) == expected
+
+
+def test_with_a_repeated_name_a_stray_element_still_costs_only_its_place(spark):
+    text = r'{"z":1,"z":2,"a":"=x","b":{"c":[{"a":"V"},"x","{\"a\":\"Q\"}",{"a":7}],"a":["y"]}}'
+    items = [{"a": "V"}, None, None, {"a": "7"}]
+    parsed = documents.parse_object("x", NESTED).dropFields("_closing")
+    assert evaluate(spark, parsed, [text]) == {text: {"a": "=x", "b": {"a": '["y"]', "c": items}}}
+
+
 def test_undeclared_fields_are_found_but_not_opened(spark):
     expected = {
         '{"a":{"q":1},"z":{"y":1},"b":{"A":null,"c":[{"x":1},7,{"x":2}]}}': ["b.A", "b.c.x", "z"],

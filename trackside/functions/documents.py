@@ -9,6 +9,7 @@ The public functions take the name of a text or binary column.
 
 from __future__ import annotations
 
+import secrets
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,12 +18,18 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from trackside.schemas import TEXT, extended, record
 
-_STRICT = (
+_NO_LIMIT = 2**31 - 1
+_SYNTAX = (
     "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', '_flaw'"
+    f" 'columnNameOfCorruptRecord', '_flaw', 'maxNestingDepth', '{_NO_LIMIT}'"
 )
-_STRICT_WITHOUT_NUMBERS = f"{_STRICT}, 'maxNumLen', '0'"
+_STRICT = f"{_SYNTAX}, 'maxNumLen', '{_NO_LIMIT}'"
+_STRICT_WITHOUT_NUMBERS = f"{_SYNTAX}, 'maxNumLen', '0'"
+# Names the array that a document is wrapped in, and marks its end. A document cannot forge either.
+_SEAL = f"_{secrets.token_hex(8)}"
 
+# A string from behind its opening quote.
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 # Everything up to the next number that is not inside a string, and that number.
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
@@ -46,16 +53,35 @@ def _parse_flawless(text: str, schema: StructType, options: str) -> str:
     The text is parsed as the first element of an array. It is exactly one value if the parser
     finds the closing element right behind it.
     """
-    wrapped = f"""concat('{{"_values":[', {text}, ',{{"_closing":""}}]}}')"""
-    envelope = record(_values=ArrayType(extended(schema, _closing=TEXT)), _flaw=TEXT)
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"_closing":"{_SEAL}"}}]}}')"""
+    envelope = record(**{_SEAL: ArrayType(extended(schema, _closing=TEXT))}, _flaw=TEXT)
     return _let(
         "parsed",
         f"from_json({wrapped}, '{_ddl(envelope)}', map({options}))",
-        "CASE WHEN parsed._flaw IS NULL AND get(parsed._values, 1)._closing IS NOT NULL"
-        " THEN parsed._values[0] END",
+        f"CASE WHEN parsed._flaw IS NULL AND get(parsed.{_SEAL}, 1)._closing = '{_SEAL}'"
+        f" THEN parsed.{_SEAL}[0] END",
     )
 
 
+def _parse_by_level(marked: str, kind: DataType) -> str:
+    """SQL that parses valid JSON one level at a time, so that a mismatch costs only its own place.
+
+    Each level comes out as text. To tell a string from the object or array that it may spell,
+    every string and name in ``marked`` must begin with an added ``=``.
+    """
+    if isinstance(kind, ArrayType):
+        items = f"from_json({marked}, 'array<string>', map({_STRICT}))"
+        parsed = f"transform({items}, item -> {_parse_by_level('item', kind.elementType)})"
+        return f"CASE WHEN startswith({marked}, '[') THEN {parsed} END"
+    if isinstance(kind, StructType):
+        texts = _ddl(record(**{f"={name}": TEXT for name in kind.names}))
+        fields = [f"'{f.name}', {_parse_by_level(f'level.`={f.name}`', f.dataType)}" for f in kind]
+        level = f"from_json({marked}, '{texts}', map({_STRICT}))"
+        parsed = _let("level", level, f"named_struct({', '.join(fields)})")
+        return f"CASE WHEN startswith({marked}, '{{') THEN {parsed} END"
+    return f"""regexp_replace({marked}, r'(?s)^=(.*)|(")={_REST_OF_STRING}', '$1$2$3')"""
+
+
 def _is_object(text: str) -> str:
     return f"{_parse_flawless(text, record(), _STRICT)} IS NOT NULL"
 
@@ -74,14 +100,15 @@ def parse_object(column: str, schema: StructType) -> Column:
     The struct has one more field than ``schema``, which is of no use to the caller.
     """
     text = f"string({column})"
-    result = _ddl(extended(schema, _closing=TEXT))
+    result = extended(schema, _closing=TEXT)
     quoted = f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
-    # A variant cast confines each mismatch to its place, but refuses names that occur twice.
-    piecewise = _let(
-        "quoted",
-        quoted,
-        f"coalesce(try_cast(try_parse_json(quoted) AS {result}), from_json(quoted, '{result}'))",
-    )
+    # A variant cast confines each mismatch to its place, but refuses names that occur twice and
+    # very deep nesting. Those documents are taken apart level by level.
+    from_brace = "substring(quoted, instr(quoted, '{'))"
+    marked = f"""regexp_replace({from_brace}, r'"{_REST_OF_STRING}', '"=$1')"""
+    by_level = _let("marked", marked, _parse_by_level("marked", result))
+    by_variant = f"try_cast(try_parse_json(quoted) AS {_ddl(result)})"
+    piecewise = _let("quoted", quoted, f"coalesce({by_variant}, {by_level})")
     return F.expr(
         f"CASE WHEN is_valid_utf8({text}) THEN coalesce("
         f"  {_parse_flawless(text, schema, _STRICT_WITHOUT_NUMBERS)},"
