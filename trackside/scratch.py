@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trackside.session import PARQUET_TIMESTAMPS, temporary_settings
+from trackside.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -74,6 +75,16 @@ def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return store(rows, scratch_folder(rows.sparkSession, "rows")), observation.get
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a new Parquet table, which is removed when the block ends."""
+    shared, _, name = scratch_folder(rows.sparkSession, "rows").rpartition("/")
+    try:
+        yield store(rows, f"{shared}/{name}")
+    finally:
+        Folder(rows.sparkSession, shared).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lost blocks are recomputed from their lineage."""

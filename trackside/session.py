@@ -30,6 +30,8 @@ PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS
 
 DEFAULTS = {
     **PARQUET_TIMESTAMPS,
+    # Streams take a small checkpoint in some micro-batches, and run for months.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Board data compresses about twentyfold, so a small piece of a file is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",

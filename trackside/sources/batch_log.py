@@ -67,7 +67,7 @@ class BatchLog:
             return None
         return Batch(**json.loads(self.folder.read_text(f"{_COMMITS}/{number}")))
 
-    def write(self, rows: DataFrame, number: int | None = None) -> int:
+    def write(self, rows: DataFrame, number: int | None = None, notes: Any = None) -> int:
         """Add a batch, by default under the next free number, and return its number.
 
         Writing a number that exists changes nothing, which makes a retried micro-batch harmless.
@@ -77,7 +77,7 @@ class BatchLog:
             # A stateful stream saves its state only when its micro-batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.commit(self.stage(rows, number))
+            self.commit(self.stage(rows, number)._replace(notes=notes))
         return number
 
     def stage(self, rows: DataFrame, number: int) -> Batch:

@@ -28,6 +28,19 @@ class Table(Protocol):
         """The current rows."""
 
 
+def in_time_order(rows: DataFrame, date: str, instant: Column | str) -> DataFrame:
+    """Arrange rows to be written by date: in few files, whose row groups span little time."""
+    return rows.hint("rebalance", date).sortWithinPartitions(date, instant)
+
+
+class Layout(NamedTuple):
+    """The folders of a table. Only ``overlapping`` ones share keys, and only within ``span_us``."""
+
+    separate: list[str]
+    overlapping: list[str]
+    span_us: tuple[int, int]
+
+
 class _Layer(NamedTuple):
     """What one upsert wrote to one date, and the span of time that the upsert's keys lie in."""
 
@@ -48,6 +61,15 @@ def _overlaps(layers: Iterable[_Layer]) -> Iterator[tuple[_Layer, _Layer]]:
             furthest = layer
 
 
+def _layout(layers: Sequence[_Layer]) -> Layout:
+    overlaps = list(_overlaps(layers))
+    involved = {layer.folder for pair in overlaps for layer in pair}
+    first_us = min((later.first_us for _, later in overlaps), default=0)
+    last_us = max((min(earlier.last_us, later.last_us) for earlier, later in overlaps), default=0)
+    separate = {layer.folder for layer in layers} - involved
+    return Layout(sorted(separate), sorted(involved), (first_us, last_us))
+
+
 class KeyedTable:
     """Upserts on Parquet, in folders named ``date_name`` by the UTC date of ``instant``.
 
@@ -72,9 +94,10 @@ class KeyedTable:
         self._log = BatchLog(spark, path, extended(schema, batch=LONG), divided_by=date_name)
         self._columns = schema.names
         self._key = key
+        self._date_name = date_name
         self._date = utc_date(instant).alias(date_name)
         self._instant = instant
-        self._preference = preference
+        self.preference = preference
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
@@ -92,7 +115,7 @@ class KeyedTable:
         span, instant_us = Observation(), F.unix_micros(self._instant)
         ends = F.min(instant_us).alias("first_us"), F.max(instant_us).alias("last_us")
         dated = rows.select(*self._columns, self._date).observe(span, *ends)
-        batch = self._log.stage(dated, version + 1)
+        batch = self._log.stage(in_time_order(dated, self._date_name, self._instant), version + 1)
         if not batch.parts and not emptied:
             self._log.discard(batch.folder)
             return
@@ -118,6 +141,11 @@ class KeyedTable:
         """The current rows, of all dates or only some. Later writes don't change the result."""
         return self._read_with_batches(self._layers(dates)).select(*self._columns)
 
+    def layout(self) -> Layout:
+        """Where the current rows lie, with full paths, for readers that do not use this class."""
+        *folders, span_us = _layout(self._layers())
+        return Layout(*[[self._log.folder / name for name in own] for own in folders], span_us)
+
     def read_changes(self, since_version: int) -> DataFrame:
         """The current rows, with the ``action`` since then: inserted, replaced or kept."""
         action = (
@@ -133,7 +161,7 @@ class KeyedTable:
         version = self.version()
         layers_of = Counter(layer.date for layer in self._layers(dates))
         if layered := [date for date, layers in layers_of.items() if layers > 1]:
-            self.replace_dates(layered, self.read(layered).hint("rebalance"), version)
+            self.replace_dates(layered, self.read(layered), version)
 
     def vacuum(self) -> list[str]:
         """Remove the superseded folders that this object wrote, and return the paths of the rest.
@@ -154,25 +182,21 @@ class KeyedTable:
 
     def _read_with_batches(self, layers: Sequence[_Layer]) -> DataFrame:
         """The current rows, with the ``batch`` that wrote each and their key's ``first_batch``."""
-        overlaps = list(_overlaps(layers))
-        if not overlaps:
-            return self._scan(layers)
-        involved = {layer for pair in overlaps for layer in pair}
-        first_us = min(later.first_us for _, later in overlaps)
-        last_us = max(min(earlier.last_us, later.last_us) for earlier, later in overlaps)
-        rows, contested = self._scan(involved), in_span(self._instant, first_us, last_us)
+        layout = _layout(layers)
+        if not layout.overlapping:
+            return self._scan(layout.separate)
+        rows, contested = self._scan(layout.overlapping), in_span(self._instant, *layout.span_us)
         return (
-            self._scan(set(layers) - involved)
+            self._scan(layout.separate)
             .unionByName(rows.where(~contested))
             .unionByName(self._winners(rows.where(contested)))
         )
 
-    def _scan(self, layers: Iterable[_Layer]) -> DataFrame:
-        rows = self._log.read_folders(sorted(layer.folder for layer in layers))
-        return rows.withColumn("first_batch", F.col("batch"))
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._log.read_folders(folders).withColumn("first_batch", F.col("batch"))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        best_first = [F.expr(term).desc_nulls_last() for term in (*self._preference, "batch")]
+        best_first = [F.expr(term).desc_nulls_last() for term in (*self.preference, "batch")]
         same_key = Window.partitionBy(*self._key).orderBy(*best_first)
         whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = rows.withColumns(
