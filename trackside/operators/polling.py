@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions.documents import is_json_object
 from trackside.operators.skew import Lookup
 from trackside.schemas import DIRECTIONS
+from trackside.session import shuffle_partitions
 
 # The API's query string, to be filled with a station id and a direction.
 QUERY_TEMPLATE = "?id=%s&arrdep=%s&format=json&alerts=true"
@@ -37,8 +38,11 @@ def poll_requests(station_list: DataFrame) -> DataFrame:
 
 def requests_of_runs(station_list: DataFrame, runs: DataFrame) -> DataFrame:
     """The requests of every run, where a run is a distinct ``(poller_id, cycle_no)``."""
-    cycles = Lookup(runs.select(*RUN_KEY).distinct(), ["poller_id"])
-    return cycles.join_to(poll_requests(station_list)).select(*REQUEST_KEY, "url")
+    # Runs are few bytes but many requests, so Spark must not merge their partitions.
+    tasks = shuffle_partitions(runs.sparkSession)
+    spread = runs.select(*RUN_KEY).distinct().repartition(tasks, *RUN_KEY)
+    requests = Lookup(poll_requests(station_list), ["poller_id"])
+    return requests.join_to(spread).select(*REQUEST_KEY, "url")
 
 
 def outcome(body_is_object: Column | None = None) -> Column:
@@ -72,32 +76,30 @@ def answers(requests: DataFrame, attempts: DataFrame) -> DataFrame:
         F.when(succeeded, F.col("body")).alias("body"),
     )
     asks_for = {direction: F.col("direction") == direction for direction in DIRECTIONS}
-    best = (
-        attempts.withColumn("outcome", outcome())
+    # Distinct attempts are found without their bodies, and join them for the one aggregation.
+    judged = attempts.withColumn("outcome", outcome()).withColumn("best", best_first)
+    counted = attempts.select(*REQUEST_KEY, "response_id").distinct()
+    best, is_try = F.col("best"), F.col("best").isNull()
+    polls = (
+        judged.select(*REQUEST_KEY, "best")
+        .unionByName(counted.drop("response_id"), allowMissingColumns=True)
         .groupBy(*POLL_KEY)
-        .agg(*[F.min(F.when(asks, best_first)).alias(f"best_{d}") for d, asks in asks_for.items()])
-    )
-    tries = (
-        attempts.select(*REQUEST_KEY, "response_id")
-        .distinct()
-        .groupBy(*POLL_KEY)
-        .agg(*[F.count_if(asks).alias(f"tries_{d}") for d, asks in asks_for.items()])
+        .agg(
+            *[F.min(F.when(asks, best)).alias(f"best_{d}") for d, asks in asks_for.items()],
+            *[F.count_if(asks & is_try).alias(f"tries_{d}") for d, asks in asks_for.items()],
+        )
     )
 
     def own(name: str) -> Column:
         return F.coalesce(*[F.when(asks, F.col(f"{name}_{d}")) for d, asks in asks_for.items()])
 
     # Bodies compress so well that Spark would take them for small enough to broadcast.
-    return (
-        requests.join(best.hint("merge"), list(POLL_KEY), "left")
-        .join(tries.hint("merge"), list(POLL_KEY), "left")
-        .select(
-            *REQUEST_KEY,
-            F.coalesce(own("best")["outcome"], F.lit("missing")).alias("outcome"),
-            F.coalesce(own("tries"), F.lit(0)).alias("attempts"),
-            own("best")["response_id"].alias("response_id"),
-            own("best")["body"].alias("body"),
-        )
+    return requests.join(polls.hint("merge"), list(POLL_KEY), "left").select(
+        *REQUEST_KEY,
+        F.coalesce(own("best")["outcome"], F.lit("missing")).alias("outcome"),
+        F.coalesce(own("tries"), F.lit(0)).alias("attempts"),
+        own("best")["response_id"].alias("response_id"),
+        own("best")["body"].alias("body"),
     )
 
 

@@ -7,13 +7,14 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -56,6 +57,15 @@ def attempt_log(spark: SparkSession, path: str) -> BatchLog:
 
 def http_get(url: str, deadline_s: float) -> tuple[int, bytes]:
     """The default transport. The deadline covers the whole body, however slowly it trickles in."""
+    # A socket's timeout starts anew with every read, so only a second thread can keep the time.
+    helper = ThreadPoolExecutor(1)
+    try:
+        return helper.submit(_download, url, deadline_s).result(deadline_s)
+    finally:
+        helper.shutdown(wait=False)
+
+
+def _download(url: str, deadline_s: float) -> tuple[int, bytes]:
     give_up_at = time.monotonic() + deadline_s
     request = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
@@ -126,7 +136,9 @@ class HttpApi:
         started = time.monotonic()
         try:
             row["status"], body = self.transport(self.base_url + request["url"], DEADLINE_MS / 1000)
-            row["body"] = body.decode()
+            # An answer that is not UTF-8 did arrive. It is left without a body, which is a bad one.
+            with suppress(UnicodeDecodeError):
+                row["body"] = body.decode()
         except (OSError, HTTPException, ValueError) as failure:
             row["error"] = _describe(failure)
         row["elapsed_ms"] = int((time.monotonic() - started) * 1000)
