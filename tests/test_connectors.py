@@ -17,7 +17,7 @@ from pyspark.sql.datasource import (
 )
 
 from tests.building import arrival, at, history, messages, observation, values
-from trackside.schemas import BOARD_ROW, MESSAGE
+from trackside.schemas import BOARD_ROW, LONG, MESSAGE
 from trackside.sources.tables import CassandraTable, open_board_table
 from trackside.sources.topics import open_topic
 
@@ -34,13 +34,14 @@ class Recorder(DataSource, DataSourceReader, DataSourceWriter):
 
     def schema(self):
         self.note()
-        return "key binary, value binary, partition int, offset long, timestamp timestamp"
+        plain = "key binary, value binary, partition int, offset long, timestamp timestamp"
+        return f"{plain}, headers array<struct<key: string, value: binary>>"
 
     def reader(self, schema):
         return self
 
     def read(self, partition):
-        yield b"arrival", b"{}", 2, 7, at(0)
+        yield b"arrival", b"{}", 2, 7, at(0), [("sequence_no", b"41")]
 
     def writer(self, schema, overwrite):
         self.note(columns=schema.names, overwrite=overwrite)
@@ -63,6 +64,9 @@ def test_kafka_is_read_from_the_start_streamed_from_the_end_and_appended_to(spar
     reading = common | {"subscribe": "boards", "startingoffsets": "earliest"}
     assert json.loads(notes.read_text()) == reading
 
+    assert values(topic.read(sequence_no=LONG, other=LONG), "sequence_no", "other") == [(41, None)]
+    assert json.loads(notes.read_text()) == reading | {"includeheaders": "true"}
+
     assert topic.stream().columns == MESSAGE.names
     assert json.loads(notes.read_text()) == reading | {"startingoffsets": "latest"}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackside.operators.encoding import keyed_by_station
 from trackside.operators.parsing import ROUTES_WITH_ENTRIES, route_messages
-from trackside.scratch import store
+from trackside.scratch import store, stored_briefly
 from trackside.sources.topics import Topic
 
 
@@ -25,7 +25,13 @@ def route_and_quarantine(messages: DataFrame, path: str) -> DataFrame:
 
 
 def rekey_by_station(messages: DataFrame, topic: Topic, stationless_path: str) -> None:
-    """Publish the messages keyed by station, and store those that name none, with a reason."""
+    """Publish the messages keyed by station, and store those that name none, with a reason.
+
+    In a message folder, a station's offsets follow its ``sequence_no``. A broker interleaves the
+    tasks that write a busy station, so its consumers read ``stream(sequence_no=LONG)``.
+    """
     rekeyed, stationless = keyed_by_station(messages)
     store(stationless, stationless_path)
-    topic.publish(rekeyed)
+    # Sorting reads its input twice.
+    with stored_briefly(rekeyed) as numbered:
+        topic.publish(numbered.orderBy("key", "sequence_no"))

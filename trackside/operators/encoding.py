@@ -14,8 +14,7 @@ from trackside.schemas import DIRECTIONS, MESSAGE_ID, SIDE_COLUMNS, STATION_DESC
 def keyed_by_station(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The messages re-keyed by their station, and those that name none, with a ``reason``.
 
-    ``sequence_no`` numbers each station's messages as they arrived, and they are written in that
-    order. A busy station is written by many tasks, so its consumers go by the number.
+    ``sequence_no`` numbers each station's messages as they arrived.
     """
     located = with_header(messages, "id")
     by_station = Ordered(located, ["id"], ["appended_at", *MESSAGE_ID])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trackside.jobs import republishing
 from trackside.operators import encoding, pairing, parsing
 from trackside.reports import payloads, topic_health
-from trackside.schemas import ARRIVAL, BOARD_KEY, DEPARTURE, MESSAGE_ID
+from trackside.schemas import ARRIVAL, BOARD_KEY, DEPARTURE, INSTANT, LONG, MESSAGE_ID, TEXT
 from trackside.scratch import scratch_folder
 from trackside.sources.datasets import HISTORY, MESSAGES
 from trackside.sources.topics import MessageFolder
@@ -57,7 +58,7 @@ def rekey_topic_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "rekeyed")
     topic = MessageFolder(spark, f"{folder}/topic")
     republishing.rekey_by_station(MESSAGES.read(spark, data_dir), topic, f"{folder}/stationless")
-    return topic.read().select(
+    return topic.read(source_partition=LONG, source_offset=LONG, sequence_no=LONG).select(
         F.col("source_partition").alias("msg_partition"),
         F.col("source_offset").alias("msg_offset"),
         F.col("key").cast("string"),
@@ -71,7 +72,8 @@ def republish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = MessageFolder(spark, scratch_folder(spark, "republished"))
     topic.publish(encoding.history_to_messages(HISTORY.read(spark, data_dir)))
     key, value = F.col("key").cast("string"), F.col("value").cast("string")
-    return topic.read().select("timestamp", "id", key, "vehicles", value)
+    published = topic.read(timestamp=INSTANT, id=TEXT, vehicles=ArrayType(TEXT))
+    return published.select("timestamp", "id", key, "vehicles", value)
 
 
 def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,25 @@ from trackside.jobs import poller
 from trackside.operators import polling
 from trackside.reports import polling as reports
 from trackside.reports import stations
+from trackside.schemas import LONG, TEXT
 from trackside.scratch import scratch_folder
 from trackside.sources.datasets import HISTORY, RESPONSES, STATION_LIST, recorded_runs
+from trackside.sources.station_lists import TEXT_FORMS, read_station_list, write_station_list
 from trackside.sources.topics import MessageFolder
 
 
+def load_station_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the station lists as JSON and as CSV, and count the ids that each form gives back."""
+    folder, loaded = scratch_folder(spark, "lists"), []
+    for form in TEXT_FORMS:
+        path = f"{folder}/stations.{form}"
+        write_station_list(STATION_LIST.read(spark, data_dir), path)
+        loaded.append(read_station_list(spark, path).withColumn("list_format", F.lit(form)))
+    named = DataFrame.union(*loaded).where(F.col("station_id") != "")
+    listings = named.groupBy("list_format", "poller_id", "station_id")
+    return listings.agg(F.count("*").alias("times_listed"))
+
+
 def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One API request per poller, listed station and direction."""
     return polling.poll_requests(STATION_LIST.read(spark, data_dir))
@@ -29,7 +43,8 @@ def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = MessageFolder(spark, scratch_folder(spark, "topic"))
     poller.poll_and_publish(*recorded_runs(spark, data_dir), topic)
     key, value = F.col("key").cast("string"), F.col("value").cast("string")
-    return topic.read().select(*polling.POLL_KEY, key, "response_id", value)
+    published = topic.read(poller_id=LONG, cycle_no=LONG, station_id=TEXT, response_id=LONG)
+    return published.select(*polling.POLL_KEY, key, "response_id", value)
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

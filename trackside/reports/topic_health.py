@@ -49,8 +49,8 @@ def topic_partition_load(messages: DataFrame) -> DataFrame:
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that a partition lacks, with when the messages around them were appended.
 
-    A run from offset 0 is what retention has deleted. In an archive or another copy of the topic,
-    the other runs are messages that may have been lost.
+    A run from offset 0 has ``expired``: retention deleted it. In an archive or another copy of the
+    topic, the other runs are messages that may have been lost.
     """
     positions = messages.select(*MESSAGE_ID, "appended_at")
     expected_offset = F.coalesce(F.col("previous.msg_offset") + 1, F.lit(0))
@@ -63,6 +63,7 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
             (F.col("msg_offset") - expected_offset).alias("offsets"),
             F.col("previous.appended_at").alias("appended_before"),
             F.col("appended_at").alias("appended_after"),
+            F.col("previous").isNull().alias("expired"),
         )
         .where(F.col("offsets") > 0)
     )

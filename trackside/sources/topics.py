@@ -7,16 +7,22 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
-from trackside.schemas import MESSAGE
-from trackside.sources.batch_log import BatchLog, no_rows
+from trackside.operators.skew import salt
+from trackside.schemas import MESSAGE, extended
+from trackside.scratch import stored_briefly
+from trackside.sources.batch_log import BatchLog
 
 # Later than any time that a board can state: the start of the year 10001.
 _END_OF_TIME_S = 253_433_923_200
 # One blank entry per direction, so that the end record reaches every branch of a stream.
 _END_VALUE = '{"arrivals":{"arrival":[{}]},"departures":{"departure":[{}]}}'
+_SHIFT = pa.schema([("_task", pa.int32()), ("msg_partition", pa.int64()), ("_shift", pa.int64())])
 
 
 def end_of_time() -> Column:
@@ -46,44 +52,73 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append rows of binary ``key`` and ``value``. Further columns travel along."""
 
-    def read(self) -> DataFrame:
-        """All retained messages."""
+    def read(self, **further: DataType) -> DataFrame:
+        """All retained messages, with the ``further`` columns named; null where one is lacking."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, **further: DataType) -> DataFrame:
+        """The messages as a stream, with the ``further`` columns named."""
 
 
 class MessageFolder:
-    """A topic kept as Parquet files. Each publication is a partition of its own."""
+    """A topic kept as Parquet files. The first publication fixes its number of ``partitions``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A key always goes to the same partition, where offsets count from 0 without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 8) -> None:
         self._spark = spark
         self._log = BatchLog(spark, path, MESSAGE)
+        self._partitions = partitions
 
     def publish(self, messages: DataFrame) -> None:
-        """Append rows of binary ``key`` and ``value``, all at once. Further columns are kept."""
+        """Append rows of binary ``key`` and ``value``, all at once. Further columns are kept.
+
+        Offsets follow the order of the rows. Each task numbers its own, and is given a range of
+        offsets in each partition, so nothing is shuffled and a hot key stays spread.
+        """
         number = self._log.latest() + 1
-        position = {
-            "msg_partition": F.lit(number).cast("long"),
-            "msg_offset": F.monotonically_increasing_id(),
-            "appended_at": F.current_timestamp(),
-        }
-        self._log.write(messages.withColumns(position), number)
+        ends = self._end_offsets(number - 1)
+        partition = salt([F.coalesce("key", "value")], len(ends)).cast("long")
+        place = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        numbered = (
+            messages.withColumns({"msg_partition": partition, **place})
+            .sortWithinPartitions("msg_partition", "_row")
+            .withColumns(place)
+        )
+        with stored_briefly(numbered) as rows:
+            runs = rows.groupBy("_task", "msg_partition").agg(F.min("_row"), F.count("*"))
+            shifts = []
+            for task, own, first_row, count in sorted(runs.collect()):
+                shift = ends[own] - first_row
+                shifts.append({"_task": task, "msg_partition": own, "_shift": shift})
+                ends[own] += count
+            # One short row for each task and partition.
+            shifts = F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFT)))
+            position = {
+                "msg_offset": F.col("_row") + F.col("_shift"),
+                "appended_at": F.current_timestamp(),
+            }
+            placed = rows.join(shifts, ["_task", "msg_partition"]).withColumns(position)
+            self._log.write(placed.drop(*place, "_shift"), number, notes=ends)
 
     def close(self) -> None:
         """End the topic for good. Jobs with a watermark treat anything after this as late."""
-        self._log.write(end_record(self._spark))
+        self._log.write(end_record(self._spark), notes=self._end_offsets(self._log.latest()))
+
+    def read(self, **further: DataType) -> DataFrame:
+        """All messages, with the ``further`` columns named."""
+        return self._with(further).read().where(~is_end_record())
 
-    def read(self) -> DataFrame:
-        """All messages, with the further columns they were published with."""
-        paths = [self._log.folder / name for name in self._log.folders()]
-        if not paths:
-            return no_rows(self._spark, MESSAGE)
-        return self._spark.read.parquet(*paths).where(~is_end_record())
+    def stream(self, **further: DataType) -> DataFrame:
+        """The messages as a stream, from the first one on, with the ``further`` columns named."""
+        return self._with(further).stream()
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the first one on."""
-        return self._log.stream()
+    def _with(self, further: Mapping[str, DataType]) -> BatchLog:
+        return BatchLog(self._spark, self._log.folder.path, extended(MESSAGE, **further))
+
+    def _end_offsets(self, number: int) -> list[int]:
+        batch = self._log.batch(number)
+        return (batch and batch.notes) or [0] * self._partitions
 
 
 @dataclass(frozen=True)
@@ -113,15 +148,23 @@ class KafkaTopic:
         writer = records.write.format(self.source).options(**self._options(topic=self.name))
         writer.mode("append").save()
 
-    def read(self) -> DataFrame:
-        """All retained messages."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return _from_kafka(self.spark.read.format(self.source).options(**options).load())
+    def read(self, **further: DataType) -> DataFrame:
+        """All retained messages, with the headers named in ``further`` as columns."""
+        return self._load(self.spark.read, "earliest", further)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **further: DataType) -> DataFrame:
         """New messages as a stream. A job with saved progress resumes from there instead."""
-        options = self._options(subscribe=self.name, startingOffsets="latest")
-        return _from_kafka(self.spark.readStream.format(self.source).options(**options).load())
+        return self._load(self.spark.readStream, "latest", further)
+
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        start: str,
+        further: Mapping[str, DataType],
+    ) -> DataFrame:
+        headers = {"includeHeaders": "true"} if further else {}
+        options = self._options(subscribe=self.name, startingOffsets=start, **headers)
+        return _from_kafka(reader.format(self.source).options(**options).load(), further)
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
@@ -131,13 +174,19 @@ def _as_bytes(column: str) -> Column:
     return F.col(column).cast("string").cast("binary")
 
 
-def _from_kafka(records: DataFrame) -> DataFrame:
+def _header(name: str) -> Column:
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+
+
+def _from_kafka(records: DataFrame, further: Mapping[str, DataType]) -> DataFrame:
     return records.select(
         F.col("partition").cast("long").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("appended_at"),
         "key",
         "value",
+        *[_header(name).try_cast(kind).alias(name) for name, kind in further.items()],
     )
 
 
