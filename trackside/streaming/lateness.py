@@ -6,6 +6,8 @@ happen to end. The gate applies the same idea in a way that depends on the messa
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from trackside.operators.progress import (
     reached_by,
     with_timing,
 )
+from trackside.operators.skew import Lookup
 from trackside.schemas import INSTANT, INT, LONG, MESSAGE, MESSAGE_ID, TEXT, extended, record
 from trackside.scratch import cached
 from trackside.sources.batch_log import BatchLog
@@ -28,8 +31,16 @@ _JUDGED = extended(
 )
 # For each minute of appending: its watermark, and how far each direction had come by its end.
 _PROGRESS = record(minute=LONG, watermark_at=INSTANT, arrival=INSTANT, departure=INSTANT)
-# Two would do for a stream in strict order. More allow for a partition that is read behind others.
-_MINUTES_CARRIED = 1440
+
+
+class _Coverage(NamedTuple):
+    """A batch of progress has all minutes from ``first_minute`` on, and a sum of those before.
+
+    These are found in the batch ``earlier``, and so on backwards; -1 ends the chain.
+    """
+
+    first_minute: int
+    earlier: int
 
 
 class LatenessGate:
@@ -76,12 +87,27 @@ class LatenessGate:
         return self.read().agg(F.sum("entries")).first()[0] or 0
 
     def _judge(self, batch: DataFrame, number: int) -> None:
-        carried = self._progress.read(number - 1).orderBy(F.desc("minute")).limit(_MINUTES_CARRIED)
         with cached(with_timing(batch)) as messages:
-            reached = reached_by(messages).unionByName(carried.drop("watermark_at"))
-            self._progress.write(progress_by_minute(reached, self._lateness_s), number)
-            # One short row per minute: 20 MB if a single micro-batch spanned a whole year.
-            watermarks = F.broadcast(self._progress.read(number).select("minute", "watermark_at"))
+            self._record_progress(reached_by(messages), number)
+            watermarks = self._progress.read(number).select("minute", "watermark_at")
             verdict = F.when(is_behind_watermark(), "late").otherwise("passed").alias("verdict")
-            judged = messages.join(watermarks, "minute").select(*_JUDGED.names, verdict)
-            self._judged.write(judged, number)
+            judged = Lookup(watermarks, ["minute"]).join_to(messages)
+            self._judged.write(judged.select(*_JUDGED.names, verdict), number)
+
+    def _record_progress(self, reached: DataFrame, number: int) -> None:
+        """Write the minutes that a micro-batch can change: its earliest, however old, and on."""
+        (first_minute,) = reached.agg(F.min("minute")).first()
+        needed, earlier = [], number - 1
+        while batch := self._progress.batch(earlier):
+            needed.append(batch.folder)
+            coverage = _Coverage(*batch.notes)
+            first_minute = coverage.first_minute if first_minute is None else first_minute
+            if coverage.first_minute <= first_minute:
+                break
+            earlier = coverage.earlier
+        coverage = _Coverage(first_minute or 0, earlier)
+        minute = F.greatest("minute", F.lit(coverage.first_minute - 1))
+        known = self._progress.read_folders(needed).withColumn("minute", minute)
+        known = known.drop("watermark_at")
+        progress = progress_by_minute(reached.unionByName(known), self._lateness_s)
+        self._progress.write(progress, number, coverage)
