@@ -1,14 +1,14 @@
 """Alerts that depend on the order of events: trains that become late, and boards that go silent.
 
 Messages don't arrive in snapshot order. Both jobs therefore aggregate under a watermark first,
-which releases each snapshot time once and in order. They then continue from the rows that the
-previous micro-batch carried over. Log and carried rows are written in one step, so a retry
-neither repeats an alert nor forgets one.
+which releases each snapshot time once and in order. They then continue from the rows that earlier
+micro-batches carried over. Log and carried rows are written in one step, so a retry neither
+repeats an alert nor forgets one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 from trackside.functions.times import MINUTE_S, plus_seconds, seconds_between
 from trackside.operators.parsing import board_entries, each_board, with_header
 from trackside.schemas import DEPARTURE, INSTANT, INT, LATE_S, TEXT, record
+from trackside.scratch import cached
 from trackside.sources.batch_log import BatchLog
+from trackside.sources.tables import KeyedTable
+from trackside.streaming.live_tables import compact_now_and_then
 from trackside.streaming.runtime import (
     CONTINUOUSLY,
     EVENT_TIME,
@@ -55,8 +58,9 @@ class DelayAlerts:
     """Raises an alert when a departure's delay reaches one level, and clears it at a lower one.
 
     Delays between the two levels change nothing, so an alert doesn't flap. A train that leaves
-    late is never cleared; a job that runs for good should set ``forget_after_s`` to let go of
-    such alerts once their last reading is that old.
+    late is never cleared; with ``forget_after_s``, an alert lapses once its last reading is that
+    old. Alerts are kept in a table by listed date, of which a micro-batch reads its own dates and
+    writes its own departures.
     """
 
     _DEPARTURE = ("id", "vehicle", "timedep")
@@ -73,7 +77,10 @@ class DelayAlerts:
         forget_after_s: int | None = None,
         lateness_s: int = LATENESS_S,
     ) -> None:
-        self._journal = _Journal(spark, path, self._ACTION)
+        self._journal = _Journal(spark, f"{path}/log", self._ACTION)
+        self._states = KeyedTable(
+            spark, f"{path}/states", self._ACTION, self._DEPARTURE, "service_date", F.col("timedep")
+        )
         self._raise_at_s = raise_at_s
         self._clear_at_s = clear_at_s
         self._forget_after_s = forget_after_s
@@ -105,25 +112,36 @@ class DelayAlerts:
 
     def open_alerts(self) -> DataFrame:
         """The departures that are under alert now, with the last reading that confirmed it."""
-        return self._journal.carried_now().drop("action")
+        states = self._states.read()
+        newest = states.agg(F.max("timestamp")).scalar()
+        return states.where(self._is_open(F.struct("action", "timestamp"), newest)).drop("action")
+
+    def _is_open(self, state: Column, now: Column) -> Column:
+        is_raised = state["action"].eqNullSafe("raised")
+        if self._forget_after_s is None:
+            return is_raised
+        return is_raised & (plus_seconds(state["timestamp"], self._forget_after_s) >= now)
 
     def _advance(self, readings: DataFrame, number: int) -> None:
-        carried = self._journal.carried_into(number)
-        if self._forget_after_s is not None:
-            newest = carried.agg(F.max("timestamp")).scalar()
-            carried = carried.where(plus_seconds("timestamp", self._forget_after_s) >= newest)
         in_order = Window.partitionBy(*self._DEPARTURE).orderBy("timestamp")
-        state_before = F.lag("action", default="cleared").over(in_order)
-        changes = F.col("is_new") & (F.col("action") != state_before)
-        stays_open = (F.col("action") == "raised") & F.lead("action").over(in_order).isNull()
-        parts = F.array_compact(F.array(F.when(changes, _LOGGED), F.when(stays_open, _CARRIED)))
-        rows = (
-            readings.withColumn("is_new", F.lit(True))
-            .unionByName(carried.withColumn("is_new", F.lit(False)))
-            .withColumn("parts", parts)
-            .withColumn("part", F.explode("parts"))
-        )
-        self._journal.write(rows, number)
+        before = F.lag(F.struct("action", "timestamp")).over(in_order)
+        is_raised = F.col("action") == "raised"
+        changes = F.col("is_new") & (is_raised != self._is_open(before, F.col("timestamp")))
+        is_last = F.lead("action").over(in_order).isNull()
+        to_store = is_last & (is_raised | ~F.first("is_new").over(in_order))
+        parts = F.array_compact(F.array(F.when(changes, _LOGGED), F.when(to_store, _CARRIED)))
+        with cached(readings):
+            stored = self._states.read(self._states.dates_of(readings))
+            stored = stored.join(readings, list(self._DEPARTURE), "left_semi")
+            rows = (
+                readings.withColumn("is_new", F.lit(True))
+                .unionByName(stored.where(is_raised).withColumn("is_new", F.lit(False)))
+                .withColumn("parts", parts)
+                .withColumn("part", F.explode("parts"))
+            )
+            self._journal.write(rows, number)
+        self._states.upsert(self._journal.carried_into(number + 1))
+        compact_now_and_then(self._states, number)
 
 
 class SilenceAlerts:

@@ -24,6 +24,14 @@ _VERSIONS_KEPT = 10
 _BATCHES_PER_COMPACTION = 60
 
 
+def compact_now_and_then(table: KeyedTable, number: int) -> None:
+    """Keep down the layers of a table that every micro-batch writes to."""
+    if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+        # In this order, superseded files stay for readers until the next compaction.
+        table.vacuum()
+        table.compact()
+
+
 class LiveBoards:
     """Every station's newest board per direction. Boards of the same second are put together."""
 
@@ -108,10 +116,7 @@ class UnusualDelays:
             flagged = usual.join_to(batch).where(F.col("delay_s") > F.col("usual_delay_s"))
             names = {"listed_at": "timearr", "timestamp": "first_flagged", "delay_s": "max_delay_s"}
             self._merge(self._combined(flagged.withColumnsRenamed(names)))
-            if (number + 1) % _BATCHES_PER_COMPACTION == 0:
-                # In this order, superseded files stay for readers until the next compaction.
-                self._table.vacuum()
-                self._table.compact()
+            compact_now_and_then(self._table, number)
 
         return for_each_batch(entries, update, checkpoint, trigger)
 
