@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +39,9 @@ def utc_hour(instant: Column | str) -> Column:
     return F.floor(second_of_day(instant) / HOUR_S).cast("int")
 
 
-def midnight(date: Column | str) -> Column:
+def midnight(day: Column | str) -> Column:
     """The instant at which a UTC date begins."""
-    return F.timestamp_seconds(F.unix_date(date).cast("long") * DAY_S)
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_S)
 
 
 def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
@@ -61,6 +64,19 @@ def in_span(instant: Column, first_us: int, last_us: int) -> Column:
     return instant.between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us)))
 
 
+def on_dates(instant: Column, dates: Sequence[str]) -> Column:
+    """Whether the instant lies on one of some UTC dates, as ranges that a scan can skip by."""
+    days = sorted({(date.fromisoformat(each) - date(1970, 1, 1)).days for each in dates})
+
+    def on_days(own: Sequence[int]) -> Column:
+        if own[-1] - own[0] >= len(own):
+            return on_days(own[: len(own) // 2]) | on_days(own[len(own) // 2 :])
+        day_us = DAY_S * MICROS_PER_S
+        return in_span(instant, own[0] * day_us, (own[-1] + 1) * day_us - 1)
+
+    return on_days(days) if days else F.lit(False)
+
+
 def _wall_clock(instant: Column | str, zone: str) -> Column:
     since_epoch = F.unix_seconds(instant).cast("interval second")
     in_utc = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions.times import HOUR_S, plus_seconds, utc_date, within
 from trackside.operators.stops import stop_events
 from trackside.schemas import BOARD_KEY
+from trackside.scratch import stored_briefly
 from trackside.sources.tables import KeyedTable
 
 
@@ -45,8 +46,9 @@ def unchanged_intervals(history: DataFrame, gap_s: int = 300) -> DataFrame:
 def expire_observations(table: KeyedTable, keep_s: int = 72 * HOUR_S) -> None:
     """Delete the rows over ``keep_s`` older than the newest, except each stop's last observation.
 
-    Per-train statistics are built from last observations, so they survive. Dates after the cutoff
-    are not rewritten. ``table.vacuum()`` frees the space afterwards.
+    Per-train statistics are built from last observations, so they survive. Finding them takes the
+    keys and listed times of all rows, since any later row can outdate one. Only the dates that lose
+    a row are read whole and rewritten. ``table.vacuum()`` frees the space afterwards.
     """
     version, history = table.version(), table.read()
     cutoff = plus_seconds(F.max("timestamp"), -keep_s)
@@ -55,9 +57,14 @@ def expire_observations(table: KeyedTable, keep_s: int = 72 * HOUR_S) -> None:
         return
     old_dates = [date for date in table.dates() if date <= cutoff_date.isoformat()]
     is_old = F.col("timestamp") < F.timestamp_micros(F.lit(cutoff_us))
-    last_observations = (
-        stop_events(history).withColumnRenamed("last_seen", "timestamp").where(is_old)
-    )
-    rows = table.read(old_dates)
-    spared = rows.where(is_old).join(last_observations, list(BOARD_KEY), "left_semi")
-    table.replace_dates(old_dates, rows.where(~is_old).unionByName(spared), version)
+    key, day = list(BOARD_KEY), utc_date("timestamp").cast("string")
+    last = stop_events(history).withColumnRenamed("last_seen", "timestamp").where(is_old)
+    with stored_briefly(last.select(*key).distinct()) as spared:
+        held, staying = (
+            dict(rows.groupBy(day).count().collect())
+            for rows in (table.read(old_dates).where(is_old), spared)
+        )
+        if losing := [date for date, count in held.items() if count > staying.get(date, 0)]:
+            rows = table.read(losing)
+            thinned = rows.where(is_old).join(spared, key, "left_semi")
+            table.replace_dates(losing, rows.where(~is_old).unionByName(thinned), version)

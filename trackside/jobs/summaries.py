@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.functions.times import midnight, utc_date
+from trackside.functions.times import midnight, on_dates, utc_date
 from trackside.operators.upserts import winning_writes, with_time_span
 from trackside.reports.punctuality import daily_punctuality
 from trackside.schemas import BOARD_KEY, DATE, LONG, TEXT, record
@@ -37,5 +37,5 @@ def refresh_daily_punctuality(summary: KeyedTable, stored: DataFrame, writes: Da
     if not dates:
         return
     kept = stored.where(~in_span).unionByName(at_risk.join(winners, key, "left_anti"))
-    on_those_dates = utc_date("timearr").isin([F.lit(date).cast("date") for date in dates])
+    on_those_dates = on_dates(F.col("timearr"), dates)
     summary.replace_dates(dates, daily_punctuality(kept.unionByName(winners).where(on_those_dates)))
