@@ -3,38 +3,111 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.functions.times import DAY_S, MICROS_PER_S, utc_date
-from trackside.schemas import BOARD_ROW
+from trackside.schemas import BOARD_KEY, BOARD_ROW
 from trackside.session import PARQUET_TIMESTAMPS, temporary_settings
+from trackside.sources.tables import KeyedTable, in_time_order
 
-# What a dashboard asks for. The condition on the date is what keeps other dates from being read.
+_COLUMNS = ", ".join(BOARD_ROW.names)
+_EDITION = "trackside.edition"
+
+# What a dashboard asks for. The condition on the date keeps other dates' files from being opened.
 ROWS_SINCE = f"""
-SELECT {", ".join(BOARD_ROW.names)}
-FROM IDENTIFIER(:table)
+SELECT {_COLUMNS}
+FROM IDENTIFIER(:by_date)
 WHERE snapshot_date >= date_from_unix_date(:since_day) AND timestamp > timestamp_micros(:since_us)
 """
 
+# What a client asks to see whether each station is loading.
+STATION_TOTALS = """
+SELECT id, count(*) AS observations, count(timearr, timedep) AS paired,
+       coalesce(sum(delayarr), 0) AS delayarr_sum_s, coalesce(sum(delaydep), 0) AS delaydep_sum_s,
+       max(timestamp) AS last_seen
+FROM IDENTIFIER(:table)
+GROUP BY id
+"""
+
 _NEWEST_SNAPSHOT = """
 SELECT unix_micros(max(timestamp))
-FROM IDENTIFIER(:table)
-WHERE snapshot_date = (SELECT max(snapshot_date) FROM IDENTIFIER(:table))
+FROM IDENTIFIER(:by_date)
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM IDENTIFIER(:by_date))
 """
 
 
 def publish_table(rows: DataFrame, name: str, path: str) -> None:
     """Store board rows in the new folder ``path``, and give them the catalog name ``name``.
 
-    The 21 columns are followed by the partition column ``snapshot_date``. The name is a view, so
-    publishing again switches all clients over in one step and leaves the earlier files alone.
+    The name shows the 21 columns. No file has rows of two dates, so a range of ``timestamp`` reads
+    no rows of other dates. ``<name>_by_date`` adds ``snapshot_date``, and a condition on that
+    spares their files even being listed.
+
+    Both names are views. Publishing again switches the clients over, and takes the earlier edition
+    out of the catalog. Its files are left alone.
     """
     spark, edition = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
     dated = rows.select(*BOARD_ROW.names, utc_date("timestamp").alias("snapshot_date"))
     with temporary_settings(spark, PARQUET_TIMESTAMPS):
-        dated.write.saveAsTable(edition, "parquet", partitionBy="snapshot_date", path=path)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {edition}")
+        writer = in_time_order(dated, "snapshot_date", "timestamp").write
+        writer.saveAsTable(edition, "parquet", partitionBy="snapshot_date", path=path)
+    exists = spark.catalog.tableExists(name)
+    earlier = exists and dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_EDITION)
+    spark.sql(f"CREATE OR REPLACE VIEW {name}_by_date AS SELECT * FROM {edition}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_EDITION}' = '{edition}')"
+        f" AS SELECT {_COLUMNS} FROM {edition}"
+    )
+    if earlier:
+        spark.sql(f"DROP TABLE IF EXISTS {earlier}")
+
+
+class NamedTable:
+    """A Parquet board table under a catalog name that shows every finished upsert.
+
+    The name is a view of the table's own files. It is redefined with each upsert, in one step.
+    """
+
+    def __init__(self, spark: SparkSession, table: KeyedTable, name: str) -> None:
+        self._spark, self._table, self._name = spark, table, name
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._current_rows()}")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, and show them to the clients."""
+        self._table.upsert(rows)
+        self._spark.sql(f"ALTER VIEW {self._name} AS {self._current_rows()}")
+
+    def read(self) -> DataFrame:
+        """The rows that a client sees."""
+        return self._spark.table(self._name)
+
+    def _current_rows(self) -> str:
+        separate, overlapping, (first_us, last_us) = self._table.layout()
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in BOARD_ROW]
+        parts = [f"SELECT {', '.join(nulls)} WHERE false"]
+        if separate:
+            parts.append(f"SELECT {_COLUMNS} FROM {_files_in(separate)}")
+        if overlapping:
+            files = _files_in(overlapping)
+            span = f"BETWEEN timestamp_micros({first_us}) AND timestamp_micros({last_us})"
+            batch = "bigint(regexp_extract(_metadata.file_path, '.*/batch=([0-9]+)/'))"
+            best_first = ", ".join(f"{term} DESC" for term in (*self._table.preference, "batch"))
+            same_key = f"PARTITION BY {', '.join(BOARD_KEY)} ORDER BY {best_first}"
+            contested = f"SELECT *, {batch} AS batch FROM {files} WHERE timestamp {span}"
+            ranked = f"SELECT *, row_number() OVER ({same_key}) AS choice FROM ({contested})"
+            parts.append(f"SELECT {_COLUMNS} FROM {files} WHERE timestamp NOT {span}")
+            parts.append(f"SELECT {_COLUMNS} FROM ({ranked}) WHERE choice = 1")
+        return " UNION ALL ".join(parts)
+
+
+def _files_in(folders: Sequence[str]) -> str:
+    """SQL for the Parquet files of some folders, as one pattern."""
+    root = commonprefix(folders).rpartition("/")[0]
+    names = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
+    return f"parquet.`{root}/{{{names}}}`"
 
 
 def query_recent(
@@ -42,10 +115,11 @@ def query_recent(
 ) -> DataFrame:
     """Run a client's SQL ``statement`` about the last ``span_s`` before a table's newest snapshot.
 
-    The statement can use the parameters ``:table``, ``:since_day`` (days since 1970) and
-    ``:since_us`` (microseconds since 1970). They are constants, so Spark prunes by them.
+    The statement can use the parameters ``:table`` and ``:by_date`` (the two names), ``:since_day``
+    (days since 1970) and ``:since_us`` (microseconds). They are constants, so Spark prunes by them.
     """
-    (newest_us,) = spark.sql(_NEWEST_SNAPSHOT, {"table": name}).first()
+    names = {"table": name, "by_date": f"{name}_by_date"}
+    (newest_us,) = spark.sql(_NEWEST_SNAPSHOT, names).first()
     since_us = (newest_us or 0) - span_s * MICROS_PER_S
     since_day = since_us // (DAY_S * MICROS_PER_S)
-    return spark.sql(statement, {"table": name, "since_day": since_day, "since_us": since_us})
+    return spark.sql(statement, names | {"since_day": since_day, "since_us": since_us})
