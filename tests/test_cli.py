@@ -61,7 +61,28 @@ def test_every_monitor_can_be_watched_and_shown(spark, tmp_path, monitor):
     topic.close()
     main(["watch", monitor, "--once", *topic_and_work_dir(tmp_path)], spark)
     main(["show", monitor, "--work-dir", f"{tmp_path}/work", "--output", f"{tmp_path}/rows"], spark)
-    assert spark.read.parquet(f"{tmp_path}/rows").isEmpty() == (monitor == "late_boards")
+    finds_faults = monitor in ("late_boards", "future_boards")
+    assert spark.read.parquet(f"{tmp_path}/rows").isEmpty() == finds_faults
+
+
+def test_a_board_from_the_future_does_not_silence_a_guarded_monitor(spark, tmp_path):
+    topic, next_century = MessageFolder(spark, f"{tmp_path}/topic"), 100 * 365 * 86400
+    watch = ["watch", "closed_listings", "--once", "--max-ahead", "3600"]
+    for moments in [(5, next_century), (65,), (125, 900)]:
+        topic.publish(messages(spark, *map(arrival, moments)))
+        main([*watch, *topic_and_work_dir(tmp_path)], spark)
+    folder = f"{tmp_path}/work/closed_listings"
+    listings = spark.read.parquet(f"{folder}/result")
+    assert values(listings, "last_seen", "snapshots") == [(at(125), 3)]
+    assert spark.read.parquet(f"{folder}/future_boards/result").count() == 1
+
+
+def test_pairs_show_under_a_sql_name_at_once(spark, tmp_path):
+    topic = MessageFolder(spark, f"{tmp_path}/topic")
+    topic.publish(messages(spark, arrival(5), departure(8), arrival(5, vehicle="ALONE")))
+    stream = ["stream", "--once", "--pairs-at-once", "--sql-name", "live_boards"]
+    main([*stream, "--table", f"{tmp_path}/table", *topic_and_work_dir(tmp_path)], spark)
+    assert values(spark.newSession().table("live_boards"), "vehicle") == [("TR.1",)]
 
 
 def test_a_monitor_takes_its_parameters(spark, tmp_path):

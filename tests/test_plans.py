@@ -76,6 +76,13 @@ def test_loading_gives_the_table_of_the_consumed_messages(outcomes, data_dir, na
     assert_freshly_stamped(table)
 
 
+def test_a_pause_finds_all_pairs_written_and_the_newest_half_rows_waiting(spark, data_dir):
+    table = PLANS["stream_pairs_at_once"](spark, data_dir)
+    expected = connect(data_dir).sql(statement("unstamped_paused_table"))
+    assert_same_rows(without_stamps(table), expected)
+    assert_freshly_stamped(table)
+
+
 def test_replay_repairs_the_history_and_leaves_other_rows_as_they_are(spark, data_dir):
     merged = PLANS["replay_into_history"](spark, data_dir)
     expected = connect(data_dir).sql(statement("unstamped_replayed_history"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import time
 import urllib.error
 from functools import partial
 from urllib.parse import parse_qs, urlsplit
@@ -15,7 +16,7 @@ from tests.building import board, entry, frame, values
 from trackside.jobs import poller
 from trackside.operators import polling
 from trackside.plans import live
-from trackside.schemas import STATION_LIST
+from trackside.schemas import STATION_LIST, TEXT
 from trackside.session import temporary_settings
 from trackside.sources import api
 from trackside.sources.topics import MessageFolder
@@ -36,6 +37,8 @@ def answer_by_station(url: str, deadline_s: float) -> tuple[int, bytes]:
         return 503, b""
     if fault == "html":
         return 200, b"<html>"
+    if fault == "latin":
+        return 200, b'{"station":"\xe9"}'
     return 200, json.dumps(board(query["arrdep"], 5, entry(), stationinfo=query)).encode()
 
 
@@ -53,7 +56,7 @@ def test_ids_are_form_encoded_and_blank_ones_skipped(spark):
 
 def test_failures_are_recorded_and_only_some_are_retried(spark, tmp_path):
     source = api.HttpApi(BASE_URL, f"{tmp_path}/log", 2, 2, retries=1, transport=answer_by_station)
-    listed = stations(spark, "fine", "slow", "reset", "busy", "html")
+    listed = stations(spark, "fine", "slow", "reset", "busy", "html", "latin")
     requests = polling.poll_requests(listed).withColumn("cycle_no", F.lit(7).cast("long"))
     fetched = poller.fetch_boards(requests, source, f"{tmp_path}/answers")
     departures = fetched.where("direction = 'departure'")
@@ -61,6 +64,7 @@ def test_failures_are_recorded_and_only_some_are_retried(spark, tmp_path):
         ("busy", "http", 2),
         ("fine", "ok", 1),
         ("html", "bad_body", 1),
+        ("latin", "bad_body", 1),
         ("reset", "transport", 2),
         ("slow", "timeout", 2),
     ]
@@ -73,9 +77,8 @@ def test_only_stations_with_both_boards_are_published(spark, tmp_path):
     poller.poll_now(listed, source, topic)
     checkpoint = f"{tmp_path}/ticks"
     finish(poller.start_poller(spark, lambda: listed, source, topic, checkpoint, UNTIL_CAUGHT_UP))
-    assert values(topic.read(), "msg_partition", "station_id", "key") == [
-        (run, "fine", key) for run in (0, 1) for key in (b"arrival", b"departure")
-    ]
+    published = values(topic.read(station_id=TEXT), "station_id", "key")
+    assert published == [("fine", b"arrival")] * 2 + [("fine", b"departure")] * 2
     attempts = spark.read.parquet(f"{tmp_path}/log")
     assert attempts.count() == attempts.select("response_id").distinct().count() == 8
 
@@ -88,6 +91,21 @@ def test_a_live_run_brings_the_polled_boards_into_the_table(spark, tmp_path, mon
     assert values(table, "id", "vehicle", "delayarr", "delaydep") == [("fine", "TR.1", 120, 120)]
 
 
+@pytest.mark.parametrize("setting", [live.TOPIC_SETTING, live.TABLE_SETTING])
+def test_recorded_answers_never_reach_a_named_topic_or_table(spark, awkward_dir, tmp_path, setting):
+    with temporary_settings(spark, {setting: f"{tmp_path}/real"}):
+        with pytest.raises(ValueError, match=live.API_SETTING):
+            live.live_api_to_database(spark, awkward_dir)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_requests_of_one_busy_poller_are_made_by_all_tasks(spark):
+    runs = spark.range(1_000_000, numPartitions=1).selectExpr("1L AS poller_id", "id AS cycle_no")
+    requests = polling.requests_of_runs(stations(spark, "A"), runs)
+    sizes = values(requests.groupBy(F.spark_partition_id()).count(), "count")
+    assert [size for (size,) in sizes] == pytest.approx([500_000] * 4, rel=0.1)
+
+
 class Response(io.BytesIO):
     status = 200
 
@@ -99,6 +117,15 @@ def test_the_default_transport_keeps_to_its_deadline(monkeypatch):
         api.http_get(BASE_URL, -1)
 
 
+def test_the_default_transport_does_not_wait_out_a_stalled_read(monkeypatch):
+    monkeypatch.setattr(Response, "read1", lambda *_: time.sleep(3), raising=False)
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: Response())
+    started = time.monotonic()
+    with pytest.raises(TimeoutError):
+        api.http_get(BASE_URL, 0.1)
+    assert time.monotonic() - started < 2
+
+
 def test_the_default_transport_returns_a_refusal_as_its_status(monkeypatch):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO())

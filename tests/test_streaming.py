@@ -9,24 +9,43 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import arrival, at, board, departure, messages, place, values
+from tests.building import (
+    arrival,
+    at,
+    board,
+    departure,
+    encode,
+    entry,
+    frame,
+    messages,
+    place,
+    values,
+)
 from tests.comparing import assert_same_rows, connect
-from trackside.operators.pairing import board_rows
+from trackside.functions.times import DAY_S
+from trackside.operators.pairing import MATCH_KEY, board_rows
 from trackside.operators.parsing import board_entries
 from trackside.plans.sql import statement
 from trackside.reports.punctuality import usual_delays
-from trackside.schemas import MESSAGE_ID, STAMPS
+from trackside.schemas import MESSAGE, MESSAGE_ID, STAMPS
 from trackside.session import ROCKSDB_STATE, temporary_settings
+from trackside.sources.batch_log import BatchLog
 from trackside.sources.datasets import HISTORY, MESSAGES, WRITES
 from trackside.sources.tables import board_table, numbered_board_table
 from trackside.sources.topics import MessageFolder
 from trackside.streaming import topic_jobs
 from trackside.streaming.alerts import DelayAlerts, SilenceAlerts
-from trackside.streaming.board_job import pair_streams, start_board_job, start_table_sink
+from trackside.streaming.board_job import start_board_job, start_table_sink
 from trackside.streaming.lateness import LatenessGate
 from trackside.streaming.live_tables import LiveBoards, UnusualDelays
 from trackside.streaming.monitors import MONITORS
-from trackside.streaming.replay import Replay, in_arrival_order
+from trackside.streaming.pairs import PairLog, pair_streams
+from trackside.streaming.replay import (
+    STATE_BUDGET_SETTING,
+    Replay,
+    departures_lagging,
+    in_arrival_order,
+)
 from trackside.streaming.runtime import append_to_parquet, finish, for_each_batch, running
 
 
@@ -114,7 +133,7 @@ def test_cuts_inside_a_minute_change_neither_lateness_nor_the_table(spark, awkwa
 
     def start(stream: DataFrame) -> list:
         consumer = start_board_job(gate.passed(), table, f"{tmp_path}/rejects", f"{tmp_path}/main")
-        return [gate.start(stream, f"{tmp_path}/state"), *consumer]
+        return [gate.start(stream, f"{tmp_path}/state"), consumer]
 
     Replay(first_minutes, in_arrival_order, slices=12).run(start)
 
@@ -134,7 +153,7 @@ def test_a_backlog_that_was_published_at_once_is_replayed_in_even_slices(topic,
     def note(batch: DataFrame, _: int) -> None:
         batches.append(values(board_entries(batch), "timestamp"))
 
-    replay = Replay(topic.read(), slices=3, then_end=False)
+    replay = Replay(topic.read(), slices=3, end_records=0)
     replay.run(lambda stream: for_each_batch(stream, note, f"{tmp_path}/state"))
     assert [len(batch) for batch in batches] == pytest.approx([20] * 3, abs=1)
     assert [row for batch in batches for row in batch] == [(at(n),) for n in range(1, 61)]
@@ -176,14 +195,123 @@ def test_the_archive_stores_nothing_twice_after_a_crash(spark, topic, publish, t
     assert list(tmp_path.glob("archive/append_date=*/append_hour=*"))
 
 
-def test_a_repeat_is_recognised_in_a_later_micro_batch(spark, topic, publish, tmp_path):
-    unique = topic_jobs.distinct_messages(topic.stream())
-    with running(append_to_parquet(unique, f"{tmp_path}/unique", f"{tmp_path}/state")) as catch_up:
-        for documents in [[arrival(5), arrival(900)], [arrival(960)], [arrival(5), departure(5)]]:
+def test_repeats_and_new_values_are_told_apart_however_late(spark, topic, publish, tmp_path):
+    month = 30 * DAY_S
+    batches = [arrival(5), arrival(month)], [arrival(month + 60)], [arrival(5), departure(5)]
+    for documents in batches:
+        publish(*documents)
+        unique = topic_jobs.DistinctMessages(spark, f"{tmp_path}/unique")
+        finish(unique.start(topic.stream(), f"{tmp_path}/state"))
+        forget_last_commit(tmp_path / "state")
+    passed = values(unique.read(), "timestamp")
+    assert passed == [(at(seconds),) for seconds in (5, 5, month, month + 60)]
+
+
+def test_the_main_job_reads_once_and_holds_about_one_slice(spark, topic, publish, tmp_path):
+    publish(*[side(n * 60 + 5) for n in range(100) for side in (arrival, departure)])
+    table, queries, held = board_table(spark, f"{tmp_path}/table"), [], []
+    upsert = table.upsert
+
+    def note_state(rows: DataFrame) -> None:
+        held.append(spark.read.parquet(f"{tmp_path}/state/waiting").count())
+        upsert(rows)
+
+    def start(stream: DataFrame) -> list:
+        queries.append(start_board_job(stream, table, f"{tmp_path}/rejects", f"{tmp_path}/state"))
+        return queries
+
+    table.upsert = note_state
+    with temporary_settings(spark, {STATE_BUDGET_SETTING: "20"}):
+        Replay(topic.read(), end_records=1).run(start)
+    assert sum(progress.numInputRows for progress in queries[0].recentProgress) == 200 + 1
+    assert len(held) == 10 and max(held) <= 30
+    backfilled = board_rows(board_entries(topic.read()))
+    assert_same_rows(table.read().drop(*STAMPS), backfilled.drop(*STAMPS))
+
+
+def test_a_minute_waits_for_both_directions_and_then_rejects_its_boards(
+    spark, topic, publish, tmp_path
+):
+    table, rejects = board_table(spark, f"{tmp_path}/table"), f"{tmp_path}/rejects"
+    batches = [[arrival(5), arrival(600)], [departure(8), departure(119)], [departure(120)]]
+    with running(start_board_job(topic.stream(), table, rejects, f"{tmp_path}/state")) as catch_up:
+        for documents in batches:
+            assert table.read().isEmpty()
             publish(*documents)
             catch_up()
-    passed = values(spark.read.parquet(f"{tmp_path}/unique"), "timestamp")
-    assert passed == [(at(seconds),) for seconds in (5, 5, 900, 960)]
+        publish(arrival(59), arrival(60))
+        catch_up()
+    assert values(table.read(), "timestamp", "delaydep") == [(at(5), 60)]
+    assert values(spark.read.parquet(rejects), "reason", "value") == [("late", encode(arrival(59)))]
+
+
+def test_lagging_departures_make_a_stop_split_pairs(spark, sample_dir, tmp_path):
+    halves = []
+
+    def note(batch: DataFrame, _: int) -> None:
+        entries = board_entries(batch).withColumn("minute", F.date_trunc("minute", "timestamp"))
+        halves.append(values(entries.select("direction", *MATCH_KEY).dropna()))
+
+    replay = Replay(MESSAGES.read(spark, sample_dir), departures_lagging, end_records=0)
+    replay.run(lambda stream: for_each_batch(stream, note, f"{tmp_path}/state"))
+    waiting = {("departure", *key) for direction, *key in halves[0] if direction == "arrival"}
+    assert waiting & set(halves[1]) - set(halves[0])
+
+
+def test_the_pair_log_spreads_a_flood_of_differing_entries(spark, topic, publish, tmp_path):
+    pairs = PairLog(spark, f"{tmp_path}/log")
+    publish(board("arrival", 5, *[entry(delay=str(n)) for n in range(20_000)]))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for arrive in [lambda: None, lambda: publish(departure(8), departure(9)), topic.close]:
+            arrive()
+            finish(pairs.start(topic.stream(), f"{tmp_path}/state"))
+    assert values(pairs.read().groupBy("sides").count()) == [("both", 40_000)]
+    assert max(values(pairs.read().groupBy(F.input_file_name()).count(), "count")) <= (20_000,)
+
+
+def test_a_board_from_a_partition_that_lags_for_days_is_still_judged(spark, tmp_path):
+    def append(*timed: tuple[int, dict]) -> None:
+        rows = [{"appended_at": at(minute * 60), "value": encode(own)} for minute, own in timed]
+        source.write(frame(spark, rows, MESSAGE).fillna(0))
+        finish(gate.start(source.stream(), f"{tmp_path}/state"))
+
+    source = BatchLog(spark, f"{tmp_path}/in", MESSAGE)
+    gate = LatenessGate(spark, f"{tmp_path}/gate")
+    for minutes in (range(1500), range(1500, 3000), [3000]):
+        append(*[(n, side(n * 60)) for n in minutes for side in (arrival, departure)])
+    assert spark.read.parquet(f"{tmp_path}/gate/progress").where("batch = 2").count() == 2
+    append((10, arrival(479)), (10, arrival(480)))
+    assert values(gate.read(), "timestamp", "watermark_at") == [(at(479), at(480))]
+
+
+def test_windows_and_listings_at_their_boundaries(spark, topic, publish, tmp_path):
+    readings = [(0, "299"), (180, "300"), (180, "0"), (361, "60"), (362, None)]
+    publish(*[arrival(seconds, delay=delay) for seconds, delay in readings])
+    topic.close()
+    windows = MONITORS["delay_windows"](spark, f"{tmp_path}/windows", length_s=360, step_s=180)
+    listings = MONITORS["closed_listings"](spark, f"{tmp_path}/listings")
+    finish(windows.start(topic.stream(), f"{tmp_path}/a"))
+    finish(listings.start(topic.stream(), f"{tmp_path}/b"))
+    assert [row[2:] for row in values(windows.read())] == [
+        (at(-180), 1, 0, 299, 299),
+        (at(0), 3, 1, 599 / 3, 300),
+        (at(180), 3, 1, 120, 300),
+        (at(360), 1, 0, 60, 60),
+    ]
+    assert [row[3:] for row in values(listings.read())] == [
+        (at(0), at(180), 2, 300, 300),
+        (at(361), at(362), 2, None, 60),
+    ]
+
+
+def test_a_micro_batch_writes_only_the_alerts_that_it_touches(spark, topic, publish, tmp_path):
+    alerts = DelayAlerts(spark, f"{tmp_path}/alerts")
+    with running(alerts.start(topic.stream(), f"{tmp_path}/state")) as catch_up:
+        for number in range(4):
+            publish(departure(number * 100, delay="300", vehicle=f"TR.{number}"))
+            catch_up()
+    stored = values(spark.read.parquet(f"{tmp_path}/alerts/states"), "vehicle")
+    assert stored == values(alerts.open_alerts(), "vehicle") == [("TR.0",), ("TR.1",), ("TR.2",)]
 
 
 def test_alerts_follow_snapshot_order_and_do_not_flap(spark, topic, publish, tmp_path):

@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,28 +15,29 @@ from trackside.functions.times import HOUR_S
 from trackside.jobs.backfill import backfill
 from trackside.jobs.poller import poll_now, start_poller
 from trackside.jobs.retention import expire_observations
-from trackside.jobs.serving import publish_table
+from trackside.jobs.serving import NamedTable, publish_table
 from trackside.plans import catalog
-from trackside.schemas import STATION_LIST
 from trackside.session import ROCKSDB_STATE, create_session, temporary_settings
 from trackside.sources.api import HttpApi, attempt_log
-from trackside.sources.tables import board_table, open_board_table
+from trackside.sources.station_lists import read_station_list
+from trackside.sources.tables import KeyedTable, board_table, open_board_table
 from trackside.sources.topics import open_topic
 from trackside.streaming.board_job import start_board_job
 from trackside.streaming.lateness import LatenessGate
 from trackside.streaming.monitors import MONITORS
 from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, UNTIL_CAUGHT_UP, Trigger, running
+from trackside.streaming.topic_jobs import without_future_boards
 
 _SHARED_OPTIONS = {
     "--topic": "kafka://<servers>/<topic>, or a message folder",
     "--table": "cassandra://<keyspace>/<table>, or a Parquet folder",
-    "--stations": "Parquet rows of station_id and poller_id",
+    "--stations": "a .json array of ids, or .csv or Parquet of station_id, poller_id, description",
     "--work-dir": "a shared folder for checkpoints, logs, rejects and the monitors' results",
     "--output": "a new folder for the result; otherwise it is shown",
 }
 
 Command = Callable[[SparkSession, Namespace], None]
-StreamingJob = Callable[[Trigger], Sequence[StreamingQuery]]
+StreamingJob = Callable[[Trigger], StreamingQuery]
 
 
 def _keep_running(spark: SparkSession, jobs: Sequence[StreamingJob], once: bool) -> None:
@@ -46,7 +48,7 @@ def _keep_running(spark: SparkSession, jobs: Sequence[StreamingJob], once: bool)
             with temporary_settings(spark, ROCKSDB_STATE):
                 started = job(UNTIL_CAUGHT_UP if once else CONTINUOUSLY)
             stack.enter_context(running(started))
-            queries += started
+            queries.append(started)
             if once:
                 _wait_for(queries)
         _wait_for(queries)
@@ -65,49 +67,59 @@ def _emit(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
-def _station_list(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATION_LIST).parquet(path)
-
-
 def _poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the listed stations every minute, and publish the complete pairs of boards."""
     api = HttpApi(args.api, f"{args.work_dir}/attempts", args.tasks, args.connections, args.retries)
     topic = open_topic(spark, args.topic)
-
-    def read_station_list() -> DataFrame:
-        return _station_list(spark, args.stations)
-
+    if not (args.stations or args.station):
+        raise SystemExit("poll needs --stations or --station")
+    listed = partial(read_station_list, spark, args.stations, args.station)
     if args.once:
-        poll_now(read_station_list(), api, topic)
+        poll_now(listed(), api, topic)
     else:
-        _wait_for([start_poller(spark, read_station_list, api, topic, f"{args.work_dir}/poller")])
+        _wait_for([start_poller(spark, listed, api, topic, f"{args.work_dir}/poller")])
+
+
+def _guarded_topic(
+    spark: SparkSession, args: Namespace, folder: str
+) -> tuple[DataFrame, list[StreamingJob]]:
+    """The topic as a stream, and with ``--max-ahead`` the job that keeps what is left out of it."""
+    messages = open_topic(spark, args.topic).stream()
+    if args.max_ahead is None:
+        return messages, []
+    folder = f"{folder}/future_boards"
+    aside = MONITORS["future_boards"](spark, f"{folder}/result", ahead_s=args.max_ahead)
+    keep = partial(aside.start, messages, f"{folder}/checkpoint")
+    return without_future_boards(messages, args.max_ahead), [keep]
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Pair the topic's arrivals and departures into the board table as they come."""
-    messages, table = open_topic(spark, args.topic).stream(), open_board_table(spark, args.table)
-    rejects, checkpoint = f"{args.work_dir}/rejects", f"{args.work_dir}/checkpoint"
+    messages, jobs = _guarded_topic(spark, args, args.work_dir)
+    table = open_board_table(spark, args.table)
+    if args.sql_name:
+        if not isinstance(table, KeyedTable):
+            raise SystemExit("--sql-name is for Parquet tables; a database has its own names")
+        table = NamedTable(spark, table, args.sql_name)
     gate = LatenessGate(spark, f"{args.work_dir}/late_boards/result", args.lateness)
+    if args.keep_late:
+        jobs.append(partial(gate.start, messages, f"{args.work_dir}/late_boards/checkpoint"))
 
-    def judge(trigger: Trigger) -> list[StreamingQuery]:
-        return [gate.start(messages, f"{args.work_dir}/late_boards/checkpoint", trigger)]
-
-    def pair(trigger: Trigger) -> list[StreamingQuery]:
+    def pair(trigger: Trigger) -> StreamingQuery:
         source = gate.passed() if args.keep_late else messages
-        return start_board_job(source, table, rejects, checkpoint, args.lateness, trigger)
+        folders = f"{args.work_dir}/rejects", f"{args.work_dir}/checkpoint"
+        return start_board_job(source, table, *folders, args.lateness, trigger, args.pairs_at_once)
 
-    _keep_running(spark, [judge, pair] if args.keep_late else [pair], args.once)
+    _keep_running(spark, [*jobs, pair], args.once)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a monitor on the topic, such as the archive or the delay alerts."""
-    messages, folder = open_topic(spark, args.topic).stream(), f"{args.work_dir}/{args.monitor}"
+    folder = f"{args.work_dir}/{args.monitor}"
+    messages, jobs = _guarded_topic(spark, args, folder)
     monitor = MONITORS[args.monitor](spark, f"{folder}/result", **dict(args.set))
-
-    def follow(trigger: Trigger) -> list[StreamingQuery]:
-        return [monitor.start(messages, f"{folder}/checkpoint", trigger)]
-
-    _keep_running(spark, [follow], args.once)
+    follow = partial(monitor.start, messages, f"{folder}/checkpoint")
+    _keep_running(spark, [*jobs, follow], args.once)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +161,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         "history": ("table", lambda address: open_board_table(spark, address).read()),
         "messages": ("topic", lambda address: open_topic(spark, address).read()),
         "responses": ("work_dir", lambda folder: attempt_log(spark, f"{folder}/attempts").read()),
-        "station_list": ("stations", lambda path: _station_list(spark, path)),
+        "station_list": ("stations", lambda path: read_station_list(spark, path)),
     }
     report, inputs = catalog.reports()[args.report], {}
     for name in catalog.inputs_of(report):
@@ -194,7 +206,8 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, required=option in needs, help=_SHARED_OPTIONS[option])
         return added
 
-    poll = command("poll", _poll, needs=["--stations", "--topic", "--work-dir"])
+    poll = command("poll", _poll, needs=["--topic", "--work-dir"], takes=["--stations"])
+    poll.add_argument("--station", action="append", default=[], help="an id, if there is no list")
     poll.add_argument("--api", required=True, help="the URL that query strings are appended to")
     poll.add_argument("--tasks", type=int, default=2, help="tasks that send requests")
     poll.add_argument("--connections", type=int, default=1, help="parallel requests per task")
@@ -203,7 +216,9 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, needs=["--topic", "--table", "--work-dir"])
     stream.add_argument("--lateness", type=int, default=LATENESS_S, help="allowed, in seconds")
-    stream.add_argument("--keep-late", action="store_true", help="set late boards aside")
+    stream.add_argument("--keep-late", action="store_true", help="judge lateness per minute")
+    stream.add_argument("--pairs-at-once", action="store_true", help="let only half-rows wait")
+    stream.add_argument("--sql-name", help="a catalog name that shows every micro-batch")
 
     watch = command("watch", _watch, needs=["--topic", "--work-dir"])
     watch.add_argument(
@@ -219,6 +234,9 @@ def _parser() -> ArgumentParser:
         each.add_argument("monitor", choices=MONITORS)
     for each in (stream, watch):
         each.add_argument("--once", action="store_true", help="stop when caught up with the topic")
+        each.add_argument(
+            "--max-ahead", type=int, help="set aside boards dated so many seconds after appending"
+        )
 
     command("backfill", _backfill, needs=["--topic", "--table", "--work-dir"])
 

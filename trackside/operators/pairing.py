@@ -6,11 +6,10 @@ snapshot. Null never matches, so an unknown platform leaves two half-rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +23,11 @@ from trackside.schemas import (
     BOARD_ROW,
     DEPARTURE,
     DIRECTIONS,
-    LONG,
     SHARED_COLUMNS,
     SIDE_FIELDS,
-    record,
     side_names,
 )
-from trackside.scratch import materialize
+from trackside.scratch import scratch_folder, store
 
 MATCH_KEY = ("id", "vehicle", "platform", "minute")
 _ENTRIES_PER_SALT = 1000
@@ -82,19 +79,26 @@ def _side_columns() -> list[str]:
 
 
 def pair_entries(entries: DataFrame, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
-    """Every matching pair and every unmatched entry: m arrivals and n departures give m × n rows.
+    """Every matching pair and every unmatched entry: m arrivals and n departures give m × n."""
+    timed = with_minute(entries.dropna(subset=["timestamp"]))
+    return pair_stored_entries(store(timed, scratch_folder(entries.sparkSession, "entries")), keys)
+
+
+def pair_stored_entries(
+    entries: DataFrame, keys: Sequence[str] = MATCH_KEY, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``pair_entries``, for a table of entries ``with_minute``. ``keep`` goes to the join.
 
     Spark cannot split a skewed full outer join by itself. Each hot key is therefore laid out as
     a grid: an arrival takes one row of it, a departure one column, and they meet in one cell.
     """
-    entries = materialize(with_minute(entries.dropna(subset=["timestamp"])))
     grids = skew.Lookup(_grids_of_hot_keys(entries, keys), keys)
     arrivals, departures = entries.where(_is_arrival()), entries.where(~_is_arrival())
     if grids.count:
         arrivals = _placed_in_grid(grids.join_to(arrivals, "left"), ARRIVAL, DEPARTURE)
         departures = _placed_in_grid(grids.join_to(departures, "left"), DEPARTURE, ARRIVAL)
         keys = [*keys, "arrival_salt", "departure_salt"]
-    return join_sides(arrivals, departures, keys)
+    return join_sides(arrivals, departures, keys, keep=keep)
 
 
 def _grids_of_hot_keys(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,38 +125,24 @@ def _placed_in_grid(entries: DataFrame, own: str, other: str) -> DataFrame:
     )
 
 
-def count_nearby_copies(entries: DataFrame) -> DataFrame:
-    """Merge the entries of each Arrow batch that differ only in their origin, adding ``copies``.
-
-    This is the map side of an aggregation on its own. A stream can have that in no other way,
-    because ``groupBy`` would hold every entry back until the watermark has passed it.
-    """
-    origin = [name for name in ENTRY_ID if name != "direction"]
-    content = [name for name in entries.columns if name not in origin]
-    columns = {name: entries.schema[name].dataType for name in content + origin} | {"copies": LONG}
-    aggregates = [*[(name, "first") for name in origin], ([], "count_all")]
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = pa.table(batch).group_by(content, use_threads=False).aggregate(aggregates)
-            yield from merged.rename_columns(list(columns)).to_batches()
-
-    return entries.mapInArrow(merge, record(**columns))
-
-
-def best_entries(entries: DataFrame, *also_by: Column, clock: Column | None = None) -> DataFrame:
+def best_entries(
+    entries: DataFrame, clock: Column | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
     """Of the entries that differ only in their own side's fields, the one the table would prefer.
 
     No other one can end up in the table, and dropping them before the shuffle makes repeated
-    messages harmless. Both stamps come from ``clock``, by default the processing time: on a
-    stream, ``loaded_at_df`` tells when an entry was parsed and ``loaded_at`` when it was released.
+    messages harmless. The rows of an ``earlier`` result compete too. Both stamps come from
+    ``clock``, by default the processing time; an earlier row keeps its ``loaded_at_df``.
     """
     side = F.struct(F.col("listed_at").isNotNull().alias("is_listed"), *SIDE_FIELDS)
     now = F.current_timestamp() if clock is None else clock
+    sides = entries.select("direction", *SHARED_COLUMNS, side.alias("side"))
+    sides = sides.withColumn("loaded_at_df", now)
+    if earlier is not None:
+        sides = sides.union(earlier.select(*sides.columns))
     return (
-        entries.withColumn("loaded_at_df", now)
-        .groupBy(*also_by, "direction", *SHARED_COLUMNS)
-        .agg(F.max(side).alias("side"), F.min("loaded_at_df").alias("loaded_at_df"))
+        sides.groupBy("direction", *SHARED_COLUMNS)
+        .agg(F.max("side").alias("side"), F.min("loaded_at_df").alias("loaded_at_df"))
         .withColumn("loaded_at", now)
     )
 
@@ -189,7 +179,7 @@ candidates AS (
          if(direction = 'arrival', side, NULL) AS arrival,
          if(direction = 'arrival', partner.side, side) AS departure
   FROM partnered
-  WHERE direction = 'arrival' OR to_fill IS NULL
+  WHERE if(direction = 'arrival', partner IS NOT NULL OR is_due, to_fill IS NULL AND is_due)
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id, vehicle, minute, timestamp
@@ -200,14 +190,16 @@ SELECT {", ".join(BOARD_ROW.names)} FROM ranked WHERE choice = 1
 """
 
 
-def pair_best_entries(best: DataFrame) -> DataFrame:
+def pair_best_entries(best: DataFrame, is_due: Column | bool = True) -> DataFrame:
     """Turn whole minutes of ``best_entries`` into table rows, one per key, in one shuffle.
 
     The result is what pairing everything and then choosing by ``ROW_PREFERENCE`` would give, but
     no pairs are formed. Which departure suits an arrival best depends only on the gaps in the
     arrival's description of the station, so departures compete once for each pattern of gaps.
+    An entry without a partner takes part only if it ``is_due``.
     """
-    entries = with_minute(best).repartition("id", "vehicle", "minute")
+    entries = with_minute(best).withColumn("is_due", F.lit(is_due))
+    entries = entries.repartition("id", "vehicle", "minute")
     return best.sparkSession.sql(_PAIR_BEST_ENTRIES, entries=entries)
 
 

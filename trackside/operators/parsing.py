@@ -213,18 +213,24 @@ def _lacks_key(entry: Column) -> Column:
     return F.col("timestamp").isNull() | F.col("id").isNull() | entry["vehicle"].isNull()
 
 
-def _with_route_and_key(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_route_and_key(
+    messages: DataFrame, columns: Sequence[str], is_late: Column | bool
+) -> DataFrame:
     route = _route(F.col("_board").isNotNull(), *_board_lengths(DIRECTIONS))
-    return _decode(messages, columns, DIRECTIONS).select(
-        "*", route.alias("route"), *_read(BOARD_FIELDS, "_board", ["timestamp", "id"])
+    has_entries = F.greatest(*_board_lengths(DIRECTIONS)) > 0
+    return (
+        _decode(messages, columns, DIRECTIONS)
+        .select("*", *_read(BOARD_FIELDS, "_board", ["timestamp", "id"]))
+        .withColumn("route", F.when(has_entries & is_late, "late").otherwise(route))
     )
 
 
-def rejects(messages: DataFrame) -> DataFrame:
+def rejects(messages: DataFrame, is_late: Column | bool = False) -> DataFrame:
     """What cannot become a table row, with a ``reason``.
 
-    A message without entries is listed with its bytes. An entry without a complete key is listed
-    by its place, and the first such entry of each board carries the bytes for all of them.
+    A message without entries is listed with its bytes, and so is one whose ``timestamp`` meets the
+    condition ``is_late``. An entry without a complete key is listed by its place, and the first
+    such entry of each board carries the bytes for all of them.
     """
     has_entries = F.col("route").isin(*ROUTES_WITH_ENTRIES)
     keyless = F.transform("_entries", lambda entry, place: F.when(_lacks_key(entry), place))
@@ -238,7 +244,7 @@ def rejects(messages: DataFrame) -> DataFrame:
     direction = F.when(has_entries, F.col("direction")).alias("direction")
     reason = F.when(has_entries, missing_key_reason()).otherwise(F.col("route")).alias("reason")
     return (
-        _with_route_and_key(messages, BOARD_KEY)
+        _with_route_and_key(messages, BOARD_KEY, is_late)
         # If the board has its part of the key, a rejected entry can only lack the train.
         .select("*", _each_array(DIRECTIONS), F.lit(None).alias("vehicle"))
         .select(*envelope, direction, reason, F.inline(F.transform(places, reject)))
@@ -246,7 +252,7 @@ def rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def preparse(messages: DataFrame) -> DataFrame:
+def preparse(messages: DataFrame, is_late: Column | bool = False) -> DataFrame:
     """Messages in a form worth caching, from which ``board_entries`` and ``rejects`` both work.
 
     It holds the parsed ``TABLE_FIELDS``, and the raw bytes only where a reject will need them.
@@ -254,7 +260,7 @@ def preparse(messages: DataFrame) -> DataFrame:
     keyless = [F.exists(f"_board.{_array_path(d)}", _lacks_key) for d in DIRECTIONS]
     rejected = ~F.col("route").isin(*ROUTES_WITH_ENTRIES) | keyless[0] | keyless[1]
     return (
-        _with_route_and_key(messages, TABLE_FIELDS)
+        _with_route_and_key(messages, TABLE_FIELDS, is_late)
         .withColumn("value", F.when(rejected, F.col("value")))
         .select(*MESSAGE.names, "_board")
     )

@@ -29,14 +29,19 @@ def live_api_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The session names the three in ``spark.trackside.api``, ``.topic`` and ``.table``, and the
     number of polls in ``.polls`` (5 by default). A topic or table that isn't named is a new folder.
-    Without an API nothing is fetched, and the runs in ``poll_responses`` are published instead.
+
+    With none of the three named, this is a rehearsal: the runs in ``poll_responses`` go through new
+    folders. A named topic or table without an API is an error, so old boards never reach those.
     """
+    url = spark.conf.get(API_SETTING, None)
+    named = [each for each in (TOPIC_SETTING, TABLE_SETTING) if spark.conf.get(each, None)]
+    if named and not url:
+        raise ValueError(f"{named[0]} is set, so {API_SETTING} must be set too")
     folder = scratch_folder(spark, "live")
     topic = open_topic(spark, spark.conf.get(TOPIC_SETTING, f"{folder}/topic"))
     table = open_board_table(spark, spark.conf.get(TABLE_SETTING, f"{folder}/table"))
-    url = spark.conf.get(API_SETTING, None)
 
-    def consume(messages: DataFrame) -> list[StreamingQuery]:
+    def consume(messages: DataFrame) -> StreamingQuery:
         return start_board_job(messages, table, f"{folder}/rejects", f"{folder}/consumer")
 
     def poll() -> StreamingQuery:
@@ -49,7 +54,7 @@ def live_api_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
         _side_by_side(poll, topic, consume, ending, int(spark.conf.get(POLLS_SETTING, "5")))
     else:
         poll_and_publish(*recorded_runs(spark, data_dir), topic)
-        Replay(topic.read()).run(consume)
+        Replay(topic.read(), end_records=1).run(consume)
     return table.read()
 
 

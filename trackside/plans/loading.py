@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackside.functions.times import plus_seconds
 from trackside.jobs.backfill import backfill
 from trackside.jobs.poller import poll_and_publish
 from trackside.operators import upserts
-from trackside.operators.parsing import rejects, with_header
+from trackside.operators.parsing import rejects
 from trackside.scratch import scratch_folder
 from trackside.sources.datasets import HISTORY, MESSAGES, WRITES, recorded_runs
 from trackside.sources.tables import board_table, numbered_board_table
 from trackside.sources.topics import MessageFolder
 from trackside.streaming.board_job import start_board_job, start_table_sink
 from trackside.streaming.lateness import LatenessGate
-from trackside.streaming.replay import Replay, in_arrival_order
-from trackside.streaming.runtime import LATENESS_S, UNTIL_CAUGHT_UP, finish
+from trackside.streaming.replay import Replay, departures_lagging, in_arrival_order
+from trackside.streaming.runtime import UNTIL_CAUGHT_UP, finish
 
 _log = logging.getLogger(__name__)
 
@@ -33,8 +32,9 @@ class _Destination:
         self.table = board_table(spark, f"{self.folder}/table")
         self.rejects_path = f"{self.folder}/rejects"
 
-    def start_job(self, messages: DataFrame) -> list[StreamingQuery]:
-        return start_board_job(messages, self.table, self.rejects_path, f"{self.folder}/checkpoint")
+    def start_job(self, messages: DataFrame, pairs_at_once: bool = False) -> StreamingQuery:
+        places = self.table, self.rejects_path, f"{self.folder}/checkpoint"
+        return start_board_job(messages, *places, pairs_at_once=pairs_at_once)
 
 
 def backfill_board_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,15 @@ def replay_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_boards_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job over the retained messages, in an order in which none is late."""
     target = _Destination(spark)
-    Replay(MESSAGES.read(spark, data_dir)).run(target.start_job)
+    Replay(MESSAGES.read(spark, data_dir), end_records=1).run(target.start_job)
+    return target.table.read()
+
+
+def stream_pairs_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job until the messages pause: all pairs are in, the newest half-rows wait."""
+    target = _Destination(spark)
+    replay = Replay(MESSAGES.read(spark, data_dir), end_records=0)
+    replay.run(lambda messages: target.start_job(messages, pairs_at_once=True))
     return target.table.read()
 
 
@@ -64,7 +72,7 @@ def stream_boards_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFr
     """Run the main job over the messages as they arrived, with the late boards set aside."""
     target = _Destination(spark)
     gate = LatenessGate(spark, f"{target.folder}/gate")
-    Replay(MESSAGES.read(spark, data_dir), in_arrival_order, slices=3).run(
+    Replay(MESSAGES.read(spark, data_dir), in_arrival_order, slices=3, end_records=1).run(
         lambda messages: gate.start(messages, f"{target.folder}/gate-checkpoint"),
         lambda _: target.start_job(gate.passed()),
     )
@@ -73,17 +81,10 @@ def stream_boards_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFr
     return target.table.read()
 
 
-def _departures_lagging(messages: DataFrame) -> DataFrame:
-    """Snapshot order, but with departure boards behind by half the allowed lateness."""
-    lag_s = F.when(F.col("departures") > 0, LATENESS_S // 2).otherwise(0)
-    due_at = plus_seconds(F.coalesce("timestamp", "appended_at"), lag_s)
-    return with_header(messages, "timestamp", count_entries=True).withColumn("due_at", due_at)
-
-
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the main job while arrivals wait for their departures, then resume it."""
     target = _Destination(spark)
-    replay = Replay(MESSAGES.read(spark, data_dir), _departures_lagging)
+    replay = Replay(MESSAGES.read(spark, data_dir), departures_lagging, end_records=1)
     replay.run(target.start_job, slices=1)
     replay.deliver()
     replay.run(target.start_job)
@@ -95,7 +96,7 @@ def poll_to_board_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _Destination(spark)
     topic = MessageFolder(spark, f"{target.folder}/topic")
     poll_and_publish(*recorded_runs(spark, data_dir), topic)
-    Replay(topic.read()).run(target.start_job)
+    Replay(topic.read(), end_records=1).run(target.start_job)
     return target.table.read()
 
 

@@ -33,8 +33,8 @@ def _after_stream(messages: DataFrame, make_monitor: MonitorFactory) -> DataFram
 
 
 def stream_pair_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs and unmatched entries that the join of the two streams emits."""
-    return _after_replay(Replay(MESSAGES.read(spark, data_dir)), MONITORS["pairs"])
+    """All pairs and unmatched entries that pairing the stream emits."""
+    return _after_replay(Replay(MESSAGES.read(spark, data_dir), end_records=1), MONITORS["pairs"])
 
 
 def stream_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_closed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each distinct message value once, and describe what was written."""
-    replay = Replay(MESSAGES.read(spark, data_dir), then_end=False)
+    replay = Replay(MESSAGES.read(spark, data_dir), end_records=0)
     unique = _after_replay(replay, MONITORS["distinct_messages"])
     return unique.select("digest", F.octet_length("value").alias("value_bytes"), "timestamp", "id")
 
@@ -61,7 +61,7 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boards that came more than a minute late."""
-    replay = Replay(MESSAGES.read(spark, data_dir), in_arrival_order, then_end=False)
+    replay = Replay(MESSAGES.read(spark, data_dir), in_arrival_order, end_records=0)
     return _after_replay(replay, MONITORS["late_boards"])
 
 

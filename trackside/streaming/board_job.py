@@ -2,33 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackside.operators.pairing import (
-    best_entries,
-    count_nearby_copies,
-    join_sides,
-    pair_best_entries,
-    with_minute,
-)
-from trackside.operators.parsing import board_entries, rejects
+from trackside.functions.times import MINUTE_S
+from trackside.operators.pairing import best_entries, pair_best_entries
+from trackside.operators.parsing import preparse, rejects
 from trackside.operators.upserts import keyless_writes, winning_writes
-from trackside.schemas import BOARD_KEY, DIRECTIONS
-from trackside.sources.batch_log import BatchLog
+from trackside.schemas import BOARD_KEY, MESSAGE
+from trackside.scratch import cached
+from trackside.sources.batch_log import BatchLog, no_rows
 from trackside.sources.tables import Table
 from trackside.sources.topics import is_end_record
-from trackside.streaming.runtime import (
-    CONTINUOUSLY,
-    EVENT_TIME,
-    LATENESS_S,
-    Trigger,
-    append_to_parquet,
-    for_each_batch,
-    watermark_only,
-    watermarked,
-)
+from trackside.streaming.open_minutes import OpenMinutes, seen_before, timed_entries
+from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, Trigger, for_each_batch
 
 
 def start_board_job(
@@ -38,65 +26,68 @@ def start_board_job(
     checkpoint: str,
     lateness_s: int = LATENESS_S,
     trigger: Trigger = CONTINUOUSLY,
-) -> list[StreamingQuery]:
+    pairs_at_once: bool = False,
+) -> StreamingQuery:
     """Pair a stream of messages into ``table``, and keep what cannot be stored in ``rejects_path``.
 
-    Entries wait in state, already reduced to the ones that can win, until both directions are
-    ``lateness_s`` past their minute. That minute is then paired as a whole, so each key is
-    written once and with its final values, and a repeated micro-batch writes the same rows.
+    Each message is read and parsed once. Entries wait, already reduced to the ones that can win,
+    until both directions are ``lateness_s`` past their minute. That minute is then paired as a
+    whole, so each key is written once and with its final values. A board that comes after its
+    minute has closed is rejected as ``late``.
 
-    Starting again with the same ``checkpoint`` resumes the source and the waiting entries.
+    With ``pairs_at_once``, a pair is written by the micro-batch that completes it, and again while
+    its minute is held. An entry without a partner follows a minute after the allowed lateness.
 
-    Entries of a minute that has closed are dropped, and counted in the query's progress reports.
-    To keep such boards, pass the messages through a ``LatenessGate`` first.
-    """
-    arrivals, departures = (
-        watermarked(board_entries(messages, directions=[direction]), BOARD_KEY, lateness_s)
-        for direction in DIRECTIONS
-    )
-    entries = arrivals.unionByName(departures)
-    if "watermark_at" in messages.columns:
-        # A gate has ruled on these messages, so no minute may close before the gate closes it.
-        brake = watermark_only(messages.withColumn("timestamp", F.col("watermark_at")))
-        entries = entries.unionByName(brake, allowMissingColumns=True)
-    closed_minutes = best_entries(entries, F.window(EVENT_TIME, "1 minute"))
-
-    def upsert(minutes: DataFrame, _: int) -> None:
-        table.upsert(pair_best_entries(minutes))
-
-    refused = rejects(messages.where(~is_end_record()))
-    return [
-        for_each_batch(closed_minutes, upsert, f"{checkpoint}/rows", trigger),
-        append_to_parquet(refused, rejects_path, f"{checkpoint}/rejects", trigger),
-    ]
-
-
-def pair_streams(messages: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
-    """The streaming form of ``pair_entries``, for consumers that want each pair at once.
-
-    A pair comes out with the micro-batch that completes it, and an unmatched entry once its time
-    has passed. Copies of an entry would all wait in one task. They go through the join as a count
-    instead, and are spread over all tasks before they are written out again.
+    Starting again with the same ``checkpoint`` resumes the source and the waiting entries, and a
+    repeated micro-batch writes the same rows.
     """
-
-    def side(direction: str) -> DataFrame:
-        entries = board_entries(messages, directions=[direction])
-        timed = entries.where(F.col("timestamp").isNotNull() | is_end_record())
-        return with_minute(watermarked(count_nearby_copies(timed), [], lateness_s))
-
-    # Equal minutes imply this, but only a range tells Spark when an entry can leave the state.
-    close_in_time = F.expr(
-        f"arrival.{EVENT_TIME} >= departure.{EVENT_TIME} - INTERVAL 1 MINUTE"
-        f" AND arrival.{EVENT_TIME} <= departure.{EVENT_TIME} + INTERVAL 1 MINUTE"
-    )
-    counts = [f"coalesce({d}.copies, 1) AS {d}_copies" for d in DIRECTIONS]
-    origin = "xxhash64(arrival.msg_offset, departure.msg_offset) AS origin"
-    joined = join_sides(*map(side, DIRECTIONS), also=close_in_time, keep=[*counts, origin])
-    pairs = joined.repartition("origin").drop("origin")
-    for direction in DIRECTIONS:
-        copies = f"{direction}_copies"
-        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
-    return pairs
+    spark, waiting_path = messages.sparkSession, f"{checkpoint}/waiting"
+    loader = _Loader(spark, table, rejects_path, waiting_path, lateness_s, pairs_at_once)
+    return for_each_batch(messages, loader.load, f"{checkpoint}/rows", trigger)
+
+
+class _Loader:
+    """What the main job does with a micro-batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Table,
+        rejects_path: str,
+        waiting_path: str,
+        lateness_s: int,
+        pairs_at_once: bool,
+    ) -> None:
+        nothing, held_s = preparse(no_rows(spark, MESSAGE)), MINUTE_S if pairs_at_once else 0
+        schema = best_entries(timed_entries(nothing)).schema
+        self._minutes = OpenMinutes(spark, waiting_path, schema, lateness_s, held_s)
+        self._rejects = BatchLog(spark, rejects_path, rejects(nothing).schema)
+        self._table = table
+        self._pairs_at_once = pairs_at_once
+
+    def load(self, batch: DataFrame, number: int) -> None:
+        closed_s = self._minutes.progress(number - 1).closed_s()
+        is_late = seen_before(closed_s)
+        with cached(preparse(batch, is_late)) as parsed:
+            self._rejects.write(rejects(parsed.where(~is_end_record()), is_late), number)
+            new = timed_entries(parsed).where(~is_late)
+            entries = self._minutes.advance(
+                number, lambda waiting: best_entries(new, earlier=waiting), _gate_limit_s(batch)
+            )
+        entries, progress = entries.dropna(subset=BOARD_KEY), self._minutes.progress(number)
+        if self._pairs_at_once:
+            is_due = seen_before(progress.watermark_s - MINUTE_S)
+            self._table.upsert(pair_best_entries(entries, is_due))
+        elif progress.closed_s() > closed_s:
+            self._table.upsert(pair_best_entries(entries.where(seen_before(progress.closed_s()))))
+
+
+def _gate_limit_s(batch: DataFrame) -> int | None:
+    """If a ``LatenessGate`` has ruled on the messages, no minute may close before it closes it."""
+    if "watermark_at" not in batch.columns:
+        return None
+    limit = F.when(is_end_record(), F.col("appended_at")).otherwise(F.col("watermark_at"))
+    return batch.agg(F.max(F.unix_seconds(limit))).first()[0] or 0
 
 
 def start_table_sink(

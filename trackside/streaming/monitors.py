@@ -14,9 +14,9 @@ from trackside.schemas import MESSAGE
 from trackside.sources.batch_log import no_rows
 from trackside.streaming import topic_jobs, windows
 from trackside.streaming.alerts import DelayAlerts, SilenceAlerts
-from trackside.streaming.board_job import pair_streams
 from trackside.streaming.lateness import LatenessGate
 from trackside.streaming.live_tables import LiveBoards
+from trackside.streaming.pairs import PairLog, pair_streams
 from trackside.streaming.runtime import CONTINUOUSLY, Trigger, append_to_parquet
 
 
@@ -71,8 +71,10 @@ MONITORS: dict[str, MonitorFactory] = {
     "archive": partial(
         EmittedRows, transform=topic_jobs.dated_messages, partition_by=topic_jobs.ARCHIVE_FOLDERS
     ),
-    "distinct_messages": partial(EmittedRows, transform=topic_jobs.distinct_messages),
-    "pairs": partial(EmittedRows, transform=pair_streams),
+    "distinct_messages": topic_jobs.DistinctMessages,
+    "future_boards": partial(EmittedRows, transform=topic_jobs.future_boards),
+    "pairs": PairLog,
+    "joined_streams": partial(EmittedRows, transform=pair_streams),
     "delay_windows": partial(EmittedRows, transform=windows.delay_windows),
     "closed_listings": partial(EmittedRows, transform=windows.closed_listings),
     "late_boards": LatenessGate,

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trackside.functions.times import plus_seconds
 from trackside.operators.parsing import with_header
 from trackside.schemas import MESSAGE
 from trackside.scratch import scratch_folder, write_parquet
 from trackside.session import shuffle_partitions, temporary_settings
 from trackside.sources.files import Folder
 from trackside.sources.topics import MessageFolder, end_record
-from trackside.streaming.runtime import finish, running, stream_settings
+from trackside.streaming.runtime import LATENESS_S, finish, running, stream_settings
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 """Starts one or more queries on a stream of messages."""
@@ -29,9 +30,10 @@ Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 Schedule = Callable[[DataFrame], DataFrame]
 """Adds ``due_at`` to messages: the time by which they are ordered for delivery."""
 
+# How many messages a slice may have, and so about how many a job holds in its state.
+STATE_BUDGET_SETTING = "spark.trackside.replay.stateMessages"
+_STATE_MESSAGES_PER_PARTITION = 20_000
 _FEWEST_SLICES = 2
-_MOST_SLICES = 1200
-_SLICE_MESSAGES_PER_PARTITION = 500_000
 _PROBES_PER_SLICE = 200
 
 
@@ -46,10 +48,19 @@ def in_arrival_order(messages: DataFrame) -> DataFrame:
     return messages.withColumn("due_at", F.col("appended_at"))
 
 
+def departures_lagging(messages: DataFrame) -> DataFrame:
+    """Snapshot order, but with departure boards behind by half the allowed lateness."""
+    lag_s = F.when(F.col("departures") > 0, LATENESS_S // 2).otherwise(0)
+    due_at = plus_seconds(F.coalesce("timestamp", "appended_at"), lag_s)
+    return with_header(messages, "timestamp", count_entries=True).withColumn("due_at", due_at)
+
+
 class Replay:
     """A backlog of messages, cut into slices of about equal size.
 
-    With ``then_end``, end records follow, so that a job releases all that it still holds back.
+    There are at least ``slices``, and as many as keep each within ``STATE_BUDGET_SETTING``. The
+    last has the first of the ``end_records``, on which a job releases all that it holds back. A job
+    with a Spark watermark needs a second one, since Spark acts on it a micro-batch later.
     """
 
     def __init__(
@@ -57,17 +68,18 @@ class Replay:
         messages: DataFrame,
         schedule: Schedule = in_snapshot_order,
         slices: int = _FEWEST_SLICES,
-        then_end: bool = True,
+        end_records: int = 2,
     ) -> None:
         self.spark = spark = messages.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._topic = MessageFolder(spark, self._folder / "topic")
 
         count = messages.count()
-        capacity = shuffle_partitions(spark) * _SLICE_MESSAGES_PER_PARTITION
-        slices = min(max(_FEWEST_SLICES, slices, ceil(count / capacity)), _MOST_SLICES)
+        usual_budget = shuffle_partitions(spark) * _STATE_MESSAGES_PER_PARTITION
+        budget = int(spark.conf.get(STATE_BUDGET_SETTING, str(usual_budget)))
+        slices = max(_FEWEST_SLICES, slices, ceil(count / budget))
         cuts = _even_cuts(messages, count, schedule, slices) if count else []
-        self._write_slices(schedule(messages), cuts, then_end)
+        self._write_slices(schedule(messages), cuts, end_records)
         written = self._folder.glob("backlog/slice=*")
         self._waiting = sorted(int(name.rpartition("=")[2]) for name in written)
         self._settings = {
@@ -76,14 +88,13 @@ class Replay:
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
 
-    def _write_slices(self, scheduled: DataFrame, cuts: list[int], then_end: bool) -> None:
+    def _write_slices(self, scheduled: DataFrame, cuts: list[int], end_records: int) -> None:
         due_s = F.unix_seconds("due_at")
         passed_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= due_s)
         sliced = scheduled.select(*MESSAGE.names, F.size(passed_cuts).alias("slice"))
-        if then_end:
-            # The first end record moves the watermark, and the second makes Spark act on it.
-            last_two = F.explode(F.lit([len(cuts), len(cuts) + 1]))
-            sliced = sliced.unionByName(end_record(self.spark).withColumn("slice", last_two))
+        if end_records:
+            last = F.explode(F.lit(list(range(len(cuts), len(cuts) + end_records))))
+            sliced = sliced.unionByName(end_record(self.spark).withColumn("slice", last))
         write_parquet(sliced, self._folder / "backlog", partition_by=["slice"])
 
     def deliver(self) -> None:

@@ -68,16 +68,6 @@ def watermarked(rows: DataFrame, required: Sequence[str], lateness_s: int) -> Da
     )
 
 
-def watermark_only(rows: DataFrame) -> DataFrame:
-    """A stream without rows whose watermark follows ``timestamp``.
-
-    A query goes by the slowest of its watermarks, so a union with this holds the query back.
-    """
-    # Spark moves no filter on the event time below the watermark, where it would starve it.
-    never = F.col(EVENT_TIME) > end_of_time()
-    return watermarked(rows, [], lateness_s=0).where(never).select(EVENT_TIME)
-
-
 def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger)

@@ -1,16 +1,20 @@
-"""Jobs that copy the topic: into an archive, or without its repeats."""
+"""Jobs that copy the topic: into an archive, without its repeats, or only its misdated boards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from trackside.functions.times import DAY_S, utc_date, utc_hour
+from trackside.functions.times import HOUR_S, plus_seconds, utc_date, utc_hour
 from trackside.operators.parsing import with_header
-from trackside.operators.skew import salt
-from trackside.schemas import MESSAGE, MESSAGE_ID
+from trackside.operators.upserts import with_time_span
+from trackside.schemas import INSTANT, MESSAGE, TEXT, extended, record
+from trackside.sources.batch_log import BatchLog
+from trackside.sources.tables import KeyedTable
 from trackside.sources.topics import is_end_record
-from trackside.streaming.runtime import EVENT_TIME, watermarked
+from trackside.streaming.live_tables import compact_now_and_then
+from trackside.streaming.runtime import CONTINUOUSLY, Trigger, for_each_batch
 
 ARCHIVE_FOLDERS = ("append_date", "append_hour")
 
@@ -22,19 +26,53 @@ def dated_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_messages(messages: DataFrame, lateness_s: int = DAY_S, salts: int = 256) -> DataFrame:
-    """Pass each distinct value on once, with its ``digest``, ``timestamp`` and station ``id``.
+def _dated_ahead(messages: DataFrame, ahead_s: int, wanted: bool) -> DataFrame:
+    is_ahead = (F.col("timestamp") > plus_seconds("appended_at", ahead_s)).eqNullSafe(True)
+    return with_header(messages, "timestamp").where(is_ahead == wanted).select(*messages.columns)
 
-    Messages without a snapshot time are dropped. Only digests are kept in state, so it is cheap
-    to remember them for as long as the topic retains messages.
 
-    Spark sends all copies of a value to one task. They are therefore thinned out first in
-    ``salts`` separate groups; ``salts=1`` saves that shuffle where floods of copies can't occur.
+def future_boards(messages: DataFrame, ahead_s: int = HOUR_S) -> DataFrame:
+    """The messages whose snapshot time lies more than ``ahead_s`` after they were appended."""
+    return _dated_ahead(messages, ahead_s, True)
+
+
+def without_future_boards(messages: DataFrame, ahead_s: int = HOUR_S) -> DataFrame:
+    """All but the ``future_boards``. One of those would move a watermark past all that follows."""
+    return _dated_ahead(messages, ahead_s, False)
+
+
+class DistinctMessages:
+    """Passes each distinct value on once, with its ``digest``, ``timestamp`` and station ``id``.
+
+    Messages without a snapshot time are dropped. Equal values have equal snapshot times, so the
+    digests are kept by date, and a micro-batch looks only at those of its own span of time. No
+    message is too late for that.
     """
-    parsed = with_header(messages.where(~is_end_record()), "timestamp", "id")
-    rows = watermarked(parsed, [], lateness_s).withColumn("digest", F.sha2("value", 256))
-    if salts > 1:
-        salted = rows.withColumn("salt", salt(MESSAGE_ID, salts))
-        rows = salted.dropDuplicates(["digest", EVENT_TIME, "salt"])
-    unique = rows.dropDuplicates(["digest", EVENT_TIME])
-    return unique.select(*MESSAGE.names, "digest", "timestamp", "id")
+
+    _PASSED = extended(MESSAGE, digest=TEXT, timestamp=INSTANT, id=TEXT)
+    _SEEN = record(digest=TEXT, timestamp=INSTANT)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._passed = BatchLog(spark, f"{path}/messages", self._PASSED)
+        key, instant = self._SEEN.names, F.col("timestamp")
+        self._seen = KeyedTable(spark, f"{path}/digests", self._SEEN, key, "snapshot_date", instant)
+
+    def start(
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = CONTINUOUSLY
+    ) -> StreamingQuery:
+        """Start passing messages on, to the message folder ``<path>/messages``."""
+        parsed = with_header(messages, "timestamp", "id").dropna(subset=["timestamp"])
+        rows = parsed.withColumn("digest", F.sha2("value", 256)).select(*self._PASSED.names)
+        return for_each_batch(rows, self._advance, checkpoint, trigger)
+
+    def read(self) -> DataFrame:
+        """The messages passed on so far."""
+        return self._passed.read()
+
+    def _advance(self, rows: DataFrame, number: int) -> None:
+        unique, in_span = with_time_span(rows.dropDuplicates(["digest"]))
+        seen = self._seen.read(self._seen.dates_of(unique)).where(in_span)
+        self._passed.write(unique.join(seen, "digest", "left_anti"), number)
+        # Taken from what was written, so that a retry completes the first attempt.
+        self._seen.upsert(self._passed.read(number))
+        compact_now_and_then(self._seen, number)
