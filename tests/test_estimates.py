@@ -77,7 +77,7 @@ def test_hotspots_include_all_large_stations_and_no_small_ones(spark, history_di
 def test_the_dashboard_adds_up_to_the_stop_events(spark, data_dir):
     feed = analytics.monitoring_dashboard(spark, data_dir)
     connection = connect(data_dir)
-    events = connection.sql(statement("final_stop_events")).filter("delay_s BETWEEN -600 AND 21600")
+    events = connection.sql(statement("final_stop_events")).filter("delay_s IS NOT NULL")
 
     counts = feed.where("metric IN ('trains', 'observations')").groupBy("chart").sum("value")
     totals = dict(values(counts))

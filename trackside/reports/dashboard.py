@@ -14,7 +14,6 @@ from trackside.reports.table_health import PLAUSIBLE_DELAYS_S
 from trackside.scratch import materialize
 
 _POINT = ("chart", "direction", "hour_start", "label")
-_RANKED_CHARTS = ("worst_stations", "worst_trains")
 _LAST_BIN_MINUTES = 30
 
 
@@ -22,9 +21,9 @@ def monitoring_dashboard(history: DataFrame, top: int = 20) -> DataFrame:
     """Rows of ``(chart, direction, hour_start, label, metric, value)``.
 
     ``headline``, ``hourly_punctuality``, ``train_types``, ``delay_distribution``, ``station_map``
-    and the ``top`` of ``worst_stations`` and ``worst_trains`` describe stop events with a plausible
-    delay. ``station_positions`` places the map's stations, and ``feed_health`` describes the stored
-    rows per snapshot hour. Unused axes are null.
+    and the ``top`` of ``worst_stations`` and ``worst_trains`` describe all stop events with a
+    delay, and count the ``implausible`` delays among them. ``station_positions`` places the map's
+    stations, and ``feed_health`` describes the stored rows per snapshot hour. Unused axes are null.
     """
     charts = [_punctuality_charts(history, top), *_charts_of_stored_rows(history)]
     return reduce(DataFrame.unionByName, map(_as_points, charts))
@@ -46,33 +45,36 @@ def _axes(chart: str, hour_start: Column | None = None, label: Column | None = N
 def _punctuality_charts(history: DataFrame, top: int) -> DataFrame:
     """All charts share one pass over the stop events and one aggregation."""
     lost_s = F.greatest("delay_s", F.lit(0))
-    minutes_late = F.least(F.floor(lost_s / MINUTE_S), F.lit(_LAST_BIN_MINUTES))
+    minutes_late = F.floor(lost_s / MINUTE_S)
+    exact_bin = F.when(minutes_late < _LAST_BIN_MINUTES, F.lpad(minutes_late, 2, "0"))
     charts = F.array(
         _axes("headline"),
         _axes("hourly_punctuality", hour_start=period_start("last_seen", HOUR_S)),
         _axes("train_types", label=train_type("vehicle")),
-        _axes("delay_distribution", label=F.lpad(minutes_late.cast("string"), 2, "0")),
+        _axes("delay_distribution", label=exact_bin.otherwise(f"{_LAST_BIN_MINUTES}+")),
         _axes("station_map", label=F.col("id")),
-        _axes("worst_stations", label=F.col("id")),
         _axes("worst_trains", label=F.col("vehicle")),
     )
     points = materialize(
         stop_events(history)
-        .where(F.col("delay_s").between(*PLAUSIBLE_DELAYS_S))
+        .where(F.col("delay_s").isNotNull())
         .select("direction", "delay_s", F.inline(charts))
         .groupBy(*_POINT)
         .agg(
             F.count("*").alias("trains"),
             F.count_if(is_late()).alias("late"),
+            F.count_if(~F.col("delay_s").between(*PLAUSIBLE_DELAYS_S)).alias("implausible"),
             F.avg((~is_late()).cast("int")).alias("punctuality"),
             F.avg("delay_s").alias("mean_delay_s"),
             F.sum(lost_s).alias("lost_s"),
         )
     )
-    is_ranked = F.col("chart").isin(*_RANKED_CHARTS)
+    of_trains = F.col("chart") == "worst_trains"
+    stations = points.where("chart = 'station_map'").withColumn("chart", F.lit("worst_stations"))
     worst_first = Window.partitionBy("chart", "direction").orderBy(F.desc("lost_s"), "label")
-    ranked = points.where(is_ranked).withColumn("place", F.row_number().over(worst_first))
-    return points.where(~is_ranked).unionByName(ranked.where(F.col("place") <= top).drop("place"))
+    contenders = points.where(of_trains).unionByName(stations)
+    ranked = contenders.withColumn("place", F.row_number().over(worst_first))
+    return points.where(~of_trains).unionByName(ranked.where(F.col("place") <= top).drop("place"))
 
 
 def _charts_of_stored_rows(history: DataFrame) -> list[DataFrame]:

@@ -5,59 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.times import MICROS_PER_S, MINUTE_S, period_no, seconds_between, within
+from trackside.functions.times import MICROS_PER_S, MINUTE_S, period_no, seconds_between
 from trackside.operators import percentiles
 from trackside.operators.skew import Lookup
-from trackside.operators.stops import EVENT_ORDER, JOURNEY_GAP_S, hops, stop_events
+from trackside.operators.stops import (
+    EVENT_KEY,
+    EVENT_ORDER,
+    JOURNEY_GAP_S,
+    hops,
+    stop_events,
+    with_previous_event,
+)
 from trackside.reports.stations import station_directory
 
 
-def _without_repeats(values: str) -> Column:
-    """An array of station ids, less those that equal the one before them."""
-
-    def if_changed(item: Column, previous: Column) -> Column:
-        return F.when(~item.eqNullSafe(previous), item)
-
-    before = F.array_prepend(values, F.lit(None).cast("string"))
-    return F.array_compact(F.zip_with(values, before, if_changed))
-
-
 def train_journeys(history: DataFrame) -> DataFrame:
     """One row per journey, with the stations it was seen at and how its delay developed.
 
     A period as long as the gap between journeys cannot hold a break. Events are summed up per
-    period first, and only those pieces are put in order per train.
+    period first, and only those pieces are put in order per train. Nothing is gathered but the
+    changes of station, which the result lists.
     """
+    order = F.struct(*EVENT_ORDER)
+    moves = F.collect_list(F.when(~F.col("id").eqNullSafe(F.col("previous.id")), order))
     pieces = (
-        stop_events(history)
+        with_previous_event(stop_events(history).select(*EVENT_KEY, "delay_s"))
         .groupBy("vehicle", period_no("listed_at", JOURNEY_GAP_S).alias("period"))
-        .agg(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "delay_s"))).alias("events"))
-        .select(
-            "vehicle",
-            "period",
-            F.element_at("events", 1).alias("first"),
-            F.element_at("events", -1).alias("last"),
-            _without_repeats("events.id").alias("stations"),
-            F.size("events").alias("stop_events"),
-            F.array_max("events.delay_s").alias("max_delay_s"),
+        .agg(
+            F.min(F.when(F.col("previous").isNull(), F.col("listed_at"))).alias("starts"),
+            F.max("listed_at").alias("ended_at"),
+            F.sort_array(moves)["id"].alias("stations"),
+            F.count("*").alias("stop_events"),
+            F.min_by("delay_s", order).alias("start_delay_s"),
+            F.max_by("delay_s", order).alias("end_delay_s"),
+            F.max("delay_s").alias("max_delay_s"),
         )
     )
     in_order = Window.partitionBy("vehicle").orderBy("period")
-    continues = within(F.lag("last.listed_at").over(in_order), "first.listed_at", JOURNEY_GAP_S)
     all_stations = F.flatten(F.sort_array(F.collect_list(F.struct("period", "stations"))).stations)
     return (
-        pieces.withColumn("starts", F.when(continues, None).otherwise(F.col("first.listed_at")))
-        .withColumn("started_at", F.max("starts").over(in_order))
+        pieces.withColumn("started_at", F.max("starts").over(in_order))
         .groupBy("vehicle", "started_at")
         .agg(
-            F.max("last.listed_at").alias("ended_at"),
+            F.max("ended_at").alias("ended_at"),
             all_stations.alias("stations"),
             F.sum("stop_events").alias("stop_events"),
-            F.min_by("first.delay_s", "period").alias("start_delay_s"),
-            F.max_by("last.delay_s", "period").alias("end_delay_s"),
+            F.min_by("start_delay_s", "period").alias("start_delay_s"),
+            F.max_by("end_delay_s", "period").alias("end_delay_s"),
             F.max("max_delay_s").alias("max_delay_s"),
         )
-        .withColumn("stations", _without_repeats("stations"))
     )
 
 
