@@ -14,9 +14,11 @@ from tests.comparing import assert_same_rows
 from trackside.functions.times import DAY_S
 from trackside.jobs import retention, serving, summaries
 from trackside.jobs.backfill import backfill
+from trackside.jobs.cleaning import clean_history
 from trackside.operators.stops import EVENT_KEY, stop_events
 from trackside.reports.punctuality import daily_punctuality
 from trackside.schemas import BOARD_ROW, BOARD_WRITE
+from trackside.scratch import store
 from trackside.sources.batch_log import Batch, BatchLog
 from trackside.sources.datasets import HISTORY
 from trackside.sources.tables import board_table
@@ -87,7 +89,9 @@ def test_a_second_backfill_changes_nothing(spark, table, tmp_path):
     assert values(rejected, "batch", "reason") == [(0, "bad_json"), (1, "bad_json")]
 
 
-def test_retention_keeps_stop_events_and_a_second_run_deletes_nothing(spark, table, awkward_dir):
+def test_retention_keeps_stop_events_and_a_second_run_writes_nothing(
+    spark, table, awkward_dir, tmp_path
+):
     stored = HISTORY.read(spark, awkward_dir)
     table.upsert(stored)
     retention.expire_observations(table)
@@ -95,8 +99,10 @@ def test_retention_keeps_stop_events_and_a_second_run_deletes_nothing(spark, tab
     assert once.count() < stored.count()
     final_state = [*EVENT_KEY, "last_seen", "delay_s"]
     assert_same_rows(stop_events(once).select(final_state), stop_events(stored).select(final_state))
+    files = set(tmp_path.rglob("*"))
     retention.expire_observations(table)
     assert_same_rows(table.read(), once)
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_retention_can_empty_a_date(spark, table):
@@ -120,6 +126,47 @@ def test_a_refresh_rewrites_only_touched_dates_and_drops_emptied_groups(spark, t
     assert [path.parts[-3] for path in tmp_path.rglob("day=2024-01-02")] == ["batch=0"]
 
 
+def test_a_refresh_asks_the_scan_for_the_touched_dates_only(spark, tmp_path, monkeypatch, capsys):
+    stored = store(history(spark, observation(0, timearr=at(0))), f"{tmp_path}/history")
+    write = observation(9, batch_id=1, timearr="2024-01-05 10:00:00", delayarr=60)
+    summary = summaries.daily_punctuality_table(spark, f"{tmp_path}/summary")
+    monkeypatch.setattr(summary, "replace_dates", lambda _, rows: rows.explain("formatted"))
+    summaries.refresh_daily_punctuality(summary, stored, frame(spark, [write], BOARD_WRITE))
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("GreaterThanOrEqual(timearr,2024-01-0" in scan for scan in scans)
+    assert all("LessThanOrEqual(timearr,2024-01-0" in scan for scan in scans)
+
+
+def test_clients_see_21_columns_and_a_plain_range_reads_only_its_dates(spark, tmp_path):
+    moments = [day * DAY_S + second for day in range(4) for second in range(50)]
+    serving.publish_table(history(spark, *map(observation, moments)), "plain", f"{tmp_path}/table")
+    asked = spark.sql("SELECT * FROM plain WHERE timestamp > :since", {"since": at(3 * DAY_S + 9)})
+    assert asked.schema == BOARD_ROW and len(asked.collect()) == 40
+    scan = asked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 50
+
+
+def test_a_named_table_shows_each_upsert_to_another_session(spark, table):
+    named, client = serving.NamedTable(spark, table, "followed"), spark.newSession()
+    assert client.table("followed").schema == BOARD_ROW and client.table("followed").isEmpty()
+    for moments, platform in [((0, 60, DAY_S), "1"), ((60, 90), None)]:
+        named.upsert(history(spark, *[observation(each, platform=platform) for each in moments]))
+        assert_same_rows(client.sql("SELECT * FROM followed"), table.read())
+
+
+def test_cleaning_keeps_the_losers_of_a_collision_unchanged(spark, tmp_path):
+    spellings = [observation(0, vehicle=train, platform="03") for train in ("tr.1", " TR.1")]
+    spellings += [observation(1, delayarr=21601), observation(1, vehicle=" tr.1")]
+    rows = history(spark, *spellings)
+    cleaned = clean_history(rows, f"{tmp_path}/clean")
+    assert values(cleaned, "vehicle", "platform", "repaired") == [
+        ("TR.1", "3", ["vehicle", "platform"]),
+        ("TR.1", None, ["delayarr"]),
+    ]
+    losers = spark.read.parquet(f"{tmp_path}/clean/collided=true")
+    assert values(losers, "vehicle", "platform") == [(" tr.1", None), ("tr.1", "03")]
+
+
 def test_a_time_range_in_sql_prunes_by_date(spark, tmp_path, capsys):
     moments = [day * DAY_S + second for day in range(4) for second in (5, 6)]
     rows = history(spark, *map(observation, moments))
@@ -140,6 +187,8 @@ def test_publishing_again_switches_clients_to_the_new_rows(spark, tmp_path):
         serving.publish_table(rows, "republished_boards", f"{tmp_path}/{platform}")
         assert values(spark.sql("SELECT platform FROM republished_boards")) == [(platform,)]
     assert spark.read.parquet(f"{tmp_path}/1").count() == 1
+    kinds = [each.tableType for each in spark.catalog.listTables(pattern="republished_boards*")]
+    assert sorted(kinds) == ["EXTERNAL", "VIEW", "VIEW"]
 
 
 def test_only_rows_where_upserts_overlap_are_shuffled(spark, table, capsys):

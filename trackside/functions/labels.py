@@ -15,10 +15,14 @@ def names_a_platform(label: Column) -> Column:
     return label.isNotNull() & ~label.isin("", "?")
 
 
+def clean_label(label: Column) -> Column:
+    """The label without outer spaces, and with a to z in upper case."""
+    return F.translate(F.trim(label), ascii_lowercase, ascii_uppercase)
+
+
 def clean_platform(label: Column) -> Column:
     """One spelling per platform: `` 3`` and ``03`` become ``3``, and ``2a`` becomes ``2A``."""
-    upper = F.translate(F.trim(label), ascii_lowercase, ascii_uppercase)
-    return F.regexp_replace(upper, "^0+(?=[0-9])", "")
+    return F.regexp_replace(clean_label(label), "^0+(?=[0-9])", "")
 
 
 def train_type(vehicle: Column | str) -> Column:

@@ -60,6 +60,11 @@ def vanished_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.vanished_trains(HISTORY.read(spark, data_dir))
 
 
+def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable as the boards have shown it: times of day, running days, usual platforms."""
+    return boards.observed_timetable(HISTORY.read(spark, data_dir))
+
+
 def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed departure times that moved from one running day to the next."""
     return boards.timetable_changes(HISTORY.read(spark, data_dir))

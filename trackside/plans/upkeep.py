@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trackside.jobs import retention, serving, summaries
+from trackside.jobs import cleaning, retention, serving, summaries
+from trackside.operators import percentiles
 from trackside.reports import table_health
 from trackside.reports.punctuality import daily_punctuality
-from trackside.scratch import scratch_folder, store
+from trackside.scratch import materialize, scratch_folder, store
+from trackside.sources.batch_log import BatchLog
 from trackside.sources.datasets import HISTORY, MESSAGES, WRITES
-from trackside.sources.tables import board_table
+from trackside.sources.tables import board_table, numbered_board_table
+from trackside.streaming.board_job import start_table_sink
+from trackside.streaming.runtime import running
 
 
 def board_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +61,40 @@ def board_sql_access(
     return serving.query_recent(spark, name, statement)
 
 
+def live_table_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = serving.STATION_TOTALS,
+    name: str = "live_station_boards",
+) -> DataFrame:
+    """Ask one SQL name the same question before, midway through and after a stream of writes."""
+    folder, writes = scratch_folder(spark, "named"), WRITES.read(spark, data_dir)
+    stored = numbered_board_table(spark, f"{folder}/table")
+    stored.upsert(HISTORY.read(spark, data_dir).withColumn("batch_id", F.lit(None).cast("long")))
+    table = serving.NamedTable(spark, stored, name)
+
+    def reading(label: str) -> DataFrame:
+        answer = spark.sql(statement, {"table": name})
+        return materialize(answer.select(F.lit(label).alias("reading"), "*"))
+
+    batches = percentiles.histogram(writes.select("batch_id").distinct(), [], "batch_id")
+    (middle,) = batches.agg(percentiles.percentile("batch_id", 50)).first()
+    is_early = F.col("batch_id") <= F.lit(middle)
+    inbox, readings = BatchLog(spark, f"{folder}/writes", WRITES.schema), [reading("before")]
+    sink = start_table_sink(inbox.stream(), table, f"{folder}/rejects", f"{folder}/checkpoint")
+    with running(sink) as catch_up:
+        for label, is_due in [("midway", is_early), ("after", ~is_early)]:
+            inbox.write(writes.where(is_due))
+            catch_up()
+            readings.append(reading(label))
+    return reduce(DataFrame.union, readings)
+
+
+def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the history with spellings unified and implausible values blanked."""
+    return cleaning.clean_history(HISTORY.read(spark, data_dir), scratch_folder(spark, "cleaned"))
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the intervals in which a train's board line did not change, and return them."""
     intervals = retention.unchanged_intervals(HISTORY.read(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trackside.functions.labels import clean_platform, names_a_platform
 from trackside.functions.times import (
     DAY_S,
+    HOUR_S,
     MINUTE_S,
     period_no,
     plus_seconds,
@@ -22,7 +23,7 @@ from trackside.functions.times import (
 )
 from trackside.operators.ordering import LEAST, Ordered
 from trackside.operators.skew import Lookup
-from trackside.operators.stops import EVENT_KEY, final_departures, last_seen, sightings
+from trackside.operators.stops import EVENT_KEY, final_departures, last_seen, sightings, stop_events
 
 
 def _expected(time: str, delay: str) -> Column:
@@ -122,6 +123,31 @@ def vanished_trains(history: DataFrame, grace_s: int = 60, early_s: int = 120) -
     )
 
 
+def observed_timetable(history: DataFrame) -> DataFrame:
+    """Each train's calls by UTC time of day, with their dates, weekdays and usual platform.
+
+    Weekdays run from 1 for Monday. Of equally frequent platforms or other stations, the smallest
+    is given. Listed times over a day from their last sighting are taken for faults.
+    """
+    second, day = second_of_day("listed_at"), utc_date("listed_at")
+    clock = F.floor(second / HOUR_S), F.floor(second % HOUR_S / MINUTE_S), second % MINUTE_S
+    listed_time = F.format_string("%02d:%02d:%02d", *clock).alias("listed_time")
+    platform = F.when(names_a_platform(F.col("platform")), F.col("platform"))
+    return (
+        stop_events(history)
+        .where(within("last_seen", "listed_at", DAY_S))
+        .groupBy("id", "vehicle", "direction", listed_time)
+        .agg(
+            F.size(F.collect_set(day)).cast("long").alias("days"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.sort_array(F.collect_set(F.weekday(day) + 1)).alias("weekdays"),
+            F.mode(platform, deterministic=True).alias("platform"),
+            F.mode("other_id", deterministic=True).alias("other_id"),
+        )
+    )
+
+
 def timetable_changes(history: DataFrame) -> DataFrame:
     """The days on which a train's first listed departure at a station moved to another time."""
     by_date = Window.partitionBy("vehicle", "id").orderBy("service_date")
