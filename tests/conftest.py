@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic data of two pollers."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import at, history, observation, values
@@ -40,6 +41,21 @@ def test_the_final_delay_model_clearly_beats_the_announced_delay(spark, sample_d
     assert error < 0.8 * (rows.first_delay_s - rows.final_delay_s).abs().mean()
 
 
+def test_a_prediction_repeats_itself_and_ignores_what_is_seen_later(spark, sample_dir, tmp_path):
+    rows, arrival = HISTORY.read(spark, sample_dir), Window.partitionBy("id", "vehicle", "timearr")
+    first_seen = F.min(F.when(F.col("delayarr").isNotNull(), F.col("timestamp"))).over(arrival)
+    cutoff = rows.agg(F.expr("max(timestamp) - INTERVAL 48 HOURS")).scalar()
+    is_later = (F.col("timestamp") > F.col("first_seen")) & (F.col("timestamp") >= cutoff)
+    altered = rows.withColumn("first_seen", first_seen).withColumn(
+        "delayarr", F.when(is_later, 1234).otherwise(F.col("delayarr"))
+    )
+    altered.write.parquet(HISTORY.path(str(tmp_path)))
+    one = forecasts.predict_final_delay(spark, sample_dir)
+    other = forecasts.predict_final_delay(spark, str(tmp_path))
+    assert not other.where("final_delay_s = 1234").isEmpty()
+    assert_same_rows(one.drop("final_delay_s"), other.drop("final_delay_s"))
+
+
 def test_late_risk_ranks_late_arrivals_higher_and_is_calibrated(spark, sample_dir):
     rows = forecasts.predict_late_risk(spark, sample_dir).toPandas()
     risks, was_late = rows.late_risk.to_numpy(), rows.was_late.to_numpy()

@@ -8,6 +8,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from trackside import scratch
 from trackside.operators import pairing, parsing
 from trackside.plans import catalog
 from trackside.sources.datasets import HISTORY, MESSAGES, RESPONSES, STATION_LIST
@@ -47,13 +48,18 @@ def test_no_report_joins_everything_with_everything_or_calls_python(
     spark, run_report, explain, monkeypatch, name
 ):
     plans, frame_class = [], type(spark.range(0))
-    checkpoint = frame_class.checkpoint
+    checkpoint, write_parquet = frame_class.checkpoint, scratch.write_parquet
 
     def explain_and_checkpoint(rows: DataFrame) -> DataFrame:
         plans.append(explain(rows))
         return checkpoint(rows)
 
+    def explain_and_write(rows: DataFrame, *where: object) -> None:
+        plans.append(explain(rows))
+        write_parquet(rows, *where)
+
     monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+    monkeypatch.setattr(scratch, "write_parquet", explain_and_write)
     plans.append(explain(run_report(name)))
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", "".join(plans))
 
