@@ -16,15 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.skew import FanOut
-from trackside.scratch import materialize_and_measure, store_and_measure
+from trackside.scratch import (
+    materialize_and_measure,
+    scratch_folder,
+    scratch_space,
+    store,
+    store_and_measure,
+)
 
 _STEPS_PER_PASS = 6
 
 
-def find_roots(forest: DataFrame) -> DataFrame:
+def find_roots(forest: DataFrame, space: str | None = None) -> DataFrame:
     """For rows of ``(node, parent)``, return ``(node, root, depth)``. A root's parent is null.
 
     In each pass a node jumps to its ancestor's ancestor, so a chain of n needs log n passes.
+    They are saved in the scratch ``space``, if one is given.
     """
     is_root = F.col("parent").isNull()
     pointers = forest.select(
@@ -34,7 +41,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
         is_root.alias("settled"),
     )
     while True:
-        pointers, measured = store_and_measure(pointers, open=F.count_if(~F.col("settled")))
+        pointers, measured = store_and_measure(pointers, space, open=F.count_if(~F.col("settled")))
         if not measured["open"]:
             return pointers.drop("settled")
         # Settled nodes stay out of the join, so a root with a huge tree is looked up only once by
@@ -60,17 +67,23 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     resulting trees shrink to their roots, and this repeats until no link is left. The number of
     passes grows with the logarithm of the graph's size, not with its diameter.
     """
+    spark = nodes.sparkSession
+    with scratch_space(spark, "passes") as space:
+        return store(_components(nodes, links, space), scratch_folder(spark, "components"))
+
+
+def _components(nodes: DataFrame, links: DataFrame, space: str) -> DataFrame:
     members = nodes.select("node", F.col("node").alias("component"))
     while True:
         ends = ("node", "target")
         downward = links.where(F.col("node") != F.col("target")).select(
             F.greatest(*ends).alias("node"), F.least(*ends).alias("target")
         )
-        links, measured = store_and_measure(downward.distinct(), count=F.count("*"))
+        links, measured = store_and_measure(downward.distinct(), space, count=F.count("*"))
         if not measured["count"]:
             return members.select("node", "component")
         both_ends = links.select(F.stack(F.lit(2), *ends, "target", F.lit(None)).alias(*ends))
-        roots = find_roots(both_ends.groupBy("node").agg(F.min("target").alias("parent")))
+        roots = find_roots(both_ends.groupBy("node").agg(F.min("target").alias("parent")), space)
         members = _replace_by_root(members, "component", roots)
         links = _replace_by_root(_replace_by_root(links, "node", roots), "target", roots)
 

@@ -33,6 +33,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but the folder is removed when the block ends."""
+    shared, _, name = scratch_folder(spark, label).rpartition("/")
+    try:
+        yield f"{shared}/{name}"
+    finally:
+        Folder(spark, shared).remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which also cuts their lineage."""
     _shared_folder(rows.sparkSession)
@@ -65,24 +75,24 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize_and_measure``, but as a Parquet table.
+def store_and_measure(
+    rows: DataFrame, space: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize_and_measure``, but as a Parquet table, in a ``scratch_space`` if given.
 
     That costs a little more. In return, readers can skip columns, and Spark knows the real size,
     whereas a checkpoint keeps the estimate of the plan that made it.
     """
     rows, observation = _observed(rows, aggregates)
-    return store(rows, scratch_folder(rows.sparkSession, "rows")), observation.get
+    path = f"{space}/{uuid.uuid4().hex}" if space else scratch_folder(rows.sparkSession, "rows")
+    return store(rows, path), observation.get
 
 
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once into a new Parquet table, which is removed when the block ends."""
-    shared, _, name = scratch_folder(rows.sparkSession, "rows").rpartition("/")
-    try:
-        yield store(rows, f"{shared}/{name}")
-    finally:
-        Folder(rows.sparkSession, shared).remove(name)
+    with scratch_space(rows.sparkSession, "rows") as path:
+        yield store(rows, path)
 
 
 @contextmanager

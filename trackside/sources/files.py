@@ -32,6 +32,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The path with its scheme, which means the same to programs other than Spark."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def is_posix(self) -> bool:
         """Whether this is a mounted file system, as opposed to HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"

@@ -107,7 +107,8 @@ class Replay:
         """Start the jobs, feed them some slices or all that are left, and stop them.
 
         Jobs that feed one another must be given upstream first. On an object store a running job
-        could see half a slice, so there each job is started anew for every slice.
+        could see half a slice, so there each job is started anew for every slice. After the last
+        slice, the copy of the backlog is removed.
         """
         with ExitStack() as stack:
             if self._folder.renames_atomically():
@@ -119,6 +120,8 @@ class Replay:
                 for catch_up in catch_ups:
                     catch_up()
                 del self._waiting[0]
+        if not self._waiting:
+            self._folder.remove("topic")
 
     def _start(self, job: Job) -> StreamingQuery | Sequence[StreamingQuery]:
         with temporary_settings(self.spark, self._settings):
