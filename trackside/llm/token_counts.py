@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 import unicodedata
 from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 from operator import sub
@@ -26,9 +25,11 @@ from tokenizers import Tokenizer
 
 from trackside.llm.blocks import Block, per_text, starts_character
 from trackside.llm.corpus import annotated, text_bytes, valid_text
-from trackside.llm.tokenizing import TOKEN_BLOCK_BYTES, ChunkMemo, load_tokenizer
+from trackside.llm.tokenizing import TOKEN_BLOCK_BYTES, ChunkMemo, Speller, load_tokenizer
 
 _REMEMBERED_PAIRS = 300_000
+# A word that grows while it is counted changes only within so many symbols of its end.
+_LONG_WORD = 64
 # A word of one symbol, hence of one token. It stands in for a special token.
 _ONE_TOKEN = "!"
 
@@ -113,8 +114,11 @@ class _WordTable:
     def counts(self, word: str) -> list[int]:
         """The token count of each prefix as a word of its own. The next call changes the list."""
         old, last, inner, final = self._word, self._last, self._inner, self._final
-        sizes = range(1, min(len(word), len(old)) + 1)
-        shared = bisect_left(sizes, True, key=lambda size: word[:size] != old[:size])
+        shared, most = 0, min(len(word), len(old))
+        if most > _LONG_WORD and word[: most - _LONG_WORD] == old[: most - _LONG_WORD]:
+            shared = most - _LONG_WORD
+        while shared < most and word[shared] == old[shared]:
+            shared += 1
         del last[shared + 1 :], inner[shared + 1 :], final[shared + 1 :]
         self._word, spellings, known = word, self._spellings, self._fits.get
         for end in range(shared + 1, len(word) + 1):
@@ -156,7 +160,7 @@ class PrefixCounter:
     """Token counts of all prefixes. Broadcast it, and each worker keeps its memos between tasks."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._speller = Speller(tokenizer)
         self._table, self._memo = _WordTable(tokenizer), ChunkMemo(tokenizer)
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(specials, key=len, reverse=True)
@@ -188,14 +192,15 @@ class PrefixCounter:
         """What the tokenizer encodes one by one, spelled in its symbols."""
         words = []
         for part in self._special.split(text):
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-            words.append(_ONE_TOKEN)
+            words += [*self._speller.words(part), _ONE_TOKEN]
         return words[:-1]
 
     def _regular_counts(self, chunk: str) -> list[int] | None:
         """The counts of a chunk whose prefixes split into words as it does itself, else None."""
-        words = self._words(chunk)
+        plain = self._speller.plain_word(chunk)
+        if plain and chunk.isascii():
+            return self._table.counts(plain)
+        words = [plain] if plain else self._words(chunk)
         spelled = list(map(self._symbols.get, chunk))
         if None in spelled:
             self._symbols.update({each: "".join(self._words(each)) for each in set(chunk)})
