@@ -12,7 +12,7 @@ from trackside.sources.station_lists import read_station_list, write_station_lis
 @pytest.mark.parametrize("form", ["json", "csv", "parquet"])
 def test_any_id_survives_being_written_and_read(spark, tmp_path, form):
     ids = [" a ", "007", "a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "\\", "null", "#", None]
-    ids += ["é", "é"]
+    ids += ["é", "e\u0301"]
     rows = [
         {"station_id": each, "poller_id": number % 2 - 1, "description": each}
         for number, each in enumerate(ids)
@@ -24,7 +24,7 @@ def test_any_id_survives_being_written_and_read(spark, tmp_path, form):
 
 
 def test_a_hand_written_list_may_span_lines_and_the_default_needs_no_file(spark, tmp_path):
-    (tmp_path / "list.json").write_text('﻿[\n  "A",\n  8001\n]\n')
+    (tmp_path / "list.json").write_text('\ufeff[\n  "A",\n  8001\n]\n')
     listed = [("8001", 0, None), ("A", 0, None)]
     assert values(read_station_list(spark, f"{tmp_path}/list.json", default=["B"])) == listed
     assert values(read_station_list(spark, None, default=["A", "8001"])) == listed
