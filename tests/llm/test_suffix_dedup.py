@@ -26,7 +26,7 @@ FEW_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 9
 
 def brute_force(rows, width):
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(data[at : at + width]) for at in range(len(data) - width + 1)] for data in texts]
+    windows = [[hash(own[at : at + width]) for at in range(len(own) - width + 1)] for own in texts]
     seen = Counter(window for own in windows for window in own)
     for (doc_id, _), data, own in zip(rows, texts, windows, strict=True):
         marks = bytearray(len(data))
@@ -40,7 +40,7 @@ def brute_force(rows, width):
 
 def assert_exact(spark, rows, width):
     result = remove_repeated_bytes(frame(spark, rows), width).collect()
-    got = [(r.doc_id, tuple(map(tuple, r.removed_spans)), r.kept_bytes, r.kept_text) for r in result]
+    got = [(r.doc_id, tuple(r.removed_spans), r.kept_bytes, r.kept_text) for r in result]
     assert bag(got) == bag(brute_force(rows, width))
     assert {(row["a.b c"], row.spans, row.digest) for row in result} <= {("own", "own", "own")}
 
@@ -86,7 +86,7 @@ def test_odd_rows_and_repeats_around_the_least_length(spark):
     assert_exact(spark, rows, 400)
 
 
-def test_crowded_anchors_lose_nothing(spark, monkeypatch):
+def test_crowded_anchors_lose_nothing(spark, monkeypatch, tiny_batches):
     monkeypatch.setattr(suffix_dedup, "CROWD", 3)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 2000)
     rng = random.Random(4)
@@ -96,6 +96,12 @@ def test_crowded_anchors_lose_nothing(spark, monkeypatch):
     assert_exact(spark, rows, 60)
 
 
+def test_megabytes_of_periodic_text_are_one_span(spark):
+    text = "<" + "tick tock " * 300_000 + ">"
+    result = remove_repeated_bytes(frame(spark, [(1, text)])).select("removed_spans", "kept_text")
+    assert result.collect() == [([(1, len(text) - 1)], "<>")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 400)
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trackside.llm.arrays import GOLDEN, changes, mixed, portions, run_bounds, sliding_argmin
 from trackside.llm.blocks import Block, blocks, octets
-from trackside.llm.corpus import annotated, digest, let, private_name, text_bytes
+from trackside.llm.corpus import digest, let, private_name, text_bytes
 from trackside.llm.grouped import map_whole_groups
 from trackside.llm.suffix_arrays import Shard
 from trackside.llm.workspace import Workspace, saved
@@ -164,6 +164,7 @@ def _stretches(
     """The runs of windows, from ``first`` to ``last`` start, that have the same anchor.
 
     An anchor starts at the eight bytes with the least hash. It may occur ``twice`` in one stretch.
+    Periodic text has one anchor throughout, and is cut into stretches the size of a home.
     """
     for batch in batches:
         for block in blocks(batch["data"], _ANCHOR_BLOCK_BYTES):
@@ -177,12 +178,12 @@ def _stretches(
             first, last, owner = (column[first <= last] for column in (first, last, owner))
 
             anchor = _fingerprints(eights, chosen[first], anchor_width)
-            low, high = run_bounds(changes(owner, anchor))
-            base = block.bounds[owner[low]]
+            first, last = first - block.bounds[owner], last - block.bounds[owner]
+            low, high = run_bounds(changes(owner, anchor, first // HOME_BYTES))
             columns = {
                 "string": batch["string"][block.rows].take(owner[low]),
-                "first": (first[low] - base).astype(np.int32),
-                "last": (last[high - 1] - base).astype(np.int32),
+                "first": first[low].astype(np.int32),
+                "last": last[high - 1].astype(np.int32),
                 "anchor": anchor[low],
                 "twice": high - low > 1,
             }
