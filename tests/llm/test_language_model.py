@@ -46,7 +46,8 @@ class Textbook:
         if not ngram:
             return 1 / (len(self.words) + 1)
         lower, total = self.probability(ngram[1:]), self.totals[ngram[:-1]]
-        return (self.kept.get(ngram, 0) + self.freed[ngram[:-1]] * lower) / total if total else lower
+        weight = self.kept.get(ngram, 0) + self.freed[ngram[:-1]] * lower
+        return weight / total if total else lower
 
     def scores(self, text):
         counts = [self.words[token] for token in tokens_of(text)]
@@ -96,7 +97,7 @@ def test_a_reloaded_model_scores_like_the_textbook(spark, tmp_path, order):
 
 
 def test_a_model_of_nothing_knows_nothing(spark):
-    model = train_model(frame(spark, []))
+    model = train_model(frame(spark, []), 3)
     assert score_documents(frame(spark, []), model).collect() == []
     assert scores_of(score_documents(frame(spark, [(1, "a b")]), model).first()) == (3, 0, 0, 0)
 
@@ -104,7 +105,7 @@ def test_a_model_of_nothing_knows_nothing(spark):
 def test_a_folder_in_use_is_not_written_to(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
-        train_model(frame(spark, []), folder=str(tmp_path))
+        train_model(frame(spark, []), 3, str(tmp_path))
 
 
 def test_the_query_agrees_with_the_textbook_and_beats_its_base(spark, sample_dir):

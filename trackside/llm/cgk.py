@@ -8,8 +8,6 @@ sampled bits are a locality-sensitive hash.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 from trackside.llm.arrays import mixed
@@ -51,7 +49,6 @@ class Walks:
         return mixed(sampled + self._coins[0])
 
 
-@cache
 def repetitions_for(size: int, edits: int, recall: float, seed: int) -> int:
     """The fewest repetitions that find the share ``recall`` of windows with so many random edits.
 

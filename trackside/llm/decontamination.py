@@ -23,6 +23,7 @@ from trackside.llm.arrays import Postings, changes, merged_spans, ranges, rollin
 from trackside.llm.blocks import Block, folded_words, per_text
 from trackside.llm.cgk import Walks, repetitions_for
 from trackside.llm.corpus import valid_text
+from trackside.llm.shipping import shared
 from trackside.llm.workspace import measured, saved
 from trackside.operators.skew import salt
 
@@ -88,7 +89,7 @@ def _searches(benchmark: DataFrame, tolerance: Tolerance) -> Iterator[Column]:
     count = measured(items, F.sum(F.octet_length("text") + 16)) // BENCHMARK_BLOCK_BYTES + 1
     for number in range(count):
         own = items.where(salt(items.columns, count) == number).distinct().toArrow()
-        index = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(own, tolerance))
+        index = shared(benchmark.sparkSession, ItemIndex(own, tolerance))
         search = per_text(valid_text(), lambda block, by=index: by.value.search(block), _MATCHES)
         yield search["matches"]
 

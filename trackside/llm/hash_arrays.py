@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 from trackside.llm.arrays import Groups, changes, run_bounds
 from trackside.llm.parcels import bucket_of
 
+_MOUNTED_SCHEME = "file"
+
 
 class HashArrays:
     """Tables in a shared folder. Each is a subfolder with an Arrow file per range of hashes.
@@ -25,10 +27,10 @@ class HashArrays:
     """
 
     def __init__(self, folder: str, buckets: int, tag: str) -> None:
-        """``tag`` sets these subfolders apart from all others that Spark copies to an executor."""
+        """``folder`` has a scheme. ``tag`` tells its subfolders from others on an executor."""
         self.folder, self.buckets, self.tag = folder.rstrip("/"), buckets, tag
         address = urlparse(self.folder)
-        self._mounted_at = address.path if address.scheme in ("", "file") else None
+        self._mounted_at = address.path if address.scheme == _MOUNTED_SCHEME else None
         self._mapped: dict[tuple[str, int], dict[str, np.ndarray]] = {}
 
     def _subfolder(self, table: str) -> str:

@@ -25,6 +25,7 @@ from trackside.llm.blocks import Block, Words, ascii_lower, blocks, per_text
 from trackside.llm.corpus import annotated, text_bytes
 from trackside.llm.hash_arrays import HashArrays
 from trackside.llm.parcels import Parcels, bucket_count, bucket_of
+from trackside.llm.shipping import shared
 from trackside.llm.workspace import Workspace, measured
 from trackside.scratch import scratch_folder
 from trackside.sources.files import Folder
@@ -57,13 +58,14 @@ class LanguageModel:
     @staticmethod
     def load(spark: SparkSession, folder: str) -> LanguageModel:
         """The model that ``train_model`` has left in ``folder``."""
-        model = LanguageModel(folder, **json.loads(Folder(spark, folder).read_text(_DESCRIPTION)))
-        arrays = HashArrays(folder, model.buckets, model.tag)
+        place = Folder(spark, folder)
+        model = LanguageModel(place.qualified(), **json.loads(place.read_text(_DESCRIPTION)))
+        arrays = HashArrays(model.folder, model.buckets, model.tag)
         arrays.distribute(spark, ["words", *_ngram_tables(len(model.discounts))])
         return model
 
 
-def train_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+def train_model(docs: DataFrame, order: int, folder: str | None = None) -> LanguageModel:
     """Count all n-grams of all texts into ``folder``, which must be new and shared by the cluster.
 
     Every row counts, a repeated one again. A null text is empty and adds an end token. Without any
@@ -77,7 +79,7 @@ def train_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> L
         raise FileExistsError(f"{place.path} is not empty")
     texts = docs.select(text_bytes().alias("text"))
     buckets = bucket_count(spark, measured(texts, F.sum(F.length("text"))))
-    arrays = HashArrays(place.path, buckets, uuid.uuid4().hex)
+    arrays = HashArrays(place.qualified(), buckets, uuid.uuid4().hex)
     for table in ["words", *_ngram_tables(order)]:
         Folder(spark, arrays.path(table)).create()
 
@@ -92,7 +94,7 @@ def train_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> L
     total, once, twice, *_, kinds = tallies[0]
     discounts = [_discounts(*tally[1:5]) for tally in tallies]
     root = [total, once, twice, kinds - once - twice]
-    model = LanguageModel(place.path, buckets, arrays.tag, tokens, vocabulary, discounts, root)
+    model = LanguageModel(arrays.folder, buckets, arrays.tag, tokens, vocabulary, discounts, root)
     numbers = {name: value for name, value in asdict(model).items() if name != "folder"}
     place.write_text(_DESCRIPTION, json.dumps(numbers))
     return model
@@ -108,7 +110,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty, and has the end token alone. Other columns stay, unless they are named
     like a new one.
     """
-    scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(model))
+    scorer = shared(docs.sparkSession, _Scorer(model))
     schema = "n_tokens long, n_known long, base_score double, score double"
     scores = per_text(text_bytes(), lambda block: scorer.value.score(block), schema, _BLOCK_BYTES)
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
@@ -188,7 +190,7 @@ def _count_ngrams(texts: DataFrame, arrays: HashArrays, order: int, id_type: str
     """A job that writes the n-grams of all orders, the longest first."""
     highest = _Order(order, _STATISTICS[:1], id_type)
     lower = [_Order(length, _STATISTICS, id_type) for length in range(order - 1, 0, -1)]
-    words = texts.sparkSession.sparkContext.broadcast(arrays)
+    words = shared(texts.sparkSession, arrays)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,6 +23,7 @@ from trackside.llm.arrays import Postings, changes, rolling_hashes, run_bounds,
 from trackside.llm.blocks import Block, folded_words, per_text
 from trackside.llm.corpus import annotated, valid_text
 from trackside.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from trackside.llm.shipping import shared
 
 GRAM_WORDS = 3
 # One of every so many grams is a fingerprint, so six words in a row always reveal their template.
@@ -52,7 +53,7 @@ def scan_licenses(
     """
     if sum(len(template.text.encode()) for template in templates) > MOST_TEMPLATE_BYTES:
         raise ValueError(f"Scan for at most {MOST_TEMPLATE_BYTES} bytes of templates at a time")
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
+    index = shared(docs.sparkSession, TemplateIndex(templates, min_coverage))
     found = per_text(valid_text(), lambda block: index.value.scan(block), _MATCHES)
     matches = F.col("license_matches")
     present = F.array_intersect(F.lit(list(CATEGORIES)), matches["category"])

@@ -20,6 +20,7 @@ from trackside.llm.arrays import ranges
 from trackside.llm.blocks import binary_array, blocks
 from trackside.llm.corpus import private_name, valid_text
 from trackside.llm.ranking import with_total_before
+from trackside.llm.shipping import shared
 from trackside.llm.tokenizing import TOKEN_BLOCK_BYTES, Encoder, load_tokenizer
 from trackside.llm.workspace import Workspace
 
@@ -51,7 +52,7 @@ def cut_into_pieces(
     Every row is a document, also with a null or repeated id. A null or empty text is one piece that
     holds ``end_id`` alone. Other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(load_tokenizer(tokenizer)))
+    encoder = shared(docs.sparkSession, Encoder(load_tokenizer(tokenizer)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from trackside.llm.blocks import Block, per_text, starts_character
 from trackside.llm.corpus import annotated, text_bytes, valid_text
+from trackside.llm.shipping import shared
 from trackside.llm.tokenizing import TOKEN_BLOCK_BYTES, ChunkMemo, Speller, load_tokenizer
 
 _REMEMBERED_PAIRS = 300_000
@@ -96,7 +97,7 @@ def truncated(budget: Column | int) -> Column:
 
 
 def _shared_counter(docs: DataFrame, tokenizer: str | None) -> Broadcast[PrefixCounter]:
-    return docs.sparkSession.sparkContext.broadcast(PrefixCounter(load_tokenizer(tokenizer)))
+    return shared(docs.sparkSession, PrefixCounter(load_tokenizer(tokenizer)))
 
 
 class _WordTable:
@@ -114,14 +115,14 @@ class _WordTable:
     def counts(self, word: str) -> list[int]:
         """The token count of each prefix as a word of its own. The next call changes the list."""
         old, last, inner, final = self._word, self._last, self._inner, self._final
-        shared, most = 0, min(len(word), len(old))
+        common, most = 0, min(len(word), len(old))
         if most > _LONG_WORD and word[: most - _LONG_WORD] == old[: most - _LONG_WORD]:
-            shared = most - _LONG_WORD
-        while shared < most and word[shared] == old[shared]:
-            shared += 1
-        del last[shared + 1 :], inner[shared + 1 :], final[shared + 1 :]
+            common = most - _LONG_WORD
+        while common < most and word[common] == old[common]:
+            common += 1
+        del last[common + 1 :], inner[common + 1 :], final[common + 1 :]
         self._word, spellings, known = word, self._spellings, self._fits.get
-        for end in range(shared + 1, len(word) + 1):
+        for end in range(common + 1, len(word) + 1):
             found = 0
             for start in range(end - 1, -1, -1):
                 token = word[start:end]
@@ -170,7 +171,7 @@ class PrefixCounter:
         self._symbols: dict[str, str] = {}
 
     def prefix_counts(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The counts of all prefixes of all texts, the empty ones included, and the texts' bounds."""
+        """The counts of all texts' prefixes, the empty ones included, and the texts' bounds."""
         chunks = self._memo.chunks(block)
         is_start = starts_character(block.data)
         firsts = block.bounds - np.searchsorted(np.flatnonzero(~is_start), block.bounds)
