@@ -53,7 +53,7 @@ def odd_rows(seed: int = 0) -> list[Doc]:
         (1004, twice),
         (1005, f"{shared}\n{prose(rng, 40)}"),
         (1005, prose(rng, 12)),
-        (-7, "Ünï cödé 😀 é İ 日本語。テスト \x00   x\x1cy <|endoftext|> it's"),
+        (-7, "Ünï\u00a0cödé 😀 e\u0301 İ 日本語。テスト \x00   x\x1cy <|endoftext|> it's"),
         (2**62, "one"),
         (1006, "la " * 700),
         (1007, "z" * 5000),

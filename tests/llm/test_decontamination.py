@@ -62,7 +62,7 @@ def test_recall_at_the_greatest_distance_meets_the_target_and_nothing_is_false()
     index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), Tolerance())
     matches = index.search(Block(pa.array(texts)))["matches"]
     found = {(n, match[0], match[1]) for n, own in enumerate(matches) for match in own}
-    distances = [min(edit_distances(a.split(), b.split())) for a, b in zip(items, texts, strict=True)]
+    distances = [min(edit_distances(items[n].split(), texts[n].split())) for n in range(400)]
     wanted = {(n, n, edits) for n, edits in enumerate(distances) if edits <= budgets[n]}
     assert found <= wanted and len(found) >= 0.98 * len(wanted) and 280 < len(wanted) < 380
 

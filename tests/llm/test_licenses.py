@@ -42,7 +42,8 @@ def test_a_band_over_all_diagonals_equals_the_full_table(pattern, text):
     best = found.score.argmax()
     assert found.score[best] == best_local_score(pattern, text)
     if found.score[best]:
-        assert found.score[best] == best_local_score(pattern, text[found.start[best] : found.end[best]])
+        span = text[found.start[best] : found.end[best]]
+        assert found.score[best] == best_local_score(pattern, span)
 
 
 def test_winnowing_leaves_no_long_gap_and_drops_most_grams():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -81,7 +82,7 @@ def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark):
     unpacked = [
         (doc_id, row.ids[4 * start : 4 * end])
         for row in assemble_sequences(placed).collect()
-        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 128], strict=True)
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, 128]), strict=True)
     ]
     assert bag(unpacked) == bag((piece[0], piece[4]) for piece in wanted)
 

@@ -49,7 +49,7 @@ def test_every_stage_takes_odd_rows_by_itself(spark, tmp_path):
     good, unique, cut, unleaked, packed = (
         stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES
     )
-    assert {tuple(row.asDict()) for row in good + unique + cut + unleaked} == {tuple(DOCUMENT.names)}
+    assert all(list(row.asDict()) == DOCUMENT.names for row in good + unique + cut + unleaked)
     assert bag(unleaked) == bag(docs.select(DOCUMENT.names)) >= bag(good) | bag(unique)
     assert {row.doc_id for row in good} == {None, 1004, 1005, 1008}
     assert [row.doc_id for row in unique if not (row.text or "").strip()] == [1001]

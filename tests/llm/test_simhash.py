@@ -9,7 +9,16 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpora import ascii_lower, bag, edited, frame, odd_rows, prose, stored_rows, words_of
+from tests.llm.corpora import (
+    ascii_lower,
+    bag,
+    edited,
+    frame,
+    odd_rows,
+    prose,
+    stored_rows,
+    words_of,
+)
 from trackside.llm import golay, queries, simhash
 from trackside.llm.simhash import drop_near_duplicates, near_duplicate_groups
 

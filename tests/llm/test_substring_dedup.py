@@ -50,7 +50,7 @@ def test_odd_rows_and_repeats_at_every_offset_to_the_blocks(spark):
 
 
 @pytest.mark.parametrize("window", [7, 12])
-def test_common_blocks_in_many_contexts_and_segments(spark, monkeypatch, window):
+def test_common_blocks_in_many_contexts_and_segments(spark, monkeypatch, tiny_batches, window):
     monkeypatch.setattr(substring_dedup, "SEGMENT_BITS", 10)
     rng = random.Random(window)
     common = prose(rng, 30)

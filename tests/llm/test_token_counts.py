@@ -22,9 +22,10 @@ from trackside.llm.token_counts import (
 from trackside.llm.tokenizing import Encoder, load_tokenizer
 
 FRAGMENTS = [
-    *["the", "Unbelievable", "aaaa", "ing", "s", "re", "ll", "'", "''", "'s", "'RE", ".", "!?", "<"],
-    *[" ", "\n", " ", "　" * 20, "\x1c", "\x00", "12", "é", "é", "̣́"],
-    *["İ", "ΟΔΟΣ", "日本語", "。", "한", "😀", "|>", "<|endoftext|>", "<|startoftext|>"],
+    *["the", "Unbelievable", "aaaa", "ing", "s", "re", "ll", "'", "''", "'s", "'RE", ".", "!?"],
+    *["<", "|>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "Жук", "ǅ", "ª"],
+    *[" ", "\n", "\u00a0", "\u3000" * 20, "\x1c", "\x00", "12", "é", "e\u0301", "\u0323\u0301"],
+    *["İ", "ΟΔΟΣ", "日本語", "。", "\u1112\u1161\u11ab", "😀"],
 ]
 
 
@@ -55,7 +56,7 @@ def test_every_prefix_has_the_count_of_its_own_encoding(tokenizer, counter, text
 
 
 def test_odd_rows_are_counted_whole_and_cut_to_the_limit(spark, tokenizer):
-    rows = [*odd_rows(), (1, "é" * 1500), (2, "'" * 3000), (3, "a " * 40), (4, "a " * 41)]
+    rows = [*odd_rows(), (1, "e\u0301" * 1500), (2, "'" * 3000), (3, "a " * 40), (4, "a " * 41)]
     result = count_tokens(frame(spark, rows), limit=40).collect()
     assert bag((row.doc_id, row.text) for row in result) == bag(rows)
     for row in result:
@@ -72,7 +73,7 @@ def test_stored_counts_answer_for_any_budget(spark, tokenizer):
     counts = [len(ids_of(tokenizer, text[:size])) for size in range(len(text) + 1)]
     assert counts != sorted(counts)
     stored = with_prefix_counts(frame(spark, [(1, text), (2, None)])).orderBy("doc_id")
-    answers = stored.select("prefix_tokens", tokens_in_prefix(9), tokens_in_prefix(99), truncated(2))
+    answers = stored.select("prefix_tokens", *map(tokens_in_prefix, [9, 99]), truncated(2))
     longest = max(size for size, count in enumerate(counts) if count <= 2)
     assert answers.collect() == [(counts, counts[9], counts[-1], text[:longest]), ([0], 0, 0, "")]
 

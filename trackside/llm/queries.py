@@ -41,7 +41,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 20-word sequences seen before, and a digest of the other words."""
+    """What each document loses to 20-word sequences seen before, and a digest of the rest."""
     single_spaced = F.trim(F.regexp_replace("kept_text", SPACE, " "))
     return remove_repeated_words(DOCUMENTS.scan(spark, data_dir), window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")

@@ -121,7 +121,7 @@ def _links(work: Workspace, rows: DataFrame) -> DataFrame:
 
 
 def _fill(work: Workspace, nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """``(node, size, shard)``: the nodes in hash order, cut so as to raise the shards to a level."""
+    """``(node, size, shard)``: the nodes in hash order, cut so as to level the shards."""
     total = measured(nodes, F.sum("size"))
     level = min((total + low) / count for count, low in enumerate(accumulate(sorted(loads)), 1))
     fences = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]

@@ -60,7 +60,7 @@ def near_duplicate_groups(
     with Workspace(docs.sparkSession) as work:
         rows = work.save(docs.select("doc_id", *about))
         nodes = work.save(rows.select("node").distinct())
-        components = work.save(connected_components(nodes, _links(nodes, max_distance)))
+        components = connected_components(nodes, _links(nodes, max_distance))
         rows = work.save(rows.join(components, "node"))
         rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "digest")
         firsts = work.save(rows.groupBy("component").agg(F.min(rank).alias("first")))

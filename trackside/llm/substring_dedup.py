@@ -86,7 +86,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
         )
         sources = sizes.select(F.col(address).alias("source"), F.col("doc_id").alias("source_id"))
         length = (F.col("windows") + (window - 1)).alias("length")
-        listed = F.sort_array(F.collect_list(F.struct("start", length, "source_id", "source_start")))
+        repeat = F.struct("start", length, "source_id", "source_start")
+        listed = F.sort_array(F.collect_list(repeat))
         found = saved(runs.join(sources, "source").groupBy("row").agg(listed.alias("repeats")))
 
     joined = docs.join(found.toDF(address, repeats), address, "left")
@@ -170,7 +171,8 @@ class _Search:
         buckets = bucket_of(spread[windows.firsts], self._buckets)
         buckets = np.append(buckets, np.full(len(local), -1 - words.number))
         sent = np.append(windows.firsts, local)
-        return _WINDOWS.pack(buckets, keys[sent], words.rows[first[sent]], words.starts[first[sent]])
+        places = first[sent]
+        return _WINDOWS.pack(buckets, keys[sent], words.rows[places], words.starts[places])
 
 
 def _hits(parcels: pa.Table) -> pa.Table:

@@ -11,9 +11,8 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from trackside.scratch import scratch_folder, store
+from trackside.scratch import scratch_folder, scratch_space, store
 from trackside.session import temporary_settings
-from trackside.sources.files import Folder
 
 _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -42,15 +41,15 @@ class Workspace:
     """A new folder for the steps between input and result, removed when the block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        parent, _, self._name = scratch_folder(spark, "steps").rpartition("/")
-        self._parent = Folder(spark, parent)
+        self._space = scratch_space(spark, "steps")
 
     def __enter__(self) -> Self:
+        self._path = self._space.__enter__()
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._parent.remove(self._name)
+    def __exit__(self, *failure: Any) -> None:
+        self._space.__exit__(*failure)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, into a table that lasts as long as the workspace."""
-        return _save_at(rows, self._parent / f"{self._name}/{uuid.uuid4().hex}")
+        return _save_at(rows, f"{self._path}/{uuid.uuid4().hex}")
