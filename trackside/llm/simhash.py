@@ -24,6 +24,7 @@ from trackside.llm.grouped import map_whole_groups
 from trackside.llm.workspace import Workspace, saved
 from trackside.operators.graphs import connected_components
 from trackside.operators.skew import Lookup, every_salt, salt
+from trackside.session import shuffle_partitions
 
 SEED = 42
 # A key with more fingerprints is cut into slices of this size, and each two slices meet apart.
@@ -112,7 +113,9 @@ def _fingerprints(shingle_words: int, block: Block) -> dict[str, np.ndarray]:
 
 def _links(nodes: DataFrame, max_distance: int) -> DataFrame:
     """``(node, target)``: enough links to connect all fingerprints within the distance."""
-    keyed = nodes.repartition("node").mapInArrow(_with_keys, "key long, node long")
+    # Fingerprints are few bytes but many keys, so Spark must not merge their partitions.
+    spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    keyed = spread.mapInArrow(_with_keys, "key long, node long")
     slices = F.ceil(F.count("*") / SLICE_FINGERPRINTS).alias("slices")
     crowded = Lookup(keyed.groupBy("key").agg(slices).where("slices > 1"), ["key"])
     own, other = salt(["key", "node"], F.col("slices")), F.col("other")
