@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpora import bag, frame, odd_rows, stored_rows
 from trackside.llm import queries
@@ -34,9 +35,10 @@ def tokenizer():
     return load_tokenizer()
 
 
-@pytest.fixture(scope="module")
-def counter(tokenizer):
-    return PrefixCounter(tokenizer)
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def tools(request):
+    tokenizer = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+    return tokenizer, PrefixCounter(tokenizer), Encoder(tokenizer)
 
 
 def ids_of(tokenizer, text):
@@ -45,13 +47,14 @@ def ids_of(tokenizer, text):
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()))
-def test_every_prefix_has_the_count_of_its_own_encoding(tokenizer, counter, texts):
+def test_every_prefix_has_the_count_of_its_own_encoding(tools, texts):
+    tokenizer, counter, encoder = tools
     block = Block(pa.array(texts, pa.string()))
     counts, bounds = counter.prefix_counts(block)
     for text, low, high in zip(texts, bounds[:-1], bounds[1:], strict=True):
         wanted = [len(ids_of(tokenizer, text[:size])) for size in range(len(text) + 1)]
         assert counts[low:high].tolist() == wanted
-    ids, _ = Encoder(tokenizer).encode(block)
+    ids, _ = encoder.encode(block)
     assert ids.tolist() == [each for text in texts for each in ids_of(tokenizer, text)]
 
 
@@ -82,9 +85,12 @@ def test_an_empty_table_gives_no_counts(spark):
     assert count_tokens(frame(spark, [])).collect() == []
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
+def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
+    unsplit = load_tokenizer()
+    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    unsplit.save(f"{tmp_path}/unsplit.json")
     with pytest.raises(ValueError, match="word by word"):
-        load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        load_tokenizer(f"{tmp_path}/unsplit.json")
 
 
 def test_the_query_agrees_with_the_tokenizer(spark, tokenizer, sample_dir):

@@ -2,7 +2,7 @@
 
 Spark counts the words, then the longest n-grams, and derives each lower order from the one above.
 Nothing is pruned. The task that finishes a range of hashes writes it as sorted arrays, so the model
-never passes through the driver, and scoring maps those files and needs no shuffle.
+is never held in one place, and scoring maps those files and needs no shuffle.
 
 A text's tokens are its words with A to Z in lower case, and then one end token. Start tokens fill
 the context of its first words. Words and n-grams are told apart by 64-bit hashes.

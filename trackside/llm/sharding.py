@@ -1,8 +1,8 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 The method is Ugander and Backstrom's. In each pass, every node finds the shard that holds most of
-its links. The driver sees only how many bytes wish to go from where to where, and how urgently. It
-sets each shard's quota, and the nodes that meet it move.
+its links. All that is collected is how many bytes wish to go from where to where, and how urgently.
+That sets each shard's quota, and the nodes that meet it move.
 
 Equal texts are one node, so they are never parted unless they overfill a shard. Nodes without links
 are placed last, and level what the others have left uneven.
@@ -22,7 +22,7 @@ from trackside.llm.ranking import with_total_before
 from trackside.llm.workspace import Workspace, measured
 from trackside.operators.skew import salt
 
-# The driver gets a row for each two shards and each urgency, so the shards must be few.
+# A row is collected for each two shards and each urgency, so the shards must be few.
 MOST_SHARDS = 64
 # Nodes above this part of a shard are placed one by one. The others cannot unbalance it much.
 _HEAVY_SHARE = 1 / 128

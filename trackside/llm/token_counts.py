@@ -33,6 +33,8 @@ _REMEMBERED_PAIRS = 300_000
 _LONG_WORD = 64
 # A word of one symbol, hence of one token. It stands in for a special token.
 _ONE_TOKEN = "!"
+# How these are split depends on what follows them.
+_ACTS_BACKWARDS = re.compile(r"'|\s\s")
 
 
 def count_tokens(docs: DataFrame, limit: int = 2048, tokenizer: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ class _WordTable:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._model = tokenizer.model
-        self._suffix = self._model.end_of_word_suffix
+        self._suffix = self._model.end_of_word_suffix or ""
         self._spellings = {token.removesuffix(self._suffix) for token in tokenizer.get_vocab()}
         self._fits: dict[str, int] = {}
         self._word = ""
@@ -206,7 +208,7 @@ class PrefixCounter:
         if None in spelled:
             self._symbols.update({each: "".join(self._words(each)) for each in set(chunk)})
             spelled = [self._symbols[character] for character in chunk]
-        if "'" in chunk or "".join(spelled) != "".join(words):
+        if _ACTS_BACKWARDS.search(chunk) or "".join(spelled) != "".join(words):
             return None
         by_symbol = [0]
         for word in words:
@@ -215,7 +217,7 @@ class PrefixCounter:
         return [by_symbol[size] for size in accumulate(map(len, spelled), initial=0)]
 
     def _irregular_counts(self, chunk: str) -> list[int]:
-        """The counts where contractions, combining marks or special tokens act backwards.
+        """The counts where contractions, spaces, combining marks or special tokens act backwards.
 
         Only the last few characters are split anew. Before them lie ``settled`` tokens of finished
         words, and the ``head`` of the word that they continue.

@@ -1,7 +1,8 @@
-"""A word-wise byte-pair tokenizer, asked about each distinct chunk of text only once.
+"""A byte-pair tokenizer, asked about each distinct chunk of text only once.
 
-Such a tokenizer drops white space and never merges letters with other characters. So a text falls
-into *chunks* that it encodes independently, and most chunks of a corpus have been seen before.
+Such a tokenizer never merges letters with what follows them. So a text falls into *chunks* that it
+encodes independently, and most chunks of a corpus have been seen before. It either drops white
+space, or counts it to the next chunk.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models
 
 from trackside.llm.arrays import sums_between
-from trackside.llm.blocks import Block, Words, ascii_lower, binary_array, within
+from trackside.llm.blocks import Block, Words, ascii_lower, binary_array, is_visible, within
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Large blocks repeat more of their chunks.
@@ -33,7 +34,7 @@ _PROBE = "We'll  see:\n(Café) isn't x2y,\t3.14--ok?! "
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """The tokenizer in a JSON file; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
 
-    It must be a byte-level BPE that marks the ends of words. Any other kind is a ``ValueError``.
+    It must be a byte-level BPE that splits words as GPT-2 or CLIP do, or this is a ``ValueError``.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
@@ -46,7 +47,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 def _encodes_by_chunk(tokenizer: Tokenizer) -> bool:
     model = tokenizer.model
-    if not isinstance(model, models.BPE) or not model.end_of_word_suffix or model.dropout:
+    if not isinstance(model, models.BPE) or model.continuing_subword_prefix or model.dropout:
         return False
     by_chunk, _ = Encoder(tokenizer).encode(Block(pa.array([_PROBE])))
     return by_chunk.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -63,7 +64,8 @@ class Speller:
             for code, words in inner.items()
             if len(words) == 1 and chr(code).isalpha()
         }
-        self._plain = re.compile(f"[{''.join(map(chr, self._letters))}]+")
+        self._plain = re.compile(f" ?[{''.join(map(chr, self._letters))}]+")
+        self.space = self._letters[ord(" ")] = "".join(self.words(" x"))[:-1]
 
     def words(self, text: str) -> list[str]:
         """The words of a text that has no special token."""
@@ -71,7 +73,7 @@ class Speller:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
     def plain_word(self, chunk: str) -> str | None:
-        """The same, much faster, for a chunk of common letters, which is one word; else None."""
+        """The same, much faster, for a chunk that is one word of common letters; else None."""
         return chunk.translate(self._letters) if self._plain.fullmatch(chunk) else None
 
 
@@ -82,7 +84,8 @@ class ChunkMemo:
         self._chunks = self._values = pa.array([], pa.binary())
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._specials = [special.encode().lower() for special in specials]
-        self._ignores_case = Speller(tokenizer).words("AZ") == ["az"]
+        speller = Speller(tokenizer)
+        self._ignores_case, self._keeps_space = speller.words("AZ") == ["az"], bool(speller.space)
         # Where one of two ASCII neighbours is a letter, chunks part; but not after the apostrophe
         # of a contraction, and not inside what may be a special token.
         self._parts = np.zeros((256, 256), bool)
@@ -101,7 +104,11 @@ class ChunkMemo:
         data = block.data
         letter, solid = within(data | 0x20, "a", "z"), data > ord(" ")
         turns = np.flatnonzero((letter[1:] != letter[:-1]) & solid[1:] & solid[:-1])
-        return Words(block, cuts=turns[self._parts[data[turns], data[turns + 1]]] + 1)
+        cuts = turns[self._parts[data[turns], data[turns + 1]]] + 1
+        if not self._keeps_space:
+            return Words(block, cuts=cuts)
+        spaces = np.flatnonzero(within(data[:-1], "!", "~") & ~is_visible(data[1:])) + 1
+        return Words(block, np.ones(len(data), bool), np.append(cuts, spaces))
 
     def values(self, chunks: Words, compute: Callable[[list[str]], Iterable[bytes]]) -> Block:
         """The bytes for each chunk. ``compute`` is given those that are new, in sorted order."""
