@@ -91,11 +91,12 @@ def test_arrays_in_a_store_are_copied_to_the_workers_and_mapped_there(spark, tmp
     monkeypatch.setattr("trackside.llm.hash_arrays._MOUNTED_SCHEME", "none")
     arrays = HashArrays(tmp_path.as_uri(), buckets=2, tag=tmp_path.name)
     Path(urlparse(arrays.path("words")).path).mkdir()
-    arrays.write("words", 0, np.array([3, 5], np.uint64), {"count": np.array([7, 70_000])})
+    hashes = np.array([5, 4, 3, 9], np.uint64) << np.uint64(60)
+    arrays.write("words", 0, hashes[[2, 0]], {"count": np.array([7, 70_000])})
     arrays.distribute(spark, ["words"])
 
     def look_up(batches):
-        keys = Groups(np.array([5, 4, 3, 2**63], np.uint64))
+        keys = Groups(hashes)
         yield pa.record_batch({"count": keys.spread(arrays.lookup("words", keys, ["count"])[0])})
 
     found = spark.range(1, numPartitions=1).mapInArrow(look_up, "count long").collect()

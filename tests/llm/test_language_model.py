@@ -111,7 +111,7 @@ def test_a_folder_in_use_is_not_written_to(spark, tmp_path):
 def test_the_query_agrees_with_the_textbook_and_beats_its_base(spark, sample_dir):
     texts = dict(stored_rows(sample_dir))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    textbook = Textbook([text for doc_id, text in texts.items() if doc_id not in held_out], 2)
+    textbook = Textbook([text for doc_id, text in texts.items() if doc_id not in held_out], 3)
     result = queries.language_model_scores(spark, sample_dir).collect()
     assert {row.doc_id for row in result if row.held_out} == held_out and len(result) == len(texts)
     assert {row.train_tokens for row in result} == {textbook.words.total()}

@@ -13,7 +13,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from trackside.llm.arrays import Groups, changes, run_bounds
+from trackside.llm.arrays import GOLDEN, Groups, changes, mixed, run_bounds
 from trackside.llm.parcels import bucket_of
 
 _MOUNTED_SCHEME = "file"
@@ -22,6 +22,10 @@ _MOUNTED_SCHEME = "file"
 class HashArrays:
     """Tables in a shared folder. Each is a subfolder with an Arrow file per range of hashes.
 
+    A key takes eight bytes: its hash in the high bits, and in the low ones the number of its
+    counts among the few combinations that the file has. About 50 bits are left for a million
+    hashes, so one absent key in a billion is taken for another.
+
     On a mounted file system the files are mapped where they lie. From any other, Spark copies them
     to each executor once. Either way a machine's workers share one copy in the page cache.
     """
@@ -36,6 +40,10 @@ class HashArrays:
     def _subfolder(self, table: str) -> str:
         return f"{table}-{self.tag}"
 
+    def _stretched(self, keys: np.ndarray) -> np.ndarray:
+        """The keys without the high bits that their bucket tells anyway."""
+        return keys * np.uint64(self.buckets)
+
     def path(self, table: str) -> str:
         """The table's folder, which must exist before it is written."""
         return f"{self.folder}/{self._subfolder(table)}"
@@ -44,8 +52,20 @@ class HashArrays:
         self, table: str, bucket: int, keys: np.ndarray, counts: Mapping[str, np.ndarray]
     ) -> None:
         """Store a bucket's sorted keys. The file appears whole, so a retried task does no harm."""
-        narrow = {name: own.astype(np.min_scalar_type(own.max())) for name, own in counts.items()}
-        batch = pa.record_batch({"key": keys, **narrow})
+        combination = GOLDEN
+        for column in counts.values():
+            combination = mixed(combination + column.astype(np.uint64))
+        numbers = pa.array(combination).dictionary_encode().indices.to_numpy()
+        uses = np.bincount(numbers)
+        examples = np.empty(len(uses), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        entries = self._stretched(keys) & ~_number_bits(uses) | numbers.astype(np.uint64)
+        entries.sort(kind="stable")
+        arrays = {"uses": uses} | {name: own[examples] for name, own in counts.items()}
+        arrays = {name: own.astype(np.min_scalar_type(own.max())) for name, own in arrays.items()}
+        arrays["entries"] = entries
+        lists = [pa.LargeListArray.from_arrays([0, len(own)], own) for own in arrays.values()]
+        batch = pa.record_batch(lists, names=list(arrays))
         if self._mounted_at:
             files, folder = LocalFileSystem(), self._mounted_at
         else:
@@ -62,7 +82,7 @@ class HashArrays:
             spark.sparkContext.addFile(self.path(table), recursive=True)
 
     def columns(self, table: str, bucket: int) -> dict[str, np.ndarray]:
-        """A bucket's arrays, mapped and not read; none if it holds no key."""
+        """A bucket's ``entries`` and combinations of counts with their ``uses``; or nothing."""
         if (table, bucket) not in self._mapped:
             folder = f"{self._mounted_at or SparkFiles.getRootDirectory()}/{self._subfolder(table)}"
             if not os.path.isdir(folder):
@@ -71,7 +91,7 @@ class HashArrays:
             if os.path.exists(path):
                 with pa.memory_map(path) as source:
                     batch = pa.ipc.open_file(source).get_batch(0)
-                arrays = {name: batch[name].to_numpy() for name in batch.column_names}
+                arrays = {name: batch[name].values.to_numpy() for name in batch.column_names}
             self._mapped[table, bucket] = arrays
         return self._mapped[table, bucket]
 
@@ -84,8 +104,15 @@ class HashArrays:
         buckets = bucket_of(keys.keys, self.buckets)
         for low, high in zip(*run_bounds(changes(buckets)), strict=True):
             if stored := self.columns(table, int(buckets[low])):
-                places = np.searchsorted(stored["key"][:-1], keys.keys[low:high])
-                found = stored["key"][places] == keys.keys[low:high]
+                entries, bits = stored["entries"], _number_bits(stored["uses"])
+                wanted = self._stretched(keys.keys[low:high]) & ~bits
+                numbers = entries[np.searchsorted(entries[:-1], wanted)] ^ wanted
+                found = np.flatnonzero(numbers <= bits)
+                numbers = numbers[found].view(np.int64)
                 for row, name in zip(values, names, strict=True):
-                    row[low:high] = stored[name][places] * found
+                    row[low:high][found] = stored[name][numbers]
         return values
+
+
+def _number_bits(combinations: np.ndarray) -> np.uint64:
+    return np.uint64((1 << len(combinations).bit_length()) - 1)

@@ -5,7 +5,7 @@ Nothing is pruned. The task that finishes a range of hashes writes it as sorted
 is never held in one place, and scoring maps those files and needs no shuffle.
 
 A text's tokens are its words with A to Z in lower case, and then one end token. Start tokens fill
-the context of its first words. Words and n-grams are told apart by 64-bit hashes.
+the context of its first words. Words and n-grams are told apart by their hashes.
 """
 
 from __future__ import annotations
@@ -17,17 +17,18 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.llm.arrays import GOLDEN, Groups, mixed, sums_between
 from trackside.llm.blocks import Block, Words, ascii_lower, blocks, per_text
 from trackside.llm.corpus import annotated, text_bytes
 from trackside.llm.hash_arrays import HashArrays
-from trackside.llm.parcels import Parcels, bucket_count, bucket_of
+from trackside.llm.parcels import TEXT_BYTES_PER_BUCKET, DenseParcels, Parcels, bucket_of
 from trackside.llm.shipping import shared
 from trackside.llm.workspace import Workspace, measured
 from trackside.scratch import scratch_folder
+from trackside.session import shuffle_partitions
 from trackside.sources.files import Folder
 
 _BLOCK_BYTES = 4 << 20
@@ -78,7 +79,8 @@ def train_model(docs: DataFrame, order: int, folder: str | None = None) -> Langu
     if place.glob("*"):
         raise FileExistsError(f"{place.path} is not empty")
     texts = docs.select(text_bytes().alias("text"))
-    buckets = bucket_count(spark, measured(texts, F.sum(F.length("text"))))
+    size = measured(texts, F.sum(F.length("text")))
+    buckets = max(shuffle_partitions(spark), size // TEXT_BYTES_PER_BUCKET)
     arrays = HashArrays(place.qualified(), buckets, uuid.uuid4().hex)
     for table in ["words", *_ngram_tables(order)]:
         Folder(spark, arrays.path(table)).create()
@@ -88,7 +90,8 @@ def train_model(docs: DataFrame, order: int, folder: str | None = None) -> Langu
         totals = sizes.agg(F.sum("tokens"), F.sum("words"), F.max("last_id")).first()
         tokens, vocabulary, last_id = (total or 0 for total in totals)
         arrays.distribute(spark, ["words"])
-        work.save(_count_ngrams(texts, arrays, order, "u4" if last_id < 1 << 32 else "u8"))
+        for job in _count_ngrams(texts, arrays, order, "u4" if last_id < 1 << 32 else "u8"):
+            work.save(job)
     arrays.distribute(spark, _ngram_tables(order))
     tallies = _counts_of_counts(spark, arrays, order)
     total, once, twice, *_, kinds = tallies[0]
@@ -142,6 +145,13 @@ def _ngrams(ids: Sequence[np.ndarray]) -> Groups:
     return Groups(keys)
 
 
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Group parcels by bucket. Dealing buckets out in turn is more even than by their hash."""
+    partitions = shuffle_partitions(parcels.sparkSession)
+    numbered = parcels.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(partitions, "bucket").groupBy("bucket")
+
+
 def _count_words(texts: DataFrame, arrays: HashArrays) -> DataFrame:
     """Write each word's count and id. The rows tell each bucket's size."""
     counted = Parcels(key="u8", count="u4")
@@ -156,13 +166,15 @@ def _count_words(texts: DataFrame, arrays: HashArrays) -> DataFrame:
     def finish(parcels: pa.Table) -> pa.Table:
         bucket, (keys, counts) = parcels["bucket"][0].as_py(), counted.unpack(parcels)
         words = Groups(keys)
-        ids = np.arange(len(words.keys)) * arrays.buckets + bucket + _START_ID + 1
         totals = words.sums(counts)
+        # Frequent words get small ids, which compress well.
+        ranks = np.argsort(np.argsort(-totals, kind="stable"))
+        ids = ranks * arrays.buckets + bucket + _START_ID + 1
         arrays.write("words", bucket, words.keys, {"count": totals, "id": ids})
-        return pa.table({"tokens": [totals.sum()], "words": [len(ids)], "last_id": ids[-1:]})
+        return pa.table({"tokens": [totals.sum()], "words": [len(ids)], "last_id": [ids.max()]})
 
     parcels = texts.mapInArrow(count, counted.schema)
-    return parcels.groupBy("bucket").applyInArrow(finish, "tokens long, words long, last_id long")
+    return _by_bucket(parcels).applyInArrow(finish, "tokens long, words long, last_id long")
 
 
 class _Order:
@@ -172,7 +184,7 @@ class _Order:
         self.length, self.statistics = length, statistics
         ids = {f"token{place}": id_type for place in range(length)}
         counts = {name: "i8" if name == "total" else "u4" for name in statistics}
-        self.parcels = Parcels(**ids, **counts)
+        self.parcels = DenseParcels(**ids, **counts)
 
     def summed(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
         """The sorted hashes of the distinct n-grams, and one record for each."""
@@ -186,8 +198,14 @@ class _Order:
         return self.parcels.pack(bucket_of(keys, buckets), *columns)
 
 
-def _count_ngrams(texts: DataFrame, arrays: HashArrays, order: int, id_type: str) -> DataFrame:
-    """A job that writes the n-grams of all orders, the longest first."""
+def _count_ngrams(
+    texts: DataFrame, arrays: HashArrays, order: int, id_type: str
+) -> Iterator[DataFrame]:
+    """The jobs that write the n-grams: first all lower orders, then the highest.
+
+    Both start by counting the longest n-grams. That takes a second pass over the texts, but their
+    table, the largest, is then never on disk together with the shuffles of the lower orders.
+    """
     highest = _Order(order, _STATISTICS[:1], id_type)
     lower = [_Order(length, _STATISTICS, id_type) for length in range(order - 1, 0, -1)]
     words = shared(texts.sparkSession, arrays)
@@ -206,18 +224,21 @@ def _count_ngrams(texts: DataFrame, arrays: HashArrays, order: int, id_type: str
         def finish(table: pa.Table) -> pa.Table:
             keys, columns = own.summed(own.parcels.unpack(table))
             statistics = dict(zip(own.statistics, columns[own.length :], strict=True))
-            arrays.write(f"order{own.length}", table["bucket"][0].as_py(), keys, statistics)
+            if own.length < order or not below:
+                arrays.write(f"order{own.length}", table["bucket"][0].as_py(), keys, statistics)
             if not below:
                 return table.select(["bucket"])[:1]
             return below.packed(_shortened(columns[: own.length], statistics), arrays.buckets)
 
-        schema = below.parcels.schema if below else "bucket long"
-        return parcels.groupBy("bucket").applyInArrow(finish, schema)
+        schema = below.parcels.schema if below else "bucket int"
+        return _by_bucket(parcels).applyInArrow(finish, schema)
 
-    parcels = texts.mapInArrow(count, highest.parcels.schema)
-    for own, below in zip([highest, *lower], [*lower, None], strict=True):
-        parcels = finished(parcels, own, below)
-    return parcels
+    longest = parcels = texts.mapInArrow(count, highest.parcels.schema)
+    if lower:
+        for own, below in zip([highest, *lower], [*lower, None], strict=True):
+            parcels = finished(parcels, own, below)
+        yield parcels
+    yield finished(longest, highest, None)
 
 
 def _shortened(ids: Sequence[np.ndarray], statistics: dict[str, np.ndarray]) -> list[np.ndarray]:
@@ -239,9 +260,9 @@ def _counts_of_counts(spark: SparkSession, arrays: HashArrays, order: int) -> li
         for bucket in (bucket for batch in batches for bucket in batch["id"].to_pylist()):
             for length, row in enumerate(sums, 1):
                 if stored := arrays.columns(f"order{length}", bucket):
-                    counts = stored["count"]
-                    few = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)
-                    row += [counts.sum(dtype=np.int64), *few[1:5], few[1:].sum()]
+                    counts, uses = np.int64([stored["count"], stored["uses"]])
+                    few = [uses[counts == count].sum() for count in range(1, 5)]
+                    row += [counts @ uses, *few, uses[counts > 0].sum()]
         yield pa.record_batch([np.arange(order), *sums.T], names=["place", *names])
 
     schema = ", ".join(f"{name} long" for name in ["place", *names])

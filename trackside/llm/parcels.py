@@ -54,3 +54,39 @@ class Parcels:
     def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
         """The fields of all records in these rows."""
         return [Block(parcels[name]).data.view(kind) for name, kind in self._fields.items()]
+
+
+class DenseParcels:
+    """Like ``Parcels``, for records of small or frequent numbers, which shrink to a few bytes.
+
+    A parcel has the first byte of all its records, then the second, and so on, and is compressed.
+    """
+
+    schema = "bucket long, size long, planes binary"
+
+    def __init__(self, **fields: DTypeLike) -> None:
+        self._record = np.dtype(list(fields.items()))
+
+    def pack(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """One row per bucket, from records that are sorted by bucket."""
+        records = np.rec.fromarrays(columns, self._record)
+        planes = np.frombuffer(records, np.uint8).reshape(-1, self._record.itemsize).T
+        starts, ends = run_bounds(changes(buckets))
+        compress = pa.Codec("zstd", 1).compress
+        # Each plane is a frame, so that it is coded by the frequencies of its own bytes.
+        packed = [
+            b"".join(map(compress, planes[:, start:end].copy()))
+            for start, end in zip(starts, ends, strict=True)
+        ]
+        columns = [buckets[starts], ends - starts, pa.array(packed, pa.binary())]
+        return pa.table(columns, names=["bucket", "size", "planes"])
+
+    def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
+        """The fields of all records in these rows."""
+        sizes, width, codec = parcels["size"].to_pylist(), self._record.itemsize, pa.Codec("zstd")
+        records, done = np.empty((sum(sizes), width), np.uint8), 0
+        for size, packed in zip(sizes, parcels["planes"], strict=True):
+            planes = np.frombuffer(codec.decompress(packed.as_buffer(), size * width), np.uint8)
+            records[done : done + size] = planes.reshape(width, size).T
+            done += size
+        return [records.view(self._record)[name].ravel() for name in self._record.names]

@@ -83,10 +83,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents under a bigram model of six sevenths of them. A null id is not held out."""
+    """All documents under a trigram model of six sevenths of them. A null id is not held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", held_out)
-    model = train_model(docs.where(~F.col("held_out")), order=2)
+    model = train_model(docs.where(~F.col("held_out")), order=3)
     return score_documents(docs, model).select(
         *["doc_id", "held_out", "n_tokens", "n_known"],
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
