@@ -39,7 +39,7 @@ from trackside.streaming.board_job import start_board_job, start_table_sink
 from trackside.streaming.lateness import LatenessGate
 from trackside.streaming.live_tables import LiveBoards, UnusualDelays
 from trackside.streaming.monitors import MONITORS
-from trackside.streaming.pairs import PairLog, pair_streams
+from trackside.streaming.pairs import PairLog
 from trackside.streaming.replay import (
     STATE_BUDGET_SETTING,
     Replay,
@@ -75,16 +75,21 @@ def in_shuffled_pieces(rows: DataFrame, folder: str) -> DataFrame:
     return reader.parquet(folder)
 
 
+@pytest.mark.parametrize(
+    ("monitor", "state_store"),
+    [("pairs", {}), ("joined_streams", {}), ("joined_streams", ROCKSDB_STATE)],
+    ids=["log", "heap", "rocksdb"],
+)
 def test_the_join_emits_pairs_at_once_and_half_rows_when_both_sides_moved_on(
-    spark, topic, publish, tmp_path
+    spark, topic, publish, tmp_path, monitor, state_store
 ):
     def emitted() -> list[tuple]:
         catch_up()
-        rows = spark.read.parquet(f"{tmp_path}/pairs").where("vehicle != 'LATER'")
-        return values(rows, "vehicle", "sides")
+        return values(pairs.read().where("vehicle != 'LATER'"), "vehicle", "sides")
 
-    pairs = pair_streams(topic.stream())
-    query = append_to_parquet(pairs, f"{tmp_path}/pairs", f"{tmp_path}/state")
+    pairs = MONITORS[monitor](spark, f"{tmp_path}/pairs")
+    with temporary_settings(spark, state_store):
+        query = pairs.start(topic.stream(), f"{tmp_path}/state")
     with running(query) as catch_up:
         publish(arrival(5), departure(8), arrival(5, vehicle="TR.2"))
         assert emitted() == [("TR.1", "both")]
@@ -94,18 +99,19 @@ def test_the_join_emits_pairs_at_once_and_half_rows_when_both_sides_moved_on(
         assert emitted() == [("TR.1", "both"), ("TR.2", "arrival")]
         publish(departure(8, vehicle="TR.2"))
         assert emitted() == [("TR.1", "both"), ("TR.2", "arrival")]
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+        if monitor == "pairs":
+            assert spark.read.parquet(f"{tmp_path}/pairs/waiting").count() == 2
+        else:
+            assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-@pytest.mark.parametrize("state_store", [{}, ROCKSDB_STATE], ids=["heap", "rocksdb"])
 def test_the_main_job_pairs_across_a_restart_and_survives_a_repeated_batch(
-    spark, topic, publish, tmp_path, state_store
+    spark, topic, publish, tmp_path
 ):
     table, rejects = board_table(spark, f"{tmp_path}/table"), f"{tmp_path}/rejects"
 
     def run_job() -> list[tuple]:
-        with temporary_settings(spark, state_store):
-            finish(start_board_job(topic.stream(), table, rejects, f"{tmp_path}/state"))
+        finish(start_board_job(topic.stream(), table, rejects, f"{tmp_path}/state"))
         return values(table.read())
 
     # The cut-off message is made up for the test.

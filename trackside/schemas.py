@@ -155,6 +155,10 @@ def side_names(direction: str) -> dict[str, str]:
     return dict(zip(SIDE_FIELDS, SIDE_COLUMNS[direction], strict=True))
 
 
+# The types of those two parts of an entry.
+SHARED = record(**{name: BOARD_ROW[name].dataType for name in SHARED_COLUMNS})
+SIDE = record(**{field: BOARD_ROW[name].dataType for field, name in side_names(ARRIVAL).items()})
+
 # Writers may send coordinates and listed times as text.
 COORDINATE_COLUMNS = tuple(field.name for field in BOARD_ROW if field.dataType == FLOAT)
 LISTED_TIME_COLUMNS = ("timearr", "timedep")

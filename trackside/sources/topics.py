@@ -106,8 +106,10 @@ class MessageFolder:
         self._log.write(end_record(self._spark), notes=self._end_offsets(self._log.latest()))
 
     def read(self, **further: DataType) -> DataFrame:
-        """All messages, with the ``further`` columns named."""
-        return self._with(further).read().where(~is_end_record())
+        """All messages, with the ``further`` columns named, or else all that were published."""
+        paths = [] if further else [self._log.folder / name for name in self._log.folders()]
+        messages = self._spark.read.parquet(*paths) if paths else self._with(further).read()
+        return messages.where(~is_end_record())
 
     def stream(self, **further: DataType) -> DataFrame:
         """The messages as a stream, from the first one on, with the ``further`` columns named."""

@@ -10,14 +10,34 @@ from trackside.functions.times import MINUTE_S
 from trackside.operators.pairing import best_entries, pair_best_entries
 from trackside.operators.parsing import preparse, rejects
 from trackside.operators.upserts import keyless_writes, winning_writes
-from trackside.schemas import BOARD_KEY, MESSAGE
+from trackside.schemas import (
+    BOARD_KEY,
+    BOOLEAN,
+    INSTANT,
+    INT,
+    MESSAGE,
+    SHARED,
+    SIDE,
+    TEXT,
+    extended,
+    record,
+)
 from trackside.scratch import cached
-from trackside.sources.batch_log import BatchLog, no_rows
+from trackside.sources.batch_log import BatchLog
 from trackside.sources.tables import Table
 from trackside.sources.topics import is_end_record
 from trackside.streaming.open_minutes import OpenMinutes, seen_before, timed_entries
 from trackside.streaming.runtime import CONTINUOUSLY, LATENESS_S, Trigger, for_each_batch
 
+_REJECT = extended(MESSAGE, direction=TEXT, entry_no=INT, reason=TEXT)
+_BEST_ENTRY = extended(
+    SHARED,
+    direction=TEXT,
+    side=record(is_listed=BOOLEAN, **{field.name: field.dataType for field in SIDE}),
+    loaded_at_df=INSTANT,
+    loaded_at=INSTANT,
+)
+
 
 def start_board_job(
     messages: DataFrame,
@@ -58,10 +78,9 @@ class _Loader:
         lateness_s: int,
         pairs_at_once: bool,
     ) -> None:
-        nothing, held_s = preparse(no_rows(spark, MESSAGE)), MINUTE_S if pairs_at_once else 0
-        schema = best_entries(timed_entries(nothing)).schema
-        self._minutes = OpenMinutes(spark, waiting_path, schema, lateness_s, held_s)
-        self._rejects = BatchLog(spark, rejects_path, rejects(nothing).schema)
+        held_s = MINUTE_S if pairs_at_once else 0
+        self._minutes = OpenMinutes(spark, waiting_path, _BEST_ENTRY, lateness_s, held_s)
+        self._rejects = BatchLog(spark, rejects_path, _REJECT)
         self._table = table
         self._pairs_at_once = pairs_at_once
 

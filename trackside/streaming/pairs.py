@@ -9,11 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trackside.operators.pairing import join_sides, pair_stored_entries, with_minute
 from trackside.operators.parsing import board_entries
-from trackside.schemas import BOARD_ROW, DIRECTIONS, MESSAGE, STAMPS, TEXT, record
-from trackside.sources.batch_log import BatchLog, no_rows
+from trackside.schemas import (
+    BOARD_ROW,
+    BOOLEAN,
+    DIRECTIONS,
+    INT,
+    LONG,
+    SHARED,
+    SIDE,
+    STAMPS,
+    TEXT,
+    record,
+)
+from trackside.sources.batch_log import BatchLog
 from trackside.sources.topics import is_end_record
 from trackside.streaming.open_minutes import OpenMinutes, seen_before, timed_entries
 from trackside.streaming.runtime import (
@@ -25,6 +37,8 @@ from trackside.streaming.runtime import (
     watermarked,
 )
 
+_ORIGIN = record(msg_partition=LONG, msg_offset=LONG, direction=TEXT, entry_no=INT)
+_ENTRY = StructType([*_ORIGIN, *SHARED, *SIDE, *record(minute=LONG, is_new=BOOLEAN)])
 _PAIR = record(**{f.name: f.dataType for f in BOARD_ROW if f.name not in STAMPS}, sides=TEXT)
 
 
@@ -32,8 +46,7 @@ class PairLog:
     """An append-only log of pairs. Each micro-batch finds its hot keys, and spreads only those."""
 
     def __init__(self, spark: SparkSession, path: str, lateness_s: int = LATENESS_S) -> None:
-        schema = self._arriving(no_rows(spark, MESSAGE)).schema
-        self._minutes = OpenMinutes(spark, f"{path}/waiting", schema, lateness_s)
+        self._minutes = OpenMinutes(spark, f"{path}/waiting", _ENTRY, lateness_s)
         self._pairs = BatchLog(spark, f"{path}/pairs", _PAIR)
 
     def start(
@@ -46,13 +59,9 @@ class PairLog:
         """All pairs and unmatched entries so far, each once."""
         return self._pairs.read()
 
-    @staticmethod
-    def _arriving(messages: DataFrame) -> DataFrame:
-        return with_minute(timed_entries(messages)).withColumn("is_new", F.lit(True))
-
     def _advance(self, batch: DataFrame, number: int) -> None:
         is_late = seen_before(self._minutes.progress(number - 1).closed_s())
-        new = self._arriving(batch).where(~is_late)
+        new = with_minute(timed_entries(batch)).where(~is_late).withColumn("is_new", F.lit(True))
         entries = self._minutes.advance(
             number, lambda waiting: waiting.withColumn("is_new", F.lit(False)).unionByName(new)
         )
