@@ -98,10 +98,10 @@ class Replay:
         write_parquet(sliced, self._folder / "backlog", partition_by=["slice"])
 
     def deliver(self) -> None:
-        """Publish the next slice, unless that has been done. It waits there for the next run."""
-        name = f"slice={self._waiting[0]}"
-        if self._folder.has(f"backlog/{name}"):
-            self._folder.rename(f"backlog/{name}", f"topic/{name}")
+        """Publish the next slice, if one is left to publish. It waits there for the next run."""
+        for name in [f"slice={number}" for number in self._waiting[:1]]:
+            if self._folder.has(f"backlog/{name}"):
+                self._folder.rename(f"backlog/{name}", f"topic/{name}")
 
     def run(self, *jobs: Job, slices: int | None = None) -> None:
         """Start the jobs, feed them some slices or all that are left, and stop them.
