@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -22,7 +22,6 @@ from trackside.sources.batch_log import BatchLog
 _END_OF_TIME_S = 253_433_923_200
 # One blank entry per direction, so that the end record reaches every branch of a stream.
 _END_VALUE = '{"arrivals":{"arrival":[{}]},"departures":{"departure":[{}]}}'
-_SHIFT = pa.schema([("_task", pa.int32()), ("msg_partition", pa.int64()), ("_shift", pa.int64())])
 
 
 def end_of_time() -> Column:
@@ -87,19 +86,18 @@ class MessageFolder:
         )
         with stored_briefly(numbered) as rows:
             runs = rows.groupBy("_task", "msg_partition").agg(F.min("_row"), F.count("*"))
-            shifts = []
-            for task, own, first_row, count in sorted(runs.collect()):
-                shift = ends[own] - first_row
-                shifts.append({"_task": task, "msg_partition": own, "_shift": shift})
+            runs = sorted(runs.collect())
+            # One number for each task and partition.
+            shifts = [[0] * len(ends) for _ in range(runs[-1]["_task"] + 1 if runs else 0)]
+            for task, own, first_row, count in runs:
+                shifts[task][own] = ends[own] - first_row
                 ends[own] += count
-            # One short row for each task and partition.
-            shifts = F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFT)))
+            shift = F.from_json(F.lit(json.dumps(shifts)), "array<array<long>>")
             position = {
-                "msg_offset": F.col("_row") + F.col("_shift"),
+                "msg_offset": F.col("_row") + shift[F.col("_task")][F.col("msg_partition")],
                 "appended_at": F.current_timestamp(),
             }
-            placed = rows.join(shifts, ["_task", "msg_partition"]).withColumns(position)
-            self._log.write(placed.drop(*place, "_shift"), number, notes=ends)
+            self._log.write(rows.withColumns(position).drop(*place), number, notes=ends)
 
     def close(self) -> None:
         """End the topic for good. Jobs with a watermark treat anything after this as late."""
