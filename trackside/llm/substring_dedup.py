@@ -90,7 +90,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
         listed = F.sort_array(F.collect_list(repeat))
         found = saved(runs.join(sources, "source").groupBy("row").agg(listed.alias("repeats")))
 
-    joined = docs.join(found.toDF(address, repeats), address, "left")
+    # The repeats grow with the corpus, so they are never broadcast.
+    joined = docs.join(found.toDF(address, repeats).hint("merge"), address, "left")
     joined = joined.withColumn("repeats", F.coalesce(repeats, F.array())).drop(address, repeats)
     cut = F.arrow_udf(_cut, "n_words long, n_removed long, kept_text binary")
     result = annotated(joined, cut(text_bytes(), "repeats"))
