@@ -61,7 +61,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         found = saved(_repeated_spans(work, texts, min_bytes, anchor_widths))
 
     key, spans = private_name(), private_name()
-    joined = docs.withColumn(key, digest(text_bytes())).join(found.toDF(key, spans), key, "left")
+    # The spans grow with the corpus, so they are never broadcast.
+    found = found.toDF(key, spans).hint("merge")
+    joined = docs.withColumn(key, digest(text_bytes())).join(found, key, "left")
     removed = F.coalesce(spans, F.array())
     results = {
         "removed_spans": removed,
