@@ -46,6 +46,20 @@ def test_a_later_write_replaces_the_whole_row(spark, table):
     assert values(before, "platform") == [("1",), ("9",)]
 
 
+def test_commits_list_few_layers_and_a_reader_opens_few_commits(spark, table, tmp_path):
+    instants = [number % 3 * DAY_S + number for number in range(16)]
+    for seconds in instants:
+        table.upsert(history(spark, observation(seconds)))
+    log = BatchLog(spark, f"{tmp_path}/table", BOARD_ROW)
+    assert sum(len(log.batch(number).notes) for number in range(16)) <= 16 * 4
+    assert max(len(log.chain(number)) for number in range(16)) <= 4
+    assert values(table.read(), "timestamp") == [(at(seconds),) for seconds in sorted(instants)]
+
+    table.replace_dates(["2024-01-01"], history(spark))
+    left = [(at(seconds),) for seconds in sorted(instants) if seconds >= DAY_S]
+    assert values(board_table(spark, f"{tmp_path}/table").read(), "timestamp") == left
+
+
 def test_a_failed_write_leaves_no_trace_in_the_table(spark, table):
     table.upsert(history(spark, observation(0)))
     failing = F.when(F.col("timestamp") > at(1), F.raise_error(F.lit("lost"))).cast("string")

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackside.functions.times import HOUR_S, period_no
 from trackside.operators import skew
 from trackside.scratch import store_and_measure
 
@@ -29,6 +30,18 @@ SUM = Fold(F.sum, lambda one, other: F.coalesce(one + other, one, other))
 LEAST = Fold(F.min, F.least)
 
 
+def in_periods(rows: DataFrame, instant: str, reach_s: int) -> DataFrame:
+    """Add ``period``, to divide windows by that look no further than ``reach_s`` either way.
+
+    Periods are whole hours. A row near an edge is copied into the period beyond, with ``is_copy``
+    set, to be looked at there. Drop those copies once the windows have run.
+    """
+    length_s = HOUR_S * (1 + 20 * reach_s // HOUR_S)
+    ends = [F.floor((F.unix_seconds(instant) + way * reach_s) / length_s) for way in (-1, 1)]
+    is_copy = F.col("period") != period_no(instant, length_s)
+    return rows.withColumn("period", F.explode(F.sequence(*ends))).withColumn("is_copy", is_copy)
+
+
 class Ordered:
     """Rows with an ascending ``order`` within each key, nulls first. It must have no ties.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trackside.functions.times import MINUTE_S, period_no, seconds_between
 from trackside.operators import skew
+from trackside.operators.ordering import in_periods
 from trackside.operators.parsing import ENTRY_ID
 from trackside.operators.upserts import ROW_PREFERENCE
 from trackside.schemas import (
@@ -213,7 +214,7 @@ def pair_nearest(entries: DataFrame, tolerance_s: int = MINUTE_S) -> DataFrame:
 
     Platforms and minute boundaries don't matter, a tie goes to the later departure, and
     departures that nobody takes stay. A train has at most one row per second at a station when
-    the windows start, however many messages repeat it.
+    the windows start, however many messages repeat it, and each window sees one period of them.
     """
     entry = F.struct(*ENTRY_ID, "timestamp", "platform", "delay_s", "listed_at")
     seconds = (
@@ -221,7 +222,10 @@ def pair_nearest(entries: DataFrame, tolerance_s: int = MINUTE_S) -> DataFrame:
         .groupBy(*BOARD_KEY)
         .agg(*[F.min(F.when(F.col("direction") == d, entry)).alias(d) for d in DIRECTIONS])
     )
-    so_far = Window.partitionBy("id", "vehicle").rowsBetween(Window.unboundedPreceding, 0)
+    # A departure's fate depends on the arrivals near it, and theirs on the departures near them.
+    seconds = in_periods(seconds, "timestamp", 2 * tolerance_s)
+    same_period = Window.partitionBy("id", "vehicle", "period")
+    so_far = same_period.rowsBetween(Window.unboundedPreceding, 0)
     looking_back, looking_ahead = so_far.orderBy("timestamp"), so_far.orderBy(F.desc("timestamp"))
 
     nearest = F.last(DEPARTURE, ignorenulls=True)
@@ -242,6 +246,7 @@ def pair_nearest(entries: DataFrame, tolerance_s: int = MINUTE_S) -> DataFrame:
         .withColumn("later", nearest.over(looking_ahead))
         .withColumn("taken", F.when(F.col(ARRIVAL).isNotNull(), taken))
         .withColumn("is_taken", is_taken)
+        .where(~F.col("is_copy"))
         .select("id", "vehicle", rows)
         .where(F.col("a").isNotNull() | F.col("d").isNotNull())
         .select(

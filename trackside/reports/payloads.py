@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions.casts import is_number
 from trackside.functions.documents import undeclared_fields
 from trackside.functions.times import MINUTE_S, local_text, utc_offset_s
+from trackside.operators.ordering import in_periods
 from trackside.operators.pairing import MATCH_KEY, with_minute
 from trackside.operators.parsing import board_entries
 from trackside.operators.stops import EVENT_KEY
@@ -73,7 +74,8 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 def half_row_causes(messages: DataFrame) -> DataFrame:
     """Per station and direction, how many entries are paired, and why the others are not.
 
-    Repeats are counted away first, which leaves a train a few rows per second at a station.
+    Repeats are counted away first, and platforms once it is known which entries pair. That leaves
+    a train six rows per second at a station at most, and no window sees over an hour of those.
     """
     is_arrival = F.col("direction") == ARRIVAL
 
@@ -82,15 +84,12 @@ def half_row_causes(messages: DataFrame) -> DataFrame:
             F.max(is_arrival & condition).over(window)
         )
 
-    no_platform = F.col("platform").isNull()
-    same_minute = Window.partitionBy("id", "vehicle", "minute")
-    nearby = (
-        Window.partitionBy("id", "vehicle")
-        .orderBy(F.unix_seconds("timestamp"))
-        .rangeBetween(-MINUTE_S, MINUTE_S)
-    )
+    no_platform = F.col("no_platform")
+    in_period = Window.partitionBy("id", "vehicle", "period")
+    same_minute = Window.partitionBy("id", "vehicle", "period", "minute")
+    nearby = in_period.orderBy(F.unix_seconds("timestamp")).rangeBetween(-MINUTE_S, MINUTE_S)
     within_minute = (
-        F.when(~no_platform & counterpart_in(Window.partitionBy(*MATCH_KEY)), "paired")
+        F.when(F.col("paired"), "paired")
         .when(no_platform | counterpart_in(same_minute, no_platform), "null_platform")
         .otherwise("platform_differs")
     )
@@ -99,18 +98,26 @@ def half_row_causes(messages: DataFrame) -> DataFrame:
         .when(counterpart_in(nearby), "minute_boundary")
         .otherwise("no_counterpart")
     )
-    counted = (
+    by_platform = (
         board_entries(messages, [*BOARD_KEY, "platform"])
         .dropna(subset=BOARD_KEY)
         .groupBy(*BOARD_KEY, "platform", "direction")
         .count()
     )
+    by_second = (
+        with_minute(by_platform)
+        .withColumn("no_platform", F.col("platform").isNull())
+        .withColumn("paired", ~no_platform & counterpart_in(Window.partitionBy(*MATCH_KEY)))
+        .groupBy(*BOARD_KEY, "minute", "direction", "no_platform", "paired")
+        .agg(F.sum("count").alias("entries"))
+    )
     return (
-        with_minute(counted)
-        .repartition("id", "vehicle")
+        in_periods(by_second, "timestamp", MINUTE_S)
+        .repartition("id", "vehicle", "period")
         .withColumn("cause", cause)
+        .where(~F.col("is_copy"))
         .groupBy("id", "direction", "cause")
-        .agg(F.sum("count").alias("entries"))
+        .agg(F.sum("entries").alias("entries"))
     )
 
 

@@ -6,19 +6,12 @@ grow with the square of its traffic. They are counted in sorted order instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.times import (
-    HOUR_S,
-    MICROS_PER_S,
-    period_no,
-    plus_seconds,
-    seconds_between,
-    utc_date,
-    within,
-)
+from trackside.functions.times import HOUR_S, plus_seconds, seconds_between, utc_date, within
 from trackside.operators.ordering import Ordered
+from trackside.operators.range_counts import count_ahead
 from trackside.operators.stops import EVENT_KEY, final_departures, stop_events
 from trackside.schemas import ARRIVAL
 from trackside.scratch import materialize
@@ -61,64 +54,27 @@ def missed_connections(history: DataFrame, change_s: int = 180, wait_s: int = 90
     """
     events = materialize(stop_events(history).select(*EVENT_KEY, "actual_at").dropna())
     is_arrival = F.col("direction") == ARRIVAL
-    ready_at = plus_seconds("actual_at", change_s)
+    ready_or_gone_at = plus_seconds("actual_at", F.when(is_arrival, change_s).otherwise(0))
+    timed = events.withColumns({"at": F.col("listed_at"), "value": ready_or_gone_at})
+    arrivals, departures = timed.where(is_arrival), timed.where(~is_arrival)
+    onward = count_ahead(arrivals, departures, ["id"], change_s, wait_s)
+    own = count_ahead(arrivals, departures, ["id", "vehicle"], change_s, wait_s)
+    own = own.withColumnsRenamed({"events": "own_events", "below": "own_below"})
 
-    # A train has one departure per listed time at a station, which bounds this list.
-    own_window = (
-        Window.partitionBy("id", "vehicle")
-        .orderBy(F.unix_micros("listed_at"))
-        .rangeBetween(change_s * MICROS_PER_S, wait_s * MICROS_PER_S)
-    )
-    own = F.collect_list(F.when(~is_arrival, F.col("actual_at"))).over(own_window)
-    own_gone = F.filter("own", lambda left_at: left_at < F.col("ready_at"))
-    arrivals = events.withColumns({"own": own, "ready_at": ready_at}).where(is_arrival)
-
-    timing = ["id", "listed_at", "ready_at"]
-    onward = _onward_departures(
-        arrivals.select(*timing).distinct(), events.where(~is_arrival), change_s, wait_s
-    )
-    missed = F.col("gone") - F.size(own_gone)
+    timing = ["id", "at", "value"]
+    connections = F.col("events") - F.zeroifnull("own_events")
+    missed = F.col("below") - F.zeroifnull("own_below")
     return (
-        arrivals.join(onward, timing)
-        .groupBy(utc_date("listed_at").alias("service_date"), "id")
+        arrivals.join(own, [*timing, "vehicle"], "left")
+        .groupBy(*timing, "own_events", "own_below")
+        .agg(F.count("*").alias("arrivals"))
+        .join(onward, timing)
+        .groupBy(utc_date("at").alias("service_date"), "id")
         .agg(
-            F.sum(F.col("departures") - F.size("own")).alias("connections"),
-            F.sum(missed).alias("missed"),
-            F.count_if(missed > 0).alias("arrivals_hit"),
+            F.sum(connections * F.col("arrivals")).alias("connections"),
+            F.sum(missed * F.col("arrivals")).alias("missed"),
+            F.sum(F.when(missed > 0, F.col("arrivals")).otherwise(0)).alias("arrivals_hit"),
         )
         .where(F.col("connections") > 0)
         .withColumn("missed_rate", F.col("missed") / F.col("connections"))
     )
-
-
-def _onward_departures(
-    timings: DataFrame, departures: DataFrame, change_s: int, wait_s: int
-) -> DataFrame:
-    """For each ``(id, listed_at, ready_at)``: the ``departures`` in reach, and those ``gone``.
-
-    A timing asks each slot, a distinct listed departure time, within its reach. There is at most
-    one slot per second of waiting, however many trains there are. Sorted in among the slot's
-    departures, it reads off how many have left.
-    """
-    leaving = departures.groupBy(
-        "id", F.col("listed_at").alias("slot"), F.col("actual_at").alias("at")
-    ).agg(F.count("*").alias("trains"))
-    slots = leaving.select("id", "slot", period_no("slot", wait_s).alias("period")).distinct()
-    first, last = plus_seconds("listed_at", change_s), plus_seconds("listed_at", wait_s)
-    periods = F.sequence(period_no(first, wait_s), period_no(last, wait_s))
-    questions = (
-        timings.withColumn("period", F.explode(periods))
-        .join(slots, ["id", "period"])
-        .where(F.col("slot").between(first, last))
-        .select("id", "slot", "listed_at", F.col("ready_at").alias("at"), F.lit(0).alias("trains"))
-    )
-    in_slot = Window.partitionBy("id", "slot").orderBy("at", "trains")
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        questions.unionByName(leaving, allowMissingColumns=True)
-        .withColumn("gone", F.sum("trains").over(in_slot))
-        .withColumn("departures", F.sum("trains").over(whole_slot))
-        .where(F.col("trains") == 0)
-        .groupBy("id", "listed_at", F.col("at").alias("ready_at"))
-        .agg(F.sum("departures").alias("departures"), F.sum("gone").alias("gone"))
-    )

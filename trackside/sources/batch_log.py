@@ -6,6 +6,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from trackside.sources.files import Folder
 
 _COMMITS = "_commits"
 _ANY_BATCH = "batch=*/attempt=*"
+_COMMITS_READ_AT_ONCE = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,12 +28,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Batch(NamedTuple):
-    """Where a batch's files lie, the parts they are divided into, and the writer's own notes."""
+    """Where a batch's files lie, the parts they are divided into, and the writer's own notes.
+
+    The notes may go on from those of an earlier batch, whose number is then ``continues``.
+    """
 
     number: int
     folder: str
     parts: list[str]
     notes: Any = None
+    continues: int | None = None
 
 
 class BatchLog:
@@ -67,6 +73,11 @@ class BatchLog:
             return None
         return Batch(**json.loads(self.folder.read_text(f"{_COMMITS}/{number}")))
 
+    def chain(self, number: int | None) -> list[Batch]:
+        """The batches whose notes this one continues, oldest first, and then the batch itself."""
+        batch = None if number is None else self.batch(number)
+        return [*self.chain(batch.continues), batch] if batch else []
+
     def write(self, rows: DataFrame, number: int | None = None, notes: Any = None) -> int:
         """Add a batch, by default under the next free number, and return its number.
 
@@ -110,7 +121,7 @@ class BatchLog:
 
     def folders(self, number: int | None = None, part: str | None = None) -> list[str]:
         """The subfolders of all committed batches or of one, whole or only for one part."""
-        batches = map(self.batch, range(self.latest() + 1) if number is None else [number])
+        batches = self._all_batches() if number is None else [self.batch(number)]
         return [
             self.folder_of(batch, part)
             for batch in batches
@@ -150,5 +161,9 @@ class BatchLog:
         self.folder.remove(name)
         return True
 
+    def _all_batches(self) -> list[Batch | None]:
+        with ThreadPoolExecutor(_COMMITS_READ_AT_ONCE) as readers:
+            return list(readers.map(self.batch, range(self.latest() + 1)))
+
     def _has(self, number: int) -> bool:
         return self.folder.has(f"{_COMMITS}/{number}")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from trackside.functions.times import in_span, utc_date
 from trackside.operators.upserts import WRITE_PREFERENCE
 from trackside.schemas import BOARD_KEY, BOARD_ROW, LONG, extended
-from trackside.sources.batch_log import BatchLog
+from trackside.sources.batch_log import Batch, BatchLog
 
 
 class Table(Protocol):
@@ -70,6 +70,19 @@ def _layout(layers: Sequence[_Layer]) -> Layout:
     return Layout(sorted(separate), sorted(involved), (first_us, last_us))
 
 
+def _listing(batch: Batch, layers: list[_Layer], emptied: set[str], chain: list[Batch]) -> Batch:
+    """The commit that adds ``layers`` to those in a ``chain`` of commits, less ``emptied`` dates.
+
+    It takes over the lists before it until the next is over twice as long as its own. So of n
+    layers, each is listed about log n times, and a reader opens about log n commits.
+    """
+    while chain and (emptied or len(chain[-1].notes) <= 2 * len(layers)):
+        *chain, last = chain
+        earlier = map(_Layer._make, last.notes)
+        layers = [*(layer for layer in earlier if layer.date not in emptied), *layers]
+    return batch._replace(notes=layers, continues=chain[-1].number if chain else None)
+
+
 class KeyedTable:
     """Upserts on Parquet, in folders named ``date_name`` by the UTC date of ``instant``.
 
@@ -119,11 +132,9 @@ class KeyedTable:
         if not batch.parts and not emptied:
             self._log.discard(batch.folder)
             return
-        # Each commit lists all current layers, so that a reader needs only the last one.
-        layers = [layer for layer in self._layers(version=version) if layer.date not in emptied]
-        for date in batch.parts:
-            layers.append(_Layer(date, **span.get, folder=self._log.folder_of(batch, date)))
-        self._log.commit(batch._replace(notes=layers))
+        folders = {date: self._log.folder_of(batch, date) for date in batch.parts}
+        added = [_Layer(date, **span.get, folder=folder) for date, folder in folders.items()]
+        self._log.commit(_listing(batch, added, emptied, self._log.chain(version)))
 
     def version(self) -> int:
         """The number of the last change, or -1 for a new table."""
@@ -172,11 +183,9 @@ class KeyedTable:
         left = [name for name in sorted(superseded) if not self._log.discard(name)]
         return [self._log.folder / name for name in left]
 
-    def _layers(
-        self, dates: Iterable[str] | None = None, version: int | None = None
-    ) -> list[_Layer]:
-        batch = self._log.batch(self.version() if version is None else version)
-        layers = [_Layer(*layer) for layer in batch.notes] if batch else []
+    def _layers(self, dates: Iterable[str] | None = None) -> list[_Layer]:
+        commits = self._log.chain(self.version())
+        layers = [_Layer(*layer) for commit in commits for layer in commit.notes]
         wanted = {layer.date for layer in layers} if dates is None else set(dates)
         return [layer for layer in layers if layer.date in wanted]
 
