@@ -35,6 +35,12 @@ def test_measurements_equal_plain_python(spark):
     assert bag(ledger.select("`a.b c`", "size").distinct()) == bag([("own", "own")])
 
 
+def test_a_repeat_is_found_across_half_a_million_words(spark):
+    text = " ".join(["a b c d e f", *map(str, range(500_000)), "a b c d e f"])
+    ledger = quality_ledger(frame(spark, [(1, text)]))
+    assert bag(ledger.select("n_words", "n_repeat_words")) == bag([(500_012, 12)])
+
+
 def test_each_rule_has_a_text_that_fails_it_alone(spark):
     rng = random.Random(2)
     clean = prose(rng, 60) + "."

@@ -7,7 +7,7 @@ bits, so a stored ledger answers them without the texts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -143,7 +143,7 @@ def _measurements(text: Column, insults: Sequence[str]) -> Column:
             "word_chars": word_chars,
             "n_symbols": count("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
             "n_lines": F.size(lines),
             "n_finished_lines": count(r"""[.!?]["')]?[\x20\t\r]*+(?:\n|\z)"""),
             "n_letters": word_chars - count(r"[^a-z\s\p{L}\p{M}]"),
@@ -162,17 +162,28 @@ def _measurements(text: Column, insults: Sequence[str]) -> Column:
     return let(all_words, with_words)
 
 
-def _windows(words: Column) -> Column:
-    """Every window of the words as one string."""
+def _windows(words: Column, describe: Callable[[list[Column], Column], Column]) -> Column:
+    """What ``describe`` makes of each window's words and its start.
+
+    The words are fetched one by one, since a ``slice`` for each window costs many times as much.
+    """
     count = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    return F.transform(
-        F.slice(words, 1, count),
-        lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)),
-    )
+
+    def window(first: Column, start: Column) -> Column:
+        others = [F.get(words, start + step) for step in range(1, WINDOW_WORDS)]
+        return describe([first, *others], start)
+
+    return F.transform(F.slice(words, 1, count), window)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    Hashes clear the texts without any. In the others, sorting puts equal windows side by side.
+    """
+
+    def spelled(own: list[Column], start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *own).alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
@@ -187,8 +198,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, new: total + new)
 
-    placed = F.transform(
-        windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
-    )
-    any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    hashes = _windows(words, lambda own, _: F.xxhash64(*own))
+    any_repeat = F.size(F.array_distinct(hashes)) < F.size(words) - (WINDOW_WORDS - 1)
+    starts = let(F.sort_array(_windows(words, spelled)), repeated_starts)
+    return F.when(any_repeat, let(starts, covered)).otherwise(0)
