@@ -52,6 +52,22 @@ def test_propagation_gathers_linked_documents_within_the_quotas(spark):
     assert sum(len(own) == 1 for own in families) > 0.9 * len(families)
 
 
+def test_long_documents_that_share_a_single_line_are_gathered(spark):
+    rng = random.Random(13)
+    rows = []
+    for pair in range(400):
+        common = prose(rng, 30)
+        for doc_id in (2 * pair, 2 * pair + 1):
+            lines = [prose(rng, 30) for _ in range(20)]
+            lines.insert(rng.randrange(21), common)
+            rows.append((doc_id, "\n".join(lines)))
+    result = assign_shards(frame(spark, rows), 4, slack=0.05).collect()
+    assert max(checked_loads(result, rows, 4)) <= 1.05
+    pairs = shards_by(result, lambda row: row.doc_id // 2).values()
+    # By chance, one pair in four would be together.
+    assert sum(len(own) == 1 for own in pairs) > 0.95 * len(pairs)
+
+
 def test_odd_rows_and_copies_that_overfill_a_shard(spark):
     rng = random.Random(12)
     rows = odd_rows() + [(7, prose(rng, 150))] * 500 + [(n, prose(rng, 150)) for n in range(800)]

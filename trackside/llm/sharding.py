@@ -30,11 +30,10 @@ _HEAVY_SHARE = 1 / 128
 _LOTS = 16
 
 
-def shared_lines(count: int = 2, min_chars: int = 60) -> Column:
-    """Link keys: the least hashes of a text's long lines, which near copies tend to share."""
+def shared_lines(*, min_chars: int = 60) -> Column:
+    """Link keys: the hash of each of a text's long lines, which near copies tend to share."""
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: F.length(line) >= min_chars)
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    return F.slice(F.sort_array(hashes), 1, count)
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
 def assign_shards(
