@@ -14,7 +14,7 @@ from tests.llm.corpora import bag, edited, frame, odd_rows, prose, stored_rows
 from trackside.llm import decontamination, queries
 from trackside.llm.alignment import closest_infix
 from trackside.llm.blocks import Block
-from trackside.llm.cgk import repetitions_for
+from trackside.llm.cgk import MOST_REPETITIONS, repetitions_for
 from trackside.llm.decontamination import (
     ItemIndex,
     Tolerance,
@@ -51,6 +51,11 @@ def test_more_edits_and_more_recall_take_more_repetitions():
     assert needed[0] == 1 and needed == sorted(set(needed))
 
 
+def test_a_tolerance_too_wide_for_deletions_alone_is_served_with_a_warning():
+    with pytest.warns(UserWarning, match="12 deletions in 50 words"):
+        assert repetitions_for(50, 12, 0.98, 0) == MOST_REPETITIONS
+
+
 def test_recall_at_the_greatest_distance_meets_the_target_and_nothing_is_false():
     rng = random.Random(6)
     items = [prose(rng, rng.choice([rng.randint(7, 64)] * 5 + [150])) for _ in range(400)]
@@ -67,6 +72,27 @@ def test_recall_at_the_greatest_distance_meets_the_target_and_nothing_is_false()
     assert found <= wanted and len(found) >= 0.98 * len(wanted) and 280 < len(wanted) < 380
 
 
+@pytest.mark.parametrize("lead_words", [0, 9])
+@pytest.mark.parametrize("whole_budget", [False, True])
+def test_an_item_with_deleted_words_is_found_at_the_end_of_a_text(lead_words, whole_budget):
+    rng = random.Random(8)
+    items = [prose(rng, words) for words in [*range(7, 65), 128, 150] * 10]
+    texts, wanted = [], set()
+    for n, item in enumerate(items):
+        words = item.split()
+        deleted = len(words) * 15 // 100 if whole_budget else 1
+        for _ in range(deleted):
+            del words[rng.randrange(len(words))]
+        texts.append(" ".join([*map(str, range(lead_words)), *words]))
+        wanted.add((n, n, deleted))
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), Tolerance())
+    matches = index.search(Block(pa.array(texts)))["matches"]
+    found = {(n, match[0], match[1]) for n, own in enumerate(matches) for match in own}
+    assert found <= wanted and len(found) >= 0.98 * len(wanted)
+    alone = [index.search(Block(pa.array([text])))["matches"][0] for text in texts[:60]]
+    assert alone == matches[:60]
+
+
 @pytest.mark.parametrize("block_bytes", [4 << 20, 300])
 def test_odd_rows_on_both_sides_in_one_block_or_many(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)

@@ -8,11 +8,15 @@ sampled bits are a locality-sensitive hash.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 
-from trackside.llm.arrays import mixed
+from trackside.llm.arrays import GOLDEN, mixed
 
 MOST_REPETITIONS = 1024
+# The symbol that a window sees where it reaches past either end of its text.
+FILLER = GOLDEN
 # A signature has 16 bits from each of four steps, one in each quarter of the walk.
 _SAMPLES = 4
 _TRIALS = 500
@@ -52,8 +56,10 @@ class Walks:
 def repetitions_for(size: int, edits: int, recall: float, seed: int) -> int:
     """The fewest repetitions that find the share ``recall`` of windows with so many random edits.
 
-    The embedding's proven bounds are far too loose for this, so it is measured. Only the window at
-    the true start counts here; a search also gets a chance from the windows next to it.
+    The embedding's proven bounds are far too loose for this, so it is measured. The share must
+    hold for mixed edits, of which only the window at the true start counts. It must also hold for
+    a text that is the window less so many words: its shifts add up, so three windows count, with
+    the text at their start, middle and end. A search gets further chances from the other windows.
     """
     rng = np.random.default_rng([seed, size, edits])
     fresh = iter(range(1, 1 << 62))
@@ -65,13 +71,29 @@ def repetitions_for(size: int, edits: int, recall: float, seed: int) -> int:
             kinds = [next(fresh)], [next(fresh), words[place]], []
             words[place : place + 1] = kinds[rng.integers(3)]
         copies += words[:size]
+    originals, copies = mixed(np.uint64(originals)), mixed(np.uint64(copies))
+
+    is_kept = rng.permuted(np.tile(np.arange(size) >= edits, (_TRIALS, 1)), axis=1)
+    kept = originals[is_kept.ravel()].reshape(_TRIALS, size - edits)
+    shortened = [
+        np.pad(kept, [(0, 0), (lead, edits - lead)], constant_values=FILLER).ravel()
+        for lead in {0, edits // 2, edits}
+    ]
 
     starts, repetitions = np.arange(_TRIALS) * size, 16
     while repetitions <= MOST_REPETITIONS:
         walks = Walks(size, repetitions, seed)
-        one, other = (walks.signatures(mixed(np.uint64(x)), starts) for x in (originals, copies))
-        found = np.logical_or.accumulate(one == other, axis=1).mean(axis=0)
+        wanted = walks.signatures(originals, starts)
+        hits = [
+            np.any([walks.signatures(window, starts) == wanted for window in windows], axis=0)
+            for windows in ([copies], shortened)
+        ]
+        of_mixed, of_shortened = np.logical_or.accumulate(hits, axis=2).mean(axis=1)
+        found = np.minimum(of_mixed, of_shortened)
         if found[-1] >= recall:
             return int(np.argmax(found >= recall)) + 1
         repetitions *= 2
-    raise ValueError(f"A recall of {recall} is out of reach for {edits} edits in {size} words")
+    if of_mixed[-1] < recall:
+        raise ValueError(f"A recall of {recall} is out of reach for {edits} edits in {size} words")
+    warnings.warn(f"Recall is only {found[-1]} for {edits} deletions in {size} words", stacklevel=2)
+    return MOST_REPETITIONS

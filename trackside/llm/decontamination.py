@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trackside.llm.alignment import closest_infix
 from trackside.llm.arrays import Postings, changes, merged_spans, ranges, rolling_hashes, run_bounds
 from trackside.llm.blocks import Block, folded_words, per_text
-from trackside.llm.cgk import Walks, repetitions_for
+from trackside.llm.cgk import FILLER, Walks, repetitions_for
 from trackside.llm.corpus import valid_text
 from trackside.llm.shipping import shared
 from trackside.llm.workspace import measured, saved
@@ -97,22 +97,29 @@ def _searches(benchmark: DataFrame, tolerance: Tolerance) -> Iterator[Column]:
 class _SizeClass:
     """The signatures of the items' parts that have one window size."""
 
-    def __init__(self, walks: Walks, edits: int, symbols: np.ndarray, starts: np.ndarray) -> None:
+    def __init__(
+        self, walks: Walks, edits: int, symbols: np.ndarray, starts: np.ndarray, pairs: np.ndarray
+    ) -> None:
         self._walks, self._edits, self._starts = walks, edits, starts
         self._signatures = Postings(walks.signatures(symbols, starts).ravel())
+        self._pairs = Postings(np.unique(pairs))
 
     def collisions(
-        self, symbols: np.ndarray, remaining: np.ndarray, known_pairs: np.ndarray
+        self, symbols: np.ndarray, remaining: np.ndarray, pairs: np.ndarray
     ) -> Iterator[np.ndarray]:
         """The windows that share a signature with a part: the start of each, and of its part.
 
         An edit breaks at most two pairs of neighbouring words. A window that has fewer pairs from
-        the benchmark than this leaves is too far from every item, and is spared the walks.
+        these parts than this leaves is too far from each of them, and is spared the walks.
+
+        A copy may lack words, so a window may run past the end of its text by a word per edit.
         """
         size, repetitions = self._walks.size, self._walks.repetitions
+        known_pairs = np.zeros(len(symbols), np.int32)
+        np.cumsum(self._pairs.may_hold(pairs), dtype=np.int32, out=known_pairs[1:])
         known = known_pairs[size - 1 :] - known_pairs[: -(size - 1)]
         starts = np.flatnonzero(known >= size - 1 - 2 * self._edits)
-        starts = starts[remaining[starts] >= size]
+        starts = starts[remaining[starts] >= size - self._edits]
         step = _SIGNATURES_AT_ONCE // repetitions
         for first in range(0, len(starts), step):
             own = starts[first : first + step]
@@ -130,7 +137,7 @@ class ItemIndex:
         self._ids = items["item_id"].to_pylist()
         self._symbols, self._bounds = words.hashes(), words.bounds
         self._budgets = (words.counts * tolerance.edit_share + 1e-9).astype(np.int64)
-        self._pairs = Postings(np.unique(rolling_hashes(self._symbols, 2)))
+        pairs = rolling_hashes(self._symbols, 2)
 
         # One of an item's parts has no more than its even share of the edits.
         parts = -(-words.counts // WINDOW_SIZES[-1]) * (words.counts >= tolerance.min_words)
@@ -138,20 +145,22 @@ class ItemIndex:
         length, edits = words.counts[item] // parts[item], self._budgets[item] // parts[item]
         starts = words.bounds[item] + length * ranges(np.zeros_like(parts), parts)
         sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, length, "right") - 1]
+        self._margin = int(edits.max(initial=0))
         self._classes = []
         for size in np.unique(sizes).tolist():
-            most = int(edits[sizes == size].max())
+            own = sizes == size
+            most = int(edits[own].max())
             repetitions = repetitions_for(size, most, tolerance.recall, tolerance.seed)
             walks = Walks(size, repetitions, tolerance.seed)
-            self._classes.append(_SizeClass(walks, most, self._symbols, starts[sizes == size]))
+            own_pairs = pairs[ranges(starts[own], length[own] - 1)]
+            self._classes.append(_SizeClass(walks, most, self._symbols, starts[own], own_pairs))
 
     def search(self, block: Block) -> dict[str, list[list[tuple]]]:
         """Each text's matches: item id, edits, the item's words, and the span in characters."""
         words = folded_words(block)
         symbols = words.hashes()
         matches: list[list[tuple]] = [[] for _ in range(len(block))]
-        window, part = self._collisions(symbols, words.remaining())
-        texts = np.searchsorted(words.bounds, window, "right") - 1
+        texts, window, part = self._collisions(symbols, words.bounds)
         items = np.searchsorted(self._bounds, part, "right") - 1
         order = np.lexsort([items, texts])
         texts, items, guesses = texts[order], items[order], (window - part)[order]
@@ -170,13 +179,22 @@ class ItemIndex:
                 matches[text].append((self._ids[item], edits, len(pattern), *span))
         return {"matches": matches}
 
-    def _collisions(self, symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        known_pairs = np.zeros(len(symbols), np.int32)
-        np.cumsum(self._pairs.may_hold(rolling_hashes(symbols, 2)), out=known_pairs[1:])
+    def _collisions(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each colliding window: its text, its start, and the start of the item's part.
+
+        Texts get a margin of filler, so that one which is shorter than its item still has windows.
+        """
+        symbols = np.insert(symbols, np.repeat(bounds, self._margin), FILLER)
+        bounds = bounds + self._margin * np.arange(len(bounds))
+        ends = np.pad(np.repeat(bounds[1:], np.diff(bounds)), (0, self._margin))
+        remaining = ends - np.arange(len(symbols))
+        pairs = rolling_hashes(symbols, 2)
         found = [np.zeros((2, 0), np.int64)]
         for size_class in self._classes:
-            found += size_class.collisions(symbols, remaining, known_pairs)
-        return np.hstack(found)
+            found += size_class.collisions(symbols, remaining, pairs)
+        window, part = np.hstack(found)
+        texts = np.searchsorted(bounds, window, "right") - 1
+        return texts, window - self._margin * (texts + 1), part
 
 
 def _closest_within(
