@@ -15,7 +15,7 @@ from trackside.llm.decontamination import drop_contaminated
 from trackside.llm.quality import STANDARD, quality_ledger
 from trackside.llm.queries import packing_manifest
 from trackside.llm.simhash import drop_near_duplicates
-from trackside.llm.suffix_dedup import remove_repeated_bytes
+from trackside.llm.suffix_dedup import PASSAGE_WORDS, remove_repeated_bytes
 from trackside.llm.workspace import Workspace, saved
 
 
@@ -30,17 +30,18 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without repeated 400-byte strings, and without those that this leaves blank.
+    """The documents without repeated 400-byte strings and repeated passages of over 50 words.
 
-    A row that loses nothing stays as it is, also with a null or empty text.
+    Those that this leaves blank are dropped. A row that loses nothing stays as it is, also with a
+    null or empty text.
     """
-    cut = remove_repeated_bytes(docs.select(DOCUMENT.names), min_bytes=400)
-    intact = F.size("removed_spans") == 0
+    cut = remove_repeated_bytes(docs.select(DOCUMENT.names), min_bytes=400, min_words=PASSAGE_WORDS)
+    intact = F.size("strict_spans") == 0
     shortened = {
-        "text": F.when(intact, F.col("text")).otherwise(F.col("kept_text")),
-        "n_chars": F.when(intact, F.col("n_chars")).otherwise(F.length("kept_text")),
+        "text": F.when(intact, F.col("text")).otherwise(F.col("strict_text")),
+        "n_chars": F.when(intact, F.col("n_chars")).otherwise(F.length("strict_text")),
     }
-    worded = cut.where(intact | F.col("kept_text").rlike(WORD))
+    worded = cut.where(intact | F.col("strict_text").rlike(WORD))
     return worded.withColumns(shortened).select(DOCUMENT.names)
 
 

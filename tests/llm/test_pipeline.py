@@ -44,6 +44,17 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert bag(packed.groupBy("doc_id").sum("length")) == bag(wanted)
 
 
+def test_a_repeated_passage_of_over_fifty_short_words_is_cut(spark, tmp_path):
+    rng = random.Random(14)
+    passage = " ".join(rng.choices(["ba", "cedi", "fogu", "haje"], k=55))
+    before, after, clean = (prose(rng, 40) for _ in range(3))
+    assert len(passage) < 400
+    docs = documents(spark, [(1, f"{before} {passage}"), (2, f"{passage} {after}"), (3, clean)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    wanted = [(1, f"{before} "), (2, f" {after}"), (3, clean)]
+    assert bag(cut.select("doc_id", "text")) == bag(wanted)
+
+
 def test_every_stage_takes_odd_rows_by_itself(spark, tmp_path):
     docs, folder = documents(spark, odd_rows()), store(spark, tmp_path, [], [])
     good, unique, cut, unleaked, packed = (

@@ -13,12 +13,16 @@ pairs that need no third one:
 
 An anchor in very many texts would overfill its home. Its stretches are reduced to the distinct
 ones, which go through the same steps with a longer anchor.
+
+Repeated sequences of words are found by the same steps, in texts that are spelled with a code of
+fixed width for each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.llm.arrays import GOLDEN, changes, mixed, portions, run_bounds, sliding_argmin
-from trackside.llm.blocks import Block, blocks, octets
-from trackside.llm.corpus import digest, let, private_name, text_bytes
+from trackside.llm.blocks import Block, Words, binary_array, blocks, octets, per_text
+from trackside.llm.corpus import annotated, digest, let, private_name, text_bytes
 from trackside.llm.grouped import map_whole_groups
 from trackside.llm.suffix_arrays import Shard
 from trackside.llm.workspace import Workspace, saved
@@ -39,9 +43,14 @@ HOME_BYTES = 4096
 # Homes are gathered into pairs of shards of about this size, which stay in a processor's cache.
 SHARD_BYTES = 512 << 10
 _ANCHOR_BLOCK_BYTES = 64 << 10
+# More than fifty words in a row are a copied passage, however short the words are.
+PASSAGE_WORDS = 51
+_CODE_BYTES = 4
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """Cut out each byte in a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, those in one document included. Strings are judged on the input, and never
@@ -49,28 +58,93 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     ``start`` and ``end``), ``kept_bytes`` (all other bytes) and ``kept_text`` (the characters that
     lost no byte).
 
+    ``min_words`` also adds ``strict_spans`` and ``strict_text``. These cut, besides, every sequence
+    of so many words that occurs twice, however it is spaced. Words are compared by 32-bit hashes.
+
     Ids play no part, so they may be null or repeated. A repeated row is a second occurrence of its
     text. A null text is empty. Texts of any length are searched whole. Other columns stay, unless
     they are named like a new one.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be 16 or more")
-    anchor_widths = sorted({min_bytes // 2, min_bytes - min_bytes // 20, min_bytes})
-    texts = docs.select(text_bytes().alias("data")).where(F.length("data") >= min_bytes)
+    if min_words is not None and min_words < 4:
+        raise ValueError("min_words must be 4 or more")
+    texts = docs.select(text_bytes().alias("data"))
     with Workspace(docs.sparkSession) as work:
-        found = saved(_repeated_spans(work, texts, min_bytes, anchor_widths))
+        found = saved(_search(work, texts, min_bytes))
 
-    key, spans = private_name(), private_name()
+    key, spans, coded_spans = private_name(), private_name(), private_name()
+    found = found.toDF(key, spans)
+    if min_words:
+        worded = _search_words(texts, min_words).toDF(key, coded_spans)
+        found = saved(found.join(worded, key, "full"))
     # The spans grow with the corpus, so they are never broadcast.
-    found = found.toDF(key, spans).hint("merge")
-    joined = docs.withColumn(key, digest(text_bytes())).join(found, key, "left")
+    joined = docs.withColumn(key, digest(text_bytes())).join(found.hint("merge"), key, "left")
     removed = F.coalesce(spans, F.array())
     results = {
         "removed_spans": removed,
         "kept_bytes": let(text_bytes(), lambda data: _without(data, removed)).cast("binary"),
-        "kept_text": let(text_bytes(), lambda data: _without(data, _widened(data, removed))),
+        "kept_text": _text_without(removed),
     }
-    return joined.withColumns(results).drop(key, spans)
+    if min_words:
+        strict = _with_words(removed, F.col(coded_spans)).alias("strict_spans")
+        joined = annotated(joined, F.struct(strict))
+        results["strict_text"] = _text_without(F.col("strict_spans"))
+    return joined.withColumns(results).drop(key, spans, coded_spans)
+
+
+def _search(work: Workspace, rows: DataFrame, width: int) -> DataFrame:
+    """``(digest, spans)`` for each distinct ``data`` in which ``width`` bytes are a repeat."""
+    anchor_widths = sorted({width // 2, width - width // 20, width})
+    return _repeated_spans(work, rows.where(F.length("data") >= width), width, anchor_widths)
+
+
+def _search_words(texts: DataFrame, words: int) -> DataFrame:
+    """Like ``_search``, for repeats of so many ``words``. The spans are those of their codes."""
+    codes = per_text(F.col("data"), _word_codes, "codes binary")["codes"]
+    with Workspace(texts.sparkSession) as work:
+        coded = work.save(texts.select(digest("data").alias("text"), codes.alias("data")))
+        found = work.save(_search(work, coded, words * _CODE_BYTES)).hint("merge")
+        spelled = coded.select("text", digest("data").alias("digest")).distinct()
+        return saved(spelled.join(found, "digest").select(F.col("text").alias("digest"), "spans"))
+
+
+def _word_codes(block: Block) -> dict[str, pa.Array]:
+    words = Words(block)
+    return {"codes": binary_array(words.hashes().astype(f"<u{_CODE_BYTES}"), words.bounds)}
+
+
+def _with_words(spans: Column, coded_spans: Column) -> Column:
+    """The text's ``spans``, united with the words whose whole codes lie in ``coded_spans``."""
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def unite(texts: pa.Array, of_bytes: pa.Array, of_codes: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), of_bytes.to_pylist(), of_codes.to_pylist(), strict=True)
+        united = [_unite_in_text(*row) if row[0] else None for row in rows]
+        return pa.array(united, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+
+    touched = F.when(coded_spans.isNotNull(), text_bytes())
+    return F.coalesce(unite(touched, spans, coded_spans), spans)
+
+
+def _unite_in_text(text: bytes, spans: list[dict], coded_spans: list[dict]) -> list[dict]:
+    words = Words(Block(pa.array([text], pa.large_binary())))
+    extents = [(span["start"], span["end"]) for span in spans]
+    for span in coded_spans:
+        first, beyond = ceil(span["start"] / _CODE_BYTES), span["end"] // _CODE_BYTES
+        extents.append((words.starts[first], words.ends[beyond - 1]))
+    united = []
+    for start, end in sorted(extents):
+        if united and start <= united[-1]["end"]:
+            united[-1]["end"] = max(united[-1]["end"], end)
+        else:
+            united.append({"start": start, "end": end})
+    return united
+
+
+def _text_without(spans: Column) -> Column:
+    """The text's characters that have no byte in sorted spans."""
+    return let(text_bytes(), lambda data: _without(data, _widened(data, spans)))
 
 
 def _without(data: Column, spans: Column) -> Column:
