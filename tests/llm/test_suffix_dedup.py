@@ -102,6 +102,43 @@ def test_megabytes_of_periodic_text_are_one_span(spark):
     assert result.collect() == [([(1, len(text) - 1)], "<>")]
 
 
+def strict_losses(rows, width, words):
+    """For each row, a mask of the bytes in a repeat of ``width`` bytes or of so many ``words``."""
+    texts = [(text or "").encode() for _, text in rows]
+
+    def windows(text):
+        found = list(re.finditer(rb"\S+", text))
+        spelled = [word[0] for word in found]
+        for first in range(len(found) - words + 1):
+            last = first + words - 1
+            yield b" ".join(spelled[first : last + 1]), found[first].start(), found[last].end()
+
+    seen = Counter(window for text in texts for window, _, _ in windows(text))
+    for text, (_, spans, _, _) in zip(texts, brute_force(rows, width), strict=True):
+        lost = bytearray(len(text))
+        for start, end in [*spans, *[span for window, *span in windows(text) if seen[window] > 1]]:
+            lost[start:end] = b"\1" * (end - start)
+        yield lost
+
+
+def test_repeats_of_many_short_words_are_cut_besides_those_of_many_bytes(spark):
+    rng, rows = random.Random(5), odd_rows()
+    for words in (50, 51, 52):
+        shared = rng.choices(["a", "of", "né", "the"], k=words)
+        rows += [(words, f"<{words} {' '.join(shared)} >"), (words + 10, "\n".join(shared))]
+    few_long, many_short = "".join(rng.choices("abc", k=450)), " ".join(rng.choices("xyz", k=60))
+    rows += [(1, f"{few_long} {many_short} end"), (2, f"{few_long} "), (3, many_short)]
+    cut = remove_repeated_bytes(frame(spark, rows), 400, min_words=51)
+    result = cut.select("doc_id", "strict_spans", "strict_text").collect()
+    wanted = [
+        (doc_id, *[run.span() for run in re.finditer(b"\1+", lost)])
+        for (doc_id, _), lost in zip(rows, strict_losses(rows, 400, 51), strict=True)
+    ]
+    assert bag((row.doc_id, *map(tuple, row.strict_spans)) for row in result) == bag(wanted)
+    texts = {row.doc_id: row.strict_text for row in result}
+    assert (texts[1], texts[50], texts[51]) == (" end", dict(rows)[50], "<51  >")
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 400)
 
@@ -112,9 +149,10 @@ def test_too_short_a_length_is_refused(spark):
 
 
 def test_the_query_agrees_with_brute_force(spark, sample_dir):
-    wanted = []
-    for doc_id, spans, kept, _ in brute_force(stored_rows(sample_dir), 400):
+    wanted, rows = [], stored_rows(sample_dir)
+    losses = strict_losses(rows, 400, 51)
+    for (doc_id, spans, kept, _), lost in zip(brute_force(rows, 400), losses, strict=True):
         removed = sum(end - start for start, end in spans)
         checksum = hashlib.sha256(kept).hexdigest()
-        wanted.append((doc_id, len(kept) + removed, removed, len(spans), checksum))
+        wanted.append((doc_id, len(kept) + removed, removed, len(spans), checksum, sum(lost)))
     assert bag(queries.suffix_array_dedup(spark, sample_dir)) == bag(wanted)

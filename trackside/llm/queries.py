@@ -13,19 +13,26 @@ from trackside.llm.licenses import scan_licenses
 from trackside.llm.sharding import assign_shards
 from trackside.llm.simhash import near_duplicate_groups
 from trackside.llm.substring_dedup import remove_repeated_words
-from trackside.llm.suffix_dedup import remove_repeated_bytes
+from trackside.llm.suffix_dedup import PASSAGE_WORDS, remove_repeated_bytes
 from trackside.llm.token_counts import count_tokens
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeated 400-byte strings, and a digest of what is left."""
-    size = F.length(text_bytes()).cast("long")
-    return remove_repeated_bytes(DOCUMENTS.read(spark, data_dir), min_bytes=400).select(
+    """What each document loses to repeated 400-byte strings, and a digest of what is left.
+
+    ``n_removed_strict`` is how many bytes it loses if repeated passages of over 50 words go too.
+    """
+    docs, size = DOCUMENTS.read(spark, data_dir), F.length(text_bytes()).cast("long")
+    strict = F.aggregate(
+        "strict_spans", F.lit(0).cast("long"), lambda lost, span: lost + span["end"] - span["start"]
+    )
+    return remove_repeated_bytes(docs, min_bytes=400, min_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        strict.alias("n_removed_strict"),
     )
 
 
