@@ -15,7 +15,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, models
 
 from trackside.llm.arrays import sums_between
@@ -24,7 +23,9 @@ from trackside.llm.blocks import Block, Words, ascii_lower, binary_array, is_vis
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Large blocks repeat more of their chunks.
 TOKEN_BLOCK_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
+# The memory of each of a memo's two generations, and what an entry takes beyond its own bytes.
+_GENERATION_BYTES = 112 << 20
+_ENTRY_BYTES = 130
 # The Latin, Greek and Cyrillic blocks, whose letters do not combine with one another.
 _PLAIN_CODE_POINTS = range(0x530)
 # Letters, digits, signs and white space next to one another, to try a tokenizer on.
@@ -78,10 +79,16 @@ class Speller:
 
 
 class ChunkMemo:
-    """Cuts texts into chunks, and remembers a string of bytes for each of the latest ones."""
+    """Cuts texts into chunks, and remembers a string of bytes for each of the latest ones.
+
+    A block costs what its own chunks cost, however many are remembered. When the recent ones fill
+    their memory they become the older ones, which are kept on only if they occur again.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._chunks = self._values = pa.array([], pa.binary())
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        self._recent_bytes = 0
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._specials = [special.encode().lower() for special in specials]
         speller = Speller(tokenizer)
@@ -114,20 +121,26 @@ class ChunkMemo:
         """The bytes for each chunk. ``compute`` is given those that are new, in sorted order."""
         bounds = np.concatenate([[0], np.cumsum(chunks.ends - chunks.starts)])
         coded = binary_array(chunks.block.data[chunks.inside], bounds).dictionary_encode()
-        # The block's own chunks make the smaller hash table, so the memo is looked up in that.
-        in_block = pc.index_in(self._chunks, coded.dictionary).fill_null(-1).to_numpy()
-        known, places = np.flatnonzero(in_block >= 0), np.full(len(coded.dictionary), -1)
-        places[in_block[known]] = known
-        new = np.flatnonzero(places < 0)
-        new = new[pc.sort_indices(coded.dictionary.take(new)).to_numpy()]
-        computed = compute(coded.dictionary.take(new).view(pa.string()).to_pylist())
-        places[new] = len(self._values) + np.arange(len(new))
-        self._chunks = pa.concat_arrays([self._chunks, coded.dictionary.take(new)])
-        self._values = pa.concat_arrays([self._values, pa.array(computed, pa.binary())])
-        found = self._values.take(places)
-        if self._chunks.nbytes + self._values.nbytes > _MEMO_BYTES:
-            self._chunks, self._values = coded.dictionary, found
-        return Block(found.cast(pa.large_binary()).take(coded.indices))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._recent.get, distinct))
+        missing = [place for place, value in enumerate(found) if value is None]
+        added = self._remember([distinct[place] for place in missing], compute)
+        for place, value in zip(missing, added, strict=True):
+            found[place] = value
+        return Block(pa.array(found, pa.large_binary()).take(coded.indices))
+
+    def _remember(
+        self, chunks: list[bytes], compute: Callable[[list[str]], Iterable[bytes]]
+    ) -> Iterable[bytes]:
+        """Make distinct chunks recent ones, and return their bytes."""
+        added = dict(zip(chunks, map(self._older.get, chunks), strict=True))
+        new = sorted(chunk for chunk, value in added.items() if value is None)
+        added.update(zip(new, compute([chunk.decode() for chunk in new]), strict=True))
+        self._recent.update(added)
+        self._recent_bytes += sum(map(len, [*added, *added.values()])) + _ENTRY_BYTES * len(added)
+        if self._recent_bytes > _GENERATION_BYTES:
+            self._older, self._recent, self._recent_bytes = self._recent, {}, 0
+        return added.values()
 
 
 class Encoder:
