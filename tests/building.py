@@ -94,3 +94,13 @@ def observation(seconds: float, **changes: object) -> dict:
 def history(spark: SparkSession, *rows: dict) -> DataFrame:
     """Rows of the stored table."""
     return frame(spark, rows, BOARD_ROW)
+
+
+def many_calls(spark: SparkSession, stations: int) -> DataFrame:
+    """Rows of the stored table: at each station, one arrival that is seen ten times."""
+    rows = [
+        observation(60 * minute, id=f"ST.{station}", timearr=at(600), delayarr=0)
+        for station in range(stations)
+        for minute in range(10)
+    ]
+    return history(spark, *rows)

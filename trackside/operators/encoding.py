@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.casts import coordinate_text, epoch_text
+from trackside.functions.times import MINUTE_S, period_no
 from trackside.operators.ordering import Ordered
 from trackside.operators.parsing import with_header
-from trackside.schemas import DIRECTIONS, MESSAGE_ID, SIDE_COLUMNS, STATION_DESCRIPTION
+from trackside.operators.skew import spread
+from trackside.schemas import BOARD_KEY, DIRECTIONS, MESSAGE_ID, SIDE_COLUMNS, STATION_DESCRIPTION
+
+# A station's boards of so long a time are much alike, and compress well if they stay together.
+_ALIKE_S = 15 * MINUTE_S
 
 
 def keyed_by_station(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,12 +70,17 @@ def history_to_messages(history: DataFrame) -> DataFrame:
     Flattening the messages gives the stored values back. Each message also carries
     ``timestamp``, ``id`` and ``vehicles`` as plain columns.
     """
+    sides = [name for direction in DIRECTIONS for name in SIDE_COLUMNS[direction]]
+    period = period_no("timestamp", _ALIKE_S).alias("period")
+    # The rows are shuffled before they are spelled out as text, which is several times as large.
+    shown = history.select(*BOARD_KEY, *STATION_DESCRIPTION, "platform", *sides, period)
     # Going through a generator builds the lines in compiled code, and not inside the aggregate.
     lines = F.inline(F.array(F.struct(*[_board_line(d).alias(d) for d in DIRECTIONS])))
     each_board = "stack(2, 'arrival', arrival, 'departure', departure) AS (direction, lines)"
     boards = (
-        history.select("timestamp", "id", lines)
-        .groupBy("timestamp", "id")
+        spread(shown, ["id", "period"])
+        .select("id", "period", "timestamp", lines)
+        .groupBy("id", "period", "timestamp")
         .agg(*[F.sort_array(F.collect_list(d)).alias(d) for d in DIRECTIONS])
         .selectExpr("timestamp", "id", each_board)
         .where(F.size("lines") > 0)

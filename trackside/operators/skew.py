@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a third of all rows.
+"""Shuffles that grow with their rows, and joins that hold up when one key has a third of them.
 
 A table is measured before it is broadcast. If it is too large, the join is shuffled, and the rows
 of each hot key are split into shards. The other side's rows are copied for those keys only.
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from trackside.scratch import materialize, materialize_and_measure
 from trackside.session import shuffle_partitions
@@ -19,6 +20,36 @@ BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 100_000
 # A key beyond these holds less than a ten-thousandth of the rows, and is joined without shards.
 MOST_HOT_KEYS = 10_000
+# So much of uncompressed rows a task can sort, even several times over, without spilling.
+TASK_BYTES = 64 << 20
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory ``rows`` take. Nested values are not looked into."""
+    texts = [field.name for field in rows.schema if field.dataType in (StringType(), BinaryType())]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    fixed = F.lit(8 * (len(rows.columns) + 1)).cast("long")
+    return F.coalesce(F.sum(sum(lengths, fixed)), F.lit(0))
+
+
+def tasks_for(size: int) -> int:
+    """Among how many tasks rows of ``size`` bytes in all must be shared."""
+    return size // TASK_BYTES + 1
+
+
+def spread(
+    rows: DataFrame, keys: Sequence[str], size: int | None = None, in_ranges: bool = False
+) -> DataFrame:
+    """Shuffle by ``keys`` into partitions of about ``TASK_BYTES``, however many that takes.
+
+    Windows and groups that include the keys then need no shuffle of their own. Unless their
+    ``total_bytes`` are given as ``size``, the rows are measured at once, and so read twice.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(rows.agg(total_bytes(rows)).first()[0] if size is None else size)
+    usual = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
+    return shuffle(tasks, *keys) if tasks > usual else shuffle(*keys)
 
 
 def most_pieces(spark: SparkSession) -> int:

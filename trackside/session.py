@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,6 +29,12 @@ POSIX_CHECKPOINTS = {
 # Unlike the default INT96, this type has Parquet statistics, so time ranges skip row groups.
 PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Spark sizes tasks by compressed bytes, and board data grows ten- to twentyfold in memory.
+_MOST_COMPRESSED_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 24 << 20,
+}
+
 DEFAULTS = {
     **PARQUET_TIMESTAMPS,
     # Streams take a small checkpoint in some micro-batches, and run for months.
@@ -52,6 +59,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a task's board data within its memory. A session's lower ones stay."""
+    return {
+        name: str(most)
+        for name, most in _MOST_COMPRESSED_BYTES.items()
+        if _in_bytes(spark.conf.get(name)) > most
+    }
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block. A stream started there keeps them for its lifetime."""

@@ -16,8 +16,11 @@ from pyspark.sql.types import DataType
 from trackside.operators.skew import salt
 from trackside.schemas import MESSAGE, extended
 from trackside.scratch import stored_briefly
+from trackside.session import small_tasks, temporary_settings
 from trackside.sources.batch_log import BatchLog
 
+# Board documents repeat one another, of which this codec makes far more than the default one.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 # Later than any time that a board can state: the start of the year 10001.
 _END_OF_TIME_S = 253_433_923_200
 # One blank entry per direction, so that the end record reaches every branch of a stream.
@@ -84,7 +87,9 @@ class MessageFolder:
             .sortWithinPartitions("msg_partition", "_row")
             .withColumns(place)
         )
-        with stored_briefly(numbered) as rows:
+        spark = messages.sparkSession
+        settings = _DENSE_FILES | small_tasks(spark)
+        with temporary_settings(spark, settings), stored_briefly(numbered) as rows:
             runs = rows.groupBy("_task", "msg_partition").agg(F.min("_row"), F.count("*"))
             runs = sorted(runs.collect())
             # One number for each task and partition.
