@@ -119,6 +119,22 @@ def test_retention_keeps_stop_events_and_a_second_run_writes_nothing(
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_retention_drops_outdated_rows_ahead_of_any_shuffle(spark, table, monkeypatch, capsys):
+    seen = [observation(60 * minute, timearr=at(600), timedep=at(660)) for minute in range(10)]
+    table.upsert(history(spark, *seen, observation(600, timedep=at(660)), observation(4 * DAY_S)))
+    replace_dates = table.replace_dates
+
+    def explain_and_replace(dates, rows, version):
+        rows.explain()
+        replace_dates(dates, rows, version)
+
+    monkeypatch.setattr(table, "replace_dates", explain_and_replace)
+    retention.expire_observations(table)
+    plan = capsys.readouterr().out.splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan)
+    assert values(table.read(), "timestamp") == [(at(540),), (at(600),), (at(4 * DAY_S),)]
+
+
 def test_retention_can_empty_a_date(spark, table):
     table.upsert(history(spark, observation(0), observation(4 * DAY_S)))
     retention.expire_observations(table)

@@ -9,8 +9,12 @@ from trackside.functions.times import HOUR_S, plus_seconds, utc_date, within
 from trackside.operators.stops import stop_events
 from trackside.schemas import BOARD_KEY
 from trackside.scratch import stored_briefly
+from trackside.session import shuffle_partitions, small_tasks, temporary_settings
 from trackside.sources.tables import KeyedTable
 
+# Even if retention spared all of so many stored rows, one task could sort them.
+_ROWS_PER_PARTITION = 1_000_000
+
 
 def unchanged_intervals(history: DataFrame, gap_s: int = 300) -> DataFrame:
     """One row per stretch in which a train's line on a board stayed the same and in sight.
@@ -52,19 +56,30 @@ def expire_observations(table: KeyedTable, keep_s: int = 72 * HOUR_S) -> None:
     """
     version, history = table.version(), table.read()
     cutoff = plus_seconds(F.max("timestamp"), -keep_s)
-    cutoff_us, cutoff_date = history.agg(F.unix_micros(cutoff), utc_date(cutoff)).first()
+    extent = history.agg(F.unix_micros(cutoff), utc_date(cutoff), F.count("*"))
+    cutoff_us, cutoff_date, stored = extent.first()
     if cutoff_us is None:
         return
+    spark = history.sparkSession
+    partitions = max(shuffle_partitions(spark), stored // _ROWS_PER_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(partitions), **small_tasks(spark)}
     old_dates = [date for date in table.dates() if date <= cutoff_date.isoformat()]
     is_old = F.col("timestamp") < F.timestamp_micros(F.lit(cutoff_us))
     key, day = list(BOARD_KEY), utc_date("timestamp").cast("string")
     last = stop_events(history).withColumnRenamed("last_seen", "timestamp").where(is_old)
-    with stored_briefly(last.select(*key).distinct()) as spared:
+    last_keys = last.select(*key).distinct()
+    with temporary_settings(spark, settings), stored_briefly(last_keys) as spared:
         held, staying = (
             dict(rows.groupBy(day).count().collect())
             for rows in (table.read(old_dates).where(is_old), spared)
         )
         if losing := [date for date, count in held.items() if count > staying.get(date, 0)]:
             rows = table.read(losing)
-            thinned = rows.where(is_old).join(spared, key, "left_semi")
+            thinned = _last_of_each_call(rows.where(is_old)).join(spared, key, "left_semi")
             table.replace_dates(losing, rows.where(~is_old).unionByName(thinned), version)
+
+
+def _last_of_each_call(rows: DataFrame) -> DataFrame:
+    """The only rows that can be a stop's last. Spark drops the others ahead of the shuffle."""
+    call = Window.partitionBy("id", "vehicle", "timearr", "timedep").orderBy(F.desc("timestamp"))
+    return rows.withColumn("recency", F.rank().over(call)).where("recency = 1").drop("recency")

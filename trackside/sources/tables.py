@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from trackside.functions.times import in_span, utc_date
 from trackside.operators.upserts import WRITE_PREFERENCE
 from trackside.schemas import BOARD_KEY, BOARD_ROW, LONG, extended
+from trackside.session import small_tasks, temporary_settings
 from trackside.sources.batch_log import Batch, BatchLog
 
 
@@ -128,7 +129,9 @@ class KeyedTable:
         span, instant_us = Observation(), F.unix_micros(self._instant)
         ends = F.min(instant_us).alias("first_us"), F.max(instant_us).alias("last_us")
         dated = rows.select(*self._columns, self._date).observe(span, *ends)
-        batch = self._log.stage(in_time_order(dated, self._date_name, self._instant), version + 1)
+        arranged = in_time_order(dated, self._date_name, self._instant)
+        with temporary_settings(rows.sparkSession, small_tasks(rows.sparkSession)):
+            batch = self._log.stage(arranged, version + 1)
         if not batch.parts and not emptied:
             self._log.discard(batch.folder)
             return
