@@ -362,3 +362,22 @@ def test_a_silence_is_reported_while_it_lasts_and_when_it_ends(spark, topic, pub
         publish(board("arrival", 330), *elsewhere(480))
         catch_up()
         assert values(alerts.read()) == [("ST.1", "arrival", at(0), at(330), 330)]
+
+
+def test_a_slice_from_one_large_partition_is_shared_by_several_tasks(spark, tmp_path):
+    backlog = spark.range(60_000, numPartitions=1).select(
+        F.lit(0).cast("long").alias("msg_partition"),
+        F.col("id").alias("msg_offset"),
+        F.timestamp_seconds("id").alias("appended_at"),
+        F.lit(b"arrival").alias("key"),
+        F.lit(encode(arrival(5))).alias("value"),
+    )
+    loads = []
+
+    def note_loads(batch: DataFrame, _: int) -> None:
+        by_task = batch.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        loads.extend(count for _, count in by_task.collect())
+
+    replay = Replay(backlog, in_arrival_order, end_records=0)
+    replay.run(lambda stream: for_each_batch(stream, note_loads, f"{tmp_path}/state"))
+    assert sum(loads) == 60_000 and max(loads) <= 20_000

@@ -19,7 +19,7 @@ from trackside.functions.times import plus_seconds
 from trackside.operators.parsing import with_header
 from trackside.schemas import MESSAGE
 from trackside.scratch import scratch_folder, write_parquet
-from trackside.session import shuffle_partitions, temporary_settings
+from trackside.session import shuffle_partitions, small_tasks, temporary_settings
 from trackside.sources.files import Folder
 from trackside.sources.topics import MessageFolder, end_record
 from trackside.streaming.runtime import LATENESS_S, finish, running, stream_settings
@@ -35,6 +35,8 @@ STATE_BUDGET_SETTING = "spark.trackside.replay.stateMessages"
 _STATE_MESSAGES_PER_PARTITION = 20_000
 _FEWEST_SLICES = 2
 _PROBES_PER_SLICE = 200
+# Tasks cannot share a row group, so small files are what lets them share a slice evenly.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "5000"}
 
 
 def in_snapshot_order(messages: DataFrame) -> DataFrame:
@@ -84,6 +86,7 @@ class Replay:
         self._waiting = sorted(int(name.rpartition("=")[2]) for name in written)
         self._settings = {
             **stream_settings(spark, self._folder.path, count / slices),
+            **small_tasks(spark),
             # The next slice follows at once and applies the new watermark anyway.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
@@ -95,7 +98,8 @@ class Replay:
         if end_records:
             last = F.explode(F.lit(list(range(len(cuts), len(cuts) + end_records))))
             sliced = sliced.unionByName(end_record(self.spark).withColumn("slice", last))
-        write_parquet(sliced, self._folder / "backlog", partition_by=["slice"])
+        with temporary_settings(self.spark, _SMALL_FILES | small_tasks(self.spark)):
+            write_parquet(sliced, self._folder / "backlog", partition_by=["slice"])
 
     def deliver(self) -> None:
         """Publish the next slice, if one is left to publish. It waits there for the next run."""
