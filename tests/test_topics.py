@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.building import arrival, board, messages, values
 from trackside.jobs.republishing import rekey_by_station, route_and_quarantine
+from trackside.operators import skew
+from trackside.operators.encoding import keyed_by_station
 from trackside.reports.topic_health import topic_offset_gaps, topic_partition_load
 from trackside.schemas import LONG, MESSAGE_ID
 from trackside.sources.topics import MessageFolder
@@ -50,6 +52,23 @@ def test_a_consumer_of_the_rekeyed_topic_gets_a_busy_station_in_order(spark, tmp
     assert aside == [("bad_json", b"{"), ("no_station", b"{}")]
 
 
+def test_rekeying_shares_few_large_messages_among_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 50_000)
+    bulky = messages(spark, *[arrival(n, platform="9" * 2000) for n in range(400)])
+    topic = MessageFolder(spark, f"{tmp_path}/topic")
+    publish, loads = topic.publish, keyed_by_station(bulky)[0].rdd.glom().map(len).collect()
+
+    def note_and_publish(rows):
+        loads.extend(rows.rdd.glom().map(len).collect())
+        publish(rows)
+
+    monkeypatch.setattr(topic, "publish", note_and_publish)
+    rekey_by_station(bulky, topic, f"{tmp_path}/aside")
+    assert max(loads) < 100
+    places = values(topic.read(), "source_offset", "msg_offset", "sequence_no")
+    assert places == [(n, n, n + 1) for n in range(400)]
+
+
 def test_the_quarantine_keeps_bytes_and_reasons(spark, tmp_path):
     # The unreadable messages are made up for the test.
     empty = json.dumps(board("arrival", 5)).encode()

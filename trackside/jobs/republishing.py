@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from trackside.operators.encoding import keyed_by_station
 from trackside.operators.parsing import ROUTES_WITH_ENTRIES, route_messages
+from trackside.operators.skew import spread
 from trackside.scratch import store, stored_briefly
+from trackside.session import small_tasks, temporary_settings
 from trackside.sources.topics import Topic
 
 
@@ -30,8 +32,10 @@ def rekey_by_station(messages: DataFrame, topic: Topic, stationless_path: str) -
     In a message folder, a station's offsets follow its ``sequence_no``. A broker interleaves the
     tasks that write a busy station, so its consumers read ``stream(sequence_no=LONG)``.
     """
-    rekeyed, stationless = keyed_by_station(messages)
-    store(stationless, stationless_path)
-    # Sorting reads its input twice.
-    with stored_briefly(rekeyed) as numbered:
-        topic.publish(numbered.orderBy("key", "sequence_no"))
+    spark, order = messages.sparkSession, ["key", "sequence_no"]
+    with temporary_settings(spark, small_tasks(spark)):
+        rekeyed, stationless = keyed_by_station(messages)
+        store(stationless, stationless_path)
+        # Sorting reads its input more than once.
+        with stored_briefly(rekeyed) as numbered:
+            topic.publish(spread(numbered, order, in_ranges=True).sortWithinPartitions(*order))

@@ -18,6 +18,10 @@ from trackside.functions.times import HOUR_S, period_no
 from trackside.operators import skew
 from trackside.scratch import store_and_measure
 
+# Slices vary in length, so a task's share of wide rows is cut into several.
+_SLICES_PER_TASK = 4
+_MOST_CUTS_FOR_SIZE = 20_000
+
 
 class Fold(NamedTuple):
     """An aggregate, and how its results for two sets of rows are combined. Both skip nulls."""
@@ -50,11 +54,15 @@ class Ordered:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        self.rows, measured = store_and_measure(rows, count=F.count("*"))
-        self._keys = list(keys)
+        size = skew.total_bytes(rows)
+        self.rows, measured = store_and_measure(rows, count=F.count("*"), size=size)
+        self._keys, self._size = list(keys), measured["size"]
         # Every task gets the list of cuts, so with more rows the slices grow and not the list.
         even_share = measured["count"] // skew.most_pieces(rows.sparkSession)
         self._slice_rows = max(skew.ROWS_PER_TASK, even_share)
+        if (tasks := skew.tasks_for(self._size)) > 1:
+            slices = min(_SLICES_PER_TASK * tasks, _MOST_CUTS_FOR_SIZE)
+            self._slice_rows = min(self._slice_rows, measured["count"] // slices + 1)
         self._expected_cuts = measured["count"] // self._slice_rows
         self._place = [*keys, *order]
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -69,6 +77,7 @@ class Ordered:
             self._sliced()
             .withColumn("_is_copy", F.explode(is_copy))
             .withColumn("_slice", F.col("_slice") + F.col("_is_copy").cast("int"))
+            .transform(self._spread)
             .withColumn("previous", F.lag(F.struct(*columns)).over(self._in_slice))
             .where(~F.col("_is_copy"))
             .drop("_slice", "_is_copy")
@@ -82,7 +91,8 @@ class Ordered:
         earlier_rows = self._in_slice.rowsBetween(Window.unboundedPreceding, -1)
         totals = {name: fold.aggregate(value) for name, value in values.items()}
         sliced = self._sliced()
-        folded = sliced.withColumns({name: totals[name].over(earlier_rows) for name in values})
+        in_slice = {name: totals[name].over(earlier_rows) for name in values}
+        folded = self._spread(sliced).withColumns(in_slice)
         if not self._expected_cuts:
             return folded.drop("_slice")
 
@@ -110,6 +120,12 @@ class Ordered:
         weighed = self.with_earlier(SUM, **{name: F.lit(weight)})
         return weighed.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        """Deal the slices to as many tasks as their size takes."""
+        if not self._expected_cuts:
+            return sliced
+        return skew.spread(sliced, [*self._keys, "_slice"], self._size)
+
     def _is_cut(self) -> Column:
         return F.lit(self._expected_cuts > 0) & (skew.salt(self._place, self._slice_rows) == 0)
 
