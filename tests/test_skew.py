@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.building import arrival, departure, messages, values
+from tests.building import arrival, at, departure, many_calls, messages, values
 from tests.comparing import assert_same_rows, connect
 from tests.running import run_selected_plans
+from trackside.jobs.retention import unchanged_intervals
 from trackside.operators import pairing, parsing, percentiles, skew
 from trackside.operators.ordering import LEAST, SUM, Ordered
 from trackside.plans.sql import statement
@@ -147,3 +148,12 @@ def test_pairing_spreads_a_flood_of_copies(spark, arrivals, departures):
 )
 def test_plans_are_right_when_nothing_fits_a_broadcast(large_outcomes, awkward_dir, name):
     assert_same_rows(large_outcomes[name].result(), connect(awkward_dir).sql(statement(name)))
+
+
+@pytest.mark.parametrize("stations", [100, 400])
+def test_a_larger_history_is_compacted_by_more_tasks_not_larger_ones(spark, monkeypatch, stations):
+    monkeypatch.setattr(skew, "TASK_BYTES", 15_000)
+    intervals = unchanged_intervals(many_calls(spark, stations))
+    assert max(intervals.rdd.glom().map(len).collect()) < 40
+    found = values(intervals, "first_seen", "last_seen", "observations")
+    assert found == [(at(0), at(540), 10)] * stations

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.times import HOUR_S, plus_seconds, utc_date, within
+from trackside.operators.skew import spread
 from trackside.operators.stops import stop_events
 from trackside.schemas import BOARD_KEY
 from trackside.scratch import stored_briefly
@@ -22,12 +23,14 @@ def unchanged_intervals(history: DataFrame, gap_s: int = 300) -> DataFrame:
     Only the rows that start a stretch are kept, and each learns from the next where its own ends.
     The table's key allows a call one row per snapshot time, so no window here grows with traffic.
     """
-    in_order = Window.partitionBy("id", "vehicle", "timearr", "timedep").orderBy("timestamp")
+    call = ("id", "vehicle", "timearr", "timedep")
+    in_order = Window.partitionBy(*call).orderBy("timestamp")
     whole_call = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shown = ("platform", "idarr", "delayarr", "iddep", "delaydep")
     unchanged = F.least(*[F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in shown])
     in_sight = F.col("seen_before").isNotNull() & within("seen_before", "timestamp", gap_s)
-    starts = history.withColumns(
+    by_call = spread(history.select(*call, "timestamp", *shown), call)
+    starts = by_call.withColumns(
         {
             "unchanged": unchanged,
             "seen_before": F.lag("timestamp").over(in_order),
