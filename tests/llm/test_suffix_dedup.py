@@ -107,16 +107,19 @@ def strict_losses(rows, width, words):
     texts = [(text or "").encode() for _, text in rows]
 
     def windows(text):
-        found = list(re.finditer(rb"\S+", text))
-        spelled = [word[0] for word in found]
-        for first in range(len(found) - words + 1):
-            last = first + words - 1
-            yield b" ".join(spelled[first : last + 1]), found[first].start(), found[last].end()
+        spelled = text.split()
+        return [b" ".join(spelled[n : n + words]) for n in range(len(spelled) - words + 1)]
 
-    seen = Counter(window for text in texts for window, _, _ in windows(text))
+    seen = Counter(window for text in texts for window in windows(text))
     for text, (_, spans, _, _) in zip(texts, brute_force(rows, width), strict=True):
-        lost = bytearray(len(text))
-        for start, end in [*spans, *[span for window, *span in windows(text) if seen[window] > 1]]:
+        found = list(re.finditer(rb"\S+", text))
+        cut, lost = bytearray(len(found)), bytearray(len(text))
+        for first, window in enumerate(windows(text)):
+            if seen[window] > 1:
+                cut[first : first + words] = b"\1" * words
+        runs = [run.span() for run in re.finditer(b"\1+", cut)]
+        passages = [(found[first].start(), found[beyond - 1].end()) for first, beyond in runs]
+        for start, end in [*spans, *passages]:
             lost[start:end] = b"\1" * (end - start)
         yield lost
 

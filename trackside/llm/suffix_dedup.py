@@ -59,7 +59,8 @@ def remove_repeated_bytes(
     lost no byte).
 
     ``min_words`` also adds ``strict_spans`` and ``strict_text``. These cut, besides, every sequence
-    of so many words that occurs twice, however it is spaced. Words are compared by 32-bit hashes.
+    of so many words that occurs twice, however it is spaced, and the white space between any two
+    such words. Words are compared by 32-bit hashes.
 
     Ids play no part, so they may be null or repeated. A repeated row is a second occurrence of its
     text. A null text is empty. Texts of any length are searched whole. Other columns stay, unless
